@@ -1,0 +1,21 @@
+"""Taking landed rows one delivery at a time. A delivery is the rows that share a ``loaded_at``."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deedbook.jobs.load import Batch
+from deedbook.sources.formats import PARQUET
+from deedbook.sources.scratch import scratch_folder
+
+
+def split_deliveries(spark: SparkSession, landed: DataFrame) -> list[Batch]:
+    """The deliveries in time order. One pass files each under its own folder, so that none rescans the others."""
+    labelled = landed.withColumn("_delivery", F.translate(F.col("loaded_at").cast("string"), " -:", "T"))
+    folders = PARQUET.write(labelled, scratch_folder(spark, "deliveries"), "_delivery").partitions()
+    batches = [
+        Batch(PARQUET.read(spark, [folder], landed.schema), datetime.fromisoformat(label), label)
+        for label, folder in folders.items()
+    ]
+    return sorted(batches, key=lambda batch: batch.as_of)

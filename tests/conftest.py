@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from deedbook.session import build_session
+from deedbook.warehouse import Warehouse
+from tests.rough_tables import rough_tables, write_tables
+
+pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -22,11 +26,13 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request):
-    """A folder of input tables. ``odd`` is a copy with extra nulls, repeated rows and repeated keys."""
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "rough", "empty"])
+def data_dir(request, tmp_path_factory):
+    """A folder of input tables: the usual ones, a copy with extra nulls and repeats, hostile ones and empty ones."""
+    if request.param in ("rough", "empty"):
+        return write_tables(tmp_path_factory.mktemp(request.param), rough_tables() if request.param == "rough" else {})
     folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if not folder.exists():
+    if request.param == "odd" and not folder.exists():
         pytest.skip(f"{folder} does not exist")
     return str(folder)
 
@@ -34,3 +40,13 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def small_data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))

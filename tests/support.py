@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+TABLES = ("leads_landing", "sales_landing", "leads_history", "sales_history", "correction_cache")
+
 
 def frame(spark, rows: Iterable, schema: str | StructType) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which absent columns are null."""
