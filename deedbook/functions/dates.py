@@ -37,8 +37,9 @@ _FORMAT_FIELDS = {
 _MONTHS = "january february march april may june july august september october november december".split()
 
 _GAP = rf"[-_/,.{SPACE}]++"
-_DATE = rf"(?:(\d{{4}})(\d\d)(\d\d)|(\p{{Alnum}}++){_GAP}(\p{{Alnum}}++){_GAP}(\d++))"
-_TIME = rf"(\d\d?):([0-5]\d)(?:(:[0-5]\d)(?:\.\d++)?)?(?:{SPACE}*+([AaPp])[Mm])?"
+_FIELD = r"(\d++|[A-Za-z]++)"
+_DATE = rf"(?:(\d{{4}})(\d\d)(\d\d)|{_FIELD}{_GAP}{_FIELD}{_GAP}(\d++))"
+_TIME = rf"([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.\d++)?)?(?:{SPACE}*+([AaPp])[Mm])?"
 _DATE_AND_TIME = rf"^{SPACE}*+{_DATE}(?:(?:{_GAP}|T){_TIME})?{SPACE}*+\z"
 _ISO = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d\z"
 
@@ -57,14 +58,15 @@ def parse_timestamp(text: Column) -> Column:
     """
 
     def from_fields(fields: Column) -> Column:
-        first, second, third, hour, minutes_on, half = (fields[index] for index in range(6))
-        time = F.when(hour == "", "").otherwise(F.concat(F.lit(" "), _hour_of_day(hour, half), F.lit(":"), minutes_on))
-        return F.concat(_first_real_date(first, second, third), time)
+        hour, minute, second = (fields[index].cast("int") for index in (3, 4, 5))
+        time = F.make_dt_interval(hours=_hour_of_day(hour, half=fields[6]), mins=minute, secs=second)
+        return _first_real_date(fields[0], fields[1], fields[2]).cast("timestamp_ntz") + time
 
     def read(value: Column) -> Column:
-        fields = F.split(F.lower(F.regexp_replace(value, _DATE_AND_TIME, "$1$4,$2$5,$3$6,$7,$8$9,$10")), ",")
-        iso = F.when(value.rlike(_ISO), value).when(value.rlike(_DATE_AND_TIME), let(fields, from_fields))
-        return iso.try_cast("timestamp_ntz")
+        # Three date fields, then hour, minute and second, which read 0 when absent, then A or P.
+        fields = F.split(F.regexp_replace(value, _DATE_AND_TIME, "$1$4,$2$5,$3$6,0$7,0$8,0$9,$10"), ",")
+        usual = F.when(value.rlike(_ISO), value.try_cast("timestamp_ntz"))
+        return usual.when(value.rlike(_DATE_AND_TIME), let(fields, from_fields))
 
     return let(text, read)
 
@@ -117,18 +119,20 @@ def _first_real_date(first: Column, second: Column, third: Column) -> Column:
         (third, _month_number(second), first),
         (third, _month_number(first), second),
     ]
-    dates = F.array(*(F.concat_ws("-", *reading) for reading in readings))
-    return F.get(F.filter(dates, lambda date: fits_format(date, "yyyy-M-d")), 0)
+
+    def real_date(year: Column, month: Column, day: Column) -> Column:
+        return F.when((F.length(year) == 4) & (year != "0000"), F.concat_ws("-", year, month, day).try_cast("date"))
+
+    return F.coalesce(*(real_date(*reading) for reading in readings))
 
 
 def _month_number(name: Column) -> Column:
     """1 to 12 for a full or three-letter month name, else 0."""
-    full = F.find_in_set(name, F.lit(",".join(_MONTHS)))
-    short = F.find_in_set(name, F.lit(",".join(month[:3] for month in _MONTHS)))
+    full = F.find_in_set(F.lower(name), F.lit(",".join(_MONTHS)))
+    short = F.find_in_set(F.lower(name), F.lit(",".join(month[:3] for month in _MONTHS)))
     return F.greatest(full, short).cast("string")
 
 
 def _hour_of_day(hour: Column, half: Column) -> Column:
-    number = hour.try_cast("int")
-    on_clock = F.when(number.between(1, 12), number % 12 + F.when(half == "p", 12).otherwise(0))
-    return F.when(half == "", hour).otherwise(on_clock.cast("string"))
+    on_clock = F.when(hour.between(1, 12), hour % 12 + F.when(half.isin("P", "p"), 12).otherwise(0))
+    return F.when(half == "", hour).otherwise(on_clock)

@@ -4,6 +4,9 @@ Spark cannot encode to Windows-1252, so bytes are handled as *byte text*: a stri
 the byte with the same number. That is Latin-1, which Spark can encode.
 """
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,10 @@ _CONTROL_CODE = f"(?:[0189]{_HEX}|7[Ff])"
 _WRITTEN_CONTROL = rf"(?:X00|U\+00|\\u00|\\x){_CONTROL_CODE}|&#x0{{0,2}}{_CONTROL_CODE};"
 _CONTROL_OR_REPLACEMENT = r"[\x00-\x1F\x7F-\x9F\uFFFD]"
 
+# Printable ASCII that starts no escape, and Arabic. Java tests listed characters by table lookup, faster than ranges.
+_PLAIN = re.escape(string.ascii_letters + string.digits + " " + re.sub(r"[\\&%]", "", string.punctuation))
+_HARMLESS = rf"^(?>[{_PLAIN}]*)(?>[{_ARABIC}{_PLAIN}]*)\z"
+
 # How the lead bytes of Arabic and accented Latin letters look when misread.
 _MISREAD_LEAD = "[ØÙÃÂ]"
 
@@ -87,11 +94,11 @@ def repair_mojibake(text: Column) -> Column:
 
 def decode_text(text: Column) -> Column:
     """The whole repair: written-out controls, percent escapes, misread bytes, then real controls and white space."""
-    suspect = rf"[X+\\&%{_MISREAD_LEAD}{_CONTROL_OR_REPLACEMENT}[{SPACE}&&[^ ]]]|^ | (?: |\z)"
 
     def repair(value: Column) -> Column:
+        is_harmless = value.rlike(_HARMLESS) & ~value.contains("X00") & ~value.contains("U+00") & ~value.contains("  ")
         repaired = strip_control_chars(repair_mojibake(decode_percent(strip_control_escapes(value))))
-        return F.when(value.rlike(suspect), repaired).otherwise(value)
+        return F.when(value.isNull(), None).when(is_harmless, F.trim(value)).otherwise(repaired)
 
     return let(text, repair)
 

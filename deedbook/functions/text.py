@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.logic import let
 
-# Regex class of Unicode white space and the four ASCII information separators.
+# Unicode white space and the four ASCII information separators: as characters, and as a regex class.
+SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 # Short forms in property names and what they stand for, in the order in which they are expanded.
@@ -26,8 +27,8 @@ _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
 def trim(text: Column) -> Column:
-    """Remove white space of every kind from both ends. Spark's own ``trim`` removes only U+0020."""
-    return F.regexp_replace(text, rf"^{SPACE}++|{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+\z", "")
+    """Remove white space of every kind from both ends. By default Spark removes only U+0020."""
+    return F.btrim(text, F.lit(SPACE_CHARACTERS))
 
 
 def trim_lower(text: Column) -> Column:
@@ -52,7 +53,7 @@ def expand_abbreviations(text: Column, abbreviations: Mapping[str, str] = ABBREV
         for short, full in abbreviations.items():
             whole_word = rf"(?<!{_WORD}){re.escape(short)}(?:\.(?={_WORD})|(?!{_WORD}))"
             expanded = F.regexp_replace(expanded, whole_word, re.sub(r"[$\\]", r"\\\g<0>", full))
-        return F.when(value.rlike(_any_word(abbreviations)), expanded).otherwise(value)
+        return F.when(value.rlike(rf"(?:{_any_word(abbreviations)})(?![a-z])"), expanded).otherwise(value)
 
     return let(text, expand)
 
@@ -72,7 +73,7 @@ def normalize_text(text: Column, abbreviations: Mapping[str, str] = ABBREVIATION
         words = F.trim(F.regexp_replace(expanded, "^the ", ""))
         return let(words, lambda kept: F.when(kept != "", _title_case(kept)))
 
-    return let(text, lambda value: F.when(value.rlike(already_tidy), value).otherwise(rewrite(value)))
+    return let(text, lambda value: F.when(~value.rlike(already_tidy), rewrite(value)).otherwise(value))
 
 
 def _any_word(words: Mapping[str, str]) -> str:
@@ -84,5 +85,5 @@ def _title_case(line: Column) -> Column:
 
     ``initcap`` capitalises only after a space, so each other run is given a marked space, removed again afterwards.
     """
-    marked = F.regexp_replace(line, rf"([^ {_CASED}])(?=[{_CASED}])", "$1\n ")
+    marked = F.regexp_replace(line, rf"([^a-z {_CASED}])(?=[{_CASED}])", "$1\n ")
     return F.replace(F.initcap(marked), F.lit("\n "), F.lit(""))

@@ -4,13 +4,16 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deedbook.entities import CORRECTION, NOTE
 from deedbook.models import Model
+from deedbook.operators.columns import add_missing_columns
 from deedbook.operators.correction import compact_entries, misses, trace_corrections
 from deedbook.operators.joins import lookup
 from deedbook.operators.keys import next_surrogate_id
 from deedbook.operators.model_calls import ask, require_answers
+from deedbook.sources.formats import Written
 from deedbook.sources.scratch import materialize
 from deedbook.sources.table import Table
 
@@ -25,15 +28,22 @@ def fill_cache(
     Appends the answers to the cache, with any ``labels`` as further columns, and returns them. If requests fail, the
     other answers are stored all the same and a ``ModelError`` is raised, so that the next run asks only about the rest.
     """
-    entries = cache.read()
-    replies = ask(misses(df, name, entries).select("note"), model, concurrency)
-    added = replies.read().where("error IS NULL").selectExpr(f"note AS {NOTE}", f"answer AS {CORRECTION}")
+    base = cache.version()
+    entries = cache.read(base)
+    seq = next_surrogate_id(entries, "seq").scalar() + F.monotonically_increasing_id()
+
+    def store(replies: DataFrame, **metrics: Column) -> Written:
+        as_entries = replies.withColumnsRenamed({"note": NOTE, "answer": CORRECTION})
+        return cache.draft(as_entries.withColumns({"seq": seq, **labels}), **metrics)
+
+    # A failed request leaves an entry without a correction, which counts as no answer.
+    replies = ask(misses(df, name, entries).select("note"), model, concurrency, store)
     if replies.rows > replies.metrics["failed"]:
-        seq = next_surrogate_id(entries, "seq").scalar() + F.monotonically_increasing_id()
-        cache.append(added.select(seq.alias("seq"), NOTE, CORRECTION).withColumns(labels))
+        schema = add_missing_columns(entries, StructType([replies.schema[label] for label in labels])).schema
+        cache.publish(base, {**base.parts, f"answers-{base.number + 1}": replies.folder}, schema)
     log.info("Asked the model about %d notes", replies.rows)
     require_answers(replies)
-    return added
+    return replies.read().select(NOTE, CORRECTION)
 
 
 def correct(cache: Table, df: DataFrame, name: str, model: Model, concurrency: int | None = None) -> DataFrame:

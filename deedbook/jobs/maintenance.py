@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
+from deedbook.operators.changes import with_standing
 from deedbook.operators.correction import with_answers
 from deedbook.operators.history_analysis import compact
 from deedbook.operators.merge import open_versions
 from deedbook.operators.versions import attributes_of, one_per_key
-from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import from_rows
-from deedbook.sources.scratch import materialize, write_scratch
+from deedbook.sources.scratch import materialize
 from deedbook.warehouse import Warehouse
 
 
@@ -23,17 +23,14 @@ def truncate_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     Reports each table as ``emptied``, ``skipped`` (named but missing) or ``kept`` (not named), with its
     ``rows_deleted`` and ``rows_left``, and then the ``total``.
     """
-    lines = []
-    for name in dict.fromkeys([*names, *Location(warehouse.spark, warehouse.root).names()]):
-        table = warehouse.table(name)
-        line = {"table_name": name, "status": "skipped" if name in names else "kept", "rows_deleted": 0}
-        if table.exists():
-            if name in names:
-                line |= {"status": "emptied", "rows_deleted": table.read().count()}
-                table.truncate()
-            lines.append(line | {"rows_left": table.read().count()})
-        elif name in names:
-            lines.append(line)
+    existing = warehouse.table_names()
+    lines = [{"table_name": name, "status": "skipped", "rows_deleted": 0} for name in sorted({*names} - {*existing})]
+    for name in existing:
+        table, line = warehouse.table(name), {"table_name": name, "status": "kept", "rows_deleted": 0}
+        if name in names:
+            line |= {"status": "emptied", "rows_deleted": table.read().count()}
+            table.truncate()
+        lines.append(line | {"rows_left": table.read().count()})
     total = {"table_name": "total", "status": "total", "rows_deleted": sum(line["rows_deleted"] for line in lines)}
     columns = "table_name string, status string, rows_deleted bigint, rows_left bigint"
     return from_rows(warehouse.spark, [*lines, total], columns)
@@ -58,8 +55,9 @@ def recorrect_history(warehouse: Warehouse, entity: Entity, as_of: datetime) ->
     stored = history.read(base)
     answered = with_answers(one_per_key(history.current(base)), name, warehouse.cache.read(), "_answer")
     corrected = answered.where(F.col("_answer") != F.col(name)).withColumn(name, F.col("_answer"))
-    next_versions = stored.groupBy("src_id").agg((F.max("version_id") + 1).alias("version_id"))
-    rows = corrected.select("src_id", *attributes_of(stored)).join(next_versions, "src_id")
-    delta = write_scratch(rows.withColumn("row_no", F.col("src_id")))
-    history.revise(base, open_versions(delta, stored, as_of))
-    return delta.rows
+    states = corrected.select("src_id", F.struct(*attributes_of(stored)).alias("state"))
+    delta = with_standing(states, stored, F.any_value("state", True).alias("state")).where("state IS NOT NULL")
+    in_key_order = delta.selectExpr("src_id", "state.*", "version_id", "current_rows", "src_id AS row_no")
+    revision = open_versions(in_key_order, stored, as_of)
+    history.revise(base, revision)
+    return revision.inserted_rows

@@ -7,22 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
-from deedbook.jobs.deliveries import split_deliveries
-from deedbook.jobs.load import Batch, clean, find_changes, landed_columns, row_problems
+from deedbook.jobs.stages import clean_deliveries, declared_columns, find_changes, row_problems
 from deedbook.models import Model
 from deedbook.operators.cleaning import parse_values
 from deedbook.operators.columns import fill_nulls
 from deedbook.operators.dedupe import drop_exact_repeats
 from deedbook.sources.formats import from_rows
-from deedbook.sources.table import Version
-from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _LEDGER = "strict_load"
 _REPORT = (
-    "loaded_at timestamp_ntz, status string, rows_landed bigint, rows_inserted bigint, rows_expired bigint, "
+    "loaded_at string, status string, rows_landed bigint, rows_inserted bigint, rows_expired bigint, "
     "history_rows bigint, broken_constraints string"
 )
 
@@ -35,45 +32,40 @@ def strict_load(warehouse: Warehouse, entity: Entity, model: Model | None = None
     last finished delivery.
     """
     history = warehouse.history(entity)
-    for batch in split_deliveries(warehouse.spark, landed_columns(warehouse.landing(entity).read(), entity)):
-        base = history.version()
-        if batch.name not in base.notes.get(_LEDGER, {}):
-            _load_or_refuse(warehouse, entity, batch, base, model)
-    ledger = history.version().notes.get(_LEDGER, {})
-    lines = [{"loaded_at": datetime.fromisoformat(name), **outcome} for name, outcome in ledger.items()]
-    return from_rows(warehouse.spark, lines, _REPORT)
-
-
-def _load_or_refuse(warehouse: Warehouse, entity: Entity, batch: Batch, base: Version, model: Model | None) -> None:
-    history = warehouse.history(entity)
-    stored, current = history.read(base), history.current(base)
-    (landed, broken), stored_rows = run_together(warehouse.spark, lambda: _inspect(batch.rows, entity), stored.count)
+    ledger = dict(history.version().notes.get(_LEDGER, {}))
+    delivery = F.col("loaded_at").cast("string")
+    waiting = declared_columns(warehouse.landing(entity).read(), entity).where(~delivery.isin(list(ledger)))
+    verdicts = sorted(inspect_deliveries(waiting, entity).withColumn("loaded_at", delivery).collect())
+    accepted = waiting.where(delivery.isin([loaded_at for loaded_at, _, broken in verdicts if not broken]))
+    batches = {batch.as_of: batch for batch in clean_deliveries(warehouse, entity, accepted, model)}
 
-    def ledger_with(status: str, inserted: int = 0, expired: int = 0) -> dict:
-        outcome = {
-            "status": status,
-            "rows_landed": landed,
-            "rows_inserted": inserted,
-            "rows_expired": expired,
-            "history_rows": stored_rows + inserted,
-            "broken_constraints": broken or None,
-        }
-        return {_LEDGER: {**base.notes.get(_LEDGER, {}), batch.name: outcome}}
-
-    if broken:
-        log.warning("Refused the %s of %s: %s", entity.name, batch.as_of, broken)
-        history.publish(base, base.parts, notes=ledger_with("refused"))
-    else:
-        cleaned = clean(warehouse, entity, batch.rows, model).rows
-        revision = find_changes(warehouse, entity, cleaned, stored, batch.as_of, current)
-        history.revise(base, revision, ledger_with("loaded", revision.inserted_rows, revision.count_expired(current)))
+    history_rows = history.read().count()
+    for loaded_at, rows_landed, broken in verdicts:
+        base = history.version()
+        line = ledger[loaded_at] = {"loaded_at": loaded_at, "rows_landed": rows_landed, "broken_constraints": broken}
+        if broken:
+            log.warning("Refused the %s of %s: %s", entity.name, loaded_at, broken)
+            line |= {"status": "refused", "rows_inserted": 0, "rows_expired": 0, "history_rows": history_rows}
+            history.publish(base, base.parts, notes={_LEDGER: ledger})
+        else:
+            batch = batches[datetime.fromisoformat(loaded_at)]
+            revision, _ = find_changes(warehouse, entity, batch, history.read(base), history.current(base))
+            history_rows += revision.inserted_rows
+            counts = {"rows_inserted": revision.inserted_rows, "rows_expired": revision.expired_rows}
+            line |= {"status": "loaded", **counts, "history_rows": history_rows}
+            history.revise(base, revision, {_LEDGER: ledger})
+    report = from_rows(warehouse.spark, list(ledger.values()), _REPORT)
+    return report.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
 
 
-def _inspect(landed: DataFrame, entity: Entity) -> tuple[int, str]:
-    """The delivery's number of rows, and the constraints that its deciding rows break. Writes nothing."""
+def inspect_deliveries(landed: DataFrame, entity: Entity) -> DataFrame:
+    """One row per ``loaded_at``: its ``rows_landed``, and the ``broken_constraints`` that refuse it, if any."""
     rows = fill_nulls(parse_values(drop_exact_repeats(landed, count_as="copies"), entity))
-    per_key = rows.groupBy("id").agg(
+    per_key = rows.groupBy("loaded_at", "id").agg(
         F.sum("copies").alias("copies"), F.max_by(row_problems(entity), "row_no").alias("problems")
     )
     broken = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.split("problems", ", ")))))
-    return tuple(per_key.agg(F.sum("copies"), F.array_join(broken, ", ")).first())
+    return per_key.groupBy("loaded_at").agg(
+        F.sum("copies").alias("rows_landed"),
+        F.when(F.size(broken) > 0, F.array_join(broken, ", ")).alias("broken_constraints"),
+    )

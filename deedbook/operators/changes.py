@@ -5,7 +5,7 @@ Values are compared, never hashes. Nulls are equal, null text equals ``''`` and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.logic import column, quoted
@@ -50,8 +50,9 @@ def pending_versions(
 ) -> DataFrame:
     """The delta of a load: each key's last batch row, unless the history already holds it as current.
 
-    Every batch column but ``id`` and ``order`` is tracked. The result has ``src_id``, those columns, ``order`` and the
-    key's next ``version_id``. ``current`` is a cheaper source of the history's current rows, if there is one.
+    Every batch column but ``id`` and ``order`` is tracked. The result has ``src_id``, those columns, ``order``, the
+    key's next ``version_id`` and its number of ``current_rows``. ``current`` is a cheaper source of the history's
+    current rows, if there is one.
 
     Two aggregations over unions stand in for a dedupe and two joins. Both combine before their shuffle, so neither a
     key that floods the batch nor one with endless versions overloads a task.
@@ -68,14 +69,19 @@ def pending_versions(
         .where(F.col(order).isNotNull())
         .select("src_id", order, F.when(F.col("_held") == 0, F.struct(*state)).alias("_state"))
     )
-    next_version = (F.coalesce(F.max("version_id"), F.lit(0)) + 1).alias("version_id")
-    return (
-        union_by_name([candidates, history.select("src_id", "version_id")])
-        .groupBy("src_id")
-        .agg(F.max_by("_state", order).alias("_state"), F.max(order).alias(order), next_version)
-        .where("_state IS NOT NULL")
-        .select("src_id", "_state.*", order, "version_id")
-    )
+    last = [F.max_by("_state", order).alias("_state"), F.max(order).alias(order)]
+    per_key = with_standing(candidates, history, *last).where("_state IS NOT NULL")
+    return per_key.select("src_id", "_state.*", order, "version_id", "current_rows")
+
+
+def with_standing(rows: DataFrame, history: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate ``rows`` per ``src_id``, adding the key's next ``version_id`` and its number of ``current_rows``.
+
+    Keys that only the history has appear too, and see nothing but nulls in the columns of ``rows``.
+    """
+    standing = [F.expr("coalesce(max(version_id), 0) + 1 AS version_id"), F.expr("count_if(is_current) AS current_rows")]
+    both = union_by_name([rows, history.select("src_id", "version_id", "is_current")])
+    return both.groupBy("src_id").agg(*aggregates, *standing)
 
 
 def _held_states(history: DataFrame, batch: DataFrame, tracked: Sequence[str]) -> DataFrame:

@@ -13,6 +13,8 @@ from deedbook.functions.logic import let
 from deedbook.functions.text import normalize_text
 from deedbook.operators.columns import fill_nulls, map_as_text
 from deedbook.operators.correction import apply_corrections
+from deedbook.operators.dedupe import drop_exact_repeats
+from deedbook.operators.recurring import map_recurring_text
 
 
 def tidy_text(text: Column) -> Column:
@@ -26,13 +28,15 @@ def parse_values(rows: DataFrame, entity: Entity) -> DataFrame:
     return map_as_text(with_dates, parse_boolean, _present(rows, entity.flags))
 
 
-def clean_values(rows: DataFrame, entity: Entity, cache: DataFrame | None = None) -> DataFrame:
-    """Bring landed rows into the form in which the warehouse stores them.
+def clean_rows(landed: DataFrame, entity: Entity, cache: DataFrame | None = None) -> DataFrame:
+    """Bring stored landing rows into the form in which the warehouse keeps them.
 
-    Text is tidied, dates and flags are parsed from their raw values, and the entity's free text is replaced by its
-    answer in the correction ``cache``, if one is given. Last, null text becomes ``''`` and NaN becomes null.
+    Exact repeats are dropped, and ``copies`` says how many rows each stands for. Text is tidied, dates and flags are
+    parsed from their raw values, and the entity's free text is replaced by its answer in the correction ``cache``, if
+    one is given. Last, null text becomes ``''`` and NaN becomes null.
     """
-    cleaned = parse_values(map_as_text(rows, tidy_text, _present(rows, entity.texts)), entity)
+    distinct = drop_exact_repeats(landed, count_as="copies")
+    cleaned = parse_values(map_recurring_text(distinct, tidy_text, _present(landed, entity.texts), landed), entity)
     return fill_nulls(cleaned if cache is None else apply_corrections(cleaned, entity.free_text, cache))
 
 

@@ -27,7 +27,7 @@ def map_columns(df: DataFrame, function: Callable[[Column], Column], names: Iter
 
 
 def map_as_text(df: DataFrame, function: Callable[[Column], Column], names: Sequence[str]) -> DataFrame:
-    """Replace each named column by ``function`` of its text.
+    """Replace each named column by ``function`` of its text. Null stays null.
 
     The columns go through the function as one array, so a large expression is planned once rather than per column.
     """
@@ -40,7 +40,8 @@ def map_as_text(df: DataFrame, function: Callable[[Column], Column], names: Sequ
 @lru_cache(maxsize=64)
 def _over_array(function: Callable[[Column], Column], names: tuple[str, ...]) -> Column:
     """Remembered because a stream applies the same cleaners to every delivery, and they are slow to build."""
-    return F.transform(F.array(*(column(name).cast("string") for name in names)), lambda text: function(text))
+    texts = F.array(*(column(name).cast("string") for name in names))
+    return F.transform(texts, lambda text: F.when(text.isNotNull(), function(text)))
 
 
 def without_nan(df: DataFrame) -> DataFrame:

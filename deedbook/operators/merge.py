@@ -4,7 +4,7 @@ Batches carry their business key as ``id``, which must not be null, and a unique
 does not mention stay as they are: deletions at the source are not detected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.dates import moment
 from deedbook.functions.logic import column, quoted
-from deedbook.operators.changes import exclude_unchanged, pending_versions
+from deedbook.operators.changes import exclude_unchanged, pending_versions, with_standing
 from deedbook.operators.columns import fill_nulls, union_by_name
 from deedbook.operators.constraints import require_columns
 from deedbook.operators.joins import lookup
@@ -21,7 +21,7 @@ from deedbook.operators.keys import next_surrogate_id, number_rows
 from deedbook.operators.ordered import Ordered, following, position, previous
 from deedbook.operators.versions import END, KEYS, START, VALIDITY, attributes_of, current_rows
 from deedbook.sources.formats import Written
-from deedbook.sources.scratch import materialize, write_scratch
+from deedbook.sources.scratch import write_scratch
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,15 @@ class Revision:
 
     Attributes:
         inserted: The new rows, complete with surrogate ids.
-        inserted_rows: How many they are.
         closings: For each ``src_id`` that gains a version, when its current rows end (``closed_at``).
+        inserted_rows: The number of new rows.
+        expired_rows: The number of stored rows that stop being current.
     """
 
     inserted: DataFrame
-    inserted_rows: int
     closings: DataFrame
+    inserted_rows: int
+    expired_rows: int
 
     def apply_to(self, history: DataFrame) -> DataFrame:
         """The rows after the load. ``history`` may leave out rows that had expired before."""
@@ -44,13 +46,7 @@ class Revision:
 
     def changed_rows(self, history: DataFrame) -> DataFrame:
         """Only the expired and the inserted rows, for a store that can update by surrogate id."""
-        return self._with_inserted(self._expiring(history))
-
-    def count_expired(self, history: DataFrame) -> int:
-        return self._expiring(history).count()
-
-    def _expiring(self, history: DataFrame) -> DataFrame:
-        return lookup(current_rows(history), self.closings, ["src_id"], "inner")
+        return self._with_inserted(lookup(current_rows(history), self.closings, ["src_id"], "inner"))
 
     def _with_inserted(self, stored: DataFrame) -> DataFrame:
         expires = F.expr("is_current AND closed_at IS NOT NULL")
@@ -68,15 +64,25 @@ def merge(history: DataFrame, batch: DataFrame, as_of: datetime, order: str = "r
     Columns align by name. One that the history lacks is added to it; one that the batch lacks is never a change, and
     is null in the new rows.
     """
-    return open_versions(write_scratch(pending_versions(batch, history, order)), history, as_of, order)
+    return open_versions(pending_versions(batch, history, order), history, as_of, order)
+
 
+def open_versions(
+    delta: DataFrame,
+    history: DataFrame,
+    as_of: datetime,
+    order: str = "row_no",
+    store: Callable[..., Written] = write_scratch,
+) -> Revision:
+    """Make each row of a delta, as ``pending_versions`` gives it, the current version of its key.
 
-def open_versions(delta: Written, history: DataFrame, as_of: datetime, order: str = "row_no") -> Revision:
-    """Make each row of a stored delta the current version of its key. Surrogate ids follow ``order``."""
+    Surrogate ids follow ``order``. The delta is written once, by ``store``.
+    """
+    stored = store(delta, expired=F.expr("coalesce(sum(current_rows), 0)"))
     validity = {START: moment(as_of), END: F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}
-    versions = delta.read().withColumns(validity)
+    versions = stored.read().drop("current_rows").withColumns(validity)
     closings = versions.select("src_id", F.col(START).alias("closed_at"))
-    return Revision(_with_ids(versions, delta.rows, history, order), delta.rows, closings)
+    return Revision(_with_ids(versions, stored.rows, history, order), closings, stored.rows, stored.metrics["expired"])
 
 
 def replay(history: DataFrame, batch: DataFrame, order: str = "row_no", time: str = "loaded_at") -> Revision:
@@ -88,23 +94,19 @@ def replay(history: DataFrame, batch: DataFrame, order: str = "row_no", time: st
     tracked = [name for name in batch.columns if name not in ("id", order, time)]
     # Until a key's first real change, its rows are measured against the stored ones; from then on, against each other.
     differing = exclude_unchanged(batch, history, tracked).select(F.col("id").alias("src_id"), order, time)
-    first_changes = materialize(
-        union_by_name([differing, history.select("src_id", "version_id")])
-        .groupBy("src_id")
-        .agg(
-            F.min(order).alias("_first"),
-            F.min_by(time, order).alias("closed_at"),
-            F.coalesce(F.max("version_id"), F.lit(0)).alias("_stored_versions"),
-        )
-        .where("_first IS NOT NULL")
+    first = [F.min(order).alias("_first"), F.min_by(time, order).alias("closed_at")]
+    changed_keys = write_scratch(
+        with_standing(differing, history, *first).where("_first IS NOT NULL"),
+        expired=F.expr("coalesce(sum(current_rows), 0)"),
     )
-    rows = fill_nulls(batch).withColumnRenamed("id", "src_id")
-    rows = lookup(rows, first_changes.drop("closed_at"), ["src_id"], "inner").where(F.col(order) >= F.col("_first"))
-    versions = versions_from_log(rows.drop("_first"), "src_id", tracked, order, time)
-    continued = versions.withColumn("version_id", F.expr("version_id + _stored_versions")).drop("_stored_versions")
-    stored = write_scratch(continued)
+    starts = changed_keys.read().selectExpr("src_id", "_first", "version_id - 1 AS _stored_versions")
+    rows = lookup(fill_nulls(batch).withColumnRenamed("id", "src_id"), starts, ["src_id"], "inner")
+    versions = versions_from_log(rows.where(F.col(order) >= F.col("_first")), "src_id", tracked, order, time)
+    continued = versions.withColumn("version_id", F.expr("version_id + _stored_versions"))
+    stored = write_scratch(continued.drop("_first", "_stored_versions"))
     inserted = _with_ids(stored.read(), stored.rows, history, order)
-    return Revision(inserted, stored.rows, first_changes.select("src_id", "closed_at"))
+    closings = changed_keys.read().select("src_id", "closed_at")
+    return Revision(inserted, closings, stored.rows, changed_keys.metrics["expired"])
 
 
 def versions_from_log(log: DataFrame, key: str, tracked: Sequence[str], order: str, time: str) -> DataFrame:

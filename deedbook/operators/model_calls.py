@@ -28,11 +28,13 @@ class ModelError(RuntimeError):
     """The model left some requests unanswered."""
 
 
-def ask(notes: DataFrame, model: Model, concurrency: int | None = None) -> Written:
+def ask(
+    notes: DataFrame, model: Model, concurrency: int | None = None, store: Callable[..., Written] = write_scratch
+) -> Written:
     """Send each row's ``note`` in a request of its own, at most ``concurrency`` at a time (by default, one per core).
 
-    The stored rows gain ``answer``, ``error`` and ``seconds``. A failed request does not fail its task, so the other
-    answers survive; see :func:`require_answers`.
+    The rows gain ``answer``, ``error`` and ``seconds``, and are written by ``store``. A failed request does not fail
+    its task, so the other answers survive; see :func:`require_answers`.
     """
 
     def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +51,7 @@ def ask(notes: DataFrame, model: Model, concurrency: int | None = None) -> Writt
     tasks = notes.repartition(concurrency or notes.sparkSession.sparkContext.defaultParallelism, "note")
     answered = tasks.mapInArrow(replies, f"{notes.schema.toDDL()}, answer string, error string, seconds double")
     example = F.max(F.when(F.col("seconds").isNotNull(), F.col("error")))
-    return write_scratch(answered, failed=F.count("error"), example=example)
+    return store(answered, failed=F.count("error"), example=example)
 
 
 def require_answers(replies: Written) -> None:

@@ -15,11 +15,12 @@ import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from deedbook.functions.logic import column
+from deedbook.functions.logic import column, let
+from deedbook.operators.joins import lookup
 
 MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 16_384
@@ -101,7 +102,7 @@ class Ordered:
     _sliced: DataFrame
     _by: list[Column]
     _order: list[Column]
-    _has_cuts: bool
+    _is_cut: Column | None = None
 
     @classmethod
     def of(
@@ -115,18 +116,19 @@ class Ordered:
         keys = [column(name) for name in by]
         terms = [column(term) if isinstance(term, str) else term for term in order]
         group = _tuple([F.lit(0), *keys])
-        point = F.struct(group.alias("group"), _tuple(terms).alias("place"))
-        cuts = _cut_points(df.select(point.alias("point")), df.count() if row_count is None else row_count)
+        # Hashes only pick the groups to cut. Should two collide, a small group is cut needlessly, which does no harm.
+        point = _tuple([F.xxhash64(group), *terms]).alias("point")
+        points = df.select(point)
+        cuts = _cut_points(points, df.count() if row_count is None else row_count)
         if keys and not cuts:
-            return cls(df, keys, terms, False)
+            return cls(df, keys, terms)
 
-        cut_type = ArrayType(df.select(point).schema[0].dataType)
-        cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-        index = F.col("_slice")
-        is_cut = (F.get(cut_array, index - 1)["group"] == group) | (F.get(cut_array, index)["group"] == group)
-        sliced = df.withColumn("_slice", _cuts_up_to(point, cut_array, len(cuts)))
-        sliced = sliced.withColumn("_cut_group", F.when(is_cut, group))
-        return cls(sliced, [*keys, index, F.col("_cut_group")], terms, bool(cuts))
+        is_cut = F.xxhash64(group).isin({cut.group for cut in cuts}) if keys else F.lit(True)
+        as_json = F.lit(f"[{','.join(cut.point for cut in cuts)}]")
+        sorted_cuts = F.sort_array(F.from_json(as_json, ArrayType(points.schema["point"].dataType)))
+        sliced = df.withColumn("_slice", F.when(is_cut, _cuts_up_to(point, sorted_cuts, len(cuts))))
+        sliced = sliced.withColumn("_cut_group", F.when(F.col("_slice").isNotNull(), group))
+        return cls(sliced, [*keys, F.col("_slice")], terms, is_cut if cuts else None)
 
     @property
     def rows(self) -> DataFrame:
@@ -140,10 +142,10 @@ class Ordered:
         """Add a column for each measure."""
         window = Window.partitionBy(*self._by).orderBy(*self._order)
         result = self._sliced.withColumns({name: measure.within(window) for name, measure in measures.items()})
-        if self._has_cuts:
+        if self._is_cut is not None:
             combined = {name: m.combine(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
             # One row per slice of a cut group, so MAX_SLICES bounds this broadcast whatever the size of the data.
-            result = result.join(F.broadcast(self._carried(measures)), ["_cut_group", "_slice"], "left")
+            result = lookup(result, F.broadcast(self._carried(measures)), ["_cut_group", "_slice"])
             result = result.withColumns(combined).drop(*(f"_carried_{name}" for name in measures))
         return replace(self, _sliced=result)
 
@@ -152,31 +154,34 @@ class Ordered:
         slices = Window.partitionBy("_cut_group").orderBy("_slice")
         summaries = [measure.summary(place).alias(name) for name, measure in measures.items()]
         carried = [m.across(F.col(name), slices).alias(f"_carried_{name}") for name, m in measures.items()]
-        cut_rows = self._sliced.where(F.col("_cut_group").isNotNull())
-        return cut_rows.groupBy("_cut_group", "_slice").agg(*summaries).select("_cut_group", "_slice", *carried)
+        per_slice = self._sliced.where(self._is_cut).groupBy("_cut_group", "_slice").agg(*summaries)
+        return per_slice.select("_cut_group", "_slice", *carried)
 
 
-def _cut_points(points: DataFrame, row_count: int) -> list[str]:
-    """Where to cut the large groups, as JSON. The sample's size is bounded by ``MAX_SLICES``, not by the data."""
+def _cut_points(points: DataFrame, row_count: int) -> list[Row]:
+    """Where to cut: a ``group`` hash and a ``point`` as JSON. ``MAX_SLICES``, not the data, bounds the sample."""
     if row_count <= MIN_SLICE_ROWS:
         return []
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(row_count / MIN_SLICE_ROWS, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
     wanted = int(slices * _SAMPLES_PER_SLICE)
     sample = points.sample(min(1.0, wanted / row_count), seed=0).orderBy("point").limit(2 * wanted)
-    sampled = sample.select(F.to_json("point.group").alias("group"), F.to_json("point").alias("point")).collect()
-    groups = (list(rows) for _, rows in itertools.groupby(sampled, lambda row: row["group"]))
-    return [row["point"] for rows in groups for row in rows[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+    sampled = sample.selectExpr("point._0 AS group", "to_json(point) AS point").collect()
+    groups = (list(rows) for _, rows in itertools.groupby(sampled, lambda row: row.group))
+    return [row for rows in groups for row in rows[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
 
 
 def _cuts_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
     """How many of the sorted ``cuts`` are at or before ``point``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, found + stride - 1) <= point, found + stride).otherwise(found)
+    def search(target: Column) -> Column:
+        def advance(last: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, last + stride) <= target, last + stride).otherwise(last)
 
-    strides = [1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.aggregate(strides, F.lit(-1), advance) + 1
+
+    return let(point, search)
 
 
 def _neighbour(names: Sequence[str], shift: Callable[[Column], Column], nearest: Callable[..., Column]) -> Measure:

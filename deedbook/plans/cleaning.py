@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, SALES
 from deedbook.functions import dates, encoding, flags, text
-from deedbook.jobs.load import clean
+from deedbook.jobs.stages import clean
 from deedbook.models import Model, trim_and_lower
 from deedbook.operators.cleaning import tidy_until_stable
-from deedbook.operators.columns import map_as_text, map_columns
+from deedbook.operators.columns import map_columns
+from deedbook.operators.recurring import map_recurring_text
 from deedbook.operators.spelling import spelling_clusters
-from deedbook.plans.inputs import read_current, read_input, read_spread, trial_warehouse
+from deedbook.plans.inputs import read_current, read_input, read_spread, spread, trial_warehouse
 
 _TYPED_BY_HAND = ("location", "campaign", "best_time_to_call")
 
@@ -20,12 +21,12 @@ _TYPED_BY_HAND = ("location", "campaign", "best_time_to_call")
 def clean_leads(spark: SparkSession, data_dir: str, model: Model = trim_and_lower) -> DataFrame:
     """The cleaned stage of the leads: no exact repeats, tidy text, parsed dates and flags, corrected call times."""
     warehouse = trial_warehouse(spark, data_dir, "correction_cache")
-    return clean(warehouse, LEADS, read_input(spark, data_dir, "leads_landing"), model).rows
+    return clean(warehouse, LEADS, read_input(spark, data_dir, "leads_landing"), model).batch.rows
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned stage of the sales: no exact repeats, tidy text and parsed dates."""
-    return clean(trial_warehouse(spark, data_dir), SALES, read_input(spark, data_dir, "sales_landing")).rows
+    return clean(trial_warehouse(spark, data_dir), SALES, read_input(spark, data_dir, "sales_landing")).batch.rows
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def parse_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rewritten(spark: SparkSession, data_dir: str, rule: Callable[[Column], Column], names: Sequence[str]) -> DataFrame:
-    return map_as_text(read_spread(spark, data_dir, "leads_landing").select("row_no", *names), rule, names)
+    leads = read_input(spark, data_dir, "leads_landing").select("row_no", *names)
+    return map_recurring_text(spread(leads, data_dir, "leads_landing"), rule, names, source=leads)
 
 
 def _from_location(spark: SparkSession, data_dir: str, **outputs: Column) -> DataFrame:

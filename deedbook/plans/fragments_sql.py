@@ -19,7 +19,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def no_nan(value: str) -> str:
-    return f"if(isnan({value}), NULL, {value})"
+    """Tested as text, because DuckDB folds ``isnan`` away by Parquet statistics, which leave NaN out."""
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 def trimmed(text: str) -> str:

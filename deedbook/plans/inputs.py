@@ -1,5 +1,7 @@
 """The tables of a data folder, as DataFrames, as a warehouse or as files."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from deedbook.sources.files import write_files
 from deedbook.sources.filesystem import Location
 from deedbook.sources.scratch import scratch_folder
 from deedbook.streaming.inbox import Inbox
+from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
 # A Parquet row group is read by one task and is rarely smaller than this.
@@ -23,17 +26,21 @@ def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for heavy work per row. One too small to give every core a row group is shuffled over them."""
-    table, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Location(spark, _path(data_dir, name)).size() < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores) if is_small else table
+    """A table that is about to get heavy work per row."""
+    return spread(read_input(spark, data_dir, name), data_dir, name)
+
+
+def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Shuffle a table's rows over all cores if it is too small to give each a row group. A large one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = Location(rows.sparkSession, _path(data_dir, name)).size() < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A new warehouse that starts from the named tables without copying them."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    for name in names:
-        warehouse.table(name).adopt(_path(data_dir, name))
+    run_together(spark, *(partial(warehouse.table(name).adopt, _path(data_dir, name)) for name in names))
     return warehouse
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.entities import LEADS, SALES, Entity
 from deedbook.functions.flags import parse_boolean
 from deedbook.jobs.daily_run import daily_run
-from deedbook.jobs.load import clean, daily_load, loadable, replay_load
+from deedbook.jobs.load import daily_load, replay_load
+from deedbook.jobs.stages import clean, loadable
 from deedbook.jobs.strict_load import strict_load
 from deedbook.models import Model, trim_and_lower
 from deedbook.operators import changes
@@ -68,7 +69,7 @@ def customer_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclude_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned stage of the sales, reduced to the rows that the warehouse does not hold as current."""
     warehouse = trial_warehouse(spark, data_dir, *SALES_TABLES)
-    cleaned = clean(warehouse, SALES, warehouse.landing(SALES).read()).rows
+    cleaned = clean(warehouse, SALES, warehouse.landing(SALES).read()).batch.rows
     differing = changes.exclude_unchanged(cleaned, warehouse.history(SALES).current(), list(SALES.attributes))
     delta = warehouse.stage(SALES, "cleaned").replace(differing)
     log.info("%d cleaned sales differ from the warehouse", delta.rows)
@@ -78,7 +79,7 @@ def exclude_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_changes(spark: SparkSession, data_dir: str, model: Model = trim_and_lower) -> DataFrame:
     """What a load would do to each landed lead, and which attributes differ. The history is not written."""
     warehouse = trial_warehouse(spark, data_dir, *LEADS_TABLES)
-    cleaned = clean(warehouse, LEADS, warehouse.landing(LEADS).read(), model).rows
+    cleaned = clean(warehouse, LEADS, warehouse.landing(LEADS).read(), model).batch.rows
     latest = keep_last(loadable(cleaned, LEADS), ["id"], ["row_no"])
     labelled = changes.classify_changes(latest, warehouse.history(LEADS).current(), list(LEADS.attributes))
     return labelled.select("id", "row_no", "change_type", "changed_columns")

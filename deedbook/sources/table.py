@@ -13,7 +13,7 @@ may go. Each table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,7 +104,9 @@ class Table:
 
     def draft(self, df: DataFrame, partition_by: str | None = None, **metrics: Column) -> Written:
         """Write rows that no reader sees until :meth:`publish` lists their folder."""
-        return self.file_format.write(df, f"{self.path}/data/{uuid.uuid4().hex}", partition_by, **metrics)
+        written = self.file_format.write(df, f"{self.path}/data/{uuid.uuid4().hex}", partition_by, **metrics)
+        # A micro-batch belongs to its stream's own session. What was written is read back in the table's.
+        return replace(written, spark=self.spark)
 
     def publish(
         self,

@@ -1,20 +1,24 @@
 """Folding arriving deliveries into the histories, and keeping a stored summary in step with them."""
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.entities import LEADS, SALES, Entity
-from deedbook.jobs.load import Batch, clean, merge_cleaned
+from deedbook.jobs.stages import Batch, clean_deliveries, extract, find_changes
 from deedbook.models import Model
 from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.versions import under_business_key
 from deedbook.streaming.inbox import Inbox, watch_deliveries
 from deedbook.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SUMMARY_TABLE = "lead_to_sale_summary"
 
 
@@ -39,11 +43,16 @@ def stream_history(
         if batch.name > done["batch"]:
             as_of = max(batch.as_of, datetime.fromisoformat(done["as_of"]))
             progress = {"stream": {"batch": batch.name, "as_of": as_of.isoformat()}}
-            cleaned = clean(warehouse, entity, batch.rows, model)
-            merge_cleaned(warehouse, entity, replace(batch, as_of=as_of), cleaned, base, notes=progress)
+            dated = replace(batch, as_of=as_of)
+            revision, rejected = find_changes(warehouse, entity, dated, history.read(base), history.current(base))
+            history.revise(base, revision, progress)
+            log.info("%s of %s: %d inserted, %d rejected", entity.name, batch.as_of, revision.inserted_rows, rejected)
         after_delivery()
 
-    return watch_deliveries(warehouse.spark, inbox, entity, warehouse.checkpoint(f"{entity.name}_history"), load)
+    def cleaned(_: Warehouse, arrived: DataFrame) -> list[Batch]:
+        return clean_deliveries(warehouse, entity, extract(warehouse, entity, arrived), model)
+
+    return watch_deliveries(warehouse, inbox, entity, "history", load, split=cleaned)
 
 
 def stream_summary(warehouse: Warehouse, leads: Inbox, sales: Inbox, model: Model) -> list[StreamingQuery]:
@@ -57,12 +66,20 @@ def stream_summary(warehouse: Warehouse, leads: Inbox, sales: Inbox, model: Mode
 
     def refresh() -> None:
         with one_writer:
-            current_sales = under_business_key(warehouse.history(SALES).current())
-            summary = lead_to_sale_summary(warehouse.history(LEADS).current(), current_sales)
-            warehouse.table(SUMMARY_TABLE).replace(summary)
+            refresh_summary(warehouse)
 
     refresh()
     return [
         stream_history(warehouse, LEADS, leads, model, after_delivery=refresh),
         stream_history(warehouse, SALES, sales, after_delivery=refresh),
     ]
+
+
+def refresh_summary(warehouse: Warehouse) -> None:
+    """Publish the summary of both histories as they are now, unless the stored one already is that."""
+    table, leads, sales = warehouse.table(SUMMARY_TABLE), warehouse.history(LEADS), warehouse.history(SALES)
+    base, leads_version, sales_version = table.version(), leads.version(), sales.version()
+    sources = {"leads_version": leads_version.number, "sales_version": sales_version.number}
+    if base.notes != sources:
+        summary = lead_to_sale_summary(leads.current(leads_version), under_business_key(sales.current(sales_version)))
+        table.publish(base, {"all": table.draft(summary).folder}, summary.schema, sources)

@@ -7,12 +7,12 @@ be waiting at once. Spark repeats a micro-batch that was cut short, so every han
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.entities import Entity
-from deedbook.jobs.deliveries import split_deliveries
-from deedbook.jobs.load import Batch
+from deedbook.jobs.stages import Batch, split_deliveries
+from deedbook.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -33,16 +33,24 @@ class Inbox:
 
 
 def watch_deliveries(
-    spark: SparkSession, inbox: Inbox, entity: Entity, checkpoint: str, handle: Callable[[Batch], None]
+    warehouse: Warehouse,
+    inbox: Inbox,
+    entity: Entity,
+    name: str,
+    handle: Callable[[Batch], None],
+    split: Callable[[Warehouse, DataFrame], list[Batch]] = split_deliveries,
 ) -> StreamingQuery:
-    """Call ``handle`` with each arriving delivery, oldest first. A repeated call gets a batch of the same name."""
+    """Start the stream ``<entity>_<name>``, which calls ``handle`` with each arriving delivery, oldest first.
+
+    ``split`` turns the rows that have arrived into deliveries. Batch names ascend, and a repeat has the same name.
+    """
 
     def handle_each(rows: DataFrame, micro_batch: int) -> None:
-        for batch in split_deliveries(spark, rows):
+        for batch in split(warehouse, rows):
             handle(replace(batch, name=f"{micro_batch:010d}-{batch.name}"))
 
-    files = spark.readStream.load(inbox.path, "parquet", entity.landing_schema, recursiveFileLookup=True)
-    return inbox.start(files, checkpoint, handle_each)
+    files = warehouse.spark.readStream.load(inbox.path, "parquet", entity.landing_schema, recursiveFileLookup=True)
+    return inbox.start(files, warehouse.checkpoint(f"{entity.name}_{name}"), handle_each)
 
 
 def await_all(*queries: StreamingQuery) -> None:

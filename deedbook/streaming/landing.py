@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from deedbook.entities import Entity
 from deedbook.functions.dates import moment
 from deedbook.jobs.corrections import fill_cache
-from deedbook.jobs.load import Batch
+from deedbook.jobs.stages import Batch
 from deedbook.models import Model
 from deedbook.operators.cleaning import tidy_values_of
 from deedbook.operators.columns import add_missing_columns
@@ -33,10 +33,10 @@ def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -
     def pass_on(batch: Batch) -> None:
         seen = output.version()
         if batch.name not in seen.parts:
-            output.append(drop_seen(drop_exact_repeats(batch.rows), output.read(seen), ["row_no", "loaded_at"]), batch.name)
+            new = drop_seen(drop_exact_repeats(batch.rows), output.read(seen), ignore=["row_no", "loaded_at"])
+            output.append(new, batch.name)
 
-    checkpoint = warehouse.checkpoint(f"{entity.name}_first_sightings")
-    return watch_deliveries(warehouse.spark, inbox, entity, checkpoint, pass_on)
+    return watch_deliveries(warehouse, inbox, entity, "first_sightings", pass_on)
 
 
 def streamed_answers(warehouse: Warehouse) -> DataFrame:
@@ -55,4 +55,4 @@ def stream_corrections(warehouse: Warehouse, entity: Entity, inbox: Inbox, model
         notes = tidy_values_of(batch.rows, entity.free_text)
         fill_cache(warehouse.cache, notes, entity.free_text, model, first_loaded_at=moment(batch.as_of))
 
-    return watch_deliveries(warehouse.spark, inbox, entity, warehouse.checkpoint(f"{entity.name}_corrections"), answer)
+    return watch_deliveries(warehouse, inbox, entity, "corrections", answer)

@@ -9,8 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from deedbook.entities import Entity
 from deedbook.operators.dedupe import keep_last
 from deedbook.sources.files import BINARY_FILES, empty_files
-from deedbook.sources.formats import PARQUET
-from deedbook.sources.scratch import scratch_folder
 from deedbook.sources.workbooks import read_sheet
 from deedbook.streaming.inbox import Inbox
 from deedbook.threads import run_together
@@ -46,7 +44,7 @@ def stream_latest_uploads(
         skipped.append(empty_files(spark, inbox.path).selectExpr("file", "'unreadable: empty' AS problem"), "empty")
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
-        rows = PARQUET.read(spark, [PARQUET.write(arrived, scratch_folder(spark, "uploads")).folder], arrived.schema)
+        rows = warehouse.stage(entity, "uploaded").replace(arrived).read()
         run_together(
             spark,
             lambda: latest.replace(keep_last(latest.read().unionByName(records(rows)), ["id"], [*order, "sheet_row"])),

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def attempt_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Future]:
     """Run every job to its end, whatever happens to the others, and return the finished futures in order."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         return [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
 
 

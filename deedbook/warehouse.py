@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from deedbook.entities import CACHE_SCHEMA, LEADS, SALES, Entity
 from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.versions import under_business_key
+from deedbook.sources.filesystem import Location
 from deedbook.sources.history_table import HistoryTable
 from deedbook.sources.table import Table
 
@@ -22,6 +23,10 @@ class Warehouse:
     def table(self, name: str, schema: StructType | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema)
 
+    def table_names(self) -> list[str]:
+        """The tables that exist, without the stages."""
+        return [name for name in Location(self.spark, self.root).names() if self.table(name).exists()]
+
     def landing(self, entity: Entity) -> Table:
         """Source rows as delivered."""
         return self.table(f"{entity.name}_landing", entity.landing_schema)

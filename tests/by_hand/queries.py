@@ -1,7 +1,7 @@
 """The expected rows of the queries that SQL cannot state. Each function takes the folder of input tables."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from deedbook.entities import CACHE_SCHEMA, CORRECTION, LEADS, NOTE, SALES
 from tests.by_hand import files, values, warehouse
@@ -205,15 +205,14 @@ def unparsed_values(data):
 
 
 def late_rows_report(data):
-    newest, lines = {}, []
-    for version in warehouse.current(table(data, "leads_history")):
-        newest[version["src_id"]] = max(newest.get(version["src_id"], datetime.min), version["updated_at"] or datetime.min)
+    held, lines = grouped(warehouse.current(table(data, "leads_history")), "src_id"), []
+    newest = {key: max(version["updated_at"] or datetime.min for version in own) for key, own in held.items()}
     for row in in_order(table(data, "leads_landing")):
         if row["id"] is not None and (updated := values.timestamp(row["updated_at"])):
             seen = newest[row["id"]] = max(newest.get(row["id"], updated), updated)
             if updated < seen:
-                times = {"updated_at": updated, "newest_seen": seen, "seconds_behind": int((seen - updated).total_seconds())}
-                lines.append({"row_no": row["row_no"], "id": row["id"], **times})
+                line = {"row_no": row["row_no"], "id": row["id"], "updated_at": updated, "newest_seen": seen}
+                lines.append(line | {"seconds_behind": (seen - updated) // timedelta(seconds=1)})
     return lines
 
 

@@ -37,6 +37,11 @@ def data_dir(request, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def rough_data_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("rough"), rough_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def small_data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -47,6 +52,17 @@ def large_data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Take the paths that are otherwise reserved for large tables, hot keys and big files."""
+    monkeypatch.setattr("deedbook.operators.ordered.MIN_SLICE_ROWS", 4)
+    monkeypatch.setattr("deedbook.operators.ordered._SAMPLES_PER_SLICE", 3)
+    monkeypatch.setattr("deedbook.operators.recurring.MIN_CELLS", 1)
+    monkeypatch.setattr("deedbook.operators.recurring.DICTIONARY_BYTES", 550)
+    monkeypatch.setattr("deedbook.operators.as_of.SHORT_HISTORY", 3)
+    monkeypatch.setattr("deedbook.sources.csv_folder.WHOLE_FILE_BYTES", 60)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,78 +1,63 @@
 """Every ready-made query on whole tables: against its SQL, against rows worked out by hand, or against a bound."""
 
-import inspect
 import math
 from bisect import bisect_left, bisect_right
+from importlib import import_module
+from importlib.util import find_spec
 from statistics import fmean
 
 import duckdb
 import pytest
 
 from deedbook.operators.prediction import LEAD_FEATURES, UNIT_FEATURES
-from deedbook.plans import (
-    cleaning,
-    cleaning_sql,
-    corrections,
-    corrections_sql,
-    files,
-    history,
-    history_sql,
-    loads,
-    loads_sql,
-    predictions,
-    quality,
-    quality_sql,
-    reports,
-    reports_sql,
-    sheets,
-    streams,
-    streams_sql,
-    tables,
-    tables_sql,
-)
+from deedbook.plans import corrections, predictions, quality, reports
+from deedbook.plans.catalog import all_queries
 from tests.by_hand import queries as by_hand
 from tests.by_hand.values import is_missing
 from tests.by_hand.warehouse import current, grouped
-from tests.support import TABLES, assert_same_rows, records, table
+from tests.support import TABLES, assert_same_rows, records, settings, table
 
 
-def public_functions(*modules):
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def sql_beside(query):
+    module = f"{query.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
-QUERIES = public_functions(
-    cleaning, corrections, files, history, loads, predictions, quality, reports, sheets, streams, tables
-)
-SQL = {
-    name: getattr(module, name.upper())
-    for module in (cleaning_sql, corrections_sql, history_sql, loads_sql, quality_sql, reports_sql, streams_sql, tables_sql)
-    for name in QUERIES
-    if hasattr(module, name.upper())
-}
-BY_HAND = public_functions(by_hand)
+QUERIES = all_queries()
+SQL = {name: sql for name, query in QUERIES.items() if (sql := sql_beside(query))}
+BY_HAND = {name: getattr(by_hand, name) for name in QUERIES if hasattr(by_hand, name)}
 
 
 def test_every_query_has_a_yardstick():
     assert [name for name in QUERIES if name not in SQL | BY_HAND and f"test_{name}" not in globals()] == []
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def expected_rows(name, data_dir):
+    if name in BY_HAND:
+        return BY_HAND[name](data_dir)
     database = duckdb.connect()
     for view in TABLES:
         database.execute(f"CREATE VIEW {view} AS SELECT * FROM '{data_dir}/{view}.parquet'")
-    expected = database.sql(SQL[name])
-    assert_same_rows(QUERIES[name](spark, data_dir), [dict(zip(expected.columns, row)) for row in expected.fetchall()])
+    result = database.sql(SQL[name])
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
 
+@pytest.mark.parametrize("name", SQL | BY_HAND)
+def test_query(spark, data_dir, name):
+    assert_same_rows(QUERIES[name](spark, data_dir), expected_rows(name, data_dir))
 
-@pytest.mark.parametrize("name", BY_HAND)
-def test_query_matches_the_rules_by_hand(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), BY_HAND[name](data_dir))
+
+@pytest.mark.parametrize(
+    "name",
+    """
+    allocate_ids attribute_change_log cache_csv_import clean_leads csv_scan customer_history_replay duplicate_rows
+    history_compaction history_integrity_check infer_table_schema late_rows_report normalize_text parse_booleans
+    parse_dates rekey_dense repeat_leads sales_daily_load sales_with_lead_version scd2_replay status_transitions
+    """.split(),
+)
+def test_query_on_the_paths_for_large_data(spark, rough_data_dir, as_if_large, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES[name](spark, rough_data_dir), expected_rows(name, rough_data_dir))
 
 
 def test_approx_distinct_profile(spark, data_dir):
