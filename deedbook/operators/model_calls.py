@@ -48,7 +48,7 @@ def ask(
             columns = pa.RecordBatch.from_pylist(results, _REPLY).columns
             yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + _REPLY.names)
 
-    tasks = notes.repartition(concurrency or notes.sparkSession.sparkContext.defaultParallelism, "note")
+    tasks = notes.repartition(concurrency or notes.sparkSession.sparkContext.defaultParallelism)
     answered = tasks.mapInArrow(replies, f"{notes.schema.toDDL()}, answer string, error string, seconds double")
     example = F.max(F.when(F.col("seconds").isNotNull(), F.col("error")))
     return store(answered, failed=F.count("error"), example=example)

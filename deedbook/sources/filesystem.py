@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(self.uri)
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         entries = self._fs.listStatus(self._path) if self.exists() else []

@@ -65,6 +65,8 @@ CSV = FileFormat(
     {
         "header": "true",
         "escape": '"',
+        # Left unset, this is U+0000, which the reader would then drop next to a quote.
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": "true",
         "multiLine": "true",
         "lineSep": "\n",

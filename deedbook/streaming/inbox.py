@@ -7,8 +7,9 @@ be waiting at once. Spark repeats a micro-batch that was cut short, so every han
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from deedbook.entities import Entity
 from deedbook.jobs.stages import Batch, split_deliveries
@@ -27,6 +28,10 @@ class Inbox:
     path: str
     poll_every: str | None = None
 
+    def read(self, spark: SparkSession, file_format: str, schema: StructType | str) -> DataFrame:
+        # By default Spark would ignore a file that is a week older than the newest one it has seen.
+        return spark.readStream.load(self.path, file_format, schema, recursiveFileLookup=True, maxFileAge="100000d")
+
     def start(self, stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
@@ -49,7 +54,7 @@ def watch_deliveries(
         for batch in split(warehouse, rows):
             handle(replace(batch, name=f"{micro_batch:010d}-{batch.name}"))
 
-    files = warehouse.spark.readStream.load(inbox.path, "parquet", entity.landing_schema, recursiveFileLookup=True)
+    files = inbox.read(warehouse.spark, "parquet", entity.landing_schema)
     return inbox.start(files, warehouse.checkpoint(f"{entity.name}_{name}"), handle_each)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from deedbook.entities import Entity
+from deedbook.entities import CORRECTION, Entity
 from deedbook.functions.dates import moment
 from deedbook.jobs.corrections import fill_cache
 from deedbook.jobs.stages import Batch
@@ -40,9 +40,9 @@ def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -
 
 
 def streamed_answers(warehouse: Warehouse) -> DataFrame:
-    """The cache entries that :func:`stream_corrections` added."""
+    """The answers that :func:`stream_corrections` added to the cache."""
     entries = add_missing_columns(warehouse.cache.read(), StructType.fromDDL("first_loaded_at timestamp_ntz"))
-    return entries.dropna(subset="first_loaded_at")
+    return entries.dropna(subset=["first_loaded_at", CORRECTION])
 
 
 def stream_corrections(warehouse: Warehouse, entity: Entity, inbox: Inbox, model: Model) -> StreamingQuery:

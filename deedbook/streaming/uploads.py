@@ -28,7 +28,7 @@ def stream_latest_uploads(
     """
     spark = warehouse.spark
     order = upload_order or {"uploaded_at": F.col("modificationTime"), "uploaded_file": F.col("path")}
-    files = spark.readStream.load(inbox.path, "binaryFile", BINARY_FILES, recursiveFileLookup=True)
+    files = inbox.read(spark, "binaryFile", BINARY_FILES)
     described = F.struct("path", *(value.alias(name) for name, value in order.items())).alias("file")
     sheets = read_sheet(files.select(described, "content"), entity.sheet, entity.source_schema)
 
@@ -41,7 +41,7 @@ def stream_latest_uploads(
 
     def list_skipped(rows: DataFrame, micro_batch: int) -> None:
         skipped.append(rows.selectExpr("file.path AS file", "problem").dropna(), f"batch-{micro_batch}")
-        skipped.append(empty_files(spark, inbox.path).selectExpr("file", "'unreadable: empty' AS problem"), "empty")
+        skipped.append(empty_files(spark, inbox.path), "empty")
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
         rows = warehouse.stage(entity, "uploaded").replace(arrived).read()
