@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedbook.functions.logic import let
 from deedbook.functions.numbers import parse_number
 from deedbook.functions.text import trim_lower
 
@@ -12,21 +11,15 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1", "on")
 FALSE_WORDS = ("false", "f", "no", "n", "0", "off")
 
 
-def parse_boolean(flag: Column) -> Column:
-    """Read a boolean, number or text column as a nullable boolean.
+def number_as_boolean(number: Column) -> Column:
+    """True for 1, false for 0, and null for any other number."""
+    return F.when(number == 1, True).when(number == 0, False)
 
-    Numbers equal to 1 or 0 count, also when written as text (``1.0``, ``01``). Words are matched after trimming, in
-    any case. Everything else is null.
-    """
 
-    def from_word(text: Column) -> Column:
-        return F.when(text.isin(*TRUE_WORDS), True).when(text.isin(*FALSE_WORDS), False)
+def parse_boolean(text: Column) -> Column:
+    """Read a word, in any case, or a number such as ``1.0`` or ``01`` as a boolean. Everything else is null."""
 
-    def from_number(number: Column) -> Column:
-        return F.when(number == 1, True).when(number == 0, False)
+    def from_word(word: Column) -> Column:
+        return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
-    def read(text: Column) -> Column:
-        untidy = F.coalesce(let(parse_number(text), from_number), let(trim_lower(text), from_word))
-        return from_word(text).when(text.isNotNull(), untidy)
-
-    return let(flag.cast("string"), read)
+    return F.coalesce(from_word(text), from_word(trim_lower(text)), number_as_boolean(parse_number(text)))

@@ -10,7 +10,7 @@ from deedbook.functions.text import SPACE
 
 # Groups: 1 the number without outer white space, 2 whole digits, 3 fraction digits, 4 exponent.
 _DECIMAL = rf"^{SPACE}*+([+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?){SPACE}*+\z"
-_SHORT_INTEGER = r"^[0-9]{1,18}\z"
+_SHORT_INTEGER = r"^-?[0-9]{1,18}(?:\.0*)?\z"
 
 
 def is_number(text: Column) -> Column:
@@ -36,7 +36,8 @@ def parse_whole_number(text: Column) -> Column:
     exact = F.regexp_extract(text, _DECIMAL, 1).try_cast("decimal(38,0)").try_cast("bigint")
     # The cast to decimal refuses a long exponent even on zero.
     whole = F.coalesce(exact, F.when(parse_number(text) == 0, 0))
-    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("bigint")).when(is_whole_number(text), whole)
+    short = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(_SHORT_INTEGER), short).when(is_whole_number(text), whole)
 
 
 def shortest_decimal(number: Column) -> Column:

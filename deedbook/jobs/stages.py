@@ -19,6 +19,7 @@ from deedbook.operators.changes import pending_versions
 from deedbook.operators.cleaning import clean_rows, tidy_values_of
 from deedbook.operators.constraints import broken_constraints, require_columns
 from deedbook.operators.merge import Revision, open_versions
+from deedbook.operators.spread import spread
 from deedbook.sources.formats import PARQUET
 from deedbook.sources.scratch import scratch_folder
 from deedbook.threads import run_together
@@ -52,7 +53,7 @@ class Cleaned:
 
 def extract(warehouse: Warehouse, entity: Entity, landing: DataFrame) -> DataFrame:
     """Take a snapshot of the landed rows, so that all later steps see the same ones."""
-    return warehouse.stage(entity, "extracted").replace(declared_columns(landing, entity)).read()
+    return warehouse.stage(entity, "extracted").replace(spread(declared_columns(landing, entity))).read()
 
 
 def clean(warehouse: Warehouse, entity: Entity, landed: DataFrame, model: Model | None = None) -> Cleaned:

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from deedbook.entities import Entity
 from deedbook.functions.dates import parse_timestamp
 from deedbook.functions.encoding import decode_text
-from deedbook.functions.flags import parse_boolean
+from deedbook.functions.flags import number_as_boolean, parse_boolean
 from deedbook.functions.logic import let
 from deedbook.functions.text import normalize_text
-from deedbook.operators.columns import fill_nulls, map_as_text
+from deedbook.operators.columns import columns_of_type, fill_nulls, map_as_text, map_columns
 from deedbook.operators.correction import apply_corrections
 from deedbook.operators.dedupe import drop_exact_repeats
 from deedbook.operators.recurring import map_recurring_text
@@ -22,10 +23,16 @@ def tidy_text(text: Column) -> Column:
     return decode_text(normalize_text(text))
 
 
+def parse_flags(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn number and text columns into nullable booleans. Boolean columns stay as they are."""
+    numbers, texts = ([name for name in columns_of_type(rows, kind) if name in names] for kind in (NumericType, StringType))
+    return map_columns(map_columns(rows, number_as_boolean, numbers), parse_boolean, texts)
+
+
 def parse_values(rows: DataFrame, entity: Entity) -> DataFrame:
     """Turn the entity's dates into timestamps and its flags into booleans. Unreadable values become null."""
     with_dates = map_as_text(rows, parse_timestamp, _present(rows, entity.dates))
-    return map_as_text(with_dates, parse_boolean, _present(rows, entity.flags))
+    return parse_flags(with_dates, _present(rows, entity.flags))
 
 
 def clean_rows(landed: DataFrame, entity: Entity, cache: DataFrame | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deedbook.models import Model
 from deedbook.operators.columns import union_by_name
 from deedbook.operators.joins import lookup
+from deedbook.operators.spread import over_all_cores
 from deedbook.sources.formats import Written
 from deedbook.sources.scratch import materialize, write_scratch
 
@@ -48,7 +49,7 @@ def ask(
             columns = pa.RecordBatch.from_pylist(results, _REPLY).columns
             yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + _REPLY.names)
 
-    tasks = notes.repartition(concurrency or notes.sparkSession.sparkContext.defaultParallelism)
+    tasks = notes.repartition(concurrency) if concurrency else over_all_cores(notes)
     answered = tasks.mapInArrow(replies, f"{notes.schema.toDDL()}, answer string, error string, seconds double")
     example = F.max(F.when(F.col("seconds").isNotNull(), F.col("error")))
     return store(answered, failed=F.count("error"), example=example)
@@ -95,7 +96,7 @@ def map_distinct(
                 outputs.extend(returned)
             yield batch.append_column(f"{name}_normalized", pa.array(outputs, pa.string()))
 
-    values = df.select(name).dropna().distinct().repartition(df.sparkSession.sparkContext.defaultParallelism)
+    values = over_all_cores(df.select(name).dropna().distinct())
     return lookup(df, materialize(values.mapInArrow(results, f"{name} string, {name}_normalized string")), [name])
 
 

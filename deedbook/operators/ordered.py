@@ -22,7 +22,9 @@ from pyspark.sql.types import ArrayType
 from deedbook.functions.logic import column, let
 from deedbook.operators.joins import lookup
 
-MIN_SLICE_ROWS = 50_000
+# One task sorts this many rows faster than they could be sampled.
+SMALL_TABLE_ROWS = 100_000
+MIN_SLICE_ROWS = 4_000
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 16
@@ -160,7 +162,7 @@ class Ordered:
 
 def _cut_points(points: DataFrame, row_count: int) -> list[Row]:
     """Where to cut: a ``group`` hash and a ``point`` as JSON. ``MAX_SLICES``, not the data, bounds the sample."""
-    if row_count <= MIN_SLICE_ROWS:
+    if row_count <= SMALL_TABLE_ROWS:
         return []
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(row_count / MIN_SLICE_ROWS, partitions * _SLICES_PER_PARTITION, MAX_SLICES)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.logic import column, quoted
 from deedbook.operators.columns import map_as_text
+from deedbook.operators.spread import over_all_cores
 from deedbook.sources.scratch import materialize
 
 # Below this many cells, counting the values would take longer than rewriting them all.
@@ -32,7 +33,7 @@ def map_recurring_text(
     if cells < MIN_CELLS:
         return map_as_text(df, function, names)
 
-    common = common_values(source, names, cells).repartition(df.sparkSession.sparkContext.defaultParallelism)
+    common = over_all_cores(common_values(source, names, cells))
     dictionary = materialize(map_as_text(common.withColumn("result", F.col("value")), function, ["result"]))
     for at, name in enumerate(names):
         entries = F.broadcast(dictionary.toDF(f"_value_{at}", f"_result_{at}"))

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, SALES
-from deedbook.functions import dates, encoding, flags, text
+from deedbook.functions import dates, encoding, text
 from deedbook.jobs.stages import clean
 from deedbook.models import Model, trim_and_lower
-from deedbook.operators.cleaning import tidy_until_stable
-from deedbook.operators.columns import map_columns
+from deedbook.operators.cleaning import parse_flags, tidy_until_stable
+from deedbook.operators.columns import map_as_text, map_columns
 from deedbook.operators.recurring import map_recurring_text
 from deedbook.operators.spelling import spelling_clusters
-from deedbook.plans.inputs import read_current, read_input, read_spread, spread, trial_warehouse
+from deedbook.operators.spread import over_all_cores, spread
+from deedbook.plans.inputs import read_current, read_input, read_spread, trial_warehouse
 
 _TYPED_BY_HAND = ("location", "campaign", "best_time_to_call")
 
@@ -31,7 +32,7 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text column in one spelling."""
-    return _rewritten(spark, data_dir, text.normalize_text, LEADS.texts)
+    return _rewritten_by_value(spark, data_dir, text.normalize_text, LEADS.texts)
 
 
 def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def trim_lower(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-typed columns without control characters and with their Arabic recovered."""
-    return _rewritten(spark, data_dir, encoding.decode_text, _TYPED_BY_HAND)
+    return _rewritten_by_value(spark, data_dir, encoding.decode_text, _TYPED_BY_HAND)
 
 
 def strip_control_escapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +110,19 @@ def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags as nullable booleans."""
-    return _rewritten(spark, data_dir, flags.parse_boolean, LEADS.flags)
+    return parse_flags(read_input(spark, data_dir, "leads_landing").select("row_no", *LEADS.flags), LEADS.flags)
 
 
 def _rewritten(spark: SparkSession, data_dir: str, rule: Callable[[Column], Column], names: Sequence[str]) -> DataFrame:
+    return map_as_text(read_spread(spark, data_dir, "leads_landing").select("row_no", *names), rule, names)
+
+
+def _rewritten_by_value(
+    spark: SparkSession, data_dir: str, rule: Callable[[Column], Column], names: Sequence[str]
+) -> DataFrame:
+    """For rules that cost more than looking up their result."""
     leads = read_input(spark, data_dir, "leads_landing").select("row_no", *names)
-    return map_recurring_text(spread(leads, data_dir, "leads_landing"), rule, names, source=leads)
+    return map_recurring_text(spread(leads), rule, names, source=leads)
 
 
 def _from_location(spark: SparkSession, data_dir: str, **outputs: Column) -> DataFrame:
@@ -122,6 +130,4 @@ def _from_location(spark: SparkSession, data_dir: str, **outputs: Column) -> Dat
 
 
 def _distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread over all cores: the values are few in bytes but costly, so Spark would leave them to a single task."""
-    locations = read_input(spark, data_dir, "leads_landing").select("location").dropna().distinct()
-    return locations.repartition(spark.sparkContext.defaultParallelism)
+    return over_all_cores(read_input(spark, data_dir, "leads_landing").select("location").dropna().distinct())

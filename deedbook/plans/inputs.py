@@ -5,17 +5,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedbook.operators.spread import spread
 from deedbook.operators.versions import current_rows
 from deedbook.sources.files import write_files
-from deedbook.sources.filesystem import Location
 from deedbook.sources.scratch import scratch_folder
 from deedbook.streaming.inbox import Inbox
 from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
-# A Parquet row group is read by one task and is rarely smaller than this.
-_ROW_GROUP_BYTES = 32 << 20
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, name))
@@ -27,14 +24,7 @@ def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table that is about to get heavy work per row."""
-    return spread(read_input(spark, data_dir, name), data_dir, name)
-
-
-def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Shuffle a table's rows over all cores if it is too small to give each a row group. A large one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = Location(rows.sparkSession, _path(data_dir, name)).size() < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores) if is_small else rows
+    return spread(read_input(spark, data_dir, name))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.entities import LEADS, SALES, Entity
-from deedbook.functions.flags import parse_boolean
 from deedbook.jobs.daily_run import daily_run
 from deedbook.jobs.load import daily_load, replay_load
 from deedbook.jobs.stages import clean, loadable
 from deedbook.jobs.strict_load import strict_load
 from deedbook.models import Model, trim_and_lower
 from deedbook.operators import changes
-from deedbook.operators.columns import map_as_text
+from deedbook.operators.cleaning import parse_flags
 from deedbook.operators.dedupe import keep_last
 from deedbook.operators.merge import versions_from_log
 from deedbook.operators.versions import END, START
@@ -61,7 +60,7 @@ def customer_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each customer's agent and do-not-call flag, read from the landed leads."""
     tracked = ["user_id", "do_not_call"]
     landed = read_input(spark, data_dir, "leads_landing").select("customer_id", "row_no", "loaded_at", *tracked)
-    log_rows = map_as_text(landed.dropna(subset="customer_id"), parse_boolean, ["do_not_call"])
+    log_rows = parse_flags(landed.dropna(subset="customer_id"), ["do_not_call"])
     versions = versions_from_log(log_rows, "customer_id", tracked, "row_no", "loaded_at")
     return versions.selectExpr("customer_id", "version_id", "row_no AS first_row_no", *tracked, START, END, "is_current")
 

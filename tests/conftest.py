@@ -55,6 +55,7 @@ def large_data_dir():
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Take the paths that are otherwise reserved for large tables, hot keys and big files."""
+    monkeypatch.setattr("deedbook.operators.ordered.SMALL_TABLE_ROWS", 4)
     monkeypatch.setattr("deedbook.operators.ordered.MIN_SLICE_ROWS", 4)
     monkeypatch.setattr("deedbook.operators.ordered._SAMPLES_PER_SLICE", 3)
     monkeypatch.setattr("deedbook.operators.recurring.MIN_CELLS", 1)

@@ -184,9 +184,8 @@ def test_parse_boolean(spark):
         **dict.fromkeys(["2", "-1", "1f", "1d", "NaN", "maybe", "null", "", None]),
     }
     check(spark, flags.parse_boolean, cases)
-    check(spark, flags.parse_boolean, {1.0: True, 0.0: False, 0.5: None, NAN: None}, "double")
-    check(spark, flags.parse_boolean, {1: True, 0: False, 2: None}, "bigint")
-    check(spark, flags.parse_boolean, {True: True, False: False, None: None}, "boolean")
+    check(spark, flags.number_as_boolean, {1.0: True, 0.0: False, 0.5: None, NAN: None}, "double")
+    check(spark, flags.number_as_boolean, {1: True, 0: False, 2: None}, "bigint")
 
 
 def test_numbers_on_random_input(spark):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from deedbook.operators import columns, dedupe, keys
-from deedbook.operators.cleaning import tidy_until_stable
+from deedbook.operators.cleaning import parse_flags, tidy_until_stable
 from deedbook.operators.constraints import ConstraintError, count_violations
 from deedbook.operators.profiling import column_profile
 from deedbook.operators.sheets import date_formats, table_schemas, types_by_value
@@ -22,6 +22,12 @@ def test_fill_values_apply_only_where_given(spark):
     assert filled.dtypes == df.dtypes
 
 
+def test_flags_are_parsed_by_column_type(spark):
+    rows = [(None, None, None, 7), (False, 0.0, "off", 7), (True, 1.0, "1.0", 7)]
+    parsed = parse_flags(frame(spark, rows, "a boolean, b double, c string, d int"), ["a", "b", "c"])
+    assert tuples(parsed) == [(None, None, None, 7), (False, False, False, 7), (True, True, True, 7)]
+
+
 def test_storage_types_go_by_type(spark):
     df = frame(spark, [(True, 1, NAN, date(2025, 1, 2))], "a boolean, b smallint, c float, d date")
     assert tuples(columns.to_storage_types(df)) == [(1, 1, None, "2025-01-02")]
