@@ -8,14 +8,16 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.entities import LEADS, SALES
+from deedbook.entities import CORRECTION, LEADS, NOTE, SALES
 from deedbook.jobs import corrections, ingest, maintenance
 from deedbook.jobs.daily_run import daily_run
 from deedbook.jobs.load import daily_load, replay_load
 from deedbook.jobs.strict_load import strict_load
 from deedbook.models import ChatModel, Model
+from deedbook.operators.correction import answers
 from deedbook.plans.catalog import all_queries
 from deedbook.session import build_session
+from deedbook.sources.formats import CSV
 from deedbook.streaming.history import stream_summary
 from deedbook.streaming.inbox import Inbox, await_all
 from deedbook.warehouse import Warehouse
@@ -43,6 +45,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return INGESTS[args.format](Warehouse(spark, args.warehouse), ENTITIES[args.entity], args.folder, args.at)
 
 
+def _ingest_sheet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land any sheet of a folder of workbooks as a table, inferring its schema."""
+    return ingest.ingest_sheet(Warehouse(spark, args.warehouse), args.table, args.folder, args.sheet)
+
+
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Make existing Parquet files the content of a warehouse table, without copying them."""
     table = Warehouse(spark, args.warehouse).table(args.table)
@@ -94,6 +101,18 @@ def _import_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.import_cache(Warehouse(spark, args.warehouse), args.folder)
 
 
+def _export_cache(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Write the cache's current answers to a new folder of CSV files."""
+    current = answers(Warehouse(spark, args.warehouse).cache.read()).toDF(NOTE, CORRECTION)
+    return f"{CSV.write(current, args.folder).rows} answers exported"
+
+
+def _rebuild_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ask the model anew about every cached note, and store the answers as another table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return corrections.rebuild_cache(warehouse.cache.read(), warehouse.table(args.table), _model(args))
+
+
 def _recorrect(spark: SparkSession, args: argparse.Namespace) -> str:
     """Apply cached corrections to stored leads, as new versions."""
     return f"{maintenance.recorrect_history(Warehouse(spark, args.warehouse), LEADS, args.at)} leads corrected"
@@ -133,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     added = command(_ingest, warehouse, entity, time)
     added.add_argument("folder")
     added.add_argument("--format", choices=INGESTS, default="xlsx")
+    added = command(_ingest_sheet, warehouse)
+    added.add_argument("table")
+    added.add_argument("folder")
+    added.add_argument("sheet")
     added = command(_adopt, warehouse)
     added.add_argument("table")
     added.add_argument("path")
@@ -146,6 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_truncate, warehouse).add_argument("tables", nargs="+")
     command(_compact, warehouse).add_argument("what", choices=[*ENTITIES, "cache"])
     command(_import_cache, warehouse).add_argument("folder")
+    command(_export_cache, warehouse).add_argument("folder")
+    command(_rebuild_cache, warehouse, model).add_argument("table")
     command(_recorrect, warehouse, time)
     added = command(_query)
     added.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

@@ -20,9 +20,7 @@ from deedbook.sources.table import Table
 log = logging.getLogger(__name__)
 
 
-def fill_cache(
-    cache: Table, df: DataFrame, name: str, model: Model, concurrency: int | None = None, **labels: Column
-) -> DataFrame:
+def fill_cache(cache: Table, df: DataFrame, name: str, model: Model, **labels: Column) -> DataFrame:
     """Ask the model once about each distinct value of a column that the cache does not answer.
 
     Appends the answers to the cache, with any ``labels`` as further columns, and returns them. If requests fail, the
@@ -37,7 +35,7 @@ def fill_cache(
         return cache.draft(as_entries.withColumns({"seq": seq, **labels}), **metrics)
 
     # A failed request leaves an entry without a correction, which counts as no answer.
-    replies = ask(misses(df, name, entries).select("note"), model, concurrency, store)
+    replies = ask(misses(df, name, entries).select("note"), model, store)
     if replies.rows > replies.metrics["failed"]:
         schema = add_missing_columns(entries, StructType([replies.schema[label] for label in labels])).schema
         cache.publish(base, {**base.parts, f"answers-{base.number + 1}": replies.folder}, schema)
@@ -46,19 +44,19 @@ def fill_cache(
     return replies.read().select(NOTE, CORRECTION)
 
 
-def correct(cache: Table, df: DataFrame, name: str, model: Model, concurrency: int | None = None) -> DataFrame:
+def correct(cache: Table, df: DataFrame, name: str, model: Model) -> DataFrame:
     """Add a column's ``corrected`` value and its ``origin`` (cache, model or blank), growing the cache as needed."""
     known = cache.read()
-    return trace_corrections(df, name, known, fill_cache(cache, df, name, model, concurrency))
+    return trace_corrections(df, name, known, fill_cache(cache, df, name, model))
 
 
-def rebuild_cache(entries: DataFrame, target: Table, model: Model, concurrency: int | None = None) -> DataFrame:
+def rebuild_cache(entries: DataFrame, target: Table, model: Model) -> DataFrame:
     """Ask the model anew about every note, once each, and write the entries with their new answers to ``target``.
 
     Returns them with the ``old_correction`` and whether it ``changed``. If a request fails, nothing is published.
     """
     noted = entries.where(F.col(NOTE).isNotNull()).select("seq", NOTE, F.col(CORRECTION).alias("old_correction"))
-    replies = ask(noted.select(F.col(NOTE).alias("note")).distinct(), model, concurrency)
+    replies = ask(noted.select(F.col(NOTE).alias("note")).distinct(), model)
     require_answers(replies)
     rebuilt = lookup(noted, replies.read().select("note", F.col("answer").alias(CORRECTION)), {NOTE: "note"})
     target.replace(rebuilt.drop("old_correction"))

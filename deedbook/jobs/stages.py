@@ -17,7 +17,8 @@ from deedbook.jobs.corrections import fill_cache
 from deedbook.models import Model
 from deedbook.operators.changes import pending_versions
 from deedbook.operators.cleaning import clean_rows, tidy_values_of
-from deedbook.operators.constraints import broken_constraints, require_columns
+from deedbook.operators.constraints import broken_constraints, is_filled, require_columns
+from deedbook.operators.correction import apply_corrections
 from deedbook.operators.merge import Revision, open_versions
 from deedbook.operators.spread import spread
 from deedbook.sources.formats import PARQUET
@@ -121,7 +122,7 @@ def row_problems(entity: Entity) -> Column:
 
 
 def _is_loadable(entity: Entity) -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("id", *entity.required)))
+    return is_filled(["id", *entity.required])
 
 
 def _corrected_and_cleaned(warehouse: Warehouse, entity: Entity, landed: DataFrame, model: Model | None) -> DataFrame:
@@ -129,5 +130,9 @@ def _corrected_and_cleaned(warehouse: Warehouse, entity: Entity, landed: DataFra
         return clean_rows(landed, entity)
     if model is None:
         raise ValueError(f"A model is needed to correct {entity.free_text}")
-    fill_cache(warehouse.cache, tidy_values_of(landed, entity.free_text), entity.free_text, model)
-    return clean_rows(landed, entity, warehouse.cache.read())
+    cleaned, _ = run_together(
+        warehouse.spark,
+        lambda: clean_rows(landed, entity),
+        lambda: fill_cache(warehouse.cache, tidy_values_of(landed, entity.free_text), entity.free_text, model),
+    )
+    return apply_corrections(cleaned, entity.free_text, warehouse.cache.read())

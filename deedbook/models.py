@@ -1,4 +1,8 @@
-"""Models that correct a free-text note. Any picklable function from text to text will do."""
+"""Models that correct a free-text note.
+
+Any picklable function from text to text will do. If it has a ``concurrency`` attribute, no more requests than that are
+open at once.
+"""
 
 import json
 import re
@@ -54,6 +58,7 @@ class ChatModel:
     Attributes:
         url: The endpoint, which every executor must be able to reach.
         name: The model that the endpoint should use.
+        concurrency: How many requests the whole cluster may have open at once.
         headers: Extra request headers, such as one for authorisation.
     """
 
@@ -62,6 +67,7 @@ class ChatModel:
     instructions: str = INSTRUCTIONS
     temperature: float = 0.0
     timeout: float = TIMEOUT_SECONDS
+    concurrency: int = 16
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __call__(self, note: str) -> str:
@@ -72,22 +78,28 @@ class ChatModel:
             return json.load(response)["choices"][0]["message"]["content"]
 
 
-def with_timeout(model: Model, seconds: float = TIMEOUT_SECONDS) -> Model:
-    """Give up on a request after ``seconds``, for a model that has no timeout of its own."""
+@dataclass(frozen=True)
+class TimeLimited:
+    """Gives up on a request after ``seconds``, for a model that has no timeout of its own."""
+
+    model: Model
+    seconds: float = TIMEOUT_SECONDS
+
+    @property
+    def concurrency(self) -> int | None:
+        return getattr(self.model, "concurrency", None)
 
-    def limited(note: str) -> str:
+    def __call__(self, note: str) -> str:
         reply: Future = Future()
 
         def request() -> None:
             try:
-                reply.set_result(model(note))
+                reply.set_result(self.model(note))
             except Exception as error:
                 reply.set_exception(error)
 
         threading.Thread(target=request, daemon=True).start()
-        return reply.result(seconds)
-
-    return limited
+        return reply.result(self.seconds)
 
 
 def trim_and_lower(note: str) -> str:

@@ -13,7 +13,6 @@ from deedbook.functions.flags import number_as_boolean, parse_boolean
 from deedbook.functions.logic import let
 from deedbook.functions.text import normalize_text
 from deedbook.operators.columns import columns_of_type, fill_nulls, map_as_text, map_columns
-from deedbook.operators.correction import apply_corrections
 from deedbook.operators.dedupe import drop_exact_repeats
 from deedbook.operators.recurring import map_recurring_text
 
@@ -35,16 +34,15 @@ def parse_values(rows: DataFrame, entity: Entity) -> DataFrame:
     return parse_flags(with_dates, _present(rows, entity.flags))
 
 
-def clean_rows(landed: DataFrame, entity: Entity, cache: DataFrame | None = None) -> DataFrame:
+def clean_rows(landed: DataFrame, entity: Entity) -> DataFrame:
     """Bring stored landing rows into the form in which the warehouse keeps them.
 
-    Exact repeats are dropped, and ``copies`` says how many rows each stands for. Text is tidied, dates and flags are
-    parsed from their raw values, and the entity's free text is replaced by its answer in the correction ``cache``, if
-    one is given. Last, null text becomes ``''`` and NaN becomes null.
+    Exact repeats are dropped, and ``copies`` says how many rows each stands for. Text is tidied, and dates and flags
+    are parsed from their raw values. Last, null text becomes ``''`` and NaN becomes null.
     """
     distinct = drop_exact_repeats(landed, count_as="copies")
-    cleaned = parse_values(map_recurring_text(distinct, tidy_text, _present(landed, entity.texts), landed), entity)
-    return fill_nulls(cleaned if cache is None else apply_corrections(cleaned, entity.free_text, cache))
+    tidied = map_recurring_text(distinct, tidy_text, _present(landed, entity.texts), source=landed)
+    return fill_nulls(parse_values(tidied, entity))
 
 
 def tidy_values_of(rows: DataFrame, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from deedbook.functions.logic import column, quoted
 
@@ -23,27 +24,41 @@ def broken_constraints(required: Sequence[str]) -> Column:
     return F.nullif(F.concat_ws(", ", *labels), F.lit(""))
 
 
+def is_filled(names: Sequence[str]) -> Column:
+    """True if none of the columns is null. A Parquet scan can decide this for whole row groups from statistics."""
+    return F.expr(" AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in names)]))
+
+
 def count_violations(df: DataFrame, not_null: Sequence[str], unique: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, ``rule`` and ``column_name``, with its number of ``violations`` and whether it ``passed``."""
-    checks = _checks(df, not_null, unique)
-    lines = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"), count.alias("violations"))
-        for (rule, name), count in checks.items()
-    ]
-    counted = df.groupBy(*by).agg(F.array(*lines).alias("_lines"))
-    return counted.select(*by, F.inline("_lines")).withColumn("passed", F.col("violations") == 0)
+    require_columns(df, [*not_null, unique])
+    lines = _null_counts(df, not_null, by).unionByName(_repeat_counts(df, unique, by).drop("rows"))
+    return lines.select(*by, "rule", "column_name", "violations", (F.col("violations") == 0).alias("passed"))
 
 
 def enforce(df: DataFrame, not_null: Sequence[str], unique: str) -> int:
     """Raise a :class:`ConstraintError` that names every broken constraint. Returns the number of rows checked."""
-    checks = _checks(df, not_null, unique)
-    rows, *counts = df.agg(F.count("*"), *checks.values()).first()
-    if broken := [f"{rule}({name}) in {count} row(s)" for (rule, name), count in zip(checks, counts) if count]:
+    require_columns(df, [*not_null, unique])
+    nulls = _null_counts(df.where(~is_filled(not_null)), not_null, by=())
+    lines = nulls.unionByName(_repeat_counts(df, unique, by=()), allowMissingColumns=True).collect()
+    if broken := [f"{line.rule}({line.column_name}) in {line.violations} row(s)" for line in lines if line.violations]:
         raise ConstraintError(f"Broken constraints: {'; '.join(broken)}")
-    return rows
+    return next(line.rows for line in lines if line.rule == "unique")
 
 
-def _checks(df: DataFrame, not_null: Sequence[str], unique: str) -> dict[tuple[str, str], Column]:
-    require_columns(df, [*not_null, unique])
-    checks = {("not_null", name): F.expr(f"count_if({quoted(name)} IS NULL)") for name in not_null}
-    return checks | {("unique", unique): F.count(column(unique)) - F.count_distinct(column(unique))}
+def _null_counts(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    counts = [F.expr(f"count_if({quoted(name)} IS NULL) AS {quoted(name)}") for name in names]
+    per_column = df.groupBy(*by).agg(*counts).unpivot(list(by), None, "column_name", "violations")
+    return per_column.withColumn("rule", F.lit("not_null"))
+
+
+def _repeat_counts(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """Integer keys are shuffled as the bits of 64-bit words, which shrinks runs of consecutive ids 64 times."""
+    key = quoted(name)
+    is_integer = isinstance(df.schema[name].dataType, IntegralType)
+    word, bit = (f"shiftright({key}, 6)", f"shiftleft(1L, int({key} & 63))") if is_integer else (key, f"int({key} = {key})")
+    words = df.groupBy(*by, F.expr(word)).agg(
+        F.expr("count(*) AS rows"), F.expr(f"count({key}) - bit_count(bit_or({bit})) AS violations")
+    )
+    totals = words.groupBy(*by).agg(*(F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in ("rows", "violations")))
+    return totals.withColumns({"rule": F.lit("unique"), "column_name": F.lit(name)})

@@ -64,4 +64,4 @@ def upsert(target: DataFrame, updates: DataFrame, key: str, order: str | None =
     overwritten = {name: F.when(update.isNull(), column(name)).otherwise(update[name]) for name in latest.columns}
     action = F.when(update.isNull(), "kept").when(F.col("_stored"), "updated").otherwise("inserted")
     both = target.withColumn("_stored", F.lit(True)).join(supplied, key, "full")
-    return both.withColumns(overwritten).select(*map(column, target.columns), action.alias("action"))
+    return both.withColumns(overwritten).withColumn("action", action).drop("_stored", "_update")

@@ -29,10 +29,8 @@ class ModelError(RuntimeError):
     """The model left some requests unanswered."""
 
 
-def ask(
-    notes: DataFrame, model: Model, concurrency: int | None = None, store: Callable[..., Written] = write_scratch
-) -> Written:
-    """Send each row's ``note`` in a request of its own, at most ``concurrency`` at a time (by default, one per core).
+def ask(notes: DataFrame, model: Model, store: Callable[..., Written] = write_scratch) -> Written:
+    """Send each row's ``note`` in a request of its own: one at a time per core, or as many as ``model.concurrency``.
 
     The rows gain ``answer``, ``error`` and ``seconds``, and are written by ``store``. A failed request does not fail
     its task, so the other answers survive; see :func:`require_answers`.
@@ -49,6 +47,7 @@ def ask(
             columns = pa.RecordBatch.from_pylist(results, _REPLY).columns
             yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + _REPLY.names)
 
+    concurrency = getattr(model, "concurrency", None)
     tasks = notes.repartition(concurrency) if concurrency else over_all_cores(notes)
     answered = tasks.mapInArrow(replies, f"{notes.schema.toDDL()}, answer string, error string, seconds double")
     example = F.max(F.when(F.col("seconds").isNotNull(), F.col("error")))
@@ -61,14 +60,14 @@ def require_answers(replies: Written) -> None:
         raise ModelError(f"{failed} of {replies.rows} notes are unanswered, for example: {replies.metrics['example']}")
 
 
-def compare_models(cases: DataFrame, models: Mapping[str, Model], concurrency: int | None = None) -> DataFrame:
+def compare_models(cases: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Score each model on ``cases``, which pair a ``note`` with its ``accepted`` answer.
 
     ``agreement`` is the share of identical answers, and ``similarity`` the mean of one minus the relative edit
     distance. A failed request scores 0 in both. Models run one after another, so that their timings are comparable.
     """
     replies = union_by_name(
-        ask(cases, model, concurrency).read().withColumn("model", F.lit(name)) for name, model in models.items()
+        ask(cases, model).read().withColumn("model", F.lit(name)) for name, model in models.items()
     )
     distance = F.levenshtein("answer", "accepted") / F.greatest(F.length("answer"), F.length("accepted"), F.lit(1))
     return replies.groupBy("model").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.text import has_text
 from deedbook.operators.components import connected_components
 from deedbook.operators.joins import lookup
+from deedbook.operators.spread import over_all_cores
 from deedbook.sources.scratch import materialize
 
 _DIGEST_BYTES = 32
@@ -19,7 +20,7 @@ def spelling_clusters(df: DataFrame, name: str) -> DataFrame:
     """
     counted = df.where(has_text(F.col(name))).groupBy(F.col(name).alias("spelling")).agg(F.count("*").alias("rows"))
     spellings = materialize(counted.withColumn("node", _key("spelling")))
-    members = spellings.join(connected_components(_single_edit_links(spellings)), "node", "left")
+    members = spellings.join(connected_components(_single_edit_links(_without_loners(spellings))), "node", "left")
     members = materialize(members.select("spelling", "rows", F.coalesce("component", "node").alias("component")))
     clusters = members.groupBy("component").agg(
         F.min(F.struct(-F.col("rows"), "spelling"))["spelling"].alias("canonical"),
@@ -28,6 +29,18 @@ def spelling_clusters(df: DataFrame, name: str) -> DataFrame:
     return lookup(members, clusters, ["component"], "inner").drop("component")
 
 
+def _without_loners(spellings: DataFrame) -> DataFrame:
+    """Leave out spellings that cannot have a neighbour. Above all this spares long texts their many shortenings.
+
+    One edit leaves either the first or the last half of a text intact, so neighbours share a half of the longer one.
+    """
+    sized = spellings.withColumn("size", F.explode(F.array(F.length("spelling"), F.length("spelling") + 1)))
+    halves = [F.expr(f"xxhash64('{side}', size, {side}(spelling, int((size - 1) div 2)))") for side in ("left", "right")]
+    keyed = sized.select("node", F.explode(F.array(*halves)).alias("half"))
+    sharing = lookup(keyed, keyed.groupBy("half").count().where("count > 1"), ["half"], "left_semi")
+    return materialize(over_all_cores(spellings.join(sharing, "node", "left_semi")))
+
+
 def _single_edit_links(spellings: DataFrame) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly the distinct spellings that single edits connect.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deedbook.entities import CORRECTION, NOTE
 from deedbook.functions.text import has_text
 from deedbook.jobs import corrections
-from deedbook.models import Model, spell_out, trim_and_lower, with_timeout
+from deedbook.models import Model, TimeLimited, spell_out, trim_and_lower
 from deedbook.operators import correction, model_calls
 from deedbook.operators.cleaning import tidy_text
 from deedbook.operators.columns import map_as_text
@@ -38,7 +38,7 @@ def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_correct(spark: SparkSession, data_dir: str, model: Model = spell_out) -> DataFrame:
     """The model's correction of each distinct landed note, or its ``error``. A request may take two minutes."""
     notes = _landed_notes(spark, data_dir).select(F.col(NOTE).alias("note")).where(has_text(F.col("note"))).distinct()
-    replies = model_calls.ask(notes, with_timeout(model)).read()
+    replies = model_calls.ask(notes, TimeLimited(model)).read()
     return replies.selectExpr(f"note AS {NOTE}", f"answer AS {CORRECTION}", "error")
 
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.entities import CORRECTION, LEADS, NOTE, SALES, Entity
-from deedbook.jobs.ingest import import_cache, ingest_workbooks, scan_csv
+from deedbook.jobs.ingest import import_cache, ingest_sheet, ingest_workbooks, scan_csv
 from deedbook.plans.inputs import file_id_of, read_spread, trial_warehouse, unpack_csv_files, unpack_workbooks
 from deedbook.sources.workbooks import list_sheets
 
@@ -20,6 +20,12 @@ def workbook_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, SALES)
 
 
+def workbook_ingest_inferred(spark: SparkSession, data_dir: str, sheet: str = SALES.sheet) -> DataFrame:
+    """One sheet of every workbook as a table whose column names and types are inferred instead of declared."""
+    table = ingest_sheet(trial_warehouse(spark, data_dir), "inferred", unpack_workbooks(spark, data_dir), sheet)
+    return table.withColumn("_file", file_id_of("_file")).withColumnRenamed("_file", "_file_id")
+
+
 def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every workbook with their shapes, and the files that cannot be read."""
     files = read_spread(spark, data_dir, "workbook_files").withColumnRenamed("file_id", "file")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deedbook.operators.spread import spread
 from deedbook.operators.versions import current_rows
 from deedbook.sources.files import write_files
+from deedbook.sources.filesystem import Location
 from deedbook.sources.scratch import scratch_folder
 from deedbook.streaming.inbox import Inbox
 from deedbook.threads import run_together
@@ -28,9 +29,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A new warehouse that starts from the named tables without copying them."""
+    """A new warehouse that starts from the named tables without copying them. One that the folder lacks starts empty."""
+    Location(spark, data_dir).require()
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    run_together(spark, *(partial(warehouse.table(name).adopt, _path(data_dir, name)) for name in names))
+    present = [name for name in names if Location(spark, _path(data_dir, name)).exists()]
+    run_together(spark, *(partial(warehouse.table(name).adopt, _path(data_dir, name)) for name in present))
     return warehouse
 
 

@@ -40,8 +40,9 @@ def stream_history(
     def load(batch: Batch) -> None:
         base = history.version()
         done = base.notes.get("stream", {"batch": "", "as_of": datetime.min.isoformat()})
-        if batch.name > done["batch"]:
-            as_of = max(batch.as_of, datetime.fromisoformat(done["as_of"]))
+        loaded_until = datetime.fromisoformat(done["as_of"])
+        if batch.as_of > loaded_until or batch.name > done["batch"]:
+            as_of = max(batch.as_of, loaded_until)
             progress = {"stream": {"batch": batch.name, "as_of": as_of.isoformat()}}
             dated = replace(batch, as_of=as_of)
             revision, rejected = find_changes(warehouse, entity, dated, history.read(base), history.current(base))

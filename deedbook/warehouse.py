@@ -64,8 +64,9 @@ class Warehouse:
 
 def register_current_view(entity: Entity, current: DataFrame) -> DataFrame:
     """Register current history rows under their business key, as the view ``current_<entity>``."""
-    under_business_key(current).createOrReplaceTempView(f"current_{entity.name}")
-    return current.sparkSession.table(f"current_{entity.name}")
+    view = under_business_key(current)
+    view.createOrReplaceTempView(f"current_{entity.name}")
+    return view
 
 
 def register_views(leads: DataFrame, sales: DataFrame) -> DataFrame:
@@ -75,5 +76,6 @@ def register_views(leads: DataFrame, sales: DataFrame) -> DataFrame:
     choose among several current rows of a lead.
     """
     register_current_view(LEADS, leads)
-    lead_to_sale_summary(leads, register_current_view(SALES, sales)).createOrReplaceTempView("lead_to_sale_summary")
-    return leads.sparkSession.table("lead_to_sale_summary")
+    summary = lead_to_sale_summary(leads, register_current_view(SALES, sales))
+    summary.createOrReplaceTempView("lead_to_sale_summary")
+    return summary

@@ -1,7 +1,9 @@
 """The expected rows of the queries that SQL cannot state. Each function takes the folder of input tables."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from statistics import fmean
+from string import ascii_uppercase
 
 from deedbook.entities import CACHE_SCHEMA, CORRECTION, LEADS, NOTE, SALES
 from tests.by_hand import files, values, warehouse
@@ -250,6 +252,27 @@ def workbook_ingest_sales(data):
     return _workbook_rows(data, SALES)
 
 
+def workbook_ingest_inferred(data):
+    places, rows = defaultdict(list), []
+    for file in table(data, "workbook_files"):
+        (_, header), *body = sorted(((files.sheets(file["content"]) or {}).get(SALES.sheet) or {0: {}}).items())
+        letters = [letter for letter in ascii_uppercase if letter <= max(header, default="")]
+        names = [name.lower() for name in values.column_names(header.get(letter, [None])[0] for letter in letters)]
+        for place, name in enumerate(names):
+            places[name].append(place)
+        for row_no, cells in body:
+            texts = {name: cells[letter][0] for name, letter in zip(names, letters) if letter in cells}
+            rows.append(({"_file_id": file["file_id"], "_sheet_row": row_no}, texts))
+
+    def kind_of(name):
+        column = [texts[name] for _, texts in rows if name in texts]
+        fitting = [kind for kind in ("bigint", "double") if None not in (values.typed(text, kind) for text in column)]
+        return fitting[0] if column and fitting else "string"
+
+    kinds = {name: kind_of(name) for name in sorted(places, key=lambda name: (fmean(places[name]), name))}
+    return [origin | {name: values.typed(texts.get(name), kind) for name, kind in kinds.items()} for origin, texts in rows]
+
+
 def stream_workbook_ingest(data):
     uploaded = {file["file_id"]: file["uploaded_at"] for file in table(data, "workbook_files")}
     rows = [

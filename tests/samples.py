@@ -34,6 +34,7 @@ class RecordingModel:
 
     folder: Path
     refuses: str | None = None
+    concurrency: int | None = None
 
     def __call__(self, note):
         self.folder.mkdir(exist_ok=True)

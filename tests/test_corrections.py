@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from deedbook.entities import CACHE_SCHEMA, CORRECTION, NOTE
 from deedbook.jobs.corrections import compact_cache, correct, rebuild_cache
-from deedbook.models import ChatModel, spell_out, with_timeout
+from deedbook.models import ChatModel, TimeLimited, spell_out
 from deedbook.operators.correction import answers
 from deedbook.operators.model_calls import FAILURES_IN_A_ROW, ModelError, ask, compare_models, map_distinct
 from tests.samples import RecordingModel
@@ -50,24 +50,26 @@ def test_each_distinct_miss_is_asked_once_and_never_again(spark, cache, tmp_path
 def test_answers_survive_a_failed_request(spark, warehouse, tmp_path):
     rows = notes(spark, "a", "b", "c")
     with pytest.raises(ModelError, match="1 of 3.*no reply"):
-        correct(warehouse.cache, rows, "note", RecordingModel(tmp_path / "first", refuses="b"), concurrency=1)
+        correct(warehouse.cache, rows, "note", RecordingModel(tmp_path / "first", refuses="b", concurrency=1))
     model = RecordingModel(tmp_path / "second")
     assert tuples(correct(warehouse.cache, rows, "note", model), "corrected") == [("A",), ("B",), ("C",)]
     assert model.requests() == ["b"]
 
 
 def test_a_task_stops_asking_a_model_that_is_down(spark, tmp_path):
-    model = RecordingModel(tmp_path / "requests", refuses="same")
-    assert ask(notes(spark, *["same"] * 100), model, concurrency=1).metrics["failed"] == 100
+    model = RecordingModel(tmp_path / "requests", refuses="same", concurrency=1)
+    assert ask(notes(spark, *["same"] * 100), model).metrics["failed"] == 100
     assert len(model.requests()) == FAILURES_IN_A_ROW
 
 
-def test_requests_spread_over_the_allowed_number_of_tasks(spark):
+@pytest.mark.parametrize("concurrency", [3, 8])
+def test_requests_spread_over_the_allowed_number_of_tasks(spark, concurrency):
     def task_number(_):
         return str(TaskContext.get().partitionId())
 
+    task_number.concurrency = concurrency
     distinct = spark.range(200).selectExpr("string(id) AS note").distinct()
-    assert ask(distinct, task_number, concurrency=8).read().select("answer").distinct().count() == 8
+    assert ask(distinct, task_number).read().select("answer").distinct().count() == concurrency
 
 
 def test_a_rebuild_leaves_the_old_cache_alone(warehouse, cache, tmp_path):
@@ -115,9 +117,9 @@ def test_a_chat_request_holds_only_the_instructions_and_one_note():
 
 
 def test_a_slow_request_times_out():
-    assert with_timeout(str.upper)("a") == "A"
+    assert TimeLimited(str.upper)("a") == "A"
     with pytest.raises(TimeoutError):
-        with_timeout(lambda note: time.sleep(5), seconds=0.01)("a")
+        TimeLimited(lambda note: time.sleep(5), seconds=0.01)("a")
 
 
 @pytest.mark.parametrize(

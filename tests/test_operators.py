@@ -60,6 +60,13 @@ def test_tables_that_lack_a_needed_column_are_refused(spark):
         count_violations(spark.range(1), ["buyer"], "id")
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_repeated_keys_are_counted_exactly(spark, kind):
+    ids = [None, None, -(2**63), -65, -64, -1, -1, 0, 63, 63, 63, 64, 127, 2**63 - 1]
+    df = frame(spark, [(key,) for key in ids], "id bigint").selectExpr(f"{kind}(id) AS id")
+    assert tuples(count_violations(df, ["id"], "id")) == [("not_null", "id", 2, False), ("unique", "id", 3, False)]
+
+
 def test_tidying_gives_up_on_text_that_keeps_changing(spark):
     df = frame(spark, [("Park",), ("the " * 9 + "park",), ("the " * 11 + "park",)], "place string")
     assert tuples(tidy_until_stable(df, "place"), "passes", "converged", "stable_text") == [

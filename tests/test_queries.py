@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 from statistics import fmean
@@ -42,9 +43,17 @@ def expected_rows(name, data_dir):
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' rows. On small tables most of the time goes into planning, so several run at once."""
+    names = {test.callspec.params["name"] for test in request.session.items if test.originalname == "test_query"}
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda run: records(run(spark, data_dir)), QUERIES[name]) for name in sorted(names)[::-1]}
+
+
 @pytest.mark.parametrize("name", SQL | BY_HAND)
-def test_query(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), expected_rows(name, data_dir))
+def test_query(results, data_dir, name):
+    assert_same_rows(results[name].result(), expected_rows(name, data_dir))
 
 
 @pytest.mark.parametrize(
