@@ -21,7 +21,7 @@ def is_number(text: Column) -> Column:
 def is_whole_number(text: Column) -> Column:
     """True if the text is a number without a fraction, like ``12.0`` or ``1.2e1``. Exact at any length."""
     whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (2, 3, 4))
-    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    significant = F.length(F.regexp_replace(F.concat(whole, fraction), r"(?<!0)0++\z", ""))
     before_point = F.length(whole) + F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
     return text.rlike(_SHORT_INTEGER) | (is_number(text) & (significant <= F.greatest(before_point, F.lit(0.0))))
 

@@ -37,9 +37,8 @@ def with_version_at(
     long_histories = write_scratch(history.groupBy("src_id").count().where(F.col("count") > SHORT_HISTORY))
     if long_histories.rows:
         long_keys = long_histories.read()
-        short, long = (
-            [lookup(side, long_keys, ["src_id"], how) for side in (moments, spans)] for how in ("left_anti", "left_semi")
-        )
+        short = [lookup(side, long_keys, ["src_id"], "left_anti") for side in (moments, spans)]
+        long = [lookup(side, long_keys, ["src_id"], "left_semi") for side in (moments, spans)]
         matches = _match_directly(*short).unionByName(_match_through_blocks(*long))
     else:
         matches = _match_directly(moments, spans)

@@ -79,9 +79,12 @@ def with_standing(rows: DataFrame, history: DataFrame, *aggregates: Column) -> D
 
     Keys that only the history has appear too, and see nothing but nulls in the columns of ``rows``.
     """
-    standing = [F.expr("coalesce(max(version_id), 0) + 1 AS version_id"), F.expr("count_if(is_current) AS current_rows")]
     both = union_by_name([rows, history.select("src_id", "version_id", "is_current")])
-    return both.groupBy("src_id").agg(*aggregates, *standing)
+    return both.groupBy("src_id").agg(
+        *aggregates,
+        F.expr("coalesce(max(version_id), 0) + 1 AS version_id"),
+        F.count_if("is_current").alias("current_rows"),
+    )
 
 
 def _held_states(history: DataFrame, batch: DataFrame, tracked: Sequence[str]) -> DataFrame:

@@ -24,7 +24,8 @@ def tidy_text(text: Column) -> Column:
 
 def parse_flags(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn number and text columns into nullable booleans. Boolean columns stay as they are."""
-    numbers, texts = ([name for name in columns_of_type(rows, kind) if name in names] for kind in (NumericType, StringType))
+    flags = rows.select(*names)
+    numbers, texts = columns_of_type(flags, NumericType), columns_of_type(flags, StringType)
     return map_columns(map_columns(rows, number_as_boolean, numbers), parse_boolean, texts)
 
 

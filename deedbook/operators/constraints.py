@@ -55,10 +55,14 @@ def _null_counts(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> Data
 def _repeat_counts(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     """Integer keys are shuffled as the bits of 64-bit words, which shrinks runs of consecutive ids 64 times."""
     key = quoted(name)
-    is_integer = isinstance(df.schema[name].dataType, IntegralType)
-    word, bit = (f"shiftright({key}, 6)", f"shiftleft(1L, int({key} & 63))") if is_integer else (key, f"int({key} = {key})")
+    if isinstance(df.schema[name].dataType, IntegralType):
+        word, bit = f"shiftright({key}, 6)", f"shiftleft(1L, int({key} & 63))"
+    else:
+        word, bit = key, f"if({key} IS NULL, null, 1)"
     words = df.groupBy(*by, F.expr(word)).agg(
-        F.expr("count(*) AS rows"), F.expr(f"count({key}) - bit_count(bit_or({bit})) AS violations")
+        F.count("*").alias("rows"), F.expr(f"count({key}) - bit_count(bit_or({bit})) AS repeats")
+    )
+    totals = words.groupBy(*by).agg(
+        F.expr("coalesce(sum(rows), 0) AS rows"), F.expr("coalesce(sum(repeats), 0) AS violations")
     )
-    totals = words.groupBy(*by).agg(*(F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in ("rows", "violations")))
     return totals.withColumns({"rule": F.lit("unique"), "column_name": F.lit(name)})

@@ -27,7 +27,8 @@ def drop_exact_repeats(df: DataFrame, order: str = "row_no", count_as: str | Non
     """Of rows that are equal in all but ``order``, keep the first. ``count_as`` adds how many there were."""
     keyed, content = _with_content(df, ignore=[order])
     as_they_stand = [F.min_by(column(name), order).alias(name) for name in df.columns if name not in (*content, order)]
-    first = keyed.groupBy(*map(quoted, content)).agg(F.min(order).alias(order), F.count("*").alias("_n"), *as_they_stand)
+    copies = keyed.groupBy(*map(quoted, content))
+    first = copies.agg(F.min(order).alias(order), F.count("*").alias("_n"), *as_they_stand)
     return first.selectExpr(*map(quoted, df.columns), *([f"_n AS {quoted(count_as)}"] if count_as else []))
 
 

@@ -38,7 +38,7 @@ _TOLERANCE = 1e-4
 def conversion_scores(leads: DataFrame, sales: DataFrame, held_out: Column, prior_strength: float = 10.0) -> DataFrame:
     """Score each lead's chance of ending in a sale: ``lead_id``, ``converted``, ``held_out`` and ``score``.
 
-    ``held_out`` is a condition on ``lead_id`` that keeps leads out of training, so that the scores can be judged.
+    ``held_out`` is a condition on ``lead_id`` that keeps leads out of training, so that the scores can be evaluated.
     """
     sold = sales.select("lead_id").distinct().withColumn("converted", F.lit(True))
     each_lead = one_per_key(leads, *LEAD_FEATURES).withColumnRenamed("src_id", "lead_id")
@@ -50,7 +50,8 @@ def conversion_scores(leads: DataFrame, sales: DataFrame, held_out: Column, prio
             "budget": F.when(is_finite(budget) & (budget > 0), F.floor(F.log2(budget))),
         }
     )
-    stored = write_scratch(labelled, training=F.count_if(~F.col("held_out")), rate=F.expr("avg(if(held_out, null, label))"))
+    training_label = F.when(~F.col("held_out"), F.col("label"))
+    stored = write_scratch(labelled, training=F.count(training_label), rate=F.avg(training_label))
     rows, rate = _with_features(stored.read(), LEAD_FEATURES), stored.metrics["rate"]
 
     if rate in (None, 0, 1):
@@ -110,4 +111,5 @@ def _with_prediction(rows: DataFrame, model: LinearRegressionModel | LogisticReg
     """Add the linear ``prediction``. Tasks get only the weights: the fitted model itself holds on to the session."""
     weighted = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="terms").transform(rows)
     terms = F.unwrap_udt("terms")["values"]
-    return weighted.withColumn("prediction", F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term))
+    prediction = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return weighted.withColumn("prediction", prediction)

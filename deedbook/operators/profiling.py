@@ -56,7 +56,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct(df: DataFrame, names: Sequence[str], by: str) -> DataFrame:
-    """Per ``column_name``: ``value_rows`` and a ``distinct_estimate``, for each group and, where ``by`` is null, overall.
+    """``value_rows`` and a ``distinct_estimate`` per ``column_name`` and group, and overall where ``by`` is null.
 
     The overall figure merges the groups' sketches. Values are hashed first because the sketch would skip ``''``.
     """

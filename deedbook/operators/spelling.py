@@ -35,7 +35,8 @@ def _without_loners(spellings: DataFrame) -> DataFrame:
     One edit leaves either the first or the last half of a text intact, so neighbours share a half of the longer one.
     """
     sized = spellings.withColumn("size", F.explode(F.array(F.length("spelling"), F.length("spelling") + 1)))
-    halves = [F.expr(f"xxhash64('{side}', size, {side}(spelling, int((size - 1) div 2)))") for side in ("left", "right")]
+    half = F.expr("int((size - 1) div 2)")
+    halves = [F.xxhash64("size", F.left("spelling", half)), F.xxhash64(F.right("spelling", half), "size")]
     keyed = sized.select("node", F.explode(F.array(*halves)).alias("half"))
     sharing = lookup(keyed, keyed.groupBy("half").count().where("count > 1"), ["half"], "left_semi")
     return materialize(over_all_cores(spellings.join(sharing, "node", "left_semi")))
@@ -60,6 +61,6 @@ def _single_edit_links(spellings: DataFrame) -> DataFrame:
 
 
 def _key(name: str) -> Column:
-    """The text's bytes, or their SHA-256 if that is no longer, so that a long text is not shuffled once per character."""
+    """The text's bytes or, if shorter, their SHA-256. A long text is then not shuffled once per character."""
     text = F.col(name).cast("binary")
     return F.when(F.length(text) < _DIGEST_BYTES, text).otherwise(F.unhex(F.sha2(text, 256)))

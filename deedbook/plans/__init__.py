@@ -1,5 +1,6 @@
 """Ready-made queries, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the input tables as ``<name>.parquet`` and is never changed: queries that write do so in a fresh
-warehouse below ``spark.checkpoint.dir``. A module's ``*_sql`` neighbour states its queries in DuckDB SQL, where SQL can.
+warehouse below ``spark.checkpoint.dir``. A module's ``*_sql`` neighbour restates in DuckDB SQL those of its queries
+that SQL can express, as a specification that the tests hold them to.
 """

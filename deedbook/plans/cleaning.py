@@ -86,7 +86,7 @@ def unwrap_nested_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct location tidied until it stops changing. One that needs two passes would look edited if reloaded."""
+    """Each distinct location tidied until it stops changing. One that needs two passes would look edited on reload."""
     return tidy_until_stable(_distinct_locations(spark, data_dir), "location").withColumnRenamed("passes", "rounds")
 
 

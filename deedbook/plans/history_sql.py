@@ -28,7 +28,9 @@ SELECT DISTINCT '@' AS table_name, src_id, issue, versions FROM (
 
 HISTORY_INTEGRITY_CHECK = each(_ISSUES, _HISTORIES, "UNION ALL")
 
-NEXT_SURROGATE_ID = each("SELECT '@' AS table_name, coalesce(max(id), 0) + 1 AS next_id FROM @", _HISTORIES, " UNION ALL ")
+_NEXT_ID = "SELECT '@' AS table_name, coalesce(max(id), 0) + 1 AS next_id FROM @"
+
+NEXT_SURROGATE_ID = each(_NEXT_ID, _HISTORIES, " UNION ALL ")
 
 _SAME_SALE = each(f"@ IS NOT DISTINCT FROM lag(@) OVER ({VERSION_ORDER})", stored_content(SALES), " AND ")
 

@@ -29,7 +29,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A new warehouse that starts from the named tables without copying them. One that the folder lacks starts empty."""
+    """A new warehouse that starts from the named tables without copying them. Absent ones start empty."""
     Location(spark, data_dir).require()
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     present = [name for name in names if Location(spark, _path(data_dir, name)).exists()]

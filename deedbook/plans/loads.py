@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, SALES, Entity
 from deedbook.jobs.daily_run import daily_run
@@ -62,7 +63,8 @@ def customer_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_input(spark, data_dir, "leads_landing").select("customer_id", "row_no", "loaded_at", *tracked)
     log_rows = parse_flags(landed.dropna(subset="customer_id"), ["do_not_call"])
     versions = versions_from_log(log_rows, "customer_id", tracked, "row_no", "loaded_at")
-    return versions.selectExpr("customer_id", "version_id", "row_no AS first_row_no", *tracked, START, END, "is_current")
+    first_row = F.col("row_no").alias("first_row_no")
+    return versions.select("customer_id", "version_id", first_row, *tracked, START, END, "is_current")
 
 
 def exclude_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models learnt from the warehouse. Every row is scored; every fifth key is kept out of training to judge the scores."""
+"""Models learnt from the warehouse. All rows are scored; every fifth key is kept out of training, for evaluation."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -69,7 +69,8 @@ LOOKUP_BY_KEY = """
 SELECT origin, record_no, sale_id, seen_at, version_id, is_current, lead_id, unit_value, expected_value, actual_value,
     unit_location, property_type
 FROM (
-    SELECT 'history' AS origin, id AS record_no, src_id AS sale_id, effective_start_date AS seen_at, * FROM sales_history
+    SELECT 'history' AS origin, id AS record_no, src_id AS sale_id, effective_start_date AS seen_at, *
+    FROM sales_history
     UNION ALL BY NAME
     SELECT 'landing' AS origin, row_no AS record_no, id AS sale_id, loaded_at AS seen_at, * FROM sales_landing
 ) WHERE sale_id = (SELECT src_id FROM sales_history GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)

@@ -67,7 +67,8 @@ def sales_with_lead_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current sale with the agent, status and campaign that its lead had when the unit was reserved."""
     sales = _current_sales_with(spark, data_dir, "date_of_reservation")
     wanted = {"lead_version_id": "version_id", **{name: name for name in ("user_id", "status_name", "campaign")}}
-    return with_version_at(sales, read_input(spark, data_dir, "leads_history"), "lead_id", "date_of_reservation", wanted)
+    leads = read_input(spark, data_dir, "leads_history")
+    return with_version_at(sales, leads, "lead_id", "date_of_reservation", wanted)
 
 
 def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ WITH arrivals AS (
     FROM leads_landing WHERE id IS NOT NULL AND id NOT IN (SELECT src_id FROM leads_history) GROUP BY id
 ), free AS (
     SELECT id, row_number() OVER (ORDER BY id) AS place
-    FROM (SELECT unnest(generate_series(1, (SELECT count(*) FROM arrivals) + (SELECT count(*) FROM leads_history))) AS id)
+    FROM (SELECT unnest(generate_series(1, count(*) + (SELECT count(*) FROM arrivals))) AS id FROM leads_history)
     WHERE id NOT IN (SELECT id FROM leads_history)
 )
 SELECT src_id, first_row_no, id, (SELECT coalesce(max(id), 0) FROM leads_history) + place AS appended_id

@@ -33,7 +33,8 @@ def stream_latest_uploads(
     sheets = read_sheet(files.select(described, "content"), entity.sheet, entity.source_schema)
 
     def records(rows: DataFrame) -> DataFrame:
-        return rows.select("id", *(f"file.{name}" for name in order), "sheet_row", *entity.attributes).dropna(subset="id")
+        keyed = rows.dropna(subset="id")
+        return keyed.select("id", *(f"file.{name}" for name in order), "sheet_row", *entity.attributes)
 
     latest = warehouse.table(f"{entity.name}_latest_uploads", records(sheets).schema)
     skipped = warehouse.table(f"{entity.name}_skipped_uploads")

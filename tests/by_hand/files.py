@@ -11,7 +11,8 @@ from tests.by_hand import values
 
 
 def csv_records(content, schema):
-    header, *records = [record for record in csv.reader(io.StringIO(content.removeprefix("\ufeff"), "")) if record] or [[]]
+    lines = io.StringIO(content.removeprefix("\ufeff"), newline="")
+    header, *records = [record for record in csv.reader(lines) if record] or [[]]
     for record in records:
         if len(record) <= len(header):
             fields = dict(reversed(list(zip(header, record + [""] * len(header)))))

@@ -16,7 +16,8 @@ def _per_lead(data, rule, names):
 
 
 def _from_location(data, rule, *names):
-    return [{"row_no": row["row_no"], **dict(zip(names, rule(row["location"])))} for row in table(data, "leads_landing")]
+    leads = table(data, "leads_landing")
+    return [{"row_no": row["row_no"], **dict(zip(names, rule(row["location"])))} for row in leads]
 
 
 def _per_location(data, rule, *names):
@@ -67,7 +68,8 @@ def parse_dates(data):
     def shown(time):
         return f"{time:%m/%d}/{time.year:04d} {time:%H:%M:%S}" if time else ""
 
-    return [row | {"created_at_text": shown(row["created_at"])} for row in _per_lead(data, values.timestamp, LEADS.dates)]
+    rows = _per_lead(data, values.timestamp, LEADS.dates)
+    return [row | {"created_at_text": shown(row["created_at"])} for row in rows]
 
 
 def _inputs(data, entity):
@@ -241,7 +243,7 @@ def cache_csv_import(data):
 
 def _workbook_rows(data, entity):
     uploads = table(data, "workbook_files")
-    return [{"file_id": file["file_id"], **row} for file in uploads for row in files.sheet_records(file["content"], entity)]
+    return [{"file_id": f["file_id"], **row} for f in uploads for row in files.sheet_records(f["content"], entity)]
 
 
 def workbook_ingest_leads(data):
@@ -270,7 +272,7 @@ def workbook_ingest_inferred(data):
         return fitting[0] if column and fitting else "string"
 
     kinds = {name: kind_of(name) for name in sorted(places, key=lambda name: (fmean(places[name]), name))}
-    return [origin | {name: values.typed(texts.get(name), kind) for name, kind in kinds.items()} for origin, texts in rows]
+    return [origin | {name: values.typed(texts.get(name), kinds[name]) for name in kinds} for origin, texts in rows]
 
 
 def stream_workbook_ingest(data):

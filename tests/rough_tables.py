@@ -83,7 +83,8 @@ def rough_tables(seed=1):
         rows = []
         for surrogate in ids(150):
             state = rng.choice(states)
-            row = {f.name: pick(POOLS[f.dataType], f.name not in ALWAYS_FILLED + entity.required) for f in entity.history_schema}
+            filled = ALWAYS_FILLED + entity.required
+            row = {f.name: pick(POOLS[f.dataType], f.name not in filled) for f in entity.history_schema}
             if rng.random() < 0.7:
                 row |= {name: state[name] for name in entity.attributes}
             key = state["id"] if rng.random() < 0.9 else rng.randrange(10, 20)
@@ -97,7 +98,10 @@ def rough_tables(seed=1):
         return [header, *([pick(pool, nullable) for pool in pools[:width]] for width in widths)]
 
     def csv_text():
-        lines = [",".join('"' + cell.replace('"', '""') + '"' if '"' in cell else cell for cell in row) for row in grid(False)]
+        def field(cell):
+            return '"' + cell.replace('"', '""') + '"' if '"' in cell else cell
+
+        lines = [",".join(map(field, row)) for row in grid(False)]
         return rng.choice(["", "\ufeff", "\n"]) + rng.choice(["\n", "\r\n"]).join(lines)
 
     def upload():
@@ -111,7 +115,7 @@ def rough_tables(seed=1):
     return tables | {
         "csv_files": [{"file_id": n, "folder": rng.choice(["sales", "cache"]), "content": csv_text()} for n in ids(80)],
         "workbook_files": [
-            {"file_id": n, "file_name": "a.xlsx", "uploaded_at": rng.choice(MOMENTS), "content": upload()[: n % 9 * 9999]}
+            {"file_id": n, "file_name": "a", "uploaded_at": rng.choice(MOMENTS), "content": upload()[: n % 9 * 9999]}
             for n in ids(30)
         ],
         "sheet_rows": [

@@ -24,7 +24,8 @@ def day(number):
 
 def delivery(spark, entity, number, *rows):
     """The rows as delivered on a day of January."""
-    landed = [{"row_no": 100 * number + at, "loaded_at": day(number)} | SOUND[entity] | row for at, row in enumerate(rows)]
+    defaults = SOUND[entity] | {"loaded_at": day(number)}
+    landed = [defaults | {"row_no": 100 * number + at} | row for at, row in enumerate(rows)]
     return frame(spark, landed, entity.landing_schema)
 
 

@@ -90,7 +90,11 @@ def test_compaction_changes_no_answer(cache):
 def test_batches_are_bounded_and_send_each_value_once(spark, tmp_path):
     model = RecordingModel(tmp_path / "requests")
     values = [str(n) for n in range(100)]
-    result = map_distinct(notes(spark, *values, *values, None), "note", lambda batch: [f"{len(batch)}" for _ in map(model, batch)], 3)
+
+    def batch_sizes(batch):
+        return [str(len(batch)) for _ in map(model, batch)]
+
+    result = map_distinct(notes(spark, *values, *values, None), "note", batch_sizes, batch_size=3)
     assert result.count() == 201
     assert {"3", None} <= {size for (size,) in tuples(result, "note_normalized")} <= {"1", "2", "3", None}
     assert model.requests() == sorted(values)
@@ -104,7 +108,8 @@ def test_a_batch_of_the_wrong_length_fails(spark):
 def test_models_are_scored_against_accepted_answers(spark):
     cases = frame(spark, [("ab", "AB"), ("cd", "Cd")], "note string, accepted string")
     scores = compare_models(cases, {"upper": str.upper, "mute": lambda note: None})
-    assert tuples(scores, "model", "failures", "agreement", "similarity") == [("mute", 2, 0, 0), ("upper", 0, 0.5, 0.75)]
+    expected = [("mute", 2, 0, 0), ("upper", 0, 0.5, 0.75)]
+    assert tuples(scores, "model", "failures", "agreement", "similarity") == expected
 
 
 def test_a_chat_request_holds_only_the_instructions_and_one_note():
@@ -113,7 +118,8 @@ def test_a_chat_request_holds_only_the_instructions_and_one_note():
     with mock.patch("urllib.request.urlopen", side_effect=lambda *args, **kwargs: io.BytesIO(reply)) as send:
         assert [model("noon"), model("aftr 5")] == ["After 5:00 PM"] * 2
     assert send.call_args.kwargs == {"timeout": 120}
-    assert [turn["content"] for turn in json.loads(send.call_args.args[0].data)["messages"]] == [model.instructions, "aftr 5"]
+    turns = json.loads(send.call_args.args[0].data)["messages"]
+    assert [turn["content"] for turn in turns] == [model.instructions, "aftr 5"]
 
 
 def test_a_slow_request_times_out():

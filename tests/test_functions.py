@@ -41,7 +41,8 @@ DAMAGE = [
     *(misread(word).lower() for word in ("ج", "ي")),
     *(quote(word) for word in ("مصر", quote("م"), misread("م"), "\ufffd")),
     misread(misread("ف")),
-    *"% %2 %20 %25 %d8 %A7 %ED%A0%80 %F0%9F %E2%82 %C0%80 %F4%90 + X0081 X0041 x0081 U+001f \\u009F \\x7F \\x7E".split(),
+    *"% %2 %20 %25 %d8 %A7 %ED%A0%80 %F0%9F %E2%82 %C0%80 %F4%90 +".split(),
+    *"X0081 X0041 x0081 U+001f \\u009F \\x7F \\x7E".split(),
     *"&#x81; &#x081; &#x0081; &#x00081; Ø Ù Ã Â ø ù š ¬ í ð à ô € الت a \ufffd \x81 \x00 😀".split(),
     *" \t\xa0\u2003",
 ]
@@ -139,7 +140,7 @@ def random_dates():
     rng = random.Random(3)
     fields = "2024 2024 2024 1582 0000 24 1 02 2 10 12 13 29 31 0 003 Feb SEPT march 20240229 ٤".split()
     gaps = ["-", "-", "/", "/", "/", " ", ", ", ".", "_", "\xa0", ""]
-    times = ["", "", "", " 9:05", "T23:59:59", " 12:00 AM", " 13:00pm", " 7:5", " 1:2:3", "_1:02:03.5 pM", " 1:02:60", "."]
+    times = "||| 9:05|T23:59:59| 12:00 AM| 13:00pm| 7:5| 1:2:3|_1:02:03.5 pM| 1:02:60|.".split("|")
     for _ in range(40_000):
         gap = rng.choice(gaps)
         yield gap.join(rng.choices(fields, k=rng.choice([3, 3, 3, 3, 1, 2]))) + rng.choice(times)

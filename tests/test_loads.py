@@ -33,7 +33,8 @@ AFTER_SECOND_DELIVERY = [(1, 1, 1.0, False, 1), (2, 2, None, True, 1), (3, 1, 2.
 
 def test_a_load_reports_its_stages_and_a_rerun_changes_nothing(loaded):
     history = loaded.history(SALES)
-    assert daily_load(loaded, SALES) == LoadReport(landed=5, distinct=4, rejected=1, inserted=2, expired=1, history_rows=4)
+    report = daily_load(loaded, SALES)
+    assert report == LoadReport(landed=5, distinct=4, rejected=1, inserted=2, expired=1, history_rows=4)
     stages = {step: loaded.stage(SALES, step).read().count() for step in ("extracted", "current", "cleaned", "delta")}
     assert stages == {"extracted": 5, "current": 2, "cleaned": 4, "delta": 2}
     assert tuples(history.read(), *VERSION) == AFTER_SECOND_DELIVERY
@@ -41,7 +42,8 @@ def test_a_load_reports_its_stages_and_a_rerun_changes_nothing(loaded):
     published = history.version()
     assert daily_load(loaded, SALES).inserted == 0
     assert history.version() == published
-    assert tuples(loaded.rejected(SALES).read(), "row_no", "broken_constraints") == [(204, "not_null(id), not_null(lead_id)")]
+    rejected = tuples(loaded.rejected(SALES).read(), "row_no", "broken_constraints")
+    assert rejected == [(204, "not_null(id), not_null(lead_id)")]
 
 
 def test_a_restart_after_a_stop_at_any_stage_gives_the_same_history(loaded):

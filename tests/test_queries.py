@@ -47,8 +47,12 @@ def expected_rows(name, data_dir):
 def results(request, spark, data_dir):
     """The selected queries' rows. On small tables most of the time goes into planning, so several run at once."""
     names = {test.callspec.params["name"] for test in request.session.items if test.originalname == "test_query"}
+
+    def run(name):
+        return records(QUERIES[name](spark, data_dir))
+
     with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(lambda run: records(run(spark, data_dir)), QUERIES[name]) for name in sorted(names)[::-1]}
+        return {name: pool.submit(run, name) for name in sorted(names, reverse=True)}
 
 
 @pytest.mark.parametrize("name", SQL | BY_HAND)

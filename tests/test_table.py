@@ -33,7 +33,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(numbers):
 
 def test_a_failed_write_keeps_the_earlier_rows(spark, numbers):
     with pytest.raises(Exception, match="disk full"):
-        numbers.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk full"))))
+        numbers.replace(spark.range(9).select(F.expr("if(id < 8, id, raise_error('disk full')) AS id")))
     assert tuples(numbers.read()) == [(0,), (1,), (2,)]
 
 

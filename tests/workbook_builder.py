@@ -12,7 +12,8 @@ PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 # Cell styles: 0 general, 1 a built-in date, 2 a custom date, 3 a custom number whose label has date letters in it.
 STYLES = (
-    '<numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yy"/><numFmt numFmtId="165" formatCode="0 &quot;days&quot;"/>'
+    '<numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yy"/>'
+    '<numFmt numFmtId="165" formatCode="0 &quot;days&quot;"/>'
     '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
 
