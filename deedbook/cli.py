@@ -17,6 +17,7 @@ from deedbook.models import ChatModel, Model
 from deedbook.operators.correction import answers
 from deedbook.plans.catalog import all_queries
 from deedbook.session import build_session
+from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import CSV
 from deedbook.streaming.history import stream_summary
 from deedbook.streaming.inbox import Inbox, await_all
@@ -64,7 +65,7 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> object:
     """Load one entity: each key's latest row, each delivery all or nothing, or every row in turn."""
-    return LOADS[args.mode](Warehouse(spark, args.warehouse), ENTITIES[args.entity], _model(args))
+    return LOADS[args.mode](_existing(spark, args), ENTITIES[args.entity], _model(args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -76,7 +77,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query the views current_leads, current_sales and lead_to_sale_summary, or any table of the warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     for name in warehouse.table_names():
         warehouse.table(name).read().createOrReplaceTempView(name)
     warehouse.register_views()
@@ -85,12 +86,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Empty tables, keeping their schemas."""
-    return maintenance.truncate_tables(Warehouse(spark, args.warehouse), args.tables)
+    return maintenance.truncate_tables(_existing(spark, args), args.tables)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a history's versions that differ in nothing, or shrink the cache to one entry per note."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     if args.what == "cache":
         return corrections.compact_cache(warehouse.cache)
     return maintenance.compact_history(warehouse, ENTITIES[args.what])
@@ -103,19 +104,19 @@ def _import_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export_cache(spark: SparkSession, args: argparse.Namespace) -> str:
     """Write the cache's current answers to a new folder of CSV files."""
-    current = answers(Warehouse(spark, args.warehouse).cache.read()).toDF(NOTE, CORRECTION)
+    current = answers(_existing(spark, args).cache.read()).toDF(NOTE, CORRECTION)
     return f"{CSV.write(current, args.folder).rows} answers exported"
 
 
 def _rebuild_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ask the model anew about every cached note, and store the answers as another table."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     return corrections.rebuild_cache(warehouse.cache.read(), warehouse.table(args.table), _model(args))
 
 
 def _recorrect(spark: SparkSession, args: argparse.Namespace) -> str:
     """Apply cached corrections to stored leads, as new versions."""
-    return f"{maintenance.recorrect_history(Warehouse(spark, args.warehouse), LEADS, args.at)} leads corrected"
+    return f"{maintenance.recorrect_history(_existing(spark, args), LEADS, args.at)} leads corrected"
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -123,20 +124,32 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
 
+def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """A mistyped folder would otherwise pass for an empty warehouse."""
+    Location(spark, args.warehouse).require()
+    return Warehouse(spark, args.warehouse)
+
+
 def _model(args: argparse.Namespace) -> Model | None:
     if args.model is None:
         return None
     return ChatModel(args.endpoint, args.model) if args.endpoint else resolve_name(args.model)
 
 
+def _model_options(required: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--model", required=required, help="a function as module:name, or a model at --endpoint")
+    options.add_argument("--endpoint", metavar="URL", help="a chat-completions endpoint")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
-    result, warehouse, entity, model, time = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    model = _model_options(required=True)
+    result, warehouse, entity, time = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     result.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing it")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show (default: 20)")
     warehouse.add_argument("warehouse", help="the warehouse's folder")
     entity.add_argument("entity", choices=ENTITIES)
-    model.add_argument("--model", help="a function as module:name, or with --endpoint the name of a language model")
-    model.add_argument("--endpoint", metavar="URL", help="a chat-completions endpoint")
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     time.add_argument("--at", type=datetime.fromisoformat, default=now, metavar="TIME", help="default: now, in UTC")
 
@@ -160,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("table")
     added.add_argument("path")
     command(_daily_run, warehouse, model)
-    command(_load, warehouse, entity, model).add_argument("--mode", choices=LOADS, default="latest")
+    added = command(_load, warehouse, entity, _model_options(required=False))
+    added.add_argument("--mode", choices=LOADS, default="latest")
     added = command(_stream, warehouse, model)
     added.add_argument("leads", help="the folder in which lead deliveries arrive")
     added.add_argument("sales", help="the folder in which sales deliveries arrive")

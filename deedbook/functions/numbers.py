@@ -60,3 +60,8 @@ def is_finite(number: Column) -> Column:
 def nan_to_null(number: Column) -> Column:
     """Null for NaN, which would otherwise spoil every sum and mean it enters."""
     return F.nanvl(number, F.lit(None))
+
+
+def plain_number(number: Column) -> Column:
+    """Null for NaN and 0.0 for -0.0, so that equal values also have equal text."""
+    return nan_to_null(number) + 0.0

@@ -89,16 +89,23 @@ def split_deliveries(warehouse: Warehouse, rows: DataFrame) -> list[Batch]:
 def find_changes(
     warehouse: Warehouse, entity: Entity, cleaned: Batch, history: DataFrame, current: DataFrame | None = None
 ) -> tuple[Revision, int]:
-    """Replace the delta stage by the batch's news. Returns them as a revision, and the number of rejected rows."""
-    delta = pending_versions(loadable(cleaned.rows, entity).drop("loaded_at"), history, current=current)
+    """Sort a cleaned batch into what changes the history and what is rejected. Returns the latter's number of rows."""
     revision, rejected = run_together(
         warehouse.spark,
-        lambda: open_versions(delta, history, cleaned.as_of, store=warehouse.stage(entity, "delta").replace),
+        lambda: stage_delta(warehouse, entity, cleaned, history, current),
         lambda: set_aside_rejects(warehouse, entity, cleaned),
     )
     return revision, rejected
 
 
+def stage_delta(
+    warehouse: Warehouse, entity: Entity, cleaned: Batch, history: DataFrame, current: DataFrame | None = None
+) -> Revision:
+    """Replace the delta stage by the batch's sound rows that are news to the history, and make them a revision."""
+    delta = pending_versions(loadable(cleaned.rows, entity).drop("loaded_at"), history, current=current)
+    return open_versions(delta, history, cleaned.as_of, store=warehouse.stage(entity, "delta").replace)
+
+
 def set_aside_rejects(warehouse: Warehouse, entity: Entity, cleaned: Batch) -> int:
     """Store the rows that the history cannot hold, with their ``broken_constraints``. Returns their number."""
     marked = cleaned.rows.withColumn("broken_constraints", row_problems(entity))

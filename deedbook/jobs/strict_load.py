@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
-from deedbook.jobs.stages import clean_deliveries, declared_columns, find_changes, row_problems
+from deedbook.jobs.stages import clean_deliveries, declared_columns, row_problems, stage_delta
 from deedbook.models import Model
 from deedbook.operators.cleaning import parse_values
 from deedbook.operators.columns import fill_nulls
@@ -49,7 +49,7 @@ def strict_load(warehouse: Warehouse, entity: Entity, model: Model | None = None
             history.publish(base, base.parts, notes={_LEDGER: ledger})
         else:
             batch = batches[datetime.fromisoformat(loaded_at)]
-            revision, _ = find_changes(warehouse, entity, batch, history.read(base), history.current(base))
+            revision = stage_delta(warehouse, entity, batch, history.read(base), history.current(base))
             history_rows += revision.inserted_rows
             counts = {"rows_inserted": revision.inserted_rows, "rows_expired": revision.expired_rows}
             line |= {"status": "loaded", **counts, "history_rows": history_rows}

@@ -12,8 +12,12 @@ from deedbook.functions.logic import column, quoted
 from deedbook.operators.columns import add_missing_columns, cast_like, fill_nulls, union_by_name
 from deedbook.operators.constraints import require_columns
 from deedbook.operators.joins import lookup
+from deedbook.operators.spread import stored_bytes
 from deedbook.operators.versions import current_rows
 
+SMALL_BATCH_RATIO = 10
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def exclude_unchanged(batch: DataFrame, history: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """The batch rows that equal no current row of their key in the ``tracked`` columns. Each is judged alone."""
@@ -60,7 +64,11 @@ def pending_versions(
     require_columns(batch, ["id", order])
     tracked = [name for name in batch.columns if name not in ("id", order)]
     state = list(map(column, tracked))
-    held = _held_states(history if current is None else current, batch, tracked)
+    current = history if current is None else current
+    if _is_small_beside(batch, current):
+        keys = F.broadcast(batch.selectExpr("id AS src_id").distinct())
+        history, current = (stored.join(keys, "src_id", "left_semi") for stored in (history, current))
+    held = _held_states(current, batch, tracked)
     arrived = fill_nulls(batch).withColumnRenamed("id", "src_id")
     candidates = (
         union_by_name([arrived, held])
@@ -87,6 +95,11 @@ def with_standing(rows: DataFrame, history: DataFrame, *aggregates: Column) -> D
     )
 
 
+def _is_small_beside(batch: DataFrame, current: DataFrame) -> bool:
+    """True if it pays, and is safe, to broadcast the batch's keys so that other keys stay out of the shuffles."""
+    return stored_bytes(batch) * SMALL_BATCH_RATIO < stored_bytes(current) and batch.count() <= MAX_BROADCAST_KEYS
+
+
 def _held_states(history: DataFrame, batch: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """Both keys and the tracked columns of the current rows, in the batch's types. Columns never stored are null."""
     names = list(map(quoted, tracked))

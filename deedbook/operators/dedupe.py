@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.logic import column, quoted
-from deedbook.functions.numbers import nan_to_null
+from deedbook.functions.numbers import plain_number
 from deedbook.operators.columns import FLOATS, columns_of_type
 from deedbook.operators.joins import lookup
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole last row of each key. Null keys count as one key."""
@@ -32,11 +34,11 @@ def drop_exact_repeats(df: DataFrame, order: str = "row_no", count_as: str | Non
     return first.selectExpr(*map(quoted, df.columns), *([f"_n AS {quoted(count_as)}"] if count_as else []))
 
 
-def drop_seen(df: DataFrame, seen: DataFrame, ignore: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` that equal no row of ``seen``, apart from the ``ignore`` columns."""
+def with_fingerprint(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
+    """Add a ``fingerprint``: the SHA-256 of all other columns. It can stand for the row, as no collision is known."""
     keyed, content = _with_content(df, ignore)
-    known = _with_content(seen, ignore)[0].selectExpr(*map(quoted, content))
-    return lookup(keyed, known, content, "left_anti").selectExpr(*map(quoted, df.columns))
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, content)), _EXACT_TIMES), 256))
+    return keyed.select(*map(quoted, df.columns), fingerprint.alias("fingerprint"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,7 +57,7 @@ def duplicate_rows(df: DataFrame, order: str = "row_no") -> DataFrame:
 
 
 def _with_content(df: DataFrame, ignore: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The table with a NaN-free twin of each floating-point column, and the columns that decide equality."""
+    """The table with a plain twin of each floating-point column, and the columns that decide equality."""
     twins = {name: f"_plain_{name}" for name in columns_of_type(df, FLOATS) if name not in ignore}
     content = [twins.get(name, name) for name in df.columns if name not in ignore]
-    return df.withColumns({twin: nan_to_null(column(name)) for name, twin in twins.items()}), content
+    return df.withColumns({twin: plain_number(column(name)) for name, twin in twins.items()}), content

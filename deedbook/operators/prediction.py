@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.numbers import is_finite
+from deedbook.functions.numbers import is_finite, plain_number
 from deedbook.operators.columns import FLOATS, columns_of_type, fill_nulls, map_columns
 from deedbook.operators.versions import one_per_key
 from deedbook.sources.scratch import write_scratch
@@ -99,8 +99,7 @@ def _with_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the hashed ``features``. Each column is a category, in which all kinds of missing value are the same."""
     categories = {f"{name}_category": F.col(name) for name in names}
     kept = df.withColumns(categories).select(F.struct(*df.columns).alias("row"), *categories)
-    # Adding zero turns -0.0 into 0.0.
-    plain = map_columns(fill_nulls(kept), lambda number: number + 0.0, columns_of_type(kept, FLOATS))
+    plain = fill_nulls(map_columns(kept, plain_number, columns_of_type(kept, FLOATS)))
     hasher = FeatureHasher(
         inputCols=list(categories), categoricalCols=list(categories), outputCol="features", numFeatures=_HASH_BUCKETS
     )

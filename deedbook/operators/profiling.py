@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from deedbook.entities import Entity
 from deedbook.functions.dates import is_missing_date
 from deedbook.functions.logic import column, quoted
-from deedbook.functions.numbers import shortest_decimal
+from deedbook.functions.numbers import plain_number, shortest_decimal
 from deedbook.functions.text import trim
 from deedbook.operators.cleaning import parse_values
 from deedbook.operators.columns import FLOATS, columns_of_type, map_columns, union_by_name, without_nan
@@ -37,8 +37,7 @@ def value_counts(df: DataFrame, name: str, order: str) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per ``column_name``: rows, nulls (NaN included), empty texts, distinct values and the rows of the commonest."""
-    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-    plain = map_columns(without_nan(df), lambda number: number + 0.0, columns_of_type(df, FLOATS))
+    plain = map_columns(df, plain_number, columns_of_type(df, FLOATS))
     cells = plain.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in df.columns))
     counts = cells.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
     every_column = [{"column_name": name, "count": 0} for name in df.columns]

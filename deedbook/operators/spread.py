@@ -7,10 +7,16 @@ _ROW_GROUP_BYTES = 32 << 20
 _MIN_TASK_BYTES = 64 << 10
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """The size of the files that a DataFrame reads, without running it. Huge if a source has no known size."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Shuffle a stored table over the cores if it is too small to give each a row group. Any other is left alone."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(str(table._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+    size = stored_bytes(table)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     is_cramped = size < cores * _ROW_GROUP_BYTES and len(table.inputFiles()) < tasks
     return table.repartition(tasks) if is_cramped else table

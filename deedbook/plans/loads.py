@@ -90,5 +90,6 @@ def _after_daily_load(
     spark: SparkSession, data_dir: str, entity: Entity, tables: Sequence[str], model: Model | None = None
 ) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, *tables)
+    warehouse.history(entity).create()
     daily_load(warehouse, entity, model)
     return warehouse.history(entity).read()

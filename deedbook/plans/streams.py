@@ -42,7 +42,7 @@ def stream_dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct lead row as it first landed."""
     warehouse = trial_warehouse(spark, data_dir)
     await_all(landing.stream_first_sightings(warehouse, LEADS, as_inbox(data_dir, "leads_landing")))
-    return landing.first_sightings(warehouse, LEADS).read()
+    return landing.first_sightings(warehouse, LEADS).read().drop("fingerprint")
 
 
 def stream_cached_correct(spark: SparkSession, data_dir: str, model: Model = trim_and_lower) -> DataFrame:

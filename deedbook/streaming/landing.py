@@ -11,30 +11,31 @@ from deedbook.jobs.stages import Batch
 from deedbook.models import Model
 from deedbook.operators.cleaning import tidy_values_of
 from deedbook.operators.columns import add_missing_columns
-from deedbook.operators.dedupe import drop_exact_repeats, drop_seen
+from deedbook.operators.dedupe import drop_exact_repeats, with_fingerprint
 from deedbook.sources.table import Table
 from deedbook.streaming.inbox import Inbox, watch_deliveries
 from deedbook.warehouse import Warehouse
 
 
 def first_sightings(warehouse: Warehouse, entity: Entity) -> Table:
-    """The output of :func:`stream_first_sightings`."""
-    return warehouse.table(f"{entity.name}_first_sightings", entity.landing_schema)
+    """The output of :func:`stream_first_sightings`: landed rows with their ``fingerprint``."""
+    return warehouse.table(f"{entity.name}_first_sightings", entity.landing_schema.add("fingerprint", "binary"))
 
 
 def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -> StreamingQuery:
     """Pass on each distinct source row only the first time it lands, however much later it is repeated.
 
-    Nothing may ever be forgotten, so what was seen is not kept in a state store but read from the output itself. Each
-    delivery adds one named part to it, which also tells a restart that the delivery is done.
+    Nothing may ever be forgotten, so what was seen is not kept in a state store. It is one narrow column of the output
+    itself. Each delivery adds a named part to the output, which also tells a restart that the delivery is done.
     """
     output = first_sightings(warehouse, entity)
 
     def pass_on(batch: Batch) -> None:
         seen = output.version()
         if batch.name not in seen.parts:
-            new = drop_seen(drop_exact_repeats(batch.rows), output.read(seen), ignore=["row_no", "loaded_at"])
-            output.append(new, batch.name)
+            arrived = with_fingerprint(drop_exact_repeats(batch.rows), ignore=["row_no", "loaded_at"])
+            new = arrived.join(output.read(seen).select("fingerprint"), "fingerprint", "left_anti")
+            output.append(new.select(*arrived.columns), batch.name)
 
     return watch_deliveries(warehouse, inbox, entity, "first_sightings", pass_on)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from deedbook.cli import main
-from deedbook.entities import SALES
+from deedbook.entities import CORRECTION, NOTE, SALES
 from tests.support import tuples
 from tests.workbook_builder import workbook
 
@@ -28,3 +28,21 @@ def test_an_unknown_query_is_refused_with_the_known_names(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "anywhere"])
     assert "lead_to_sale_summary" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(warehouse):
+    with pytest.raises(FileNotFoundError):
+        main(["sql", warehouse.root, "SELECT * FROM current_leads"])
+
+
+def test_looking_after_the_cache(warehouse, tmp_path):
+    (log := tmp_path / "log").mkdir()
+    (log / "1.csv").write_text(f"{NOTE},{CORRECTION}\nnoon,midday\nnoon,12 PM\n")
+    main(["import-cache", warehouse.root, str(log)])
+    main(["compact", warehouse.root, "cache"])
+    main(["export-cache", warehouse.root, str(tmp_path / "export")])
+    main(["import-cache", warehouse.root, str(tmp_path / "export")])
+    main(["rebuild-cache", warehouse.root, "new_cache", "--model", "builtins:str.upper"])
+    main(["recorrect", warehouse.root])
+    assert tuples(warehouse.cache.read(), NOTE, CORRECTION) == [("noon", "12 PM")]
+    assert tuples(warehouse.table("new_cache").read(), NOTE, CORRECTION) == [("noon", "NOON")]
