@@ -1,7 +1,7 @@
 """Small combinators for building larger expressions."""
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,16 +17,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def places_of(wanted: Sequence[str], names: Column) -> Column:
+    """Where each wanted name first occurs in an array of names, from 0; -1 if it does not."""
+    literal = F.lit(list(wanted)).cast("array<string>")
+    return let(names, lambda known: F.transform(literal, lambda name: F.array_position(known, name).cast("int") - 1))
+
+
+def pick(values: Column, places: Column) -> Column:
+    """The elements of an array at the given places, from 0; null where there is none."""
+    return let(values, lambda array: F.transform(places, lambda place: F.get(array, place)))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of ``conditions``; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def quoted(name: str) -> str:
     """A column name in back quotes, so that dots and spaces in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"

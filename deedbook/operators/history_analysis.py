@@ -9,7 +9,7 @@ from deedbook.functions.logic import column, quoted
 from deedbook.functions.numbers import two_decimals
 from deedbook.operators.columns import FLOATS, TIMESTAMPS, fill_nulls
 from deedbook.operators.merge import run_starts
-from deedbook.operators.ordered import following, position, previous, running_sum
+from deedbook.operators.ordered import final, following, group_size, position, previous
 from deedbook.operators.versions import END, KEYS, START, VALIDITY, attributes_of, in_version_order
 
 _SECONDS_PER_DAY = 86_400
@@ -43,33 +43,20 @@ def compact(history: DataFrame) -> DataFrame:
     states = fill_nulls(history.selectExpr("*", f"struct({attributes}) AS _stored")).selectExpr(
         *KEYS, *VALIDITY, "_stored", f"struct({attributes}) AS _state"
     )
-    before, after = F.col("_before"), F.col("_after")
+    before = F.col("_before")
     continues = ~before["is_current"] & (before[END] == F.col(START)) & (before["_state"] == F.col("_state"))
-    opens_run = ~F.coalesce(continues, F.lit(False))
-
-    # Where a run ends can be read from the first row of the next run, or else from the key's last row.
-    landmarks = (
-        in_version_order(states)
-        .add(_position=position(), _before=previous("_state", END, "is_current"), _later=following("id"))
-        .where(opens_run | F.col("_later").isNull())
-        .add(_run=running_sum(opens_run.cast("int")))
-        .add(_after=following("_run", "_position", "_before", END, "is_current"))
+    rows = in_version_order(states).add(
+        _position=position(), _size=group_size(), _before=previous("_state", END, "is_current"), _last=final(*VALIDITY)
     )
-    in_next_run = after["_run"] > F.col("_run")
-
-    def from_last_row(name: str) -> Column:
-        value = F.when(after.isNull(), F.col(name)).when(in_next_run, after["_before"][name]).otherwise(after[name])
-        return value.alias(name)
-
-    run_length = after["_position"] - F.col("_position") + F.when(in_next_run, 0).otherwise(1)
-    return landmarks.rows.where(opens_run).select(
+    # A run ends with the row before the next run, or else with the key's last row.
+    runs = rows.where(~continues.eqNullSafe(True)).add(_run=position(), _next=following("_position", "_before"))
+    return runs.rows.selectExpr(
         *KEYS,
         "_stored.*",
         START,
-        from_last_row(END),
-        from_last_row("is_current"),
-        F.col("_run").alias("version_id"),
-        F.coalesce(run_length, F.lit(1)).alias("merged_rows"),
+        *(f"if(_next IS NULL, _last.{name}, _next._before.{name}) AS {name}" for name in (END, "is_current")),
+        "_run AS version_id",
+        "coalesce(_next._position, _size + 1) - _position AS merged_rows",
     )
 
 

@@ -92,6 +92,17 @@ def following(*names: str) -> Measure:
     return _neighbour(names, F.lead, F.min_by)
 
 
+def final(*names: str) -> Measure:
+    """A struct of these columns from the group's last row."""
+    values = F.struct(*map(column, names))
+    return Measure(
+        within=lambda rows: F.last(values).over(_whole(rows)),
+        summary=lambda place: F.max_by(values, place),
+        across=lambda edge, slices: F.last(edge).over(_whole(slices)),
+        combine=lambda own, overall: F.coalesce(overall, own),
+    )
+
+
 def nulls_last(name: str) -> list[Column]:
     """Order terms that put a column's nulls after its values."""
     return [column(name).isNull(), column(name)]

@@ -1,4 +1,4 @@
-"""Keeping all cores busy on inputs that are small in bytes but costly per row."""
+"""Choosing the number of tasks where Spark's own guess, which goes by bytes and files, is poor."""
 
 from pyspark.sql import DataFrame
 
