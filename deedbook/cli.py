@@ -89,6 +89,11 @@ def _truncate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.truncate_tables(_existing(spark, args), args.tables)
 
 
+def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> str:
+    """List the folders that a retention job may remove while no other job is running."""
+    return "\n".join(_existing(spark, args).unused_folders())
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a history's versions that differ in nothing, or shrink the cache to one entry per note."""
     warehouse = _existing(spark, args)
@@ -181,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--poll-every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
     command(_sql, warehouse).add_argument("statement")
     command(_truncate, warehouse).add_argument("tables", nargs="+")
+    command(_unused_folders, warehouse)
     command(_compact, warehouse).add_argument("what", choices=[*ENTITIES, "cache"])
     command(_import_cache, warehouse).add_argument("folder")
     command(_export_cache, warehouse).add_argument("folder")

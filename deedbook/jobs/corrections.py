@@ -1,6 +1,7 @@
 """Growing, rebuilding and compacting the stored correction cache."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from deedbook.entities import CORRECTION, NOTE
 from deedbook.models import Model
-from deedbook.operators.columns import add_missing_columns
+from deedbook.operators.columns import add_missing_columns, union_by_name
 from deedbook.operators.correction import compact_entries, misses, trace_corrections
 from deedbook.operators.joins import lookup
 from deedbook.operators.keys import next_surrogate_id
-from deedbook.operators.model_calls import ask, require_answers
+from deedbook.operators.model_calls import ask, in_waves, require_answers
 from deedbook.sources.formats import Written
 from deedbook.sources.scratch import materialize
 from deedbook.sources.table import Table
@@ -26,22 +27,8 @@ def fill_cache(cache: Table, df: DataFrame, name: str, model: Model, **labels: C
     Appends the answers to the cache, with any ``labels`` as further columns, and returns them. If requests fail, the
     other answers are stored all the same and a ``ModelError`` is raised, so that the next run asks only about the rest.
     """
-    base = cache.version()
-    entries = cache.read(base)
-    seq = next_surrogate_id(entries, "seq").scalar() + F.monotonically_increasing_id()
-
-    def store(replies: DataFrame, **metrics: Column) -> Written:
-        as_entries = replies.withColumnsRenamed({"note": NOTE, "answer": CORRECTION})
-        return cache.draft(as_entries.withColumns({"seq": seq, **labels}), **metrics)
-
-    # A failed request leaves an entry without a correction, which counts as no answer.
-    replies = ask(misses(df, name, entries).select("note"), model, store)
-    if replies.rows > replies.metrics["failed"]:
-        schema = add_missing_columns(entries, StructType([replies.schema[label] for label in labels])).schema
-        cache.publish(base, {**base.parts, f"answers-{base.number + 1}": replies.folder}, schema)
-    log.info("Asked the model about %d notes", replies.rows)
-    require_answers(replies)
-    return replies.read().select(NOTE, CORRECTION)
+    notes = misses(df, name, cache.read()).select("note")
+    return union_by_name([_ask_and_append(cache, wave, model, labels) for wave in in_waves(notes, model)])
 
 
 def correct(cache: Table, df: DataFrame, name: str, model: Model) -> DataFrame:
@@ -68,3 +55,22 @@ def compact_cache(cache: Table) -> DataFrame:
     compacted = materialize(compact_entries(cache.read()))
     cache.replace(compacted.select("seq", NOTE, CORRECTION))
     return compacted
+
+
+def _ask_and_append(cache: Table, notes: DataFrame, model: Model, labels: Mapping[str, Column]) -> DataFrame:
+    base = cache.version()
+    entries = cache.read(base)
+    seq = next_surrogate_id(entries, "seq").scalar() + F.monotonically_increasing_id()
+
+    def store(replies: DataFrame, **metrics: Column) -> Written:
+        as_entries = replies.withColumnsRenamed({"note": NOTE, "answer": CORRECTION})
+        return cache.draft(as_entries.withColumns({"seq": seq, **labels}), **metrics)
+
+    # A failed request leaves an entry without a correction, which counts as no answer.
+    replies = ask(notes, model, store)
+    if replies.rows > replies.metrics["failed"]:
+        schema = add_missing_columns(entries, StructType([replies.schema[label] for label in labels])).schema
+        cache.publish(base, {**base.parts, f"answers-{base.number + 1}": replies.folder}, schema)
+    log.info("Asked the model about %d notes", replies.rows)
+    require_answers(replies)
+    return replies.read().select(NOTE, CORRECTION)

@@ -6,10 +6,12 @@ They write only stage tables, rejected rows and model answers, and never touch a
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
@@ -22,7 +24,7 @@ from deedbook.operators.correction import apply_corrections
 from deedbook.operators.merge import Revision, open_versions
 from deedbook.operators.spread import spread
 from deedbook.sources.formats import PARQUET
-from deedbook.sources.scratch import scratch_folder
+from deedbook.sources.scratch import short_lived_folder
 from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
@@ -60,7 +62,7 @@ def extract(warehouse: Warehouse, entity: Entity, landing: DataFrame) -> DataFra
 def clean(warehouse: Warehouse, entity: Entity, landed: DataFrame, model: Model | None = None) -> Cleaned:
     """Replace the cleaned stage. All its rows form one batch, dated by the latest delivery."""
     staged = warehouse.stage(entity, "cleaned").replace(
-        _corrected_and_cleaned(warehouse, entity, landed, model),
+        clean_and_correct(warehouse, entity, landed, model),
         landed=F.expr("coalesce(sum(copies), 0)"),
         latest=F.expr("string(max(loaded_at))"),
     )
@@ -70,20 +72,33 @@ def clean(warehouse: Warehouse, entity: Entity, landed: DataFrame, model: Model
     return Cleaned(batch, staged.metrics["landed"], staged.rows)
 
 
-def clean_deliveries(warehouse: Warehouse, entity: Entity, landed: DataFrame, model: Model | None) -> list[Batch]:
-    """Clean any number of deliveries in one pass, and return each as a batch of its own."""
-    return split_deliveries(warehouse, _corrected_and_cleaned(warehouse, entity, landed, model).drop("copies"))
+def clean_and_correct(warehouse: Warehouse, entity: Entity, landed: DataFrame, model: Model | None) -> DataFrame:
+    """The rows of :func:`clean`, not yet written. New notes are answered and cached before this returns."""
+    if entity.free_text not in landed.columns:
+        return clean_rows(landed, entity)
+    if model is None:
+        raise ValueError(f"A model is needed to correct {entity.free_text}")
+    uncorrected, _ = run_together(
+        warehouse.spark,
+        lambda: clean_rows(landed, entity),
+        lambda: fill_cache(warehouse.cache, tidy_values_of(landed, entity.free_text), entity.free_text, model),
+    )
+    return apply_corrections(uncorrected, entity.free_text, warehouse.cache.read())
 
 
-def split_deliveries(warehouse: Warehouse, rows: DataFrame) -> list[Batch]:
-    """One batch per ``loaded_at``, oldest first. Each is filed in its own folder, so that none rescans the others."""
+@contextmanager
+def deliveries_of(spark: SparkSession, rows: DataFrame) -> Iterator[list[Batch]]:
+    """One batch per ``loaded_at``, oldest first, for the length of a ``with`` block.
+
+    A single pass files each delivery in a folder of its own, so that working through them rescans nothing.
+    """
     labelled = rows.withColumn("_delivery", F.translate(F.col("loaded_at").cast("string"), " -:", "T"))
-    folders = PARQUET.write(labelled, scratch_folder(warehouse.spark, "deliveries"), "_delivery").partitions()
-    batches = [
-        Batch(PARQUET.read(warehouse.spark, [folder], rows.schema), datetime.fromisoformat(label), label)
-        for label, folder in folders.items()
-    ]
-    return sorted(batches, key=lambda batch: batch.as_of)
+    with short_lived_folder(spark, "deliveries") as scratch:
+        batches = [
+            Batch(PARQUET.read(spark, [folder], rows.schema), datetime.fromisoformat(label), label)
+            for label, folder in PARQUET.write(labelled, f"{scratch}/rows", "_delivery").partitions().items()
+        ]
+        yield sorted(batches, key=lambda batch: batch.as_of)
 
 
 def find_changes(
@@ -130,16 +145,3 @@ def row_problems(entity: Entity) -> Column:
 
 def _is_loadable(entity: Entity) -> Column:
     return is_filled(["id", *entity.required])
-
-
-def _corrected_and_cleaned(warehouse: Warehouse, entity: Entity, landed: DataFrame, model: Model | None) -> DataFrame:
-    if entity.free_text not in landed.columns:
-        return clean_rows(landed, entity)
-    if model is None:
-        raise ValueError(f"A model is needed to correct {entity.free_text}")
-    cleaned, _ = run_together(
-        warehouse.spark,
-        lambda: clean_rows(landed, entity),
-        lambda: fill_cache(warehouse.cache, tidy_values_of(landed, entity.free_text), entity.free_text, model),
-    )
-    return apply_corrections(cleaned, entity.free_text, warehouse.cache.read())

@@ -3,16 +3,17 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
-from deedbook.jobs.stages import clean_deliveries, declared_columns, row_problems, stage_delta
+from deedbook.jobs.stages import Batch, clean_and_correct, declared_columns, deliveries_of, row_problems, stage_delta
 from deedbook.models import Model
 from deedbook.operators.cleaning import parse_values
 from deedbook.operators.columns import fill_nulls
 from deedbook.operators.dedupe import drop_exact_repeats
 from deedbook.sources.formats import from_rows
+from deedbook.sources.table import Version
 from deedbook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,29 +33,21 @@ def strict_load(warehouse: Warehouse, entity: Entity, model: Model | None = None
     last finished delivery.
     """
     history = warehouse.history(entity)
-    ledger = dict(history.version().notes.get(_LEDGER, {}))
     delivery = F.col("loaded_at").cast("string")
-    waiting = declared_columns(warehouse.landing(entity).read(), entity).where(~delivery.isin(list(ledger)))
+    landing = declared_columns(warehouse.landing(entity).read(), entity)
+    waiting = landing.where(~delivery.isin(list(_ledger(history.version()))))
     verdicts = sorted(inspect_deliveries(waiting, entity).withColumn("loaded_at", delivery).collect())
-    accepted = waiting.where(delivery.isin([loaded_at for loaded_at, _, broken in verdicts if not broken]))
-    batches = {batch.as_of: batch for batch in clean_deliveries(warehouse, entity, accepted, model)}
-
-    history_rows = history.read().count()
-    for loaded_at, rows_landed, broken in verdicts:
-        base = history.version()
-        line = ledger[loaded_at] = {"loaded_at": loaded_at, "rows_landed": rows_landed, "broken_constraints": broken}
-        if broken:
-            log.warning("Refused the %s of %s: %s", entity.name, loaded_at, broken)
-            line |= {"status": "refused", "rows_inserted": 0, "rows_expired": 0, "history_rows": history_rows}
-            history.publish(base, base.parts, notes={_LEDGER: ledger})
-        else:
-            batch = batches[datetime.fromisoformat(loaded_at)]
-            revision = stage_delta(warehouse, entity, batch, history.read(base), history.current(base))
-            history_rows += revision.inserted_rows
-            counts = {"rows_inserted": revision.inserted_rows, "rows_expired": revision.expired_rows}
-            line |= {"status": "loaded", **counts, "history_rows": history_rows}
-            history.revise(base, revision, {_LEDGER: ledger})
-    report = from_rows(warehouse.spark, list(ledger.values()), _REPORT)
+
+    accepted = waiting.where(delivery.isin([line.loaded_at for line in verdicts if not line.broken_constraints]))
+    cleaned = clean_and_correct(warehouse, entity, accepted, model).drop("copies")
+    with deliveries_of(warehouse.spark, cleaned) as batches:
+        by_time = {batch.as_of: batch for batch in batches}
+        history_rows = history.read().count()
+        for verdict in verdicts:
+            batch = by_time.get(datetime.fromisoformat(verdict.loaded_at))
+            history_rows = _settle(warehouse, entity, verdict, batch, history_rows)
+
+    report = from_rows(warehouse.spark, list(_ledger(history.version()).values()), _REPORT)
     return report.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
 
 
@@ -69,3 +62,25 @@ def inspect_deliveries(landed: DataFrame, entity: Entity) -> DataFrame:
         F.sum("copies").alias("rows_landed"),
         F.when(F.size(broken) > 0, F.array_join(broken, ", ")).alias("broken_constraints"),
     )
+
+
+def _settle(warehouse: Warehouse, entity: Entity, verdict: Row, batch: Batch | None, history_rows: int) -> int:
+    """Load or refuse one delivery, and record which. Returns the history's number of rows afterwards."""
+    history = warehouse.history(entity)
+    base = history.version()
+
+    def notes(status: str, inserted: int = 0, expired: int = 0) -> dict:
+        counts = {"rows_inserted": inserted, "rows_expired": expired, "history_rows": history_rows + inserted}
+        return {_LEDGER: _ledger(base) | {verdict.loaded_at: {**verdict.asDict(), "status": status, **counts}}}
+
+    if verdict.broken_constraints:
+        log.warning("Refused the %s of %s: %s", entity.name, verdict.loaded_at, verdict.broken_constraints)
+        history.publish(base, base.parts, notes=notes("refused"))
+        return history_rows
+    revision = stage_delta(warehouse, entity, batch, history.read(base), history.current(base))
+    return history.revise(base, revision, notes("loaded", revision.inserted_rows, revision.expired_rows))
+
+
+def _ledger(version: Version) -> dict[str, dict]:
+    """The report line of each delivery that was decided up to this version."""
+    return version.notes.get(_LEDGER, {})

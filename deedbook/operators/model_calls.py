@@ -5,6 +5,7 @@ before they are used. A lost task is asked again, which makes calls at-least-onc
 """
 
 import itertools
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -21,6 +22,8 @@ from deedbook.sources.scratch import materialize, write_scratch
 
 # After this many failures in a row, a task takes the model to be down and does not wait for further timeouts.
 FAILURES_IN_A_ROW = 20
+# Minutes to an hour of a language model's time.
+REQUESTS_PER_TASK = 1_000
 
 _REPLY = pa.schema([("answer", pa.string()), ("error", pa.string()), ("seconds", pa.float64())])
 
@@ -54,6 +57,18 @@ def ask(notes: DataFrame, model: Model, store: Callable[..., Written] = write_sc
     return store(answered, failed=F.count("error"), example=example)
 
 
+def in_waves(notes: DataFrame, model: Model) -> list[DataFrame]:
+    """Share all the notes out among waves, to be asked and stored in turn, so that a crash loses at most one wave.
+
+    A model that sets no ``concurrency`` scales with the cluster and gets a single wave.
+    """
+    if not (concurrency := getattr(model, "concurrency", None)):
+        return [notes]
+    stored = write_scratch(notes)
+    count = max(1, math.ceil(stored.rows / (concurrency * REQUESTS_PER_TASK)))
+    return [stored.read().where(F.pmod(F.xxhash64("note"), count) == wave) for wave in range(count)]
+
+
 def require_answers(replies: Written) -> None:
     """Raise a :class:`ModelError` if any request behind the result of :func:`ask` failed."""
     if failed := replies.metrics["failed"]:

@@ -1,6 +1,8 @@
 """Listing folders and handling small files through Spark's own Hadoop client, on any storage that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,9 +62,22 @@ class Location:
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary_folder(self) -> None:
+    def create_until_exit(self) -> None:
         """Make a new folder that is removed when the application ends."""
+        self._create_new_folder()
+        self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def created_for_now(self) -> Iterator[str]:
+        """Make a new folder that is removed when the block ends."""
+        self._create_new_folder()
+        try:
+            yield self.uri
+        finally:
+            self._fs.delete(self._path, True)
+
+    def _create_new_folder(self) -> None:
+        """Refusing an existing path ensures that only folders made here are ever removed."""
         if self.exists():
             raise FileExistsError(self.uri)
         self.create_folder()
-        self._fs.deleteOnExit(self._path)

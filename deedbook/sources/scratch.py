@@ -5,6 +5,7 @@ Everything goes into one new folder below ``spark.checkpoint.dir``, which is rem
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from functools import cache
 
 from pyspark import SparkContext
@@ -20,6 +21,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, shared)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def short_lived_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder for the length of a ``with`` block, for jobs that run too long to wait for the application's end."""
+    return Location(spark, scratch_folder(spark, purpose)).created_for_now()
+
+
 def write_scratch(df: DataFrame, partition_by: str | None = None, **metrics: Column) -> Written:
     """Compute ``df`` once into a scratch table, counting its rows and any other ``metrics`` on the way."""
     return PARQUET.write(df, scratch_folder(df.sparkSession, "step"), partition_by, **metrics)
@@ -33,7 +39,7 @@ def materialize(df: DataFrame) -> DataFrame:
 @cache
 def _application_folder(spark: SparkSession, shared: str) -> str:
     folder = Location(spark, f"{shared}/deedbook-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
+    folder.create_until_exit()
     return folder.uri
 
 

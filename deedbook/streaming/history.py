@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.entities import LEADS, SALES, Entity
-from deedbook.jobs.stages import Batch, clean_deliveries, extract, find_changes
+from deedbook.jobs.stages import Batch, clean_and_correct, extract, find_changes
 from deedbook.models import Model
 from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.versions import under_business_key
@@ -50,10 +50,10 @@ def stream_history(
             log.info("%s of %s: %d inserted, %d rejected", entity.name, batch.as_of, revision.inserted_rows, rejected)
         after_delivery()
 
-    def cleaned(_: Warehouse, arrived: DataFrame) -> list[Batch]:
-        return clean_deliveries(warehouse, entity, extract(warehouse, entity, arrived), model)
+    def cleaned(arrived: DataFrame) -> DataFrame:
+        return clean_and_correct(warehouse, entity, extract(warehouse, entity, arrived), model).drop("copies")
 
-    return watch_deliveries(warehouse, inbox, entity, "history", load, split=cleaned)
+    return watch_deliveries(warehouse, inbox, entity, "history", load, prepare=cleaned)
 
 
 def stream_summary(warehouse: Warehouse, leads: Inbox, sales: Inbox, model: Model) -> list[StreamingQuery]:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from deedbook.entities import Entity
-from deedbook.jobs.stages import Batch, split_deliveries
+from deedbook.jobs.stages import Batch, deliveries_of
 from deedbook.warehouse import Warehouse
 
 
@@ -44,16 +44,17 @@ def watch_deliveries(
     entity: Entity,
     name: str,
     handle: Callable[[Batch], None],
-    split: Callable[[Warehouse, DataFrame], list[Batch]] = split_deliveries,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start the stream ``<entity>_<name>``, which calls ``handle`` with each arriving delivery, oldest first.
 
-    ``split`` turns the rows that have arrived into deliveries. Batch names ascend, and a repeat has the same name.
+    ``prepare`` first sees all waiting deliveries at once. Batch names ascend, and a repeat has the same name.
     """
 
     def handle_each(rows: DataFrame, micro_batch: int) -> None:
-        for batch in split(warehouse, rows):
-            handle(replace(batch, name=f"{micro_batch:010d}-{batch.name}"))
+        with deliveries_of(warehouse.spark, prepare(rows)) as batches:
+            for batch in batches:
+                handle(replace(batch, name=f"{micro_batch:010d}-{batch.name}"))
 
     files = inbox.read(warehouse.spark, "parquet", entity.landing_schema)
     return inbox.start(files, warehouse.checkpoint(f"{entity.name}_{name}"), handle_each)

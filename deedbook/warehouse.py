@@ -27,6 +27,11 @@ class Warehouse:
         """The tables that exist, without the stages."""
         return [name for name in Location(self.spark, self.root).names() if self.table(name).exists()]
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table or stage reads any more. They may be removed while no job is running."""
+        stages = [f"stages/{name}" for name in Location(self.spark, f"{self.root}/stages").names()]
+        return [folder for name in self.table_names() + stages for folder in self.table(name).unused_folders()]
+
     def landing(self, entity: Entity) -> Table:
         """Source rows as delivered."""
         return self.table(f"{entity.name}_landing", entity.landing_schema)

@@ -35,7 +35,7 @@ def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(warehouse):
         main(["sql", warehouse.root, "SELECT * FROM current_leads"])
 
 
-def test_looking_after_the_cache(warehouse, tmp_path):
+def test_looking_after_the_cache(warehouse, tmp_path, capsys):
     (log := tmp_path / "log").mkdir()
     (log / "1.csv").write_text(f"{NOTE},{CORRECTION}\nnoon,midday\nnoon,12 PM\n")
     main(["import-cache", warehouse.root, str(log)])
@@ -46,3 +46,9 @@ def test_looking_after_the_cache(warehouse, tmp_path):
     main(["recorrect", warehouse.root])
     assert tuples(warehouse.cache.read(), NOTE, CORRECTION) == [("noon", "12 PM")]
     assert tuples(warehouse.table("new_cache").read(), NOTE, CORRECTION) == [("noon", "NOON")]
+
+    capsys.readouterr()
+    main(["unused-folders", warehouse.root])
+    unused = capsys.readouterr().out.split()
+    assert len([folder for folder in unused if folder.startswith(f"{warehouse.cache.path}/")]) == 2
+    assert not set(unused) & set(warehouse.cache.version().parts.values())

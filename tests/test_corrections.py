@@ -14,7 +14,7 @@ from deedbook.jobs.corrections import compact_cache, correct, rebuild_cache
 from deedbook.models import ChatModel, TimeLimited, spell_out
 from deedbook.operators.correction import answers
 from deedbook.operators.model_calls import FAILURES_IN_A_ROW, ModelError, ask, compare_models, map_distinct
-from tests.samples import RecordingModel
+from tests.samples import RecordingModel, Stopped, stopped_before_publishing
 from tests.support import frame, tuples
 
 ENTRIES = [(1, "a", "old"), (2, "a", "None"), (3, "b", "forgotten"), (4, "b", None), (5, "", "x"), (6, "e", "")]
@@ -56,6 +56,16 @@ def test_answers_survive_a_failed_request(spark, warehouse, tmp_path):
     assert model.requests() == ["b"]
 
 
+def test_a_crash_in_a_long_run_loses_only_the_last_wave(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("deedbook.operators.model_calls.REQUESTS_PER_TASK", 10)
+    rows = notes(spark, *(f"note {n}" for n in range(60)))
+    with stopped_before_publishing("correction_cache", after=2), pytest.raises(Stopped):
+        correct(warehouse.cache, rows, "note", RecordingModel(tmp_path / "first", concurrency=2))
+    model = RecordingModel(tmp_path / "second", concurrency=1)
+    assert correct(warehouse.cache, rows, "note", model).where("corrected = upper(note)").count() == 60
+    assert 0 < len(model.requests()) < 30
+
+
 def test_a_task_stops_asking_a_model_that_is_down(spark, tmp_path):
     model = RecordingModel(tmp_path / "requests", refuses="same", concurrency=1)
     assert ask(notes(spark, *["same"] * 100), model).metrics["failed"] == 100

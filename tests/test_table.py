@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deedbook.operators.constraints import ConstraintError, enforce
 from deedbook.sources import scratch
+from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import CSV
 from deedbook.sources.table import Table
 from tests.support import frame, tuples
@@ -104,6 +105,15 @@ def test_scratch_space_is_below_the_shared_checkpoint_folder(spark):
     assert shared in scratch.scratch_folder(spark, "test")
 
 
+def test_only_folders_made_for_the_purpose_are_removed(spark, tmp_path):
+    with scratch.short_lived_folder(spark, "test") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+    assert not Location(spark, folder).exists()
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).created_for_now():
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
