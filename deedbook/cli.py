@@ -19,8 +19,8 @@ from deedbook.plans.catalog import all_queries
 from deedbook.session import build_session
 from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import CSV
-from deedbook.streaming.history import stream_summary
 from deedbook.streaming.inbox import Inbox, await_all
+from deedbook.streaming.summary import stream_summary
 from deedbook.warehouse import Warehouse
 
 ENTITIES = {entity.name: entity for entity in (LEADS, SALES)}

@@ -91,9 +91,13 @@ def iso_text(timestamp: Column) -> Column:
     return F.substring_index(timestamp.cast("string"), ".", 1)
 
 
-def report_text(timestamp: Column) -> Column:
-    """``MM/dd/yyyy HH:mm:ss``, or ``''`` for null. For display only: :func:`parse_timestamp` reads day first."""
-    return F.coalesce(F.regexp_replace(iso_text(timestamp), r"^(\d+)-(\d\d)-(\d\d)", "$2/$3/$1"), F.lit(""))
+def report_text(timestamp: Column, pattern: str = "MM/dd/yyyy HH:mm:ss") -> Column:
+    """A timestamp for display, or ``''`` for null. The default is month first, so :func:`parse_timestamp` misreads it.
+
+    The CSV writer is the one formatter in Spark that takes any pattern without going through a time zone.
+    """
+    formatted = F.to_csv(F.struct(timestamp), {"timestampNTZFormat": pattern, "sep": "\t"})
+    return F.when(timestamp.isNotNull(), formatted).otherwise("")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -20,7 +20,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def exclude_unchanged(batch: DataFrame, history: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """The batch rows that equal no current row of their key in the ``tracked`` columns. Each is judged alone."""
+    """The batch rows that equal no current row of their key in the ``tracked`` columns. Repeats stay."""
     held = _held_states(history, batch, tracked).drop("id").distinct()
     rows = fill_nulls(batch.selectExpr("id AS src_id", *map(quoted, tracked), "struct(*) AS _row"))
     return lookup(rows, held, held.columns, "left_anti").select("_row.*")

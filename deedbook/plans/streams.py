@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.entities import CORRECTION, LEADS, NOTE, SALES, Entity
 from deedbook.models import Model, trim_and_lower
 from deedbook.plans.inputs import as_inbox, file_id_of, trial_warehouse, unpack_workbooks, uploaded_at_of
-from deedbook.streaming import history, landing, uploads
+from deedbook.streaming import history, landing, summary, uploads
 from deedbook.streaming.inbox import Inbox, await_all
 from deedbook.warehouse import Warehouse
 
@@ -25,8 +25,8 @@ def stream_summary_refresh(spark: SparkSession, data_dir: str, model: Model = tr
     """The stored lead-to-sale summary after the leads and the sales have streamed in side by side."""
     warehouse = trial_warehouse(spark, data_dir, "leads_history", "sales_history", "correction_cache")
     leads, sales = as_inbox(data_dir, "leads_landing"), as_inbox(data_dir, "sales_landing")
-    await_all(*history.stream_summary(warehouse, leads, sales, model))
-    return warehouse.table(history.SUMMARY_TABLE).read()
+    await_all(*summary.stream_summary(warehouse, leads, sales, model))
+    return warehouse.table(summary.SUMMARY_TABLE).read()
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

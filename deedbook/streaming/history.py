@@ -1,7 +1,6 @@
-"""Folding arriving deliveries into the histories, and keeping a stored summary in step with them."""
+"""Folding arriving deliveries into a history."""
 
 import logging
-import threading
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
@@ -9,78 +8,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deedbook.entities import LEADS, SALES, Entity
+from deedbook.entities import Entity
 from deedbook.jobs.stages import Batch, clean_and_correct, extract, find_changes
 from deedbook.models import Model
-from deedbook.operators.reporting import lead_to_sale_summary
-from deedbook.operators.versions import under_business_key
+from deedbook.operators.merge import Revision
+from deedbook.sources.table import Version
 from deedbook.streaming.inbox import Inbox, watch_deliveries
 from deedbook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-SUMMARY_TABLE = "lead_to_sale_summary"
-
 
 def stream_history(
     warehouse: Warehouse,
     entity: Entity,
     inbox: Inbox,
     model: Model | None = None,
-    after_delivery: Callable[[], None] = lambda: None,
+    after_load: Callable[[Version, Revision], None] | None = None,
 ) -> StreamingQuery:
     """Load each arriving delivery on its own, dated by its ``loaded_at``.
 
     The history is the only state. Each version records the delivery that made it, so a restart neither skips a delivery
     nor applies one twice. One that turns up after a newer one is dated like that one, so that no version ends before
-    it starts.
+    it starts. ``after_load`` is told which revision was published on top of which version.
     """
     history = warehouse.history(entity)
 
+    def clean(arrived: DataFrame) -> DataFrame:
+        return clean_and_correct(warehouse, entity, extract(warehouse, entity, arrived), model).drop("copies")
+
     def load(batch: Batch) -> None:
         base = history.version()
         done = base.notes.get("stream", {"batch": "", "as_of": datetime.min.isoformat()})
         loaded_until = datetime.fromisoformat(done["as_of"])
-        if batch.as_of > loaded_until or batch.name > done["batch"]:
-            as_of = max(batch.as_of, loaded_until)
-            progress = {"stream": {"batch": batch.name, "as_of": as_of.isoformat()}}
-            dated = replace(batch, as_of=as_of)
-            revision, rejected = find_changes(warehouse, entity, dated, history.read(base), history.current(base))
-            history.revise(base, revision, progress)
-            log.info("%s of %s: %d inserted, %d rejected", entity.name, batch.as_of, revision.inserted_rows, rejected)
-        after_delivery()
-
-    def cleaned(arrived: DataFrame) -> DataFrame:
-        return clean_and_correct(warehouse, entity, extract(warehouse, entity, arrived), model).drop("copies")
-
-    return watch_deliveries(warehouse, inbox, entity, "history", load, prepare=cleaned)
-
-
-def stream_summary(warehouse: Warehouse, leads: Inbox, sales: Inbox, model: Model) -> list[StreamingQuery]:
-    """Run both history streams, and publish the table ``lead_to_sale_summary`` now and after every delivery.
-
-    The summary is derived from the current rows of both histories, never from its own earlier state. So the order of
-    deliveries does not matter, nothing is counted twice, and a sale that moves to another lead leaves the first. That
-    costs about as much as the load before it, which rewrites its history's current rows anyway.
-    """
-    one_writer = threading.Lock()
-
-    def refresh() -> None:
-        with one_writer:
-            refresh_summary(warehouse)
-
-    refresh()
-    return [
-        stream_history(warehouse, LEADS, leads, model, after_delivery=refresh),
-        stream_history(warehouse, SALES, sales, after_delivery=refresh),
-    ]
-
-
-def refresh_summary(warehouse: Warehouse) -> None:
-    """Publish the summary of both histories as they are now, unless the stored one already is that."""
-    table, leads, sales = warehouse.table(SUMMARY_TABLE), warehouse.history(LEADS), warehouse.history(SALES)
-    base, leads_version, sales_version = table.version(), leads.version(), sales.version()
-    sources = {"leads_version": leads_version.number, "sales_version": sales_version.number}
-    if base.notes != sources:
-        summary = lead_to_sale_summary(leads.current(leads_version), under_business_key(sales.current(sales_version)))
-        table.publish(base, {"all": table.draft(summary).folder}, summary.schema, sources)
+        if batch.as_of <= loaded_until and batch.name <= done["batch"]:
+            return
+        dated = replace(batch, as_of=max(batch.as_of, loaded_until))
+        revision, rejected = find_changes(warehouse, entity, dated, history.read(base), history.current(base))
+        history.revise(base, revision, {"stream": {"batch": dated.name, "as_of": dated.as_of.isoformat()}})
+        log.info("%s of %s: %d inserted, %d rejected", entity.name, batch.as_of, revision.inserted_rows, rejected)
+        if after_load:
+            after_load(base, revision)
+
+    return watch_deliveries(warehouse, inbox, entity, "history", load, prepare=clean)

@@ -65,7 +65,7 @@ def sheet_records(content, entity):
 
 
 def _text(xml):
-    def character(reference):
-        return chr(int(reference[1])) if reference[1] else html.unescape(reference[0])
+    def character(escape):
+        return chr(int(escape[1])) if escape[1] else html.unescape(escape[0])
 
     return re.sub(r"&#(\d+);|&\w+;", character, "".join(re.findall("<t(?: [^>]*)?>(.*?)</t>", xml, re.S)))

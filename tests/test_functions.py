@@ -162,6 +162,7 @@ def test_timestamps_as_text_ignore_daylight_saving(spark):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 999_000)
     check(spark, dates.iso_text, {skipped_hour: "2024-03-10 02:30:00", None: None}, "timestamp_ntz")
     check(spark, dates.report_text, {skipped_hour: "03/10/2024 02:30:00", None: ""}, "timestamp_ntz")
+    check(spark, lambda time: dates.report_text(time, "MMM d, H:mm"), {skipped_hour: "Mar 10, 2:30"}, "timestamp_ntz")
 
 
 def test_elapsed_days(spark):

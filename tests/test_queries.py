@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 from statistics import fmean
 
 import duckdb
@@ -33,6 +34,11 @@ def test_every_query_has_a_yardstick():
     assert [name for name in QUERIES if name not in SQL | BY_HAND and f"test_{name}" not in globals()] == []
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []
+
+
 def expected_rows(name, data_dir):
     if name in BY_HAND:
         return BY_HAND[name](data_dir)

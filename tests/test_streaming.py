@@ -1,16 +1,19 @@
-"""Streams that are fed bit by bit, stopped and restarted."""
+"""Streams that are fed bit by bit, stopped and restarted. The broken uploads are made up for the test."""
 
 import os
+import time
 import uuid
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedbook.entities import LEADS, NOTE, SALES
 from deedbook.operators.history_analysis import integrity_issues
-from deedbook.streaming.history import SUMMARY_TABLE, stream_history, stream_summary
+from deedbook.streaming.history import stream_history
 from deedbook.streaming.inbox import Inbox, await_all
 from deedbook.streaming.landing import first_sightings, stream_corrections, stream_first_sightings, streamed_answers
+from deedbook.streaming.summary import SUMMARY_TABLE, stream_summary
 from deedbook.streaming.uploads import stream_latest_uploads
 from tests.samples import RecordingModel, day, delivery, stopped_before_publishing
 from tests.support import tuples
@@ -66,6 +69,29 @@ def test_the_summary_follows_a_sale_that_arrives_early_and_then_moves(warehouse,
     with stopped_before_publishing(SUMMARY_TABLE), pytest.raises(StreamingQueryException):
         caught_up()
     assert caught_up() == [(1, "[null]"), (2, "[7]")]
+    deliver(SALES, 4, {"id": 7, "lead_id": 1})
+    assert caught_up() == [(1, "[7]"), (2, "[null]")]
+    deliver(SALES, 5, {"id": 8, "lead_id": 1})
+    with mock.patch("deedbook.streaming.summary.MAX_BROADCAST_KEYS", 0):
+        assert caught_up() == [(1, "[7,8]"), (2, "[null]")]
+
+
+def test_a_polling_stream_takes_deliveries_while_it_runs(spark, warehouse, inboxes, tmp_path):
+    stream = stream_first_sightings(warehouse, SALES, Inbox(inboxes[SALES].path, poll_every="100 milliseconds"))
+    try:
+        for number in (1, 2):
+            delivery(spark, SALES, number, {"id": 1}, {"id": number}).write.parquet(str(tmp_path / "outgoing"))
+            (tmp_path / "outgoing").rename(tmp_path / SALES.name / f"day-{number}")
+            wait_until(lambda rows=number: first_sightings(warehouse, SALES).read().count() == rows)
+    finally:
+        stream.stop()
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
 
 
 def test_no_row_is_passed_on_twice(warehouse, inboxes, deliver):

@@ -100,6 +100,11 @@ def test_csv_keeps_declared_types(spark, tmp_path):
     assert tuples(table.replace(frame(spark, rows, "a bigint, b double, c timestamp_ntz, d boolean")).read()) == rows
 
 
+def test_csv_types_can_be_inferred(spark, tmp_path):
+    (tmp_path / "staff.csv").write_text('id,name,salary\n1,"Ari\nStone",3.4\n')
+    assert tuples(CSV.infer(spark, str(tmp_path))) == [(1, "Ari\nStone", 3.4)]
+
+
 def test_scratch_space_is_below_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or ""
     assert shared in scratch.scratch_folder(spark, "test")
