@@ -136,11 +136,17 @@ def unwrap_encodings(text: Column) -> Column:
 
         return F.when(now["done"], now).otherwise(let(_inner_layer(now["unwrapped"]), advance))
 
+    def peel_up_to(now: Column, power: Column) -> Column:
+        steps = F.sequence(F.lit(1), F.pow(2, power).cast("int"))
+        return F.when(now["done"], now).otherwise(F.aggregate(steps, now, peel))
+
     def unwrap(value: Column) -> Column:
+        # Every layer shortens the text, so its length bounds their number. A fold cannot stop early and copies the text
+        # at every step, so steps are taken 1, 2, 4, ... at a time.
         start = state(value, F.lit(0), False)
-        # Every layer shortens the text, so its length bounds their number.
-        steps = F.sequence(F.lit(0), F.coalesce(F.length(value), F.lit(0)))
-        return F.aggregate(steps, start, peel, lambda end: F.when(has_arabic(end["unwrapped"]), end).otherwise(start))
+        powers = F.sequence(F.lit(0), F.length(F.bin(F.coalesce(F.length(value), F.lit(0)))))
+        end = F.aggregate(powers, start, peel_up_to)
+        return let(end, lambda last: F.when(has_arabic(last["unwrapped"]), last).otherwise(start))
 
     return let(let(text, unwrap), lambda end: end.dropFields("done"))
 

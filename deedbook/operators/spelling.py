@@ -20,7 +20,7 @@ def spelling_clusters(df: DataFrame, name: str) -> DataFrame:
     """
     counted = df.where(has_text(F.col(name))).groupBy(F.col(name).alias("spelling")).agg(F.count("*").alias("rows"))
     spellings = materialize(counted.withColumn("node", _key("spelling")))
-    members = spellings.join(connected_components(_single_edit_links(_without_loners(spellings))), "node", "left")
+    members = spellings.join(connected_components(_single_edit_links(spellings)), "node", "left")
     members = materialize(members.select("spelling", "rows", F.coalesce("component", "node").alias("component")))
     clusters = members.groupBy("component").agg(
         F.min(F.struct(-F.col("rows"), "spelling"))["spelling"].alias("canonical"),
@@ -29,28 +29,14 @@ def spelling_clusters(df: DataFrame, name: str) -> DataFrame:
     return lookup(members, clusters, ["component"], "inner").drop("component")
 
 
-def _without_loners(spellings: DataFrame) -> DataFrame:
-    """Leave out spellings that cannot have a neighbour. Above all this spares long texts their many shortenings.
-
-    One edit leaves either the first or the last half of a text intact, so neighbours share a half of the longer one.
-    """
-    sized = spellings.withColumn("size", F.explode(F.array(F.length("spelling"), F.length("spelling") + 1)))
-    half = F.expr("int((size - 1) div 2)")
-    halves = [F.xxhash64("size", F.left("spelling", half)), F.xxhash64(F.right("spelling", half), "size")]
-    keyed = sized.select("node", F.explode(F.array(*halves)).alias("half"))
-    sharing = lookup(keyed, keyed.groupBy("half").count().where("count > 1"), ["half"], "left_semi")
-    return materialize(over_all_cores(spellings.join(sharing, "node", "left_semi")))
-
-
 def _single_edit_links(spellings: DataFrame) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly the distinct spellings that single edits connect.
 
-    Each spelling is shortened by one character in every place. A shortening that is itself a spelling is one deletion
-    away. Spellings that share a shortening in the same place are all one replacement apart, so linking each to the
+    A spelling is shortened by one character at a time. A shortening that is itself a spelling is one deletion away.
+    Spellings that share a shortening in the same place are all one replacement apart, so linking each to the
     first of them is enough. There are thus at most two edges per character.
     """
-    places = spellings.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("spelling"))))
-    shortened = places.withColumn("rest", F.overlay("spelling", F.lit(""), "place", 1))
+    shortened = _places_worth_trying(spellings).withColumn("rest", F.overlay("spelling", F.lit(""), "place", 1))
     variants = shortened.select(F.col("node").alias("a"), "place", _key("rest").alias("rest"))
 
     groups = variants.groupBy("rest", "place").agg(F.min("a").alias("b"), F.count("*").alias("sharing"))
@@ -60,6 +46,27 @@ def _single_edit_links(spellings: DataFrame) -> DataFrame:
     return lookup(probes, firsts.unionByName(whole), ["rest", "place"], "inner").where("a <> b").select("a", "b")
 
 
+def _places_worth_trying(spellings: DataFrame) -> DataFrame:
+    """Each spelling with every ``place``, from 1, at which an edit could lead to another one.
+
+    Trying all n places of a text would take n * n steps. But neighbours agree in everything outside the block that
+    holds the edit, so with blocks of sqrt(n) characters most places are ruled out together. Blocks are laid over the
+    longer of the two neighbours, which has either the spelling's own ``size`` or one more.
+    """
+    blocks = (
+        over_all_cores(spellings)
+        .withColumn("size", F.expr("explode(array(length(spelling), length(spelling) + 1))"))
+        .withColumn("width", F.expr("int(sqrt(size))"))
+        .withColumn("start", F.expr("explode(sequence(0, size - 1, width))"))
+        .withColumn("stop", F.expr("least(start + width, size)"))
+        .withColumn("outside", F.expr("xxhash64(size, start, left(spelling, start), right(spelling, size - stop))"))
+    )
+    keyed = materialize(blocks.selectExpr("node", "start", "stop", "outside", "size = length(spelling) AS is_own"))
+    shared = keyed.groupBy("outside").count().where("count > 1")
+    promising = lookup(keyed.where("is_own"), shared, ["outside"], "left_semi").join(spellings, "node")
+    return over_all_cores(promising).withColumn("place", F.expr("explode(sequence(start + 1, stop))"))
+
+
 def _key(name: str) -> Column:
     """The text's bytes or, if shorter, their SHA-256. A long text is then not shuffled once per character."""
     text = F.col(name).cast("binary")

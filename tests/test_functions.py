@@ -120,6 +120,7 @@ def test_unwrapping_has_no_depth_limit(spark):
 def test_long_texts_are_processed_whole(spark):
     long_texts = ["Park " * 100_000 + "Res", "a" + " " * 300_000 + "b ", quote("م") * 100_000]
     check_rule(spark, lambda value: encoding.decode_text(text.normalize_text(value)), by_hand.tidy, long_texts)
+    assert [found["layers"] for found in evaluate(spark, encoding.unwrap_encodings, long_texts)] == [0, 0, 1]
 
 
 def test_parse_timestamp_examples(spark):
