@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
+from deedbook.functions.dates import moment
 from deedbook.jobs.corrections import fill_cache
 from deedbook.models import Model
 from deedbook.operators.changes import pending_versions
@@ -123,7 +124,7 @@ def stage_delta(
 
 def set_aside_rejects(warehouse: Warehouse, entity: Entity, cleaned: Batch) -> int:
     """Store the rows that the history cannot hold, with their ``broken_constraints``. Returns their number."""
-    marked = cleaned.rows.withColumn("broken_constraints", row_problems(entity))
+    marked = cleaned.rows.withColumns({"broken_constraints": row_problems(entity), "as_of": moment(cleaned.as_of)})
     return warehouse.rejected(entity).append(marked.where(~_is_loadable(entity)), cleaned.name).rows
 
 

@@ -19,7 +19,7 @@ from deedbook.sources.table import Table, Version
 
 
 class HistoryTable(Table):
-    """No version is published unless its surrogate ids are unique and its ``required`` attributes are filled."""
+    """:meth:`revise` and :meth:`rewrite` publish only if ids are unique and ``required`` attributes are filled."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()):
         super().__init__(spark, path, schema)

@@ -1,14 +1,16 @@
 """What the load jobs write, refuse and survive."""
 
+from dataclasses import replace
 from functools import reduce
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from deedbook.entities import LEADS, SALES
+from deedbook.entities import LEADS, SALES, STRING
 from deedbook.jobs.daily_run import daily_run
 from deedbook.jobs.load import LoadReport, daily_load, replay_load
-from deedbook.jobs.maintenance import truncate_tables
+from deedbook.jobs.maintenance import compact_history, truncate_tables
 from deedbook.jobs.strict_load import strict_load
 from deedbook.operators.constraints import ConstraintError
 from deedbook.operators.model_calls import ModelError
@@ -66,6 +68,25 @@ def test_expired_rows_are_written_once_and_not_read_with_the_current_ones(spark,
     assert expired_files and expired_files < set(history.read().inputFiles()) - set(history.current().inputFiles())
 
 
+def test_an_entity_can_gain_and_lose_attributes_between_loads(spark, loaded):
+    daily_load(loaded, SALES)
+    wider = replace(SALES, attributes={**SALES.attributes, "floor": STRING})
+    rows = delivery(spark, SALES, 3, {"id": 3}, {"id": None}).withColumn("floor", F.lit("top-floor")).drop("unit_value")
+    assert daily_load(loaded, wider, landing=rows).inserted == 1
+    history = loaded.history(wider).read()
+    assert history.columns == wider.history_schema.names
+    assert tuples(history.where("id IN (1, 5)"), "unit_value", "floor") == [(None, "Top Floor"), (1.0, None)]
+    assert tuples(loaded.rejected(wider).read(), "as_of", "floor") == [(day(2), None), (day(3), "Top Floor")]
+
+
+def test_loads_go_on_after_a_compaction(spark, loaded):
+    daily_load(loaded, SALES)
+    compact_history(loaded, SALES)
+    assert tuples(loaded.history(SALES).read(), *VERSION) == AFTER_SECOND_DELIVERY
+    daily_load(loaded, SALES, landing=delivery(spark, SALES, 3, {"id": 1}))
+    assert tuples(loaded.history(SALES).read().where("src_id = 1"), "id", "version_id") == [(1, 1), (3, 2), (5, 3)]
+
+
 def test_a_landing_table_without_ids_is_refused(spark, warehouse):
     warehouse.landing(SALES).replace(delivery(spark, SALES, 1, {}).drop("id"))
     with pytest.raises(ConstraintError, match="lacks the column.* id"):

@@ -6,6 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from deedbook.functions.numbers import parse_number
+from deedbook.operators.cleaning import tidy_text
 from deedbook.operators.constraints import ConstraintError
 from deedbook.operators.history_analysis import compact, integrity_issues
 from deedbook.operators.merge import merge, replay
@@ -38,6 +40,13 @@ def test_a_key_that_changes_and_changes_back_has_three_versions(spark):
     ]
 
 
+def test_cleaning_functions_and_merge_compose(spark):
+    staff = frame(spark, [(1, 10, " the north-twr ", "1e3")], "row_no int, id bigint, name string, salary string")
+    batch = staff.withColumns({"name": tidy_text(staff.name), "salary": parse_number(staff.salary)})
+    empty = frame(spark, [], HISTORY)
+    assert tuples(merge(empty, batch, T1).apply_to(empty)) == [(1, 10, "North Tower", 1000.0, T1, None, True, 1)]
+
+
 def test_missing_values_are_equal_and_absent_keys_stay(spark):
     history = [(1, 10, None, None, T1, None, True, 1), (7, 20, "Bo", 1.0, T1, None, True, 1)]
     assert tuples(merged(spark, history, [(10, "", float("nan"))], T2)) == history

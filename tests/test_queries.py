@@ -1,6 +1,7 @@
 """Every ready-made query on whole tables: against its SQL, against rows worked out by hand, or against a bound."""
 
 import math
+import shutil
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -11,12 +12,13 @@ from statistics import fmean
 import duckdb
 import pytest
 
+from deedbook.entities import LEADS, SALES
 from deedbook.operators.prediction import LEAD_FEATURES, UNIT_FEATURES
 from deedbook.plans import corrections, predictions, quality, reports
 from deedbook.plans.catalog import all_queries
 from tests.by_hand import queries as by_hand
 from tests.by_hand.values import is_missing
-from tests.by_hand.warehouse import current, grouped
+from tests.by_hand.warehouse import current, grouped, load, summary
 from tests.support import TABLES, assert_same_rows, records, settings, table
 
 
@@ -79,6 +81,14 @@ def test_query_on_the_paths_for_large_data(spark, rough_data_dir, as_if_large, n
         assert_same_rows(QUERIES[name](spark, rough_data_dir), expected_rows(name, rough_data_dir))
 
 
+def test_a_missing_cache_and_missing_histories_start_empty(spark, small_data_dir, tmp_path):
+    landing = {name: table(small_data_dir, name) for name in ("leads_landing", "sales_landing")}
+    for name in landing:
+        shutil.copyfile(f"{small_data_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    expected = summary(load([], landing["leads_landing"], LEADS), load([], landing["sales_landing"], SALES))
+    assert_same_rows(QUERIES["warehouse_daily_run"](spark, str(tmp_path)), expected)
+
+
 def test_approx_distinct_profile(spark, data_dir):
     landing = table(data_dir, "leads_landing")
     groups = {None: landing, **grouped(landing, "loaded_at")}
