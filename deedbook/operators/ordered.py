@@ -72,11 +72,11 @@ def group_size() -> Measure:
     )
 
 
-def max_before(name: str) -> Measure:
+def max_before(value: str | Column) -> Measure:
     """The highest non-null value among the group's earlier rows."""
     return Measure(
-        within=lambda rows: F.max(name).over(_earlier(rows)),
-        summary=lambda _: F.max(name),
+        within=lambda rows: F.max(value).over(_earlier(rows)),
+        summary=lambda _: F.max(value),
         across=lambda highest, slices: F.max(highest).over(_earlier(slices)),
         combine=F.greatest,
     )
@@ -151,6 +151,10 @@ class Ordered:
         """Keep some rows. Later measures see only these."""
         return replace(self, _sliced=self._sliced.where(condition))
 
+    def derive(self, **columns: Column) -> "Ordered":
+        """Add columns that depend on their own row alone."""
+        return replace(self, _sliced=self._sliced.withColumns(columns))
+
     def add(self, **measures: Measure) -> "Ordered":
         """Add a column for each measure."""
         window = Window.partitionBy(*self._by).orderBy(*self._order)
