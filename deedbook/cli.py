@@ -104,6 +104,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _import_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the correction cache by a folder of CSV files."""
+    Location(spark, args.folder).require()
     return ingest.import_cache(Warehouse(spark, args.warehouse), args.folder)
 
 

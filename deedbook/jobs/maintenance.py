@@ -11,7 +11,7 @@ from deedbook.operators.changes import with_standing
 from deedbook.operators.correction import with_answers
 from deedbook.operators.history_analysis import compact
 from deedbook.operators.merge import open_versions
-from deedbook.operators.versions import attributes_of, one_per_key
+from deedbook.operators.versions import VALIDITY, one_per_key
 from deedbook.sources.formats import from_rows
 from deedbook.sources.scratch import materialize
 from deedbook.warehouse import Warehouse
@@ -52,12 +52,12 @@ def recorrect_history(warehouse: Warehouse, entity: Entity, as_of: datetime) ->
     """
     history, name = warehouse.history(entity), entity.free_text
     base = history.version()
-    stored = history.read(base)
-    answered = with_answers(one_per_key(history.current(base)), name, warehouse.cache.read(), "_answer")
-    corrected = answered.where(F.col("_answer") != F.col(name)).withColumn(name, F.col("_answer"))
-    states = corrected.select("src_id", F.struct(*attributes_of(stored)).alias("state"))
-    delta = with_standing(states, stored, F.any_value("state", True).alias("state")).where("state IS NOT NULL")
-    in_key_order = delta.selectExpr("src_id", "state.*", "version_id", "current_rows", "src_id AS row_no")
-    revision = open_versions(in_key_order, stored, as_of)
+    stored, current = history.read(base), history.current(base)
+    answered = with_answers(one_per_key(current, name), name, warehouse.cache.read(), "answer")
+    differing = answered.where(F.col("answer") != F.col(name))
+    # Only the few rows that change are fetched with all their attributes.
+    chosen = with_standing(differing, stored, F.max("id").alias("id"), F.max("answer").alias(name))
+    delta = current.drop("src_id", name, *VALIDITY).join(chosen, "id").drop("id")
+    revision = open_versions(delta.withColumn("row_no", F.col("src_id")), stored, as_of)
     history.revise(base, revision)
     return revision.inserted_rows

@@ -20,10 +20,12 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def exclude_unchanged(batch: DataFrame, history: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """The batch rows that equal no current row of their key in the ``tracked`` columns. Repeats stay."""
+    """The batch rows that equal no current row of their key in the ``tracked`` columns. Repeats stay.
+
+    They come in the form that is compared and stored: ``''`` for null text, and null for NaN.
+    """
     held = _held_states(history, batch, tracked).drop("id").distinct()
-    rows = fill_nulls(batch.selectExpr("id AS src_id", *map(quoted, tracked), "struct(*) AS _row"))
-    return lookup(rows, held, held.columns, "left_anti").select("_row.*")
+    return lookup(fill_nulls(batch), held, {"id": "src_id", **{name: name for name in tracked}}, "left_anti")
 
 
 def classify_changes(batch: DataFrame, history: DataFrame, tracked: Sequence[str]) -> DataFrame:

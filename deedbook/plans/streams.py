@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.entities import CORRECTION, LEADS, NOTE, SALES, Entity
 from deedbook.models import Model, trim_and_lower
 from deedbook.plans.inputs import as_inbox, file_id_of, trial_warehouse, unpack_workbooks, uploaded_at_of
+from deedbook.session import overridden
 from deedbook.streaming import history, landing, summary, uploads
 from deedbook.streaming.inbox import Inbox, await_all
 from deedbook.warehouse import Warehouse
@@ -33,7 +34,11 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's most recently uploaded workbook row."""
     warehouse = trial_warehouse(spark, data_dir)
     order = {"uploaded_at": uploaded_at_of("path"), "file_id": file_id_of("path")}
-    await_all(uploads.stream_latest_uploads(warehouse, SALES, Inbox(unpack_workbooks(spark, data_dir)), order))
+    inbox = Inbox(unpack_workbooks(spark, data_dir))
+    # Spark would list a backlog of small files with one task each.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        await_all(uploads.stream_latest_uploads(warehouse, SALES, inbox, order))
     latest = warehouse.table("sales_latest_uploads").read()
     return latest.select("id", "file_id", "uploaded_at", "sheet_row", *SALES.attributes)
 

@@ -30,7 +30,7 @@ class Inbox:
 
     def read(self, spark: SparkSession, file_format: str, schema: StructType | str) -> DataFrame:
         # By default Spark would ignore a file that is a week older than the newest one it has seen.
-        reader = _for_many_small_files(spark).readStream.option("maxFileAge", "100000d")
+        reader = spark.readStream.option("maxFileAge", "100000d")
         return reader.load(self.path, file_format, schema, recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -69,16 +69,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _for_many_small_files(spark: SparkSession) -> SparkSession:
-    """A copy of the session that does not spend a task on listing each file, nor one on reading every 32."""
-    session = spark.newSession()
-    own = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "128k",
-    }
-    for name, value in (own | spark.conf.getAll).items():
-        if session.conf.isModifiable(name) or not name.startswith("spark."):
-            session.conf.set(name, value)
-    return session

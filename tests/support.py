@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
@@ -64,18 +63,6 @@ def _close(a, b):
     return False
 
 
-@contextmanager
-def settings(spark, values: Mapping[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def executed_plan(df: DataFrame) -> str:
     """Run the query and return the plan that it ended up with."""
     df.collect()

@@ -16,10 +16,11 @@ from deedbook.entities import LEADS, SALES
 from deedbook.operators.prediction import LEAD_FEATURES, UNIT_FEATURES
 from deedbook.plans import corrections, predictions, quality, reports
 from deedbook.plans.catalog import all_queries
+from deedbook.session import overridden
 from tests.by_hand import queries as by_hand
 from tests.by_hand.values import is_missing
 from tests.by_hand.warehouse import current, grouped, load, summary
-from tests.support import TABLES, assert_same_rows, records, settings, table
+from tests.support import TABLES, assert_same_rows, records, table
 
 
 def sql_beside(query):
@@ -77,7 +78,7 @@ def test_query(results, data_dir, name):
     """.split(),
 )
 def test_query_on_the_paths_for_large_data(spark, rough_data_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(QUERIES[name](spark, rough_data_dir), expected_rows(name, rough_data_dir))
 
 

@@ -79,6 +79,7 @@ def test_the_summary_follows_a_sale_that_arrives_early_and_then_moves(warehouse,
 def test_a_polling_stream_takes_deliveries_while_it_runs(spark, warehouse, inboxes, tmp_path):
     stream = stream_first_sightings(warehouse, SALES, Inbox(inboxes[SALES].path, poll_every="100 milliseconds"))
     try:
+        assert stream.id in [active.id for active in spark.streams.active]
         for number in (1, 2):
             delivery(spark, SALES, number, {"id": 1}, {"id": number}).write.parquet(str(tmp_path / "outgoing"))
             (tmp_path / "outgoing").rename(tmp_path / SALES.name / f"day-{number}")
