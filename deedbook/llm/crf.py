@@ -5,6 +5,7 @@ indexes per feature template and one column per token, and ``offsets`` cut the t
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -29,12 +30,15 @@ class ChainModel:
     def decode(self, emissions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The tags of the best path through each sequence, by the Viterbi algorithm.
 
-        Where tag 0 leads by more than any two transitions can make up, it is on the best path whatever the neighbours
-        are. Such tokens, nearly all in ordinary text, cut a long sequence into short stretches that are solved apart.
+        A run of other tags would be cut short unless what follows in it gains something over tag 0. Where no stretch
+        that starts at a token can gain, the token certainly has tag 0. That holds for nearly all of ordinary text, and
+        leaves short stretches that are solved apart.
         """
         step = self.transitions
-        most_gained = (step - step[:, :1]).max(axis=0) + (step - step[:1]).max(axis=1)
-        is_open = np.logical_or.reduce([emissions[:, tag] + most_gained[tag] > 0 for tag in range(1, len(step))])
+        by_entering = (step - step[:, :1]).max(axis=0) + step[:, 0] - step[0, 0]
+        gains = reduce(np.maximum, (emissions[:, tag] + by_entering[tag] for tag in range(1, len(step))))
+        totals = np.cumsum(gains, dtype=np.float64)
+        is_open = np.maximum.accumulate(totals[::-1])[::-1] - totals + gains > -1e-3
         tokens = np.flatnonzero(is_open)
         bounds = np.searchsorted(tokens, np.concatenate([runs_of(is_open)[0], offsets]))
         tags = np.zeros(len(emissions), np.int64)

@@ -72,13 +72,16 @@ def _features(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> np.n
 
     shape, word, before = _shapes(batch, tokens), batch.hashes(tokens, fold_case=True), _gaps(batch, tokens)
     before[first] = 0
-    after, previous_word, previous_shape = neighbour(before, 1), neighbour(word, -1), neighbour(shape, -1)
+    previous_word, previous_shape = neighbour(word, -1), neighbour(shape, -1)
+    earlier_word, after, next_shape = neighbour(previous_word, -1), neighbour(before, 1), neighbour(shape, 1)
     file = _file_kinds(batch, tokens, file_names)[owners_of(tokens.offsets)]
+    # The parts of a shape also count on their own, which covers shapes that no example had.
+    length, mixing = shape >> 5 & 15, shape >> 9
+    pairs = (before, shape), (before, previous_word), (before, previous_shape), (after, next_shape), (file, shape)
     templates = (
-        *(shape, previous_shape, neighbour(shape, 1), before, after, word, previous_word),
-        *(neighbour(previous_word, -1), neighbour(word, 1)),
-        *(a * GOLDEN + b for a, b in ((before, shape), (before, previous_word), (before, previous_shape))),
-        *(after * GOLDEN + neighbour(shape, 1), file * GOLDEN + shape),
+        *(shape, length, mixing, previous_shape, next_shape, before, after),
+        *(word, previous_word, earlier_word, neighbour(word, 1)),
+        *(one * GOLDEN + other for one, other in pairs),
     )
     features = np.empty((len(templates), len(word)), np.int64)
     for row, values in enumerate(templates):
