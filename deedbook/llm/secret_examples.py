@@ -17,7 +17,7 @@ _PASSAGE_WORDS = 12
 
 # Publicly documented prefixes of access tokens, names that secrets and other values go by, and file types.
 _PREFIXES = ("ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "rk_live_", "AIza", "hf_", "npm_", "pypi-")
-_SECRET_NAMES = (
+SECRET_NAMES = (
     *("password", "passwd", "pwd", "pass", "passphrase", "secret", "token", "api_key", "apikey", "apiKey", "auth"),
     *("access_token", "client_secret", "secret_key", "private_key", "db_password", "credentials", "x-api-key"),
 )
@@ -96,7 +96,7 @@ def _secret_in_context(word: str, random: Random) -> tuple[str, str, str]:
     if secret in self_evident and random.random() < 0.5:
         return "", secret, ""
     layout = random.choice(_ASSIGNMENTS + _SENTENCES)
-    lead, trail = layout.format("\0", name=_name(_SECRET_NAMES, random), word=word).split("\0")
+    lead, trail = layout.format("\0", name=_name(SECRET_NAMES, random), word=word).split("\0")
     return lead, secret, trail
 
 
@@ -110,7 +110,7 @@ def _look_alike(word: str, random: Random) -> str:
         *(f"{word}{a}", "sha256", "utf8", "H2O", f"ISO{a * 40}", str(uuid.UUID(int=random.getrandbits(128)))),
     )
     if random.random() < 0.25:
-        return random.choice(_HARMLESS).format(name=_name(_SECRET_NAMES, random), word=word)
+        return random.choice(_HARMLESS).format(name=_name(SECRET_NAMES, random), word=word)
     layout = random.choice((*_ASSIGNMENTS, "the {name} is {}")) if random.random() < 0.5 else "{}"
     return layout.format(random.choice(values), name=_name(_OTHER_NAMES, random))
 

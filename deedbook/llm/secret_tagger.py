@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from deedbook.llm.arrays import GOLDEN, buckets_of, owners_of
 from deedbook.llm.crf import ChainModel, fit_chain
-from deedbook.llm.secret_examples import Example
+from deedbook.llm.secret_examples import SECRET_NAMES, Example
 from deedbook.llm.texts import ALPHANUMERIC, Stretches, TextBatch
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -29,7 +29,14 @@ def _byte_classes(byte: int) -> int:
     return ALPHANUMERIC[byte] * sum(flag << bit for bit, flag in enumerate(flags))
 
 
+def _last_words(names: Iterable[str]) -> np.ndarray:
+    batch = TextBatch(pa.array(names))
+    words = batch.words(ALPHANUMERIC)
+    return np.unique(batch.hashes(words, fold_case=True)[words.offsets[1:] - 1])
+
+
 _CLASSES = bytes(map(_byte_classes, range(256)))
+_NAME_ENDINGS = _last_words(SECRET_NAMES)
 
 
 @dataclass(frozen=True)
@@ -78,6 +85,9 @@ def _features(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> np.n
     # The parts of a shape also count on their own, which covers shapes that no example had.
     length, mixing = shape >> 5 & 15, shape >> 9
     pairs = (before, shape), (before, previous_word), (before, previous_shape), (after, next_shape), (file, shape)
+    name_before = neighbour(np.isin(word, _NAME_ENDINGS).astype(np.uint64), -1)
+    name_near = name_before | neighbour(name_before, -1) << 1
+    pairs += (name_near, before), (np.minimum(name_near, 1) << 5 | shape & 7, after)
     templates = (
         *(shape, length, mixing, previous_shape, next_shape, before, after),
         *(word, previous_word, earlier_word, neighbour(word, 1)),

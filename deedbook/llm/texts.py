@@ -48,10 +48,13 @@ class TextBatch:
     def translated(self, table: bytes) -> np.ndarray:
         return np.frombuffer(self.raw.translate(table), np.uint8)
 
+    def places(self, characters: bytes) -> np.ndarray:
+        """Where any of these ASCII characters stand."""
+        return np.flatnonzero(self.translated(bytes(byte in characters for byte in range(256))).view(bool))
+
     def count(self, characters: bytes) -> np.ndarray:
         """How many of these ASCII characters each text holds."""
-        places = np.flatnonzero(self.translated(bytes(byte in characters for byte in range(256))).view(bool))
-        return np.diff(np.searchsorted(places, self.offsets)) - (b"\n" in characters)
+        return np.diff(np.searchsorted(self.places(characters), self.offsets)) - (b"\n" in characters)
 
     def words(self, word_bytes: bytes = NOT_SPACE) -> Stretches:
         return self._stretches(self.translated(word_bytes).view(bool))
