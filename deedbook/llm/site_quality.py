@@ -66,11 +66,12 @@ def pool_evidence(scored: DataFrame, prior: float) -> DataFrame:
     sums = F.sum(counts).alias("n"), F.sum(own).alias("good"), F.sum(own * own).alias("squares")
     totals = {name: F.sum(name) for name in ("n", "good", "squares")}
     written = write_scratch(scored.groupBy("host", "path").agg(*sums), **totals)
-    overall = ((written.metrics["good"] or 0) + prior) / ((written.metrics["n"] or 0) + 1)
+    all_good, all_rows = written.metrics["good"] or 0, written.metrics["n"] or 0
+    overall = (all_good + prior) / (all_rows + 1)
 
     hosts = materialize(written.read().groupBy("host").agg(*(total.alias(name) for name, total in totals.items())))
     paths = lookup(written.read(), hosts.selectExpr("host", "n AS host_n", "good AS host_good"), ["host"])
-    host_strength = _strength(hosts, F.lit(written.metrics["good"] or 0), F.lit(written.metrics["n"] or 0))
+    host_strength = _strength(hosts, F.lit(all_good), F.lit(max(all_rows, 1)))
     path_strength = _strength(paths, F.col("host_good"), F.col("host_n"))
 
     host_quality = _shrunk(F.col("host_good") - F.col("good"), F.col("host_n") - F.col("n"), overall, host_strength)
