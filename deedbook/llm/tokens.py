@@ -1,6 +1,8 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import os
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -12,18 +14,18 @@ from tokenizers import Tokenizer
 
 from deedbook.llm.arrays import buckets_of, expand, offsets_of, per_row, positions_in
 from deedbook.llm.frames import Columns, map_portions, whole_text
-from deedbook.llm.texts import TextBatch
+from deedbook.llm.texts import Stretches, TextBatch
 from deedbook.operators.spread import stored_bytes
 
 # A task's memory of encoded words takes at most 128 MB. It pays off in tasks that read about TASK_BYTES of files.
 MEMORY_BITS, MEMORY_IDS = 22, 16 << 20
 TASK_BYTES = 128 << 20
 
-# The split pattern of word-end BPE tokenizers, and the normalisers that never look across white space.
+# Splitters that drop white space and part a letter from these marks, and normalisers that never look across either.
+_MARKS = ".,!?;:"
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITS_AT_SPACE = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "Split", "pattern": {"Regex": _WORD_END_PATTERN}, "behavior": "Removed", "invert": True},
 )
 _LOCAL_NORMALISERS = (
@@ -68,11 +70,20 @@ def encodes_word_by_word(definition: str) -> bool:
     normaliser, splitter = parts["normalizer"] or {"normalizers": []}, parts["pre_tokenizer"] or {}
     first, *further = splitter.get("pretokenizers") or [splitter]
     is_local = all(step in _LOCAL_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
-    has_phrases = any(len(token["content"].split()) != 1 for token in parts["added_tokens"])
+    has_phrases = any(re.search(rf"[\s{_MARKS}]", token["content"]) for token in parts["added_tokens"])
     splits = first in _SPLITS_AT_SPACE and all(step["type"] == "ByteLevel" for step in further)
     return is_local and splits and not has_phrases and not parts["model"].get("dropout")
 
 
+def _words_and_marks(batch: TextBatch) -> Stretches:
+    """Words with their punctuation cut off, so that ``word``, ``word,`` and ``word.`` need only be encoded once."""
+    words = batch.words()
+    marks = batch.places(_MARKS.encode())
+    cuts = marks[np.strings.isalpha(batch.data[marks - 1].view("S1"))]
+    starts, ends = (np.sort(np.concatenate([edges, cuts]), kind="stable") for edges in (words.starts, words.ends))
+    return Stretches(starts, ends, np.searchsorted(starts, batch.offsets))
+
+
 class _Encoder:
     """Turns texts into all their ids, end to end, and the number of ids of each.
 
@@ -86,6 +97,8 @@ class _Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which the library's threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -97,7 +110,7 @@ class _Encoder:
         if self._memory is None or self._memory.is_full:
             self._memory = _WordMemory()
         batch = TextBatch(texts)
-        words = batch.words()
+        words = _words_and_marks(batch)
         hashes = batch.hashes(words)
         starts, counts, unknown = self._memory.recall(hashes)
         new, examples, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
