@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from deedbook.functions.dates import Layout
+
 BIGINT, DOUBLE, STRING, BOOLEAN, TIMESTAMP = LongType(), DoubleType(), StringType(), BooleanType(), TimestampNTZType()
 
 
@@ -34,6 +36,7 @@ class Entity:
         required: Attributes that a history row must have.
         expected: Attributes that the source should always fill, though a row can be stored without them.
         free_text: The attribute that a language model corrects, if any.
+        date_layouts: Further layouts in which cleaning tries the dates that it cannot read otherwise.
     """
 
     name: str
@@ -44,6 +47,7 @@ class Entity:
     required: tuple[str, ...] = ()
     expected: tuple[str, ...] = ()
     free_text: str | None = None
+    date_layouts: tuple[Layout, ...] = ()
 
     @property
     def texts(self) -> list[str]:

@@ -1,13 +1,17 @@
 """Reading, writing and subtracting timestamps. None has a zone, so the session's time zone never matters."""
 
 import re
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deedbook.functions.logic import let
-from deedbook.functions.text import SPACE, trim_lower
+from deedbook.functions.text import SPACE, trim, trim_lower
+
+# A further way of writing dates: a format such as ``yyyy-dd-MM HH:mm:ss``, or a function from text to timestamp.
+Layout = str | Callable[[Column], Column]
 
 # What exports write in place of a missing date, in lower case.
 MISSING_DATES = ("", "nan", "none", "null")
@@ -27,12 +31,18 @@ KNOWN_FORMATS = (
 
 _FORMAT_FIELDS = {
     "yyyy": r"(?<year>(?!0000)\d{4})",
+    "MM": r"(?<month>\d\d)",
     "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
     "d": r"(?<day>\d\d?)",
-    "H": r"(?:[01]?\d|2[0-3])",
-    "m": r"[0-5]?\d",
-    "s": r"[0-5]?\d",
+    "HH": r"(?<hour>[01]\d|2[0-3])",
+    "H": r"(?<hour>[01]?\d|2[0-3])",
+    "mm": r"(?<minute>[0-5]\d)",
+    "m": r"(?<minute>[0-5]?\d)",
+    "ss": r"(?<second>[0-5]\d)",
+    "s": r"(?<second>[0-5]?\d)",
 }
+_TIME_PARTS = ("year", "month", "day", "hour", "minute", "second")
 
 _MONTHS = "january february march april may june july august september october november december".split()
 
@@ -49,12 +59,13 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: Column, layouts: Sequence[Layout] = ()) -> Column:
     """Read a date in any common layout, with an optional 24-hour or AM/PM time; null if it is none.
 
     The first reading that is a real date wins: year-month-day, day-month-year, month-day-year, then the two with an
     English month name. So ``04/03/2024`` is 4 March and ``03/25/2024`` is 25 March. Each value is read on its own,
-    never by a format guessed from its neighbours. Fractions of a second are dropped.
+    never by a format guessed from its neighbours. Fractions of a second are dropped. Further ``layouts`` are tried
+    only on what is still unread.
     """
 
     def from_fields(fields: Column) -> Column:
@@ -68,7 +79,38 @@ def parse_timestamp(text: Column) -> Column:
         usual = F.when(value.rlike(_ISO), value.try_cast("timestamp_ntz"))
         return usual.when(value.rlike(_DATE_AND_TIME), let(fields, from_fields))
 
-    return let(text, read)
+    return F.coalesce(let(text, read), first_layout(text, layouts)["reading"]) if layouts else let(text, read)
+
+
+def first_layout(text: Column, layouts: Sequence[Layout]) -> Column:
+    """The ``number``, from 1, of the first layout that all of the trimmed text fits, and its ``reading``; else null."""
+
+    def attempt(number: int, layout: Layout) -> Column:
+        reading = read_format(trim(text), layout) if isinstance(layout, str) else layout(trim(text))
+        return F.when(reading.isNotNull(), F.struct(F.lit(number).alias("number"), reading.alias("reading")))
+
+    nothing = F.lit(None).cast("struct<number: int, reading: timestamp_ntz>")
+    return F.coalesce(*(attempt(*numbered) for numbered in enumerate(layouts, 1)), nothing)
+
+
+def read_format(text: Column, date_format: str) -> Column:
+    """The timestamp if the whole text has the format and is a real date and time; else null.
+
+    A format has ``yyyy``, ``M`` and ``d``, and may have ``H``, ``m`` and ``s``. A doubled letter demands two digits.
+    """
+    pieces = re.split("(" + "|".join(_FORMAT_FIELDS) + ")", date_format)
+    pattern = "^" + "".join(_FORMAT_FIELDS.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
+    uses = [pattern.count(f"(?<{part}>") for part in _TIME_PARTS]
+    if min(uses[:3]) < 1 or max(uses) > 1:
+        raise ValueError(f"{date_format!r} must name year, month and day by number, and nothing twice")
+    iso = "{}-{}-{} {}:{}:{}".format(*(f"${{{part}}}" if used else "00" for part, used in zip(_TIME_PARTS, uses)))
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso).try_cast("timestamp_ntz"))
+
+
+def spreadsheet_day(text: Column) -> Column:
+    """A layout: five digits that count the days from 30 December 1899, so ``45791`` is 14 May 2025."""
+    days = F.when(text.rlike(r"^\d{5}\z"), text.try_cast("int"))
+    return F.date_add(F.lit("1899-12-30").cast("date"), days).cast("timestamp_ntz")
 
 
 def is_missing_date(text: Column) -> Column:
@@ -78,9 +120,7 @@ def is_missing_date(text: Column) -> Column:
 
 def fits_format(text: Column, date_format: str) -> Column:
     """True if the whole text has the format, written like those in ``KNOWN_FORMATS``, and is a real date and time."""
-    pieces = re.split("(" + "|".join(_FORMAT_FIELDS) + ")", date_format)
-    pattern = "^" + "".join(_FORMAT_FIELDS.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
-    return text.rlike(pattern) & F.regexp_replace(text, pattern, "${year}-${month}-${day}").try_cast("date").isNotNull()
+    return read_format(text, date_format).isNotNull()
 
 
 def iso_text(timestamp: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedbook.functions.numbers import parse_number
+from deedbook.functions.numbers import parse_whole_number
 from deedbook.functions.text import trim_lower
 
 # The spellings of true and false, in lower case.
@@ -22,4 +22,4 @@ def parse_boolean(text: Column) -> Column:
     def from_word(word: Column) -> Column:
         return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
-    return F.coalesce(from_word(text), from_word(trim_lower(text)), number_as_boolean(parse_number(text)))
+    return F.coalesce(from_word(text), from_word(trim_lower(text)), number_as_boolean(parse_whole_number(text)))

@@ -1,6 +1,7 @@
 """The cleaning rules, applied to whole tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def parse_flags(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def parse_values(rows: DataFrame, entity: Entity) -> DataFrame:
     """Turn the entity's dates into timestamps and its flags into booleans. Unreadable values become null."""
-    with_dates = map_as_text(rows, parse_timestamp, _present(rows, entity.dates))
+    parse = partial(parse_timestamp, layouts=entity.date_layouts) if entity.date_layouts else parse_timestamp
+    with_dates = map_as_text(rows, parse, _present(rows, entity.dates))
     return parse_flags(with_dates, _present(rows, entity.flags))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedbook.entities import Entity
-from deedbook.functions.dates import is_missing_date
+from deedbook.functions.dates import Layout, first_layout, is_missing_date, parse_timestamp
 from deedbook.functions.logic import column, quoted
 from deedbook.functions.numbers import plain_number, shortest_decimal
 from deedbook.functions.text import trim
@@ -123,3 +123,15 @@ def unparsed_values(landing: DataFrame, entity: Entity) -> DataFrame:
         .groupBy("column_name", trim(F.col("raw_value")).alias("raw_value"), "kind")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def unread_dates(landing: DataFrame, entity: Entity, layouts: Sequence[Layout]) -> DataFrame:
+    """Each date that the usual rules cannot read: its ``row_no``, ``column_name`` and trimmed ``raw_value``.
+
+    ``layout_no`` is the first of ``layouts`` that it fits and ``recovered`` that reading; both are null if none does.
+    """
+    raw = F.col("raw_value")
+    values = landing.unpivot("row_no", list(entity.dates), "column_name", "raw_value")
+    unread = values.where(parse_timestamp(raw).isNull() & ~is_missing_date(raw)).withColumn("raw_value", trim(raw))
+    found = first_layout(raw, layouts)
+    return unread.withColumns({"layout_no": found["number"], "recovered": found["reading"]})

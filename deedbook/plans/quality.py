@@ -1,11 +1,12 @@
 """Looking at the landed data before it is loaded."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, NOTE, SALES, Entity
+from deedbook.functions.dates import Layout, spreadsheet_day
 from deedbook.operators import dedupe, profiling, reconciliation
 from deedbook.operators.cleaning import parse_values
 from deedbook.operators.columns import union_by_name
@@ -37,6 +38,15 @@ def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.unparsed_values(read_spread(spark, data_dir, "leads_landing"), LEADS)
 
 
+def recover_unread_dates(
+    spark: SparkSession, data_dir: str, layouts: Sequence[Layout] = ("yyyy-dd-MM HH:mm:ss", spreadsheet_day)
+) -> DataFrame:
+    """The landed dates that cleaning cannot read, and what further layouts would make of them."""
+    return _for_both_landing_tables(
+        lambda entity: profiling.unread_dates(read_spread(spark, data_dir, f"{entity.name}_landing"), entity, layouts)
+    )
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads and sales that only the source, or only the warehouse, knows as live."""
 

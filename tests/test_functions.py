@@ -184,7 +184,7 @@ def test_parse_boolean(spark):
     cases = {
         **dict.fromkeys(["1", "1.0", "01", "10e-1", " YES\t", "t", "On"], True),
         **dict.fromkeys(["0", "-0.0", "n", "False", "off"], False),
-        **dict.fromkeys(["2", "-1", "1f", "1d", "NaN", "maybe", "null", "", None]),
+        **dict.fromkeys(["2", "-1", "1f", "1d", "NaN", "maybe", "null", "", None, "1e-400", "1." + "0" * 19 + "1"]),
     }
     check(spark, flags.parse_boolean, cases)
     check(spark, flags.number_as_boolean, {1.0: True, 0.0: False, 0.5: None, NAN: None}, "double")
