@@ -1,4 +1,7 @@
-"""Listing folders and handling small files through Spark's own Hadoop client, on any storage that Spark can read."""
+"""Listing folders and handling small files through Spark's own Hadoop client, on any storage that Spark can read.
+
+Only what this run has made itself can be moved or removed from here, so no mistyped path can cost anyone's data.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -6,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_made_by_this_run: set[str] = set()
+
 
 class Location:
     """A file or folder."""
@@ -37,9 +42,10 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this location, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -64,20 +70,42 @@ class Location:
 
     def create_until_exit(self) -> None:
         """Make a new folder that is removed when the application ends."""
-        self._create_new_folder()
+        self.claim().create_folder()
         self._fs.deleteOnExit(self._path)
 
     @contextmanager
     def created_for_now(self) -> Iterator[str]:
         """Make a new folder that is removed when the block ends."""
-        self._create_new_folder()
+        self.claim().create_folder()
         try:
             yield self.uri
         finally:
-            self._fs.delete(self._path, True)
+            self.remove_own()
 
-    def _create_new_folder(self) -> None:
-        """Refusing an existing path ensures that only folders made here are ever removed."""
+    def claim(self) -> "Location":
+        """Record that this run is about to make the location. Raises ``FileExistsError`` if something is there."""
         if self.exists():
             raise FileExistsError(self.uri)
-        self.create_folder()
+        _made_by_this_run.add(self.uri)
+        return self
+
+    def is_own(self) -> bool:
+        """Whether this run made the location, or a folder that holds it."""
+        uri = self.uri
+        return any(uri.rsplit("/", up)[0] in _made_by_this_run for up in range(uri.count("/")))
+
+    def move_own(self, path: str) -> None:
+        self._require_own()
+        target = Location(self._spark, path).claim()
+        if not self._fs.rename(self._path, target._path):
+            _made_by_this_run.discard(target.uri)
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
+    def remove_own(self) -> None:
+        self._require_own()
+        self._fs.delete(self._path, True)
+        _made_by_this_run.discard(self.uri)
+
+    def _require_own(self) -> None:
+        if not self.is_own():
+            raise PermissionError(f"{self.uri} was not made by this run")

@@ -6,36 +6,44 @@ goes to a new folder, and a table changes only when a small JSON file that lists
     <table>/data/<random name>/part-...
     <table>/versions/0000000007.json
 
-Readers keep the version they opened. Nothing is ever deleted; :meth:`Table.unused_folders` tells a retention job what
-may go. Each table has one writer at a time.
+Readers keep the version they opened, since publishing deletes nothing; :meth:`Table.unused_folders` tells what may go
+once they are done. Each table has one writer at a time.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deedbook.functions.logic import quoted
 from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import PARQUET, FileFormat, Written
 
+# The table that each name stands for in each session.
+_registered: dict[tuple[SparkSession, str], "Table"] = {}
+
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Version 0 is that of a table that does not exist yet.
 
     Attributes:
-        parts: The folders that hold the rows, each under a name by which a rerun can replace it.
+        parts: The folders or files that hold the rows, each under a name by which a rerun can replace it.
         notes: What jobs record about their progress. It changes together with the rows, never apart from them.
+        facts: What is known of these very rows, such as their highest id. Unlike notes, it lapses when they change.
     """
 
     number: int = 0
     schema: StructType | None = None
     parts: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    facts: Mapping[str, Any] = field(default_factory=dict)
 
 
 class Table:
@@ -49,18 +57,17 @@ class Table:
         self.file_format = file_format
         self._declared_schema = schema
 
-    def version(self) -> Version:
-        """The latest published version."""
-        names = [name for name in Location(self.spark, f"{self.path}/versions").names() if name.endswith(".json")]
-        if not names:
+    def version(self, number: int | None = None) -> Version:
+        """The version of this number; by default the latest."""
+        number = self._latest_number() if number is None else number
+        if not number:
             return Version(schema=self._declared_schema)
-        number = int(names[-1].removesuffix(".json"))
         stored = json.loads(self._version_file(number).read_text())
         parts = {name: self._resolve(folder) for name, folder in stored["parts"].items()}
-        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"])
+        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"], stored.get("facts", {}))
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._version_file(1).exists()
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
@@ -68,6 +75,14 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return self.file_format.read(self.spark, list(version.parts.values()), version.schema)
 
+    def as_view(self) -> DataFrame:
+        return self.read()
+
+    def register(self, name: str) -> None:
+        """Let ``name`` stand for this table in SQL. It follows every version that this application publishes."""
+        _registered[self.spark, name] = self
+        self.as_view().createOrReplaceTempView(quoted(name))
+
     def create(self) -> None:
         """Create the table with its declared schema, unless it exists."""
         base = self.version()
@@ -104,7 +119,9 @@ class Table:
 
     def draft(self, df: DataFrame, partition_by: str | None = None, **metrics: Column) -> Written:
         """Write rows that no reader sees until :meth:`publish` lists their folder."""
-        written = self.file_format.write(df, f"{self.path}/data/{uuid.uuid4().hex}", partition_by, **metrics)
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        Location(self.spark, folder).claim()
+        written = self.file_format.write(df, folder, partition_by, **metrics)
         # A micro-batch belongs to its stream's own session. What was written is read back in the table's.
         return replace(written, spark=self.spark)
 
@@ -114,20 +131,45 @@ class Table:
         parts: Mapping[str, str],
         schema: StructType | None = None,
         notes: Mapping[str, Any] | None = None,
+        facts: Mapping[str, Any] | None = None,
     ) -> None:
         """Make ``parts`` the version after ``base``. Raises ``FileExistsError`` if another writer got there first."""
         stored = {
             "schema": (schema or base.schema).toNullable().jsonValue(),
             "parts": {name: folder.removeprefix(f"{self.path}/") for name, folder in parts.items()},
             "notes": {**base.notes, **(notes or {})},
+            "facts": facts or (base.facts if parts == base.parts else {}),
         }
         self._version_file(base.number + 1).create_text(json.dumps(stored))
+        for (_, name), table in list(_registered.items()):
+            if table.path == self.path and table.spark.sparkContext is self.spark.sparkContext:
+                table.register(name)
+
+    def holds(self, part: str) -> bool:
+        """Whether a part is the table's own, as opposed to adopted."""
+        return part.startswith(f"{self.path}/data/")
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the latest version does not read: superseded, or left by a failed or running write."""
-        used = self.version().parts.values()
-        folders = [f"{self.path}/data/{name}" for name in Location(self.spark, f"{self.path}/data").names()]
-        return [folder for folder in folders if not any(part.startswith(folder) for part in used)]
+        """The folders, and files in partly used folders, that the table once wrote but its latest version does not read.
+
+        They are superseded, or left by a failed or running write.
+        """
+        used = set(self.version().parts.values())
+        partly_used = {part.rsplit("/", up)[0] for part in used for up in (1, 2)}
+
+        def unused(folder: str, pattern: str = ".*") -> Iterator[str]:
+            for name in filter(re.compile(pattern).fullmatch, Location(self.spark, folder).names()):
+                if (path := f"{folder}/{name}") not in used:
+                    yield from unused(path) if path in partly_used else [path]
+
+        return list(unused(f"{self.path}/data", "[0-9a-f]{32}"))
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so doubling and halving finds the last without listing them."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._version_file(n).exists()) - 1
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{number:010d}.json")
@@ -135,3 +177,9 @@ class Table:
     def _resolve(self, folder: str) -> str:
         """The table's own folders are stored relative to it, so that it can be moved."""
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+
+
+def register_files(spark: SparkSession, name: str, path: str) -> None:
+    """Let ``name`` stand in SQL for whatever Parquet files lie at ``path`` when it is read."""
+    _registered.pop((spark, name), None)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS SELECT * FROM parquet.{quoted(path)}")
