@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedbook.entities import CORRECTION, NOTE
+from deedbook.entities import CACHE_SCHEMA, CORRECTION, NOTE
 from deedbook.models import Model
-from deedbook.operators.columns import add_missing_columns, union_by_name
+from deedbook.operators.columns import add_missing_columns
 from deedbook.operators.correction import compact_entries, misses, trace_corrections
 from deedbook.operators.joins import lookup
 from deedbook.operators.keys import next_surrogate_id
@@ -27,8 +27,9 @@ def fill_cache(cache: Table, df: DataFrame, name: str, model: Model, **labels: C
     Appends the answers to the cache, with any ``labels`` as further columns, and returns them. If requests fail, the
     other answers are stored all the same and a ``ModelError`` is raised, so that the next run asks only about the rest.
     """
-    notes = misses(df, name, cache.read()).select("note")
-    return union_by_name([_ask_and_append(cache, wave, model, labels) for wave in in_waves(notes, model)])
+    waves = in_waves(misses(df, name, cache.read()).select("note"), model)
+    folders = [_ask_and_append(cache, wave, model, labels) for wave in waves]
+    return cache.file_format.read(cache.spark, folders, CACHE_SCHEMA).select(NOTE, CORRECTION)
 
 
 def correct(cache: Table, df: DataFrame, name: str, model: Model) -> DataFrame:
@@ -40,13 +41,17 @@ def correct(cache: Table, df: DataFrame, name: str, model: Model) -> DataFrame:
 def rebuild_cache(entries: DataFrame, target: Table, model: Model) -> DataFrame:
     """Ask the model anew about every note, once each, and write the entries with their new answers to ``target``.
 
-    Returns them with the ``old_correction`` and whether it ``changed``. If a request fails, nothing is published.
+    Returns them with the ``old_correction`` and whether it ``changed``. If a request fails, ``target`` stays as it
+    was. The answers so far wait in the table ``<target>_answers``, and the next run asks only about the rest.
     """
     noted = entries.where(F.col(NOTE).isNotNull()).select("seq", NOTE, F.col(CORRECTION).alias("old_correction"))
-    replies = ask(noted.select(F.col(NOTE).alias("note")).distinct(), model)
-    require_answers(replies)
-    rebuilt = lookup(noted, replies.read().select("note", F.col("answer").alias(CORRECTION)), {NOTE: "note"})
+    received = Table(target.spark, f"{target.path}_answers", CACHE_SCHEMA)
+    unanswered = noted.select(NOTE).distinct().join(received.read().dropna(), NOTE, "left_anti")
+    for wave in in_waves(unanswered.toDF("note"), model):
+        _ask_and_append(received, wave, model, {})
+    rebuilt = materialize(lookup(noted, received.read().select(NOTE, CORRECTION).dropna(), [NOTE]))
     target.replace(rebuilt.drop("old_correction"))
+    received.truncate()
     return rebuilt.withColumn("changed", ~F.col(CORRECTION).eqNullSafe(F.col("old_correction")))
 
 
@@ -57,20 +62,23 @@ def compact_cache(cache: Table) -> DataFrame:
     return compacted
 
 
-def _ask_and_append(cache: Table, notes: DataFrame, model: Model, labels: Mapping[str, Column]) -> DataFrame:
+def _ask_and_append(cache: Table, notes: DataFrame, model: Model, labels: Mapping[str, Column]) -> str:
+    """Returns the folder of the new entries. Their highest ``seq`` is published too, so the next wave need not look."""
     base = cache.version()
     entries = cache.read(base)
-    seq = next_surrogate_id(entries, "seq").scalar() + F.monotonically_increasing_id()
+    first_seq = base.facts["highest_seq"] + 1 if base.facts else next_surrogate_id(entries, "seq").scalar()
 
     def store(replies: DataFrame, **metrics: Column) -> Written:
         as_entries = replies.withColumnsRenamed({"note": NOTE, "answer": CORRECTION})
-        return cache.draft(as_entries.withColumns({"seq": seq, **labels}), **metrics)
+        numbered = as_entries.withColumns({"seq": F.monotonically_increasing_id() + first_seq, **labels})
+        return cache.draft(numbered, highest_seq=F.max("seq"), **metrics)
 
     # A failed request leaves an entry without a correction, which counts as no answer.
     replies = ask(notes, model, store)
     if replies.rows > replies.metrics["failed"]:
         schema = add_missing_columns(entries, StructType([replies.schema[label] for label in labels])).schema
-        cache.publish(base, {**base.parts, f"answers-{base.number + 1}": replies.folder}, schema)
+        parts = {**base.parts, f"answers-{base.number + 1}": replies.folder}
+        cache.publish(base, parts, schema, facts={"highest_seq": replies.metrics["highest_seq"]})
     log.info("Asked the model about %d notes", replies.rows)
     require_answers(replies)
-    return replies.read().select(NOTE, CORRECTION)
+    return replies.folder

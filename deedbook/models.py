@@ -1,11 +1,10 @@
 """Models that correct a free-text note.
 
 Any picklable function from text to text will do. If it has a ``concurrency`` attribute, no more requests than that are
-open at once.
+open at once. If it has ``longest_pause``, the waits between retries grow to that many seconds.
 """
 
 import json
-import re
 import threading
 import urllib.request
 from collections.abc import Callable, Mapping
@@ -22,34 +21,6 @@ INSTRUCTIONS = (
     "with AM or PM, and keep any time zone. Reply with the rewritten note and nothing else."
 )
 
-# Shorthand and slips that are common in agents' notes, with their full forms.
-SHORTHAND = {
-    "aftr": "after",
-    "any time": "anytime",
-    "arnd": "around",
-    "asap": "as soon as possible",
-    "b4": "before",
-    "evning": "evening",
-    "ext": "extension",
-    "gmt": "GMT",
-    "mins": "minutes",
-    "mornng": "morning",
-    "msg": "message",
-    "noon": "12:00 PM",
-    "oclock": "o'clock",
-    "pls": "please",
-    "sqm": "square metres",
-    "tmrw": "tomorrow",
-    "wknd": "weekend",
-}
-_DAYS_AND_MONTHS = (
-    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday "
-    "January February March April May June July August September October November December"
-).split()
-_FULL_FORMS = SHORTHAND | {form.lower(): name for name in _DAYS_AND_MONTHS for form in (name, name[:3])}
-_SHORT_FORM = re.compile(rf"\b(?:{'|'.join(_FULL_FORMS)})\b")
-_CLOCK_TIME = re.compile(r"(?<![+:])\b([01]?[0-9]|2[0-3])(?::([0-5][0-9]))?(?: ?([ap])m)?\b(?!:)")
-
 
 @dataclass(frozen=True)
 class ChatModel:
@@ -59,6 +30,7 @@ class ChatModel:
         url: The endpoint, which every executor must be able to reach.
         name: The model that the endpoint should use.
         concurrency: How many requests the whole cluster may have open at once.
+        longest_pause: The seconds to which the waits between retries grow.
         headers: Extra request headers, such as one for authorisation.
     """
 
@@ -68,6 +40,7 @@ class ChatModel:
     temperature: float = 0.0
     timeout: float = TIMEOUT_SECONDS
     concurrency: int = 16
+    longest_pause: float = 30.0
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __call__(self, note: str) -> str:
@@ -78,19 +51,25 @@ class ChatModel:
             return json.load(response)["choices"][0]["message"]["content"]
 
 
-@dataclass(frozen=True)
 class TimeLimited:
-    """Gives up on a request after ``seconds``, for a model that has no timeout of its own."""
+    """Gives up on a request after ``seconds``, for a model that has no timeout of its own.
+
+    A request that was given up on cannot be stopped, so the next one waits for it: two are never open in one task.
+    """
 
-    model: Model
-    seconds: float = TIMEOUT_SECONDS
+    def __init__(self, model: Model, seconds: float = TIMEOUT_SECONDS):
+        self.model, self.seconds = model, seconds
+        self.concurrency = getattr(model, "concurrency", None)
+        self.longest_pause = getattr(model, "longest_pause", None)
+        self._latest: Future | None = None
 
-    @property
-    def concurrency(self) -> int | None:
-        return getattr(self.model, "concurrency", None)
+    def __reduce__(self) -> tuple:
+        return TimeLimited, (self.model, self.seconds)
 
     def __call__(self, note: str) -> str:
-        reply: Future = Future()
+        if self._latest:
+            self._latest.exception(self.seconds)
+        self._latest = reply = Future()
 
         def request() -> None:
             try:
@@ -105,18 +84,3 @@ class TimeLimited:
 def trim_and_lower(note: str) -> str:
     """A predictable stand-in for trial runs without a language model."""
     return note.strip().lower()
-
-
-def spell_out(note: str) -> str:
-    """A rule-based stand-in that needs no server: ``mon  B4 17:30 pls`` becomes ``Monday before 5:30 PM please``."""
-    timed = _CLOCK_TIME.sub(_on_twelve_hour_clock, " ".join(note.lower().replace("_", " ").split()))
-    spelled = _SHORT_FORM.sub(lambda short: _FULL_FORMS[short[0]], timed)
-    return spelled[:1].upper() + spelled[1:]
-
-
-def _on_twelve_hour_clock(found: re.Match) -> str:
-    hour, minutes, half = int(found[1]), found[2], found[3]
-    if not minutes and not half:
-        return found[0]
-    afternoon = half == "p" if half and hour <= 12 else hour >= 12
-    return f"{hour % 12 or 12}:{minutes or '00'} {'PM' if afternoon else 'AM'}"

@@ -17,11 +17,13 @@ from deedbook.models import Model
 from deedbook.operators.columns import union_by_name
 from deedbook.operators.joins import lookup
 from deedbook.operators.spread import over_all_cores
-from deedbook.sources.formats import Written
+from deedbook.sources.formats import PARQUET, Written
 from deedbook.sources.scratch import materialize, write_scratch
 
-# After this many failures in a row, a task takes the model to be down and does not wait for further timeouts.
-FAILURES_IN_A_ROW = 20
+# Failed requests are repeated until each was tried this often and, besides, this many in a row have failed.
+LEAST_ATTEMPTS, PATIENCE = 3, 30
+# The seconds between retries double up to this, unless the model has a ``longest_pause``.
+LONGEST_PAUSE = 0.05
 # Minutes to an hour of a language model's time.
 REQUESTS_PER_TASK = 1_000
 
@@ -35,38 +37,35 @@ class ModelError(RuntimeError):
 def ask(notes: DataFrame, model: Model, store: Callable[..., Written] = write_scratch) -> Written:
     """Send each row's ``note`` in a request of its own: one at a time per core, or as many as ``model.concurrency``.
 
-    The rows gain ``answer``, ``error`` and ``seconds``, and are written by ``store``. A failed request does not fail
-    its task, so the other answers survive; see :func:`require_answers`.
+    The rows gain ``answer``, ``error`` and ``seconds``, and are written by ``store``. Every note is sent, and failed
+    requests are retried. One that fails for good does not fail its task, so the other answers survive; see
+    :func:`require_answers`.
     """
 
     def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures = 0
         for batch in batches:
-            results = []
-            for note in batch["note"].to_pylist():
-                reply = _request(model, note) if failures < FAILURES_IN_A_ROW else {"error": "not sent"}
-                failures = failures + 1 if "error" in reply else 0
-                results.append(reply)
-            columns = pa.RecordBatch.from_pylist(results, _REPLY).columns
+            columns = pa.RecordBatch.from_pylist(_request_all(model, batch["note"].to_pylist()), _REPLY).columns
             yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + _REPLY.names)
 
     concurrency = getattr(model, "concurrency", None)
     tasks = notes.repartition(concurrency) if concurrency else over_all_cores(notes)
     answered = tasks.mapInArrow(replies, f"{notes.schema.toDDL()}, answer string, error string, seconds double")
-    example = F.max(F.when(F.col("seconds").isNotNull(), F.col("error")))
-    return store(answered, failed=F.count("error"), example=example)
+    return store(answered, failed=F.count("error"), example=F.max("error"))
 
 
 def in_waves(notes: DataFrame, model: Model) -> list[DataFrame]:
     """Share all the notes out among waves, to be asked and stored in turn, so that a crash loses at most one wave.
 
-    A model that sets no ``concurrency`` scales with the cluster and gets a single wave.
+    Each wave is a folder of its own. A model that sets no ``concurrency`` scales with the cluster and gets one wave.
     """
     if not (concurrency := getattr(model, "concurrency", None)):
         return [notes]
     stored = write_scratch(notes)
-    count = max(1, math.ceil(stored.rows / (concurrency * REQUESTS_PER_TASK)))
-    return [stored.read().where(F.pmod(F.xxhash64("note"), count) == wave) for wave in range(count)]
+    if (count := math.ceil(stored.rows / (concurrency * REQUESTS_PER_TASK))) <= 1:
+        return [stored.read()]
+    dealt = stored.read().withColumn("_wave", F.pmod(F.xxhash64("note"), count)).repartition("_wave")
+    folders = write_scratch(dealt, "_wave").partitions().values()
+    return [PARQUET.read(notes.sparkSession, [folder], notes.schema) for folder in folders]
 
 
 def require_answers(replies: Written) -> None:
@@ -79,7 +78,8 @@ def compare_models(cases: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Score each model on ``cases``, which pair a ``note`` with its ``accepted`` answer.
 
     ``agreement`` is the share of identical answers, and ``similarity`` the mean of one minus the relative edit
-    distance. A failed request scores 0 in both. Models run one after another, so that their timings are comparable.
+    distance. A request that fails despite retries scores 0 in both. Models run one after another, so that their
+    timings are comparable.
     """
     replies = union_by_name(
         ask(cases, model).read().withColumn("model", F.lit(name)) for name, model in models.items()
@@ -114,6 +114,23 @@ def map_distinct(
     return lookup(df, materialize(values.mapInArrow(results, f"{name} string, {name}_normalized string")), [name])
 
 
+def _request_all(model: Model, notes: Sequence[str]) -> list[dict]:
+    """The last reply to each note. Retries go in passes, so a short outage costs the others no waiting."""
+    replies: list[dict] = [{} for _ in notes]
+    longest_pause = getattr(model, "longest_pause", None) or LONGEST_PAUSE
+    unanswered, pause, failures_in_a_row = range(len(notes)), longest_pause / 32, 0
+    for attempt in itertools.count(1):
+        for at in unanswered:
+            replies[at] = _request(model, notes[at])
+            failures_in_a_row = failures_in_a_row + 1 if "error" in replies[at] else 0
+        unanswered = [at for at in unanswered if "error" in replies[at]]
+        if not unanswered or attempt >= LEAST_ATTEMPTS and failures_in_a_row >= PATIENCE:
+            break
+        time.sleep(pause)
+        pause = min(2 * pause, longest_pause)
+    return replies
+
+
 def _request(model: Model, note: str) -> dict:
     started = time.perf_counter()
     try:

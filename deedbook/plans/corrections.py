@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from deedbook.entities import CORRECTION, NOTE
 from deedbook.functions.text import has_text
 from deedbook.jobs import corrections
-from deedbook.models import Model, TimeLimited, spell_out, trim_and_lower
+from deedbook.models import Model, TimeLimited, trim_and_lower
 from deedbook.operators import correction, model_calls
 from deedbook.operators.cleaning import tidy_text
 from deedbook.operators.columns import map_as_text
 from deedbook.plans.inputs import read_current, read_input, trial_warehouse
+from deedbook.sources.csv_export import append_csv, overwrite_csv
 from deedbook.sources.formats import CSV
 from deedbook.sources.scratch import scratch_folder
 from deedbook.sources.table import Table
 
-STAND_INS = {"trim_and_lower": trim_and_lower, "spell_out": spell_out, "unchanged": str}
+# Leaving every note as it is sets the mark that a model has to beat.
+STAND_INS = {"trim_and_lower": trim_and_lower, "unchanged": str}
 
 
 def cached_correct(spark: SparkSession, data_dir: str, model: Model = trim_and_lower) -> DataFrame:
@@ -35,11 +37,17 @@ def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return correction.with_answers(_landed_notes(spark, data_dir), NOTE, _cache(spark, data_dir), CORRECTION)
 
 
-def model_correct(spark: SparkSession, data_dir: str, model: Model = spell_out) -> DataFrame:
-    """The model's correction of each distinct landed note, or its ``error``. A request may take two minutes."""
-    notes = _landed_notes(spark, data_dir).select(F.col(NOTE).alias("note")).where(has_text(F.col("note"))).distinct()
-    replies = model_calls.ask(notes, TimeLimited(model)).read()
-    return replies.selectExpr(f"note AS {NOTE}", f"answer AS {CORRECTION}", "error")
+def model_correct(
+    spark: SparkSession, data_dir: str, model: Model = trim_and_lower, answers: Table | None = None
+) -> DataFrame:
+    """The model's correction of each distinct landed note. A request may take two minutes, and is retried if it fails.
+
+    If a note stays unanswered the query fails. What was received is in ``answers``, from which a rerun resumes.
+    """
+    answers = answers or trial_warehouse(spark, data_dir).cache
+    notes = _landed_notes(spark, data_dir).select(NOTE).where(has_text(F.col(NOTE)))
+    corrections.fill_cache(answers, notes, NOTE, TimeLimited(model))
+    return correction.with_answers(notes.distinct(), NOTE, answers.read(), CORRECTION)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, models: Mapping[str, Model] = STAND_INS) -> DataFrame:
@@ -93,10 +101,10 @@ def frequent_cache_misses(spark: SparkSession, data_dir: str, share: float = 0.0
 def cache_csv_export(spark: SparkSession, data_dir: str, model: Model = trim_and_lower) -> DataFrame:
     """The cache exported as CSV and extended by the answers for the landed notes, as read back from the files."""
     cache = trial_warehouse(spark, data_dir, "correction_cache").cache
-    export = Table(spark, scratch_folder(spark, "export"), file_format=CSV)
-    export.replace(cache.read().select(NOTE, CORRECTION))
-    export.append(corrections.fill_cache(cache, _landed_notes(spark, data_dir), NOTE, model))
-    return export.read()
+    folder, entries = scratch_folder(spark, "export"), cache.read().select(NOTE, CORRECTION)
+    overwrite_csv(entries, folder)
+    append_csv(corrections.fill_cache(cache, _landed_notes(spark, data_dir), NOTE, model), folder)
+    return CSV.read(spark, [folder], entries.schema)
 
 
 def _landed_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import io
 import json
+import threading
 import time
 from unittest import mock
 
@@ -11,9 +12,9 @@ from pyspark.errors import PythonException
 
 from deedbook.entities import CACHE_SCHEMA, CORRECTION, NOTE
 from deedbook.jobs.corrections import compact_cache, correct, rebuild_cache
-from deedbook.models import ChatModel, TimeLimited, spell_out
+from deedbook.models import ChatModel, TimeLimited
 from deedbook.operators.correction import answers
-from deedbook.operators.model_calls import FAILURES_IN_A_ROW, ModelError, ask, compare_models, map_distinct
+from deedbook.operators.model_calls import LEAST_ATTEMPTS, ModelError, ask, compare_models, in_waves, map_distinct
 from tests.samples import RecordingModel, Stopped, stopped_before_publishing
 from tests.support import frame, tuples
 
@@ -64,12 +65,44 @@ def test_a_crash_in_a_long_run_loses_only_the_last_wave(spark, warehouse, tmp_pa
     model = RecordingModel(tmp_path / "second", concurrency=1)
     assert correct(warehouse.cache, rows, "note", model).where("corrected = upper(note)").count() == 60
     assert 0 < len(model.requests()) < 30
+    assert warehouse.cache.read().select("seq").distinct().count() == 60
 
 
-def test_a_task_stops_asking_a_model_that_is_down(spark, tmp_path):
-    model = RecordingModel(tmp_path / "requests", refuses="same", concurrency=1)
-    assert ask(notes(spark, *["same"] * 100), model).metrics["failed"] == 100
-    assert len(model.requests()) == FAILURES_IN_A_ROW
+@pytest.mark.parametrize("count", [1, 200])
+def test_every_note_is_answered_although_the_first_twenty_calls_of_each_task_fail(spark, warehouse, count):
+    calls = []
+
+    def slow_to_start(note):
+        calls.append(note)
+        if len(calls) <= 20:
+            raise ConnectionError("starting up")
+        return note.upper()
+
+    corrected = correct(warehouse.cache, notes(spark, *(f"note {n}" for n in range(count))), "note", slow_to_start)
+    assert corrected.where("corrected = upper(note)").count() == count
+
+
+def test_a_model_that_dies_is_sent_every_note_and_fails_the_run_with_its_answers_kept(spark, warehouse, tmp_path):
+    recorder = RecordingModel(tmp_path / "requests")
+
+    def dying(note):
+        answer = recorder(note)
+        if len(list(recorder.folder.iterdir())) > 10:
+            raise ConnectionError("gone")
+        return answer
+
+    dying.concurrency = 1
+    with pytest.raises(ModelError, match="50 of 60.*gone"):
+        correct(warehouse.cache, notes(spark, *map(str, range(60))), "note", dying)
+    assert len(recorder.requests()) == 10 + 50 * LEAST_ATTEMPTS
+    assert answers(warehouse.cache.read()).count() == 10
+
+
+def test_each_wave_reads_only_its_own_notes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("deedbook.operators.model_calls.REQUESTS_PER_TASK", 10)
+    waves = in_waves(notes(spark, *map(str, range(60))), RecordingModel(tmp_path, concurrency=2))
+    assert len(waves) == 3
+    assert sum(spark.read.parquet(*wave.inputFiles()).count() for wave in waves) == 60
 
 
 @pytest.mark.parametrize("concurrency", [3, 8])
@@ -90,6 +123,17 @@ def test_a_rebuild_leaves_the_old_cache_alone(warehouse, cache, tmp_path):
     assert tuples(cache.read()) == ENTRIES
 
 
+def test_a_rebuild_resumes_after_a_failure_but_the_next_one_starts_afresh(warehouse, cache, tmp_path):
+    target = warehouse.table("new_cache")
+    with pytest.raises(ModelError):
+        rebuild_cache(cache.read(), target, RecordingModel(tmp_path / "first", refuses="b"))
+    assert not target.exists()
+    for run, expected in {"second": ["b"], "third": ["", "a", "b", "e"]}.items():
+        rebuild_cache(cache.read(), target, model := RecordingModel(tmp_path / run))
+        assert model.requests() == expected
+        assert tuples(target.read()) == [(seq, note, note.upper()) for seq, note, _ in ENTRIES]
+
+
 def test_compaction_changes_no_answer(cache):
     before = tuples(answers(cache.read()))
     compact_cache(cache)
@@ -138,13 +182,17 @@ def test_a_slow_request_times_out():
         TimeLimited(lambda note: time.sleep(5), seconds=0.01)("a")
 
 
-@pytest.mark.parametrize(
-    ("note", "spelled"),
-    [
-        ("mon  B4 17:30 pls", "Monday before 5:30 PM please"),
-        ("AFTR 12am, gmt+2", "After 12:00 AM, GMT+2"),
-        ("noon from 4 sep, 150 sqm", "12:00 PM from 4 September, 150 square metres"),
-    ],
-)
-def test_the_rule_based_stand_in(note, spelled):
-    assert spell_out(note) == spelled
+def test_no_request_is_opened_beside_one_that_timed_out():
+    started, release = [], threading.Event()
+
+    def stuck(note):
+        started.append(note)
+        release.wait(60)
+        return note
+
+    model = TimeLimited(stuck, seconds=0.5)
+    for note in "ab":
+        with pytest.raises(TimeoutError):
+            model(note)
+    release.set()
+    assert (model("c"), started) == ("c", ["a", "c"])
