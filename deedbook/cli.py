@@ -1,9 +1,12 @@
 """The command line: ``python -m deedbook <command>``, or ``spark-submit deedbook/__main__.py <command>``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.entities import CORRECTION, LEADS, NOTE, SALES
 from deedbook.jobs import corrections, ingest, maintenance
 from deedbook.jobs.daily_run import daily_run
+from deedbook.jobs.database_run import database_run
+from deedbook.jobs.external_history import load_in_database
 from deedbook.jobs.load import daily_load, replay_load
 from deedbook.jobs.strict_load import strict_load
 from deedbook.models import ChatModel, Model
 from deedbook.operators.correction import answers
 from deedbook.plans.catalog import all_queries
 from deedbook.session import build_session
+from deedbook.sources.csv_export import append_csv, overwrite_csv
+from deedbook.sources.database import Database
 from deedbook.sources.filesystem import Location
-from deedbook.sources.formats import CSV
 from deedbook.streaming.inbox import Inbox, await_all
 from deedbook.streaming.summary import stream_summary
 from deedbook.warehouse import Warehouse
@@ -32,13 +38,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("deedbook").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    result = args.run(spark, args)
     if not isinstance(result, DataFrame):
         print(result)
     elif args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=60)
+    if getattr(args, "reclaim", False):
+        freed = maintenance.reclaim_storage(spark, args.warehouse)
+        print(f"Freed {freed.files} files of {freed.size} bytes; other runs left {len(freed.left)} unused paths")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -51,6 +61,18 @@ def _ingest_sheet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.ingest_sheet(Warehouse(spark, args.warehouse), args.table, args.folder, args.sheet)
 
 
+def _ingest_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land any folder of headed CSV files as a table, inferring its schema."""
+    return ingest.ingest_csv_inferred(Warehouse(spark, args.warehouse), args.table, args.folder)
+
+
+def _set_up(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Create the warehouse's missing tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.set_up()
+    return "\n".join(warehouse.table_names())
+
+
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Make existing Parquet files the content of a warehouse table, without copying them."""
     table = Warehouse(spark, args.warehouse).table(args.table)
@@ -65,7 +87,20 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> object:
     """Load one entity: each key's latest row, each delivery all or nothing, or every row in turn."""
-    return LOADS[args.mode](_existing(spark, args), ENTITIES[args.entity], _model(args))
+    entity = replace(ENTITIES[args.entity], date_layouts=tuple(args.date_layout))
+    return LOADS[args.mode](_existing(spark, args), entity, _model(args))
+
+
+def _database_load(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Load one entity's landing table into its history, both in a relational database."""
+    workspace = Warehouse(spark, args.warehouse)
+    return load_in_database(_database(spark, args), workspace, ENTITIES[args.entity], _model(args))
+
+
+def _database_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land a folder of workbooks in a relational database, load both histories there and show the summary."""
+    workspace = Warehouse(spark, args.warehouse)
+    return database_run(workspace, args.folder, _database(spark, args), args.cache, _model(args), args.at).summary
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -79,7 +114,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query the views current_leads, current_sales and lead_to_sale_summary, or any table of the warehouse."""
     warehouse = _existing(spark, args)
     for name in warehouse.table_names():
-        warehouse.table(name).read().createOrReplaceTempView(name)
+        warehouse.table(name).register(name)
     warehouse.register_views()
     return spark.sql(args.statement)
 
@@ -90,7 +125,7 @@ def _truncate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> str:
-    """List the folders that a retention job may remove while no other job is running."""
+    """List the folders and files that a retention job may remove while no other job is running."""
     return "\n".join(_existing(spark, args).unused_folders())
 
 
@@ -102,6 +137,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.compact_history(warehouse, ENTITIES[args.what])
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Mend a history so that every key has one unbroken chain of versions, and show the rows that changed."""
+    return maintenance.repair_history(_existing(spark, args), ENTITIES[args.entity]).where("repaired")
+
+
 def _import_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the correction cache by a folder of CSV files."""
     Location(spark, args.folder).require()
@@ -109,9 +149,9 @@ def _import_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _export_cache(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Write the cache's current answers to a new folder of CSV files."""
+    """Write the cache's current answers to a new folder of CSV files, or add them to an existing one."""
     current = answers(_existing(spark, args).cache.read()).toDF(NOTE, CORRECTION)
-    return f"{CSV.write(current, args.folder).rows} answers exported"
+    return f"{(append_csv if args.append else overwrite_csv)(current, args.folder)} answers exported"
 
 
 def _rebuild_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -136,6 +176,11 @@ def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse)
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(spark, args.url, properties, holds_infinity=args.url.startswith("jdbc:postgresql:"))
+
+
 def _model(args: argparse.Namespace) -> Model | None:
     if args.model is None:
         return None
@@ -151,10 +196,13 @@ def _model_options(required: bool) -> argparse.ArgumentParser:
 
 def _parser() -> argparse.ArgumentParser:
     model = _model_options(required=True)
-    result, warehouse, entity, time = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    result, warehouse, entity, time, database = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     result.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing it")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show (default: 20)")
     warehouse.add_argument("warehouse", help="the warehouse's folder")
+    warehouse.add_argument("--reclaim", action="store_true", help="afterwards, free what this run wrote and replaced")
+    database.add_argument("url", help="the database's JDBC URL")
+    database.add_argument("--properties", type=Path, metavar="FILE", help="JSON with the user, password and the like")
     entity.add_argument("entity", choices=ENTITIES)
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     time.add_argument("--at", type=datetime.fromisoformat, default=now, metavar="TIME", help="default: now, in UTC")
@@ -175,12 +223,21 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("table")
     added.add_argument("folder")
     added.add_argument("sheet")
+    added = command(_ingest_csv, warehouse)
+    added.add_argument("table")
+    added.add_argument("folder")
+    command(_set_up, warehouse)
     added = command(_adopt, warehouse)
     added.add_argument("table")
     added.add_argument("path")
     command(_daily_run, warehouse, model)
     added = command(_load, warehouse, entity, _model_options(required=False))
     added.add_argument("--mode", choices=LOADS, default="latest")
+    added.add_argument("--date-layout", action="append", default=[], help="a further one, such as 'yyyy-dd-MM HH:mm'")
+    command(_database_load, warehouse, database, entity, _model_options(required=False))
+    added = command(_database_run, warehouse, database, model, time)
+    added.add_argument("folder", help="the uploaded workbooks")
+    added.add_argument("cache", help="the folder of CSV files that holds the model's answers")
     added = command(_stream, warehouse, model)
     added.add_argument("leads", help="the folder in which lead deliveries arrive")
     added.add_argument("sales", help="the folder in which sales deliveries arrive")
@@ -189,8 +246,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_truncate, warehouse).add_argument("tables", nargs="+")
     command(_unused_folders, warehouse)
     command(_compact, warehouse).add_argument("what", choices=[*ENTITIES, "cache"])
+    command(_repair, warehouse, entity)
     command(_import_cache, warehouse).add_argument("folder")
-    command(_export_cache, warehouse).add_argument("folder")
+    added = command(_export_cache, warehouse)
+    added.add_argument("folder")
+    added.add_argument("--append", action="store_true")
     command(_rebuild_cache, warehouse, model).add_argument("table")
     command(_recorrect, warehouse, time)
     added = command(_query)

@@ -1,22 +1,54 @@
 """Occasional work on tables that are already loaded."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
 from deedbook.operators.changes import with_standing
 from deedbook.operators.correction import with_answers
-from deedbook.operators.history_analysis import compact
+from deedbook.operators.history_analysis import compact, repair
 from deedbook.operators.merge import open_versions
 from deedbook.operators.versions import VALIDITY, one_per_key
+from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import from_rows
-from deedbook.sources.scratch import materialize
+from deedbook.sources.scratch import materialize, write_scratch
 from deedbook.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Reclaimed:
+    """The ``files`` and ``size`` in bytes that were freed, and the unused paths that were ``left`` by other runs."""
+
+    files: int
+    size: int
+    left: list[str]
+
+
+def reclaim_storage(spark: SparkSession, location: str) -> Reclaimed:
+    """Free the replaced stages, superseded data and unfinished writes that this run has left in a warehouse.
+
+    Call it when the run's jobs are done. No latest version reads any of this, so a stop at any point harms no table.
+    What other runs wrote may still be in use by them and is only listed, for the storage's own retention to remove.
+    """
+    return remove_own(spark, Warehouse(spark, location).unused_folders())
+
+
+def remove_own(spark: SparkSession, unused: Sequence[str]) -> Reclaimed:
+    """Remove those of the unused paths that this run has made."""
+    usage, left = [], []
+    for path in unused:
+        if (place := Location(spark, path)).is_own():
+            usage.append(place.usage())
+            place.remove_own()
+        else:
+            left.append(path)
+    return Reclaimed(sum(files for files, _ in usage), sum(size for _, size in usage), left)
+
+
 def truncate_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Empty the named tables, which keep their schemas.
 
@@ -45,6 +77,24 @@ def compact_history(warehouse: Warehouse, entity: Entity) -> DataFrame:
     return compacted
 
 
+def repair_history(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """Give every key one unbroken chain of versions. Returns the new history, and whether each row was ``repaired``.
+
+    The former state of those rows is first added to the table ``<entity>_before_repair``. A sound history is not
+    written at all.
+    """
+    history = warehouse.history(entity)
+    base = history.version()
+    mended = write_scratch(repair(history.read(base)), repaired=F.count_if("repaired"))
+    rows = mended.read()
+    if mended.metrics["repaired"]:
+        former = {name: F.col("former")[name] for name in rows.schema["former"].dataType.names}
+        before = rows.where("repaired").withColumns(former).drop("former", "repaired")
+        warehouse.table(f"{entity.name}_before_repair").append(before, f"version-{base.number}")
+        history.rewrite(base, rows.drop("former", "repaired"))
+    return rows.drop("former")
+
+
 def recorrect_history(warehouse: Warehouse, entity: Entity, as_of: datetime) -> int:
     """Give a new version to each record whose free text the cache now corrects. Returns their number.
 

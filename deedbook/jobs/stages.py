@@ -25,6 +25,7 @@ from deedbook.operators.correction import apply_corrections
 from deedbook.operators.merge import Revision, open_versions
 from deedbook.operators.spread import spread
 from deedbook.sources.formats import PARQUET
+from deedbook.sources.history_table import StoredHistory
 from deedbook.sources.scratch import short_lived_folder
 from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
@@ -39,11 +40,13 @@ class Batch:
     Attributes:
         as_of: When their versions start.
         name: Tells the batch from others, so that loading it again replaces its rejected rows instead of adding them.
+        row_count: Their number, if it is known.
     """
 
     rows: DataFrame
     as_of: datetime
     name: str
+    row_count: int | None = None
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ def clean(warehouse: Warehouse, entity: Entity, landed: DataFrame, model: Model
     )
     log.info("Cleaned %s: %d rows, %d without repeats", entity.name, staged.metrics["landed"], staged.rows)
     as_of = datetime.fromisoformat(staged.metrics["latest"]) if staged.rows else datetime.min
-    batch = Batch(staged.read().drop("copies"), as_of, f"until-{as_of.isoformat()}")
+    batch = Batch(staged.read().drop("copies"), as_of, f"until-{as_of.isoformat()}", staged.rows)
     return Cleaned(batch, staged.metrics["landed"], staged.rows)
 
 
@@ -102,24 +105,22 @@ def deliveries_of(spark: SparkSession, rows: DataFrame) -> Iterator[list[Batch]]
         yield sorted(batches, key=lambda batch: batch.as_of)
 
 
-def find_changes(
-    warehouse: Warehouse, entity: Entity, cleaned: Batch, history: DataFrame, current: DataFrame | None = None
-) -> tuple[Revision, int]:
+def find_changes(warehouse: Warehouse, entity: Entity, cleaned: Batch, history: StoredHistory) -> tuple[Revision, int]:
     """Sort a cleaned batch into what changes the history and what is rejected. Returns the latter's number of rows."""
     revision, rejected = run_together(
         warehouse.spark,
-        lambda: stage_delta(warehouse, entity, cleaned, history, current),
+        lambda: stage_delta(warehouse, entity, cleaned, history),
         lambda: set_aside_rejects(warehouse, entity, cleaned),
     )
     return revision, rejected
 
 
-def stage_delta(
-    warehouse: Warehouse, entity: Entity, cleaned: Batch, history: DataFrame, current: DataFrame | None = None
-) -> Revision:
+def stage_delta(warehouse: Warehouse, entity: Entity, cleaned: Batch, history: StoredHistory) -> Revision:
     """Replace the delta stage by the batch's sound rows that are news to the history, and make them a revision."""
-    delta = pending_versions(loadable(cleaned.rows, entity).drop("loaded_at"), history, current=current)
-    return open_versions(delta, history, cleaned.as_of, store=warehouse.stage(entity, "delta").replace)
+    rows = loadable(cleaned.rows, entity).drop("loaded_at")
+    delta = pending_versions(rows, history.rows, current=history.current, batch_rows=cleaned.row_count)
+    store = warehouse.stage(entity, "delta").replace
+    return open_versions(delta, history.rows, cleaned.as_of, store=store, highest_id=history.highest_id)
 
 
 def set_aside_rejects(warehouse: Warehouse, entity: Entity, cleaned: Batch) -> int:

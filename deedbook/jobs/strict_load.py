@@ -1,54 +1,60 @@
 """Loading each delivery all or nothing, as a database with constraints would."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
-from deedbook.jobs.stages import Batch, clean_and_correct, declared_columns, deliveries_of, row_problems, stage_delta
+from deedbook.jobs.stages import Batch, clean, declared_columns, deliveries_of, row_problems, stage_delta
 from deedbook.models import Model
 from deedbook.operators.cleaning import parse_values
 from deedbook.operators.columns import fill_nulls
-from deedbook.operators.dedupe import drop_exact_repeats
+from deedbook.operators.dedupe import drop_exact_repeats, with_fingerprint
+from deedbook.operators.joins import lookup
 from deedbook.sources.formats import from_rows
-from deedbook.sources.table import Version
+from deedbook.sources.journal import Journal
+from deedbook.sources.scratch import materialize
+from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_LEDGER = "strict_load"
 _REPORT = (
-    "loaded_at string, status string, rows_landed bigint, rows_inserted bigint, rows_expired bigint, "
+    "loaded_at timestamp_ntz, status string, rows_landed bigint, rows_inserted bigint, rows_expired bigint, "
     "history_rows bigint, broken_constraints string"
 )
+_LOADED_UNTIL = "strictly_loaded_until"
 
 
 def strict_load(warehouse: Warehouse, entity: Entity, model: Model | None = None) -> DataFrame:
-    """Load the landed deliveries in time order, and report on every delivery that was ever decided.
+    """Load the landed deliveries in time order, and report every decision that was ever made.
 
     A delivery is refused whole if a row lacks its key, or if the row that counts for some key lacks a required value.
-    Later deliveries still run. Each decision is published together with the history, so a restart goes on after the
-    last finished delivery.
+    Later deliveries still run. Each decision, with the rows it covers, is published together with the history, so a
+    restart goes on after the last finished delivery.
+
+    A delivery that gains rows afterwards, or is mended, is judged again as a whole and gets a further line. Its rows
+    that are not loaded yet are then dated no earlier than the latest loaded delivery.
     """
+    decided, report = _journals(warehouse, entity)
     history = warehouse.history(entity)
-    delivery = F.col("loaded_at").cast("string")
     landing = declared_columns(warehouse.landing(entity).read(), entity)
-    waiting = landing.where(~delivery.isin(list(_ledger(history.version()))))
-    verdicts = sorted(inspect_deliveries(waiting, entity).withColumn("loaded_at", delivery).collect())
-
-    accepted = waiting.where(delivery.isin([line.loaded_at for line in verdicts if not line.broken_constraints]))
-    cleaned = clean_and_correct(warehouse, entity, accepted, model).drop("copies")
-    with deliveries_of(warehouse.spark, cleaned) as batches:
-        by_time = {batch.as_of: batch for batch in batches}
-        history_rows = history.read().count()
-        for verdict in verdicts:
-            batch = by_time.get(datetime.fromisoformat(verdict.loaded_at))
-            history_rows = _settle(warehouse, entity, verdict, batch, history_rows)
+    outcomes = decided.read(history.version()).groupBy("fingerprint").agg(F.bool_or("loaded").alias("_loaded"))
+    marked = with_fingerprint(landing, ignore=[]).join(outcomes, "fingerprint", "left")
+    waiting = materialize(marked.where("_loaded IS NOT TRUE"))
 
-    report = from_rows(warehouse.spark, list(_ledger(history.version()).values()), _REPORT)
-    return report.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    unfinished = waiting.groupBy("loaded_at").agg(F.bool_or(F.col("_loaded").isNull()).alias("has_new_rows"))
+    inspected = inspect_deliveries(lookup(landing, unfinished, ["loaded_at"], "left_semi"), entity)
+    verdicts = inspected.join(unfinished, "loaded_at").where("has_new_rows OR broken_constraints IS NULL")
+    by_time = {verdict.loaded_at: verdict for verdict in verdicts.collect()}
+    with deliveries_of(warehouse.spark, waiting.drop("_loaded")) as batches:
+        for batch in batches:
+            if batch.as_of in by_time:
+                _settle(warehouse, entity, model, by_time[batch.as_of], batch)
+    return report.read(history.version())
 
 
 def inspect_deliveries(landed: DataFrame, entity: Entity) -> DataFrame:
@@ -64,23 +70,36 @@ def inspect_deliveries(landed: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def _settle(warehouse: Warehouse, entity: Entity, verdict: Row, batch: Batch | None, history_rows: int) -> int:
-    """Load or refuse one delivery, and record which. Returns the history's number of rows afterwards."""
+def _settle(warehouse: Warehouse, entity: Entity, model: Model | None, verdict: Row, batch: Batch) -> None:
+    """Load or refuse one delivery, and record which."""
     history = warehouse.history(entity)
     base = history.version()
-
-    def notes(status: str, inserted: int = 0, expired: int = 0) -> dict:
-        counts = {"rows_inserted": inserted, "rows_expired": expired, "history_rows": history_rows + inserted}
-        return {_LEDGER: _ledger(base) | {verdict.loaded_at: {**verdict.asDict(), "status": status, **counts}}}
-
+    line = verdict.asDict() | {"status": "refused", "rows_inserted": 0, "rows_expired": 0}
+    revision, notes = None, {}
     if verdict.broken_constraints:
         log.warning("Refused the %s of %s: %s", entity.name, verdict.loaded_at, verdict.broken_constraints)
-        history.publish(base, base.parts, notes=notes("refused"))
-        return history_rows
-    revision = stage_delta(warehouse, entity, batch, history.read(base), history.current(base))
-    return history.revise(base, revision, notes("loaded", revision.inserted_rows, revision.expired_rows))
-
-
-def _ledger(version: Version) -> dict[str, dict]:
-    """The report line of each delivery that was decided up to this version."""
-    return version.notes.get(_LEDGER, {})
+    else:
+        as_of = max(batch.as_of, datetime.fromisoformat(base.notes.get(_LOADED_UNTIL, datetime.min.isoformat())))
+        cleaned = replace(clean(warehouse, entity, batch.rows.drop("fingerprint"), model).batch, as_of=as_of)
+        revision = stage_delta(warehouse, entity, cleaned, history.stored(base))
+        line |= {"status": "loaded", "rows_inserted": revision.inserted_rows, "rows_expired": revision.expired_rows}
+        notes[_LOADED_UNTIL] = as_of.isoformat()
+    line["history_rows"] = history.count(base) + line["rows_inserted"]
+
+    decided, report = _journals(warehouse, entity)
+    for note in run_together(
+        warehouse.spark,
+        lambda: decided.add(base, batch.rows.select("fingerprint", F.lit(revision is not None).alias("loaded"))),
+        lambda: report.add(base, from_rows(warehouse.spark, [line], _REPORT)),
+    ):
+        notes |= note
+    if revision:
+        history.revise(base, revision, notes)
+    else:
+        history.publish(base, base.parts, notes=notes)
+
+
+def _journals(warehouse: Warehouse, entity: Entity) -> tuple[Journal, Journal]:
+    """The rows that were loaded or refused, and the report."""
+    rows = warehouse.journal(entity, "decided_rows", "fingerprint binary, loaded boolean")
+    return rows, warehouse.journal(entity, "decided_deliveries", _REPORT)

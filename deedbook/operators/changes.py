@@ -52,13 +52,17 @@ def classify_changes(batch: DataFrame, history: DataFrame, tracked: Sequence[str
 
 
 def pending_versions(
-    batch: DataFrame, history: DataFrame, order: str = "row_no", current: DataFrame | None = None
+    batch: DataFrame,
+    history: DataFrame,
+    order: str = "row_no",
+    current: DataFrame | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """The delta of a load: each key's last batch row, unless the history already holds it as current.
 
     Every batch column but ``id`` and ``order`` is tracked. The result has ``src_id``, those columns, ``order``, the
     key's next ``version_id`` and its number of ``current_rows``. ``current`` is a cheaper source of the history's
-    current rows, if there is one.
+    current rows, if there is one, and ``batch_rows`` a bound that spares counting the batch.
 
     Two aggregations over unions stand in for a dedupe and two joins. Both combine before their shuffle, so neither a
     key that floods the batch nor one with endless versions overloads a task.
@@ -67,7 +71,7 @@ def pending_versions(
     tracked = [name for name in batch.columns if name not in ("id", order)]
     state = list(map(column, tracked))
     current = history if current is None else current
-    if _is_small_beside(batch, current):
+    if is_small_beside(batch, current, batch_rows):
         keys = F.broadcast(batch.selectExpr("id AS src_id").distinct())
         history, current = (stored.join(keys, "src_id", "left_semi") for stored in (history, current))
     held = _held_states(current, batch, tracked)
@@ -97,9 +101,10 @@ def with_standing(rows: DataFrame, history: DataFrame, *aggregates: Column) -> D
     )
 
 
-def _is_small_beside(batch: DataFrame, current: DataFrame) -> bool:
+def is_small_beside(batch: DataFrame, current: DataFrame, batch_rows: int | None = None) -> bool:
     """True if it pays, and is safe, to broadcast the batch's keys so that other keys stay out of the shuffles."""
-    return stored_bytes(batch) * SMALL_BATCH_RATIO < stored_bytes(current) and batch.count() <= MAX_BROADCAST_KEYS
+    pays = stored_bytes(batch) * SMALL_BATCH_RATIO < stored_bytes(current)
+    return pays and (batch_rows or batch.count()) <= MAX_BROADCAST_KEYS
 
 
 def _held_states(history: DataFrame, batch: DataFrame, tracked: Sequence[str]) -> DataFrame:

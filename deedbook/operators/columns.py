@@ -106,12 +106,6 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*column_names(df.columns))
 
 
-def drop_repeated_columns(df: DataFrame) -> DataFrame:
-    """Of columns with the same name, keep only the first."""
-    by_place = df.toDF(*(f"_{at}" for at in range(len(df.columns))))
-    return by_place.select(*(F.col(f"_{df.columns.index(name)}").alias(name) for name in dict.fromkeys(df.columns)))
-
-
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, earlier tables' columns first. Gaps are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

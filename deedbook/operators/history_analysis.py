@@ -9,7 +9,7 @@ from deedbook.functions.logic import column, quoted
 from deedbook.functions.numbers import two_decimals
 from deedbook.operators.columns import FLOATS, TIMESTAMPS, fill_nulls
 from deedbook.operators.merge import run_starts
-from deedbook.operators.ordered import final, following, group_size, position, previous
+from deedbook.operators.ordered import Ordered, final, following, group_size, position, previous
 from deedbook.operators.versions import END, KEYS, START, VALIDITY, attributes_of, in_version_order
 
 _SECONDS_PER_DAY = 86_400
@@ -33,6 +33,19 @@ def integrity_issues(history: DataFrame) -> DataFrame:
     return per_key.select("src_id", F.explode("issues").alias("issue"), "versions")
 
 
+def repair(history: DataFrame) -> DataFrame:
+    """Chain each key's rows by their start, stored version and id: each ends when the next starts, the last is current.
+
+    No row is added or dropped. ``former`` holds a row's stored end, flag and version, and ``repaired`` says whether
+    any of them changed.
+    """
+    mended = (END, "is_current", "version_id")
+    in_order = Ordered.of(history, ["src_id"], [START, "version_id", "id"])
+    rows = in_order.add(_position=position(), _next=following(START)).rows.withColumn("former", F.struct(*mended))
+    chained = rows.withColumns(dict(zip(mended, (F.col("_next")[START], F.col("_next").isNull(), F.col("_position")))))
+    return chained.withColumn("repaired", ~F.struct(*mended).eqNullSafe(F.col("former"))).drop("_position", "_next")
+
+
 def compact(history: DataFrame) -> DataFrame:
     """Merge each run of adjoining versions that differ in no attribute, and renumber the versions.
 

@@ -73,19 +73,24 @@ def open_versions(
     as_of: datetime,
     order: str = "row_no",
     store: Callable[..., Written] = write_scratch,
+    highest_id: int | None = None,
 ) -> Revision:
     """Make each row of a delta, as ``pending_versions`` gives it, the current version of its key.
 
-    Surrogate ids follow ``order``. The delta is written once, by ``store``.
+    Surrogate ids follow ``order``, from the history's ``highest_id``, which is looked up if it is not given. The delta
+    is written once, by ``store``.
     """
     stored = store(delta, expired=F.expr("coalesce(sum(current_rows), 0)"))
     validity = {START: moment(as_of), END: F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}
     versions = stored.read().drop("current_rows").withColumns(validity)
     closings = versions.select("src_id", F.col(START).alias("closed_at"))
-    return Revision(_with_ids(versions, stored.rows, history, order), closings, stored.rows, stored.metrics["expired"])
+    inserted = _with_ids(versions, stored.rows, history, order, highest_id)
+    return Revision(inserted, closings, stored.rows, stored.metrics["expired"])
 
 
-def replay(history: DataFrame, batch: DataFrame, order: str = "row_no", time: str = "loaded_at") -> Revision:
+def replay(
+    history: DataFrame, batch: DataFrame, order: str = "row_no", time: str = "loaded_at", highest_id: int | None = None
+) -> Revision:
     """Apply the batch as if row by row, each at its own ``time``, so that every state of a key becomes a version.
 
     States A, A, B, A of a new key give three versions. The batch is read twice, so it should be a stored table.
@@ -104,7 +109,7 @@ def replay(history: DataFrame, batch: DataFrame, order: str = "row_no", time: st
     versions = versions_from_log(rows.where(F.col(order) >= F.col("_first")), "src_id", tracked, order, time)
     continued = versions.withColumn("version_id", F.expr("version_id + _stored_versions"))
     stored = write_scratch(continued.drop("_first", "_stored_versions"))
-    inserted = _with_ids(stored.read(), stored.rows, history, order)
+    inserted = _with_ids(stored.read(), stored.rows, history, order, highest_id)
     closings = changed_keys.read().select("src_id", "closed_at")
     return Revision(inserted, closings, stored.rows, changed_keys.metrics["expired"])
 
@@ -123,6 +128,6 @@ def run_starts(rows: Ordered, tracked: Sequence[str]) -> Ordered:
     return rows.add(_before=previous(*tracked)).where(~state.eqNullSafe(F.col("_before")))
 
 
-def _with_ids(versions: DataFrame, count: int, history: DataFrame, order: str) -> DataFrame:
-    numbered = number_rows(versions, [order], "id", count)
-    return numbered.withColumn("id", F.col("id") - 1 + next_surrogate_id(history).scalar()).drop(order)
+def _with_ids(versions: DataFrame, count: int, history: DataFrame, order: str, highest_id: int | None) -> DataFrame:
+    highest = next_surrogate_id(history).scalar() - 1 if highest_id is None else highest_id
+    return number_rows(versions, [order], "id", count).withColumn("id", F.col("id") + highest).drop(order)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.dates import days_between, elapsed_days
+from deedbook.functions.dates import days_between
 from deedbook.operators.columns import without_nan
 from deedbook.operators.joins import lookup
 from deedbook.operators.ordered import Ordered, group_size, nulls_last, position, previous
@@ -25,54 +25,62 @@ MEANS = {
     "avg_variance_value": "actual_value - expected_value",
 }
 
-_LEAD_LABELS = ("location", "status_name", "method_of_contact", "campaign")
-_ID_RANGE_BITS = 16
+# A lead's ids are deduplicated, sorted and rendered in ranges of 65,536, which spread over the cluster. All that is left
+# for one task is to join the rendered ranges into the single value that the report asks for.
+_SALES_PER_LEAD = f"""
+    SELECT lead_id,
+           '[' || array_join(sort_array(collect_list(struct(id_range, ids))).ids, ',') || ']' AS sales_ids,
+           sum(sales_count) AS sales_count,
+           {", ".join(f"try_divide(sum({name}.total), sum({name}.n)) AS {name}" for name in MEANS)},
+           to_json(sort_array(array_distinct(flatten(collect_set(types)))).property_type) AS property_types
+    FROM (
+        SELECT lead_id,
+               shiftright(id, 16) AS id_range,
+               array_join(CAST(sort_array(collect_set(id)) AS array<string>), ',') AS ids,
+               collect_set(struct(property_type)) AS types,
+               count(*) AS sales_count,
+               {", ".join(f"struct(sum({of}) AS total, count({of}) AS n) AS {name}" for name, of in MEANS.items())}
+        FROM (
+            SELECT id, lead_id, property_type,
+                   nanvl(unit_value, NULL) AS unit_value,
+                   nanvl(actual_value, NULL) AS actual_value,
+                   nanvl(expected_value, NULL) AS expected_value
+            FROM {{sales}}
+        )
+        GROUP BY lead_id, id_range
+    )
+    GROUP BY lead_id
+"""
+
+# The main report over the tables named {leads} and {sales}. It is SQL so that it can also be a view.
+SUMMARY = f"""
+    SELECT lead_id,
+           coalesce(sales_ids, '[null]') AS sales_ids,
+           latest.location, latest.status_name, latest.method_of_contact, latest.campaign, latest.days_from_created,
+           coalesce(sales_count, 0) AS sales_count,
+           {", ".join(MEANS)},
+           coalesce(property_types, '[null]') AS property_types
+    FROM (
+        SELECT src_id AS lead_id,
+               max_by(struct(
+                   location, status_name, method_of_contact, campaign,
+                   bigint(CAST(greatest(created_at, updated_at) - created_at AS INTERVAL DAY)) AS days_from_created
+               ), id) AS latest
+        FROM {{leads}}
+        GROUP BY src_id
+    )
+    LEFT JOIN ({_SALES_PER_LEAD}) USING (lead_id)
+"""
 
 
 def lead_to_sale_summary(leads: DataFrame, sales: DataFrame) -> DataFrame:
     """One row per lead with its age and the figures of its ``sales``, which are given under their business key."""
-    labelled = one_per_key(
-        leads.withColumn("days_from_created", elapsed_days(F.col("created_at"), F.col("updated_at"))),
-        *_LEAD_LABELS,
-        "days_from_created",
-    )
-    joined = labelled.withColumnRenamed("src_id", "lead_id").join(sales_per_lead(sales), "lead_id", "left")
-    return joined.selectExpr(
-        "lead_id",
-        "coalesce(sales_ids, '[null]') AS sales_ids",
-        *_LEAD_LABELS,
-        "days_from_created",
-        "coalesce(sales_count, 0) AS sales_count",
-        *MEANS,
-        "coalesce(property_types, '[null]') AS property_types",
-    )
+    return leads.sparkSession.sql(SUMMARY, leads=leads, sales=sales)
 
 
 def sales_per_lead(sales: DataFrame) -> DataFrame:
-    """For each ``lead_id``: the count, the mean values, and the distinct ids and property types as sorted JSON arrays.
-
-    A lead's ids are deduplicated, sorted and rendered in ranges of 65,536, which spread over the cluster. All that is
-    left for one task is to join the rendered ranges into the single value that the report asks for.
-    """
-    totals = [F.expr(f"struct(sum({value}) AS total, count({value}) AS n) AS {name}") for name, value in MEANS.items()]
-    ranges = (
-        without_nan(sales)
-        .groupBy("lead_id", F.shiftright("id", _ID_RANGE_BITS).alias("id_range"))
-        .agg(
-            F.array_join(F.sort_array(F.collect_set("id")).cast("array<string>"), ",").alias("ids"),
-            F.collect_set(F.struct("property_type")).alias("types"),
-            F.count("*").alias("sales_count"),
-            *totals,
-        )
-    )
-    ids = F.array_join(F.sort_array(F.collect_list(F.struct("id_range", "ids")))["ids"], ",")
-    types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("types"))))["property_type"]
-    return ranges.groupBy("lead_id").agg(
-        F.concat(F.lit("["), ids, F.lit("]")).alias("sales_ids"),
-        F.sum("sales_count").alias("sales_count"),
-        *(F.expr(f"try_divide(sum({name}.total), sum({name}.n)) AS {name}") for name in MEANS),
-        F.to_json(types).alias("property_types"),
-    )
+    """For each ``lead_id``: the count, the mean values, and the distinct ids and property types as sorted JSON."""
+    return sales.sparkSession.sql(_SALES_PER_LEAD, sales=sales)
 
 
 def leads_with_sales(leads: DataFrame, sales: DataFrame, lead_columns: Sequence[str]) -> DataFrame:

@@ -1,13 +1,21 @@
 """Reading uploaded workbooks and CSV files."""
 
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from deedbook.entities import CORRECTION, LEADS, NOTE, SALES, Entity
-from deedbook.jobs.ingest import import_cache, ingest_sheet, ingest_workbooks, scan_csv
+from deedbook.functions.logic import column
+from deedbook.jobs.ingest import import_cache, ingest_csv, ingest_csv_inferred, ingest_sheet, ingest_workbooks, scan_csv
+from deedbook.operators.columns import union_by_name
 from deedbook.plans.inputs import file_id_of, read_spread, trial_warehouse, unpack_csv_files, unpack_workbooks
 from deedbook.sources.workbooks import list_sheets
+from deedbook.threads import run_together
+
+_CELL_TYPES = ("bigint", "double", "boolean", "string")
 
 
 def workbook_ingest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +47,27 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(file_id_of("file").alias("file_id"), *SALES.source_schema.names)
 
 
+def csv_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales landing table, refreshed from the sales CSV files and numbered in their order."""
+    folder, now = unpack_csv_files(spark, data_dir, "sales"), datetime.now(UTC).replace(tzinfo=None)
+    landing = ingest_csv(trial_warehouse(spark, data_dir), SALES, folder, now)
+    return landing.select("row_no", file_id_of("file").alias("file_id"), *SALES.source_schema.names)
+
+
+def csv_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-null cell of the tables that the CSV folders become when their columns and types are inferred."""
+    warehouse = trial_warehouse(spark, data_dir)
+
+    def cells(folder: str) -> DataFrame:
+        table = ingest_csv_inferred(warehouse, folder, unpack_csv_files(spark, data_dir, folder))
+        described = [F.when(column(field.name).isNotNull(), _cell(field)) for field in table.schema.fields[2:]]
+        no_cell = F.when(F.lit(False), _cell(StructField("_file", StringType(), metadata={"header": ""})))
+        place = file_id_of("_file").alias("file_id"), F.col("_record_no").alias("record_no")
+        return table.select(F.lit(folder).alias("folder"), *place, F.inline(F.array_compact(F.array(no_cell, *described))))
+
+    return union_by_name(run_together(spark, partial(cells, "sales"), partial(cells, "cache")))
+
+
 def cache_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correction cache built from appended CSV files, in which a note's last record wins."""
     entries = import_cache(trial_warehouse(spark, data_dir), unpack_csv_files(spark, data_dir, "cache"))
@@ -49,3 +78,9 @@ def _ingested(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     now = datetime.now(UTC).replace(tzinfo=None)
     landing = ingest_workbooks(trial_warehouse(spark, data_dir), entity, unpack_workbooks(spark, data_dir), now)
     return landing.select(file_id_of("file").alias("file_id"), "sheet_row", *entity.source_schema.names)
+
+
+def _cell(field: StructField) -> Column:
+    kind = field.dataType.simpleString()
+    values = ((column(field.name) if t == kind else F.lit(None).cast(t)).alias(f"{t}_value") for t in _CELL_TYPES)
+    return F.struct(F.lit(field.metadata["header"]).alias("column_name"), F.lit(kind).alias("data_type"), *values)

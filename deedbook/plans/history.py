@@ -1,16 +1,18 @@
 """Auditing, tidying and analysing the stored histories."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.entities import LEADS, NOTE, SALES
-from deedbook.jobs.maintenance import compact_history, recorrect_history
+from deedbook.entities import LEADS, NOTE, SALES, Entity
+from deedbook.jobs.maintenance import compact_history, recorrect_history, repair_history
 from deedbook.operators import history_analysis, keys
 from deedbook.operators.columns import union_by_name
 from deedbook.operators.versions import KEYS, VALIDITY
 from deedbook.plans.inputs import read_input, trial_warehouse
+from deedbook.threads import run_together
 
 _HISTORIES = ("leads_history", "sales_history")
 
@@ -21,6 +23,17 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(found.select(F.lit(name).alias("table_name"), "*") for name, found in issues.items())
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both histories mended so that every key has one unbroken chain of versions and exactly one current row."""
+    warehouse = trial_warehouse(spark, data_dir, *_HISTORIES)
+
+    def repaired(entity: Entity) -> DataFrame:
+        name = F.lit(f"{entity.name}_history").alias("table_name")
+        return repair_history(warehouse, entity).select(name, *KEYS, *VALIDITY, "repaired")
+
+    return union_by_name(run_together(spark, partial(repaired, LEADS), partial(repaired, SALES)))
+
+
 def next_surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate id that the next version in each history will get."""
     next_ids = {name: keys.next_surrogate_id(read_input(spark, data_dir, name)) for name in _HISTORIES}

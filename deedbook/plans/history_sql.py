@@ -106,3 +106,17 @@ SELECT midnight::DATE - 1 AS status_date, status_name, count(DISTINCT src_id) AS
 FROM days JOIN leads_history ON effective_start_date < midnight AND coalesce(effective_end_date >= midnight, true)
 GROUP BY 1, 2
 """
+
+HISTORY_REPAIR = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, id, src_id, effective_start_date, next_start AS effective_end_date,
+           next_start IS NULL AS is_current, place AS version_id,
+           old_end IS DISTINCT FROM next_start OR old_flag <> (next_start IS NULL) OR old_version <> place AS repaired
+    FROM (
+        SELECT id, src_id, effective_start_date,
+               effective_end_date AS old_end, is_current AS old_flag, version_id AS old_version,
+               lead(effective_start_date) OVER chain AS next_start, row_number() OVER chain AS place
+        FROM {name} WINDOW chain AS (PARTITION BY src_id ORDER BY effective_start_date, version_id, id)
+    )"""
+    for name in ("leads_history", "sales_history")
+)

@@ -10,6 +10,7 @@ from deedbook.operators.versions import current_rows
 from deedbook.sources.files import write_files
 from deedbook.sources.filesystem import Location
 from deedbook.sources.scratch import scratch_folder
+from deedbook.sources.table import register_files
 from deedbook.streaming.inbox import Inbox
 from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
@@ -19,6 +20,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, name))
 
 
+def register_input(spark: SparkSession, data_dir: str, name: str) -> None:
+    register_files(spark, name, _path(data_dir, name))
+
+
 def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return current_rows(read_input(spark, data_dir, name))
 

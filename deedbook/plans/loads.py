@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, SALES, Entity
+from deedbook.jobs import maintenance
 from deedbook.jobs.daily_run import daily_run
 from deedbook.jobs.load import daily_load, replay_load
-from deedbook.jobs.stages import clean, loadable
+from deedbook.jobs.stages import clean, deliveries_of, loadable
 from deedbook.jobs.strict_load import strict_load
 from deedbook.models import Model, trim_and_lower
 from deedbook.operators import changes
@@ -18,12 +20,65 @@ from deedbook.operators.dedupe import keep_last
 from deedbook.operators.merge import versions_from_log
 from deedbook.operators.versions import END, START
 from deedbook.plans.inputs import read_input, trial_warehouse
+from deedbook.session import with_own_views
+from deedbook.sources.formats import from_rows
+from deedbook.sources.table import Table
+from deedbook.threads import run_together
 
 log = logging.getLogger(__name__)
 
 LEADS_TABLES = ("leads_landing", "leads_history", "correction_cache")
 SALES_TABLES = ("sales_landing", "sales_history")
 
+_VIEW_FIGURES = """
+    SELECT :stage AS stage,
+           (SELECT count(*) FROM current_leads) AS lead_rows,
+           (SELECT count(*) FROM current_sales) AS sale_rows,
+           count(*) AS summary_rows,
+           count_if(sales_count > 0) AS converted_leads,
+           coalesce(sum(sales_count), 0) AS sales_count
+    FROM lead_to_sale_summary
+"""
+
+
+def warehouse_setup(spark: SparkSession, data_dir: str, model: Model = trim_and_lower) -> DataFrame:
+    """What the views of a new warehouse, defined once, show as it is created, filled, loaded and its sales reset."""
+    session = with_own_views(spark)
+    warehouse = trial_warehouse(session, data_dir, "correction_cache")
+
+    def fill(name: str) -> None:
+        warehouse.table(name).replace(read_input(session, data_dir, name))
+
+    stages = {
+        "created": [warehouse.set_up],
+        "filled": [partial(fill, name) for name in ("leads_landing", "leads_history", *SALES_TABLES)],
+        "loaded": [partial(daily_load, warehouse, entity, model) for entity in (LEADS, SALES)],
+        "sales_reset": [warehouse.history(SALES).truncate],
+    }
+    lines = []
+    for stage, jobs in stages.items():
+        run_together(session, *jobs)
+        figures = session.sql(_VIEW_FIGURES, {"stage": stage})
+        lines.append(figures.first().asDict())
+    return from_rows(spark, lines, figures.schema)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live and the stored rows of the sales history and two stages, after a load per delivery and a clean-up."""
+    warehouse = trial_warehouse(spark, data_dir)
+    warehouse.history(SALES).replace(read_input(spark, data_dir, "sales_history"))
+    with deliveries_of(spark, read_input(spark, data_dir, "sales_landing")) as deliveries:
+        for delivery in deliveries:
+            daily_load(warehouse, SALES, landing=delivery.rows)
+    log.info("%s", maintenance.reclaim_storage(spark, warehouse.root))
+    datasets = {
+        "history": warehouse.history(SALES),
+        "landing_stage": warehouse.stage(SALES, "extracted"),
+        "current_stage": warehouse.stage(SALES, "current"),
+    }
+    lines = [{"dataset": name, **_live_and_stored_rows(table)} for name, table in datasets.items()]
+    return from_rows(spark, lines, "dataset string, live_rows bigint, stored_rows bigint")
+
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str, model: Model = trim_and_lower) -> DataFrame:
     """The lead-to-sale summary after both daily loads."""
@@ -93,3 +148,10 @@ def _after_daily_load(
     warehouse.history(entity).create()
     daily_load(warehouse, entity, model)
     return warehouse.history(entity).read()
+
+
+def _live_and_stored_rows(table: Table) -> dict[str, int]:
+    if not table.exists():
+        return {"live_rows": 0, "stored_rows": 0}
+    all_files = table.spark.read.schema("id bigint").parquet(f"{table.path}/data", recursiveFileLookup=True)
+    return {"live_rows": table.read().count(), "stored_rows": all_files.count()}

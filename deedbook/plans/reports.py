@@ -5,31 +5,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.entities import LEADS, SALES
+from deedbook.entities import LEADS, SALES, Entity
 from deedbook.functions import dates
 from deedbook.operators import reporting
 from deedbook.operators.as_of import with_version_at
 from deedbook.operators.profiling import approx_quantiles
 from deedbook.operators.versions import rows_valid_at, under_business_key
-from deedbook.plans.inputs import read_current, read_input
-from deedbook.warehouse import register_current_view, register_views
+from deedbook.plans.inputs import read_current, read_input, register_input
+from deedbook.views import define_current_view, define_views
 
 MID_YEAR = datetime(2025, 7, 1, 2)
 
 
 def lead_to_sale_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report, also registered as a view: each current lead with its age and the figures of its sales."""
-    return register_views(*_current_leads_and_sales(spark, data_dir))
+    for name in ("leads_history", "sales_history"):
+        register_input(spark, data_dir, name)
+    define_views(spark)
+    leads, sales = _current_leads_and_sales(spark, data_dir)
+    return reporting.lead_to_sale_summary(leads, under_business_key(sales))
 
 
 def current_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of current leads under their business key."""
-    return register_current_view(LEADS, read_current(spark, data_dir, "leads_history"))
+    return _current_view(spark, data_dir, LEADS)
 
 
 def current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of current sales under their business key."""
-    return register_current_view(SALES, read_current(spark, data_dir, "sales_history"))
+    return _current_view(spark, data_dir, SALES)
 
 
 def summary_as_of(spark: SparkSession, data_dir: str, time: datetime = MID_YEAR) -> DataFrame:
@@ -108,3 +112,9 @@ def _current_leads_and_sales(spark: SparkSession, data_dir: str) -> tuple[DataFr
 def _current_sales_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     sales = read_current(spark, data_dir, "sales_history")
     return sales.selectExpr("id AS history_id", "src_id AS sale_id", "lead_id", *columns)
+
+
+def _current_view(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    register_input(spark, data_dir, f"{entity.name}_history")
+    define_current_view(spark, entity)
+    return under_business_key(read_current(spark, data_dir, f"{entity.name}_history"))

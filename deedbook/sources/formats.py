@@ -25,10 +25,6 @@ class FileFormat:
             return from_rows(spark, [], schema)
         return spark.read.load(list(folders), self.name, schema, **self.options)
 
-    def infer(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read files that all have the same columns, finding the types in an extra pass."""
-        return spark.read.load(folder, self.name, inferSchema=True, **self.options)
-
     def write(self, df: DataFrame, folder: str, partition_by: str | None = None, **metrics: Column) -> "Written":
         """Write to a folder that must not exist yet. ``metrics`` are aggregates, computed during the same pass."""
         observation = Observation()

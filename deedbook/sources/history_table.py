@@ -1,60 +1,114 @@
 """A type 2 history as a published table.
 
 Expired rows never change again, so each load files them under a part of their own that later versions simply keep
-listing. A load therefore rewrites only the current rows, and readers of current rows never open the rest.
+listing, and readers of current rows never open them. Of the files of current rows, a small load rewrites only those
+that hold a changed key.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedbook.operators.constraints import enforce
+from deedbook.operators.constraints import enforce, is_filled
 from deedbook.operators.merge import Revision
 from deedbook.operators.versions import ALWAYS_FILLED, current_rows
+from deedbook.sources.rewrite import split_by_keys
 from deedbook.sources.table import Table, Version
 
+# A load that expires this share of all rows, and at least so many, rewrites every current file without looking first.
+BULK_SHARE, BULK_ROWS = 0.01, 100
+
+
+@dataclass(frozen=True)
+class StoredHistory:
+    """What a load compares its batch with: all ``rows``, and where known, cheaper ways to two things it needs."""
+
+    rows: DataFrame
+    current: DataFrame | None = None
+    highest_id: int | None = None
+
 
 class HistoryTable(Table):
-    """:meth:`revise` and :meth:`rewrite` publish only if ids are unique and ``required`` attributes are filled."""
+    """:meth:`revise` and :meth:`rewrite` publish only if ids are unique and ``required`` attributes are filled.
+
+    A version that was checked so has the facts ``rows`` and ``highest_id``. The next load then scans the history for
+    neither, and checks only what it writes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()):
         super().__init__(spark, path, schema)
         self._not_null = [*ALWAYS_FILLED, *required]
 
     def current(self, version: Version | None = None) -> DataFrame:
-        return current_rows(self._open_rows(version or self.version()))
+        return current_rows(self.read(_open(version or self.version())))
+
+    def stored(self, version: Version) -> StoredHistory:
+        return StoredHistory(self.read(version), self.current(version), version.facts.get("highest_id"))
+
+    def as_view(self) -> DataFrame:
+        """All rows, in a form from which a filter on ``is_current`` removes the expired parts before any scan."""
+        version = self.version()
+        expired = self.read(replace(version, parts=_expired_parts(version))).withColumn("is_current", F.lit(False))
+        return self.read(_open(version)).union(expired)
 
     def revise(self, base: Version, revision: Revision, notes: Mapping[str, Any] | None = None) -> int:
         """Apply a revision that was worked out against ``base``. Returns the table's number of rows afterwards."""
-        rows = revision.apply_to(self._open_rows(base))
-        if revision.inserted_rows:
-            return self._publish_rows(base, rows, _expired_parts(base), notes)
-        if notes or not base.number or rows.columns != base.schema.names:
-            self.publish(base, base.parts, rows.schema, notes)
-        return self.read(base).count()
+        if not revision.inserted_rows:
+            schema = revision.apply_to(self.read(replace(base, parts={}))).schema
+            if notes or not base.number or schema.names != base.schema.names:
+                self.publish(base, base.parts, schema, notes)
+            return self.count(base)
+        if self.is_bulk(base, revision):
+            touched, kept = self.read(_open(base)), {}
+        else:
+            touched, kept = split_by_keys(self, _open(base), revision.closings.select("src_id"))
+        return self._publish_rows(base, revision.apply_to(touched), kept | _expired_parts(base), notes, revision)
 
     def rewrite(self, base: Version, rows: DataFrame) -> int:
         """Replace the whole of ``base``, expired rows included. Returns the new number of rows."""
-        return self._publish_rows(base, rows, {}, None)
+        return self._publish_rows(base, rows, {}, None, None)
+
+    def count(self, version: Version) -> int:
+        return version.facts["rows"] if version.facts else self.read(version).count()
+
+    def is_bulk(self, base: Version, revision: Revision) -> bool:
+        return revision.expired_rows >= BULK_ROWS and revision.expired_rows >= BULK_SHARE * self.count(base)
 
     def _publish_rows(
-        self, base: Version, rows: DataFrame, kept: Mapping[str, str], notes: Mapping[str, Any] | None
+        self,
+        base: Version,
+        rows: DataFrame,
+        kept: Mapping[str, str],
+        notes: Mapping[str, Any] | None,
+        revision: Revision | None,
     ) -> int:
-        written = self.draft(rows.withColumn("_state", F.expr("if(is_current, 'current', 'expired')")), "_state")
+        highest = base.facts.get("highest_id", 0)
+        step = F.when(F.col("id") > highest, F.col("id").cast("decimal(20,0)") - highest)
+        metrics = {"unfilled": F.count_if(~is_filled(self._not_null)), "new": F.count(step), "steps": F.sum(step)}
+        labelled = rows.withColumn("_state", F.expr("if(is_current, 'current', 'expired')"))
+        written = self.draft(labelled, "_state", highest=F.zeroifnull(F.max("id")), **metrics)
         parts = {**kept, **{f"{state}-{base.number + 1}": folder for state, folder in written.partitions().items()}}
-        row_count = enforce(self.read(Version(schema=rows.schema, parts=parts)), self._not_null, unique="id")
-        self.publish(base, parts, rows.schema, notes)
-        return row_count
 
-    def _open_rows(self, version: Version) -> DataFrame:
-        """The parts that may hold current rows."""
-        expired = _expired_parts(version)
-        return self.read(replace(version, parts={n: f for n, f in version.parts.items() if n not in expired}))
+        # On a checked version it suffices that the written rows are filled and the new ids continue the old ones.
+        n = revision.inserted_rows if revision else 0
+        expected = {"unfilled": 0, "new": n, "steps": n * (n + 1) // 2, "highest": highest + n}
+        if n and base.facts and expected.items() <= written.metrics.items():
+            row_count = base.facts["rows"] + n
+        else:
+            row_count = enforce(self.read(Version(schema=rows.schema, parts=parts)), self._not_null, unique="id")
+        self.publish(base, parts, rows.schema, notes, {"rows": row_count, "highest_id": written.metrics["highest"]})
+        return row_count
 
 
 def _expired_parts(version: Version) -> dict[str, str]:
     return {name: folder for name, folder in version.parts.items() if name.startswith("expired-")}
+
+
+def _open(version: Version) -> Version:
+    """The parts that may hold current rows."""
+    expired = _expired_parts(version)
+    return replace(version, parts={name: folder for name, folder in version.parts.items() if name not in expired})

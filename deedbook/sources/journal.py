@@ -1,0 +1,30 @@
+"""What a load has dealt with, kept in a table of its own but taking effect together with the history."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from deedbook.sources.table import Table, Version
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A history's version notes, under ``name``, which version of ``table`` goes with it.
+
+    Entries written by a load that stopped before publishing its history are therefore never read.
+    """
+
+    table: Table
+    name: str
+
+    def version(self, history: Version) -> Version:
+        return self.table.version(history.notes.get(self.name, 0))
+
+    def read(self, history: Version) -> DataFrame:
+        return self.table.read(self.version(history))
+
+    def add(self, history: Version, entries: DataFrame) -> dict[str, int]:
+        """Write further entries, and return the note with which the history's next version makes them count."""
+        latest, parts = self.table.version(), self.version(history).parts
+        self.table.publish(latest, {**parts, f"entries-{len(parts)}": self.table.draft(entries).folder})
+        return {self.name: latest.number + 1}

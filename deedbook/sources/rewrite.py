@@ -1,0 +1,38 @@
+"""Changing a few rows of a large table by rewriting only the files that hold them."""
+
+import posixpath
+from dataclasses import replace
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deedbook.operators.joins import lookup
+from deedbook.sources.filesystem import Location
+from deedbook.sources.table import Table, Version
+
+# Once a table has this many files below this size, they are all rewritten, which merges them.
+MAX_SMALL_FILES, SMALL_FILE_BYTES = 1_000, 4 << 20
+
+
+def split_by_keys(table: Table, version: Version, keys: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The rows of the files that hold any of the ``keys``, and the other files as parts for the next version.
+
+    Only the key columns are scanned to tell them apart. One line per file is collected, as in Spark's own listing.
+    """
+    if not version.parts:
+        return table.read(version), {}
+    rows = table.read(version).select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
+    marked = lookup(rows, keys.distinct().withColumn("_wanted", F.lit(True)), keys.columns)
+    files = sorted(marked.groupBy("file_path", "file_size").agg(F.count("_wanted")).collect())
+    is_cluttered = sum(size < SMALL_FILE_BYTES for _, size, _ in files) >= MAX_SMALL_FILES
+
+    root, listed = Location(table.spark, table.path).uri, set(version.parts.values())
+    touched, kept = {}, {}
+    for number, (uri, size, hits) in enumerate(files):
+        path = unquote(uri).replace(":///", ":/", 1).replace(f"{root}/", f"{table.path}/", 1)
+        if path not in listed and posixpath.dirname(path) not in listed:
+            # Adopted partition folders hold values in their names, which a file read on its own would lose.
+            return table.read(version), {}
+        (touched if hits or is_cluttered and size < SMALL_FILE_BYTES else kept)[f"file-{number}"] = path
+    return table.read(replace(version, parts=touched)), kept

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.entities import Entity
-from deedbook.jobs.stages import Batch, clean_and_correct, extract, find_changes
+from deedbook.jobs.maintenance import remove_own
+from deedbook.jobs.stages import Batch, clean, find_changes
 from deedbook.models import Model
 from deedbook.operators.merge import Revision
 from deedbook.sources.table import Version
@@ -26,28 +26,29 @@ def stream_history(
     model: Model | None = None,
     after_load: Callable[[Version, Revision], None] | None = None,
 ) -> StreamingQuery:
-    """Load each arriving delivery on its own, dated by its ``loaded_at``.
+    """Clean, correct and publish each arriving delivery before the next is touched, dated by its ``loaded_at``.
 
     The history is the only state. Each version records the delivery that made it, so a restart neither skips a delivery
     nor applies one twice. One that turns up after a newer one is dated like that one, so that no version ends before
-    it starts. ``after_load`` is told which revision was published on top of which version.
+    it starts. ``after_load`` is told which revision was published on top of which version. The stream frees
+    the stages of its earlier deliveries as it goes.
     """
     history = warehouse.history(entity)
 
-    def clean(arrived: DataFrame) -> DataFrame:
-        return clean_and_correct(warehouse, entity, extract(warehouse, entity, arrived), model).drop("copies")
-
     def load(batch: Batch) -> None:
         base = history.version()
         done = base.notes.get("stream", {"batch": "", "as_of": datetime.min.isoformat()})
         loaded_until = datetime.fromisoformat(done["as_of"])
         if batch.as_of <= loaded_until and batch.name <= done["batch"]:
             return
-        dated = replace(batch, as_of=max(batch.as_of, loaded_until))
-        revision, rejected = find_changes(warehouse, entity, dated, history.read(base), history.current(base))
+        cleaned = clean(warehouse, entity, batch.rows, model).batch
+        dated = replace(cleaned, as_of=max(batch.as_of, loaded_until), name=batch.name)
+        revision, rejected = find_changes(warehouse, entity, dated, history.stored(base))
         history.revise(base, revision, {"stream": {"batch": dated.name, "as_of": dated.as_of.isoformat()}})
         log.info("%s of %s: %d inserted, %d rejected", entity.name, batch.as_of, revision.inserted_rows, rejected)
         if after_load:
             after_load(base, revision)
+        for step in ("cleaned", "delta"):
+            remove_own(warehouse.spark, warehouse.stage(entity, step).unused_folders())
 
-    return watch_deliveries(warehouse, inbox, entity, "history", load, prepare=clean)
+    return watch_deliveries(warehouse, inbox, entity, "history", load)

@@ -38,21 +38,23 @@ class Inbox:
         return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
+def files_of_micro_batch(spark: SparkSession, checkpoint: str, micro_batch: int) -> DataFrame:
+    """The ``uri`` of each file that a stream took for one micro-batch, from the list in its checkpoint."""
+    entries = spark.read.json(f"{checkpoint}/sources/0/{micro_batch}{{,.compact}}", "path string, batchId bigint")
+    return entries.where(entries["batchId"] == micro_batch).selectExpr("path AS uri")
+
+
 def watch_deliveries(
-    warehouse: Warehouse,
-    inbox: Inbox,
-    entity: Entity,
-    name: str,
-    handle: Callable[[Batch], None],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    warehouse: Warehouse, inbox: Inbox, entity: Entity, name: str, handle: Callable[[Batch], None]
 ) -> StreamingQuery:
     """Start the stream ``<entity>_<name>``, which calls ``handle`` with each arriving delivery, oldest first.
 
-    ``prepare`` first sees all waiting deliveries at once. Batch names ascend, and a repeat has the same name.
+    A backlog is only sorted into its deliveries; all other work sees one at a time. Batch names ascend, and a repeat
+    has the same name.
     """
 
     def handle_each(rows: DataFrame, micro_batch: int) -> None:
-        with deliveries_of(warehouse.spark, prepare(rows)) as batches:
+        with deliveries_of(warehouse.spark, rows) as batches:
             for batch in batches:
                 handle(replace(batch, name=f"{micro_batch:010d}-{batch.name}"))
 

@@ -1,6 +1,7 @@
 """Streams that prepare arriving rows for the loads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -9,6 +10,7 @@ from deedbook.functions.dates import moment
 from deedbook.jobs.corrections import fill_cache
 from deedbook.jobs.stages import Batch
 from deedbook.models import Model
+from deedbook.operators.changes import is_small_beside
 from deedbook.operators.cleaning import tidy_values_of
 from deedbook.operators.columns import add_missing_columns
 from deedbook.operators.dedupe import drop_exact_repeats, with_fingerprint
@@ -27,6 +29,7 @@ def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -
 
     Nothing may ever be forgotten, so what was seen is not kept in a state store. It is one narrow column of the output
     itself. Each delivery adds a named part to the output, which also tells a restart that the delivery is done.
+    A delivery that is small beside the output shuffles only those stored fingerprints that it repeats.
     """
     output = first_sightings(warehouse, entity)
 
@@ -34,8 +37,10 @@ def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -
         seen = output.version()
         if batch.name not in seen.parts:
             arrived = with_fingerprint(drop_exact_repeats(batch.rows), ignore=["row_no", "loaded_at"])
-            new = arrived.join(output.read(seen).select("fingerprint"), "fingerprint", "left_anti")
-            output.append(new.select(*arrived.columns), batch.name)
+            known = output.read(seen).select("fingerprint")
+            if is_small_beside(batch.rows, known):
+                known = known.join(F.broadcast(arrived.select("fingerprint")), "fingerprint", "left_semi")
+            output.append(arrived.join(known, "fingerprint", "left_anti").select(*arrived.columns), batch.name)
 
     return watch_deliveries(warehouse, inbox, entity, "first_sightings", pass_on)
 

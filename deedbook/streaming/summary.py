@@ -17,6 +17,7 @@ from deedbook.operators.changes import MAX_BROADCAST_KEYS
 from deedbook.operators.merge import Revision
 from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.versions import under_business_key
+from deedbook.sources.rewrite import split_by_keys
 from deedbook.sources.table import Version
 from deedbook.streaming.history import stream_history
 from deedbook.streaming.inbox import Inbox
@@ -51,14 +52,15 @@ def refresh_summary(warehouse: Warehouse) -> None:
 
 
 def update_summary(warehouse: Warehouse, entity: Entity, loaded_on: Version, revision: Revision) -> None:
-    """Redo only the lines of the leads that a revision touched; a sale that moved touches two.
+    """Redo only the lines of the leads that a revision touched, and only their files; a sale that moved touches two.
 
-    Everything is redone instead if those are too many to broadcast, or if the summary is not at ``loaded_on``.
+    Everything is redone instead if the revision is large, or if the summary is not at ``loaded_on``.
     """
     table = warehouse.table(SUMMARY_TABLE)
     base = table.version()
-    is_small = revision.inserted_rows + revision.expired_rows <= MAX_BROADCAST_KEYS
-    if not is_small or base.notes.get(entity.name) != loaded_on.number:
+    is_large = revision.inserted_rows + revision.expired_rows > MAX_BROADCAST_KEYS
+    is_behind = base.notes.get(entity.name) != loaded_on.number
+    if is_large or is_behind or warehouse.history(entity).is_bulk(loaded_on, revision):
         refresh_summary(warehouse)
         return
 
@@ -67,11 +69,13 @@ def update_summary(warehouse: Warehouse, entity: Entity, loaded_on: Version, rev
     if entity == SALES:
         before_and_after = warehouse.history(SALES).current(loaded_on).unionByName(sales, allowMissingColumns=True)
         touched = _matching(before_and_after, "src_id", touched).select("lead_id")
+        touched = warehouse.stage(SALES, "touched_leads").replace(touched).read()
     redone = lead_to_sale_summary(
         _matching(leads, "src_id", touched), under_business_key(_matching(sales, "lead_id", touched))
     )
-    summary = _matching(table.read(base), "lead_id", touched, "left_anti").unionByName(redone)
-    table.publish(base, {"all": table.draft(summary).folder}, notes={entity.name: loaded_on.number + 1})
+    outdated, kept = split_by_keys(table, base, touched.toDF("lead_id"))
+    lines = table.draft(_matching(outdated, "lead_id", touched, "left_anti").unionByName(redone))
+    table.publish(base, kept | {"redone": lines.folder}, notes={entity.name: loaded_on.number + 1})
 
 
 def _matching(rows: DataFrame, name: str, few_keys: DataFrame, how: str = "left_semi") -> DataFrame:

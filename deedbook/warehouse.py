@@ -1,4 +1,4 @@
-"""Where a warehouse keeps its tables, and the views that analysts query."""
+"""Where a warehouse keeps its tables."""
 
 from dataclasses import dataclass
 
@@ -10,7 +10,9 @@ from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.versions import under_business_key
 from deedbook.sources.filesystem import Location
 from deedbook.sources.history_table import HistoryTable
+from deedbook.sources.journal import Journal
 from deedbook.sources.table import Table
+from deedbook.views import define_views
 
 
 @dataclass(frozen=True)
@@ -28,9 +30,17 @@ class Warehouse:
         return [name for name in Location(self.spark, self.root).names() if self.table(name).exists()]
 
     def unused_folders(self) -> list[str]:
-        """The data folders that no table or stage reads any more. They may be removed while no job is running."""
+        """The folders and files that no table or stage reads any more. They may go while no job is running."""
         stages = [f"stages/{name}" for name in Location(self.spark, f"{self.root}/stages").names()]
-        return [folder for name in self.table_names() + stages for folder in self.table(name).unused_folders()]
+        tables = [self.table(name) for name in Location(self.spark, self.root).names() + stages]
+        # One table may have adopted what another has left behind.
+        adopted = [part for table in tables for part in table.version().parts.values() if not table.holds(part)]
+
+        def is_adopted(folder: str) -> bool:
+            uri = f"{Location(self.spark, folder).uri}/"
+            return any(uri.startswith(f"{part}/") or part.startswith(uri) for part in adopted)
+
+        return [folder for table in tables for folder in table.unused_folders() if not is_adopted(folder)]
 
     def landing(self, entity: Entity) -> Table:
         """Source rows as delivered."""
@@ -48,6 +58,10 @@ class Warehouse:
         """What one step of the latest load produced."""
         return self.table(f"stages/{entity.name}_{step}")
 
+    def journal(self, entity: Entity, name: str, columns: str) -> Journal:
+        """What one kind of load has dealt with so far."""
+        return Journal(self.table(f"{entity.name}_{name}", StructType.fromDDL(columns)), name)
+
     @property
     def cache(self) -> Table:
         """The model's answers so far."""
@@ -57,30 +71,25 @@ class Warehouse:
         """The folder in which a stream records which files it has seen."""
         return f"{self.root}/streams/{stream}"
 
-    def create_tables(self) -> None:
-        """Create the tables that are missing, empty and with their declared schemas."""
-        for table in (self.landing(LEADS), self.landing(SALES), self.history(LEADS), self.history(SALES), self.cache):
+    def set_up(self) -> None:
+        """Create the tables that are missing, empty and with their declared schemas, and register the views."""
+        for table in self._declared_tables().values():
             table.create()
+        self.register_views()
 
-    def register_views(self) -> DataFrame:
-        """Point the views at the histories as they are now, and return the summary."""
-        return register_views(self.history(LEADS).current(), self.history(SALES).current())
-
-
-def register_current_view(entity: Entity, current: DataFrame) -> DataFrame:
-    """Register current history rows under their business key, as the view ``current_<entity>``."""
-    view = under_business_key(current)
-    view.createOrReplaceTempView(f"current_{entity.name}")
-    return view
+    def register_views(self) -> None:
+        """Give the declared tables their names in this session, and define the views over them.
 
+        From then on the views show whatever this application publishes.
+        """
+        for name, table in self._declared_tables().items():
+            table.register(name)
+        define_views(self.spark)
 
-def register_views(leads: DataFrame, sales: DataFrame) -> DataFrame:
-    """Register ``current_leads``, ``current_sales`` and ``lead_to_sale_summary`` over current history rows.
+    def summary(self) -> DataFrame:
+        """The lead-to-sale summary of the histories as they are now."""
+        return lead_to_sale_summary(self.history(LEADS).current(), under_business_key(self.history(SALES).current()))
 
-    The summary reads the rows behind ``current_leads``, because it needs the surrogate id that the view leaves out to
-    choose among several current rows of a lead.
-    """
-    register_current_view(LEADS, leads)
-    summary = lead_to_sale_summary(leads, register_current_view(SALES, sales))
-    summary.createOrReplaceTempView("lead_to_sale_summary")
-    return summary
+    def _declared_tables(self) -> dict[str, Table]:
+        tables = (self.landing(LEADS), self.landing(SALES), self.history(LEADS), self.history(SALES), self.cache)
+        return {table.path.rpartition("/")[2]: table for table in tables}
