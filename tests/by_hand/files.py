@@ -10,13 +10,17 @@ from datetime import datetime, timedelta
 from tests.by_hand import values
 
 
-def csv_records(content, schema):
+def csv_fields(content):
     lines = io.StringIO(content.removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(lines) if record] or [[]]
     for record in records:
         if len(record) <= len(header):
-            fields = dict(reversed(list(zip(header, record + [""] * len(header)))))
-            yield {f.name: values.typed(fields.get(f.name) or None, f.dataType.simpleString()) for f in schema}
+            yield dict(reversed(list(zip(header, record + [""] * len(header)))))
+
+
+def csv_records(content, schema):
+    for fields in csv_fields(content):
+        yield {f.name: values.typed(fields.get(f.name) or None, f.dataType.simpleString()) for f in schema}
 
 
 def sheets(content):

@@ -1,5 +1,6 @@
 """The expected rows of the queries that SQL cannot state. Each function takes the folder of input tables."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from statistics import fmean
@@ -113,6 +114,30 @@ def stream_summary_refresh(data):
     return warehouse.summary(stream_leads_history(data), stream_sales_history(data))
 
 
+def warehouse_setup(data):
+    def line(stage, leads, sales):
+        counts = [lead["sales_count"] for lead in warehouse.summary(leads, sales)]
+        views = {"lead_rows": len(warehouse.current(leads)), "sale_rows": len(warehouse.current(sales))}
+        totals = {"summary_rows": len(counts), "converted_leads": sum(map(bool, counts)), "sales_count": sum(counts)}
+        return {"stage": stage} | views | totals
+
+    leads = leads_daily_load(data)
+    return [
+        line("created", [], []),
+        line("filled", table(data, "leads_history"), table(data, "sales_history")),
+        line("loaded", leads, sales_daily_load(data)),
+        line("sales_reset", leads, []),
+    ]
+
+
+def reclaim_storage(data):
+    before, history, last = [], table(data, "sales_history"), []
+    for _, last in deliveries(table(data, "sales_landing")):
+        before, history = history, warehouse.load(history, last, SALES)
+    datasets = {"history": history, "landing_stage": last, "current_stage": warehouse.current(before)}
+    return [{"dataset": name, "live_rows": len(rows), "stored_rows": len(rows)} for name, rows in datasets.items()]
+
+
 def scd2_replay(data):
     rows = [row for row in clean_sales(data) if warehouse.is_sound(row, SALES)]
     return warehouse.apply(table(data, "sales_history"), rows, SALES.attributes, SALES.history_schema.names)
@@ -208,6 +233,25 @@ def unparsed_values(data):
     return [dict(zip(("column_name", "raw_value", "kind", "row_count"), (*key, n))) for key, n in failures.items()]
 
 
+def recover_unread_dates(data):
+    def recover(text):
+        if re.fullmatch(r"\d{5}", text, re.ASCII):
+            return {"layout_no": 2, "recovered": datetime(1899, 12, 30) + timedelta(int(text))}
+        is_shaped = re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text, re.ASCII)
+        swapped = is_shaped and values.timestamp(text[:5] + text[8:10] + text[4:7] + text[10:])
+        return {"layout_no": swapped and 1, "recovered": swapped}
+
+    return [
+        {"table_name": f"{entity.name}_landing", "row_no": row["row_no"], "column_name": name, "raw_value": text}
+        | recover(text)
+        for entity in (LEADS, SALES)
+        for row in table(data, f"{entity.name}_landing")
+        for name in entity.dates
+        if (text := (row[name] or "").strip()).lower() not in ("", "nan", "none", "null")
+        and not warehouse.timestamp(text)
+    ]
+
+
 def late_rows_report(data):
     held, lines = grouped(warehouse.current(table(data, "leads_history")), "src_id"), []
     newest = {key: max(version["updated_at"] or datetime.min for version in own) for key, own in held.items()}
@@ -233,6 +277,32 @@ def csv_scan(data):
     return _csv_rows(data, "sales", SALES.source_schema)
 
 
+def csv_ingest_sales(data):
+    return [{"row_no": number} | row for number, row in enumerate(csv_scan(data), 1)]
+
+
+def csv_ingest_inferred(data):
+    readers = {
+        "bigint": lambda text: values.typed(text, "bigint") if re.fullmatch("[+-]?[0-9]+", text.strip()) else None,
+        "double": lambda text: values.typed(text, "double"),
+        "boolean": lambda text: {"true": True, "false": False}.get(text.strip().lower()),
+        "string": str,
+    }
+    columns, cells = defaultdict(list), []
+    for file in table(data, "csv_files"):
+        for number, fields in enumerate(files.csv_fields(file["content"]), 1):
+            for name in filter(fields.get, filter(None, fields)):
+                columns[file["folder"], name].append((file["file_id"], number, fields[name]))
+    for (folder, name), column in columns.items():
+        texts = {text for _, _, text in column if text.strip().lower() != "nan"}
+        kind = next(kind for kind, read in readers.items() if None not in map(read, texts))
+        for file_id, number, text in column:
+            if (value := readers[kind](text)) is not None:
+                place = {"folder": folder, "file_id": file_id, "record_no": number, "column_name": name}
+                cells.append(place | {"data_type": kind} | {f"{k}_value": value if k == kind else None for k in readers})
+    return cells
+
+
 def cache_csv_import(data):
     return [
         {NOTE: note, CORRECTION: records[-1][CORRECTION], "file_id": records[-1]["file_id"], "entries": len(records)}

@@ -10,6 +10,13 @@ from tests.rough_tables import rough_tables, write_tables
 pytest.register_assert_rewrite("tests.support")
 
 
+def given_tables(name):
+    """A folder below ``TEST_DATA_DIR``. Tests that need one are skipped where that variable is unset."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -31,7 +38,7 @@ def data_dir(request, tmp_path_factory):
     """A folder of input tables: the usual ones, a copy with extra nulls and repeats, hostile ones and empty ones."""
     if request.param in ("rough", "empty"):
         return write_tables(tmp_path_factory.mktemp(request.param), rough_tables() if request.param == "rough" else {})
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    folder = given_tables(request.param)
     if request.param == "odd" and not folder.exists():
         pytest.skip(f"{folder} does not exist")
     return str(folder)
@@ -44,12 +51,12 @@ def rough_data_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(given_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(given_tables("sf0.1"))
 
 
 @pytest.fixture

@@ -15,7 +15,7 @@ def test_from_a_workbook_to_an_answer(spark, warehouse, small_data_dir, tmp_path
 
     main(["ingest", warehouse.root, "sales", str(uploads)])
     main(["adopt", warehouse.root, "leads_landing", f"{small_data_dir}/leads_landing.parquet"])
-    main(["daily-run", warehouse.root, "--model", "deedbook.models:spell_out"])
+    main(["daily-run", warehouse.root, "--model", "deedbook.models:trim_and_lower", "--reclaim"])
     main(["sql", warehouse.root, "SELECT unit_location FROM current_sales", "--output", str(tmp_path / "answer")])
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [("Palm Hills Tower",)]
 

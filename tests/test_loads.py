@@ -1,18 +1,23 @@
 """What the load jobs write, refuse and survive."""
 
 from dataclasses import replace
+from datetime import datetime
 from functools import reduce
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, SALES, STRING
+from deedbook.functions.dates import spreadsheet_day
 from deedbook.jobs.daily_run import daily_run
 from deedbook.jobs.load import LoadReport, daily_load, replay_load
-from deedbook.jobs.maintenance import compact_history, truncate_tables
+from deedbook.jobs.maintenance import compact_history, reclaim_storage, repair_history, truncate_tables
 from deedbook.jobs.strict_load import strict_load
 from deedbook.operators.constraints import ConstraintError
+from deedbook.operators.history_analysis import integrity_issues
 from deedbook.operators.model_calls import ModelError
 from tests.samples import RecordingModel, Stopped, day, delivery, stopped_before_publishing
 from tests.support import tuples
@@ -149,3 +154,110 @@ def test_a_replay_takes_no_delivery_twice_until_the_history_is_reset(spark, ware
     assert [replay_load(warehouse, SALES).inserted for _ in range(2)] == [2, 0]
     truncate_tables(warehouse, ["sales_history"])
     assert replay_load(warehouse, SALES).history_rows == 2
+
+
+def test_a_replay_loads_rows_that_land_late_exactly_once(spark, warehouse):
+    landing, history = warehouse.landing(SALES), warehouse.history(SALES)
+    landing.replace(delivery(spark, SALES, 2, {"id": 1, "unit_value": 2.0}, {"id": None}))
+    replay_load(warehouse, SALES)
+    landing.append(delivery(spark, SALES, 2, {"id": 2, "row_no": 300}, {"id": None, "row_no": 301}))
+    landing.append(delivery(spark, SALES, 1, {"id": 1, "unit_value": 1.0}))
+    with stopped_before_publishing("sales_history"), pytest.raises(Stopped):
+        replay_load(warehouse, SALES)
+    reports = [replay_load(warehouse, SALES) for _ in range(2)]
+    assert [(report.landed, report.inserted, report.rejected) for report in reports] == [(3, 2, 1), (0, 0, 0)]
+    assert tuples(history.current(), "src_id", "unit_value") == [(1, 1.0), (2, None)]
+    assert tuples(warehouse.rejected(SALES).read(), "row_no") == [(201,), (301,)]
+    assert integrity_issues(history.read()).isEmpty()
+
+
+def test_the_strict_load_judges_a_delivery_again_when_it_gains_rows(spark, warehouse):
+    landing = warehouse.landing(SALES)
+    landing.replace(delivery(spark, SALES, 1, {"id": 1, "lead_id": None}, {"id": 2, "unit_value": 1.0}))
+    landing.append(delivery(spark, SALES, 2, {"id": 2, "unit_value": 2.0}))
+    strict_load(warehouse, SALES)
+    landing.append(delivery(spark, SALES, 1, {"id": 1, "row_no": 300}))
+    landing.append(delivery(spark, SALES, 2, {"id": 3, "row_no": 301}))
+    for _ in range(2):
+        assert tuples(strict_load(warehouse, SALES), "history_rows", "loaded_at", "status", "rows_inserted") == [
+            (0, day(1), "refused", 0),
+            (1, day(2), "loaded", 1),
+            (3, day(1), "loaded", 2),
+            (4, day(2), "loaded", 1),
+        ]
+    assert integrity_issues(warehouse.history(SALES).read()).isEmpty()
+
+
+@pytest.fixture
+def many_files(spark, warehouse):
+    """A warehouse whose 40 current sales lie in eight files."""
+    daily_load(warehouse, SALES, landing=delivery(spark, SALES, 1, *({"id": key} for key in range(40))))
+    warehouse.history(SALES).replace(warehouse.history(SALES).read().repartitionByRange(8, "src_id"))
+    return warehouse
+
+
+def test_a_change_to_one_key_rewrites_one_file(spark, many_files):
+    history = many_files.history(SALES)
+    for number, key, rewritten in [(2, 3, 1), (3, 33, 1), (4, 99, 0)]:
+        before = set(history.read().inputFiles())
+        report = daily_load(many_files, SALES, landing=delivery(spark, SALES, number, {"id": key, "unit_value": 1.0}))
+        assert len(before - set(history.read().inputFiles())) == rewritten
+        assert report.history_rows == 39 + number
+    assert tuples(history.read(), "id") == [(n,) for n in range(1, 44)]
+    assert integrity_issues(history.read()).isEmpty()
+
+
+def test_every_data_file_is_live_or_listed_and_only_own_ones_are_freed(spark, many_files):
+    def data_files(*paths):
+        return {file for path in map(Path, paths) for file in (path, *path.rglob("*")) if file.suffix == ".parquet"}
+
+    history = many_files.history(SALES)
+    for number in (2, 3):
+        daily_load(many_files, SALES, landing=delivery(spark, SALES, number, {"id": 3, "unit_value": float(number)}))
+    history.draft(history.read())
+    # Stands for an unfinished write of another run.
+    spark.range(1).write.parquet(foreign := f"{history.path}/data/{'0' * 32}")
+    live, rows = {Path(urlparse(file).path) for file in history.read().inputFiles()}, tuples(history.read())
+    assert data_files(*history.unused_folders()) == data_files(history.path) - live
+
+    freed = reclaim_storage(spark, many_files.root)
+    assert freed.files > 0 and freed.size > 0 and freed.left == [foreign]
+    assert data_files(history.path) == live | data_files(foreign)
+    assert tuples(history.read()) == rows
+    assert reclaim_storage(spark, many_files.root).files == 0
+    assert daily_load(many_files, SALES, landing=delivery(spark, SALES, 4, {"id": 3})).inserted == 1
+
+
+def test_views_follow_their_tables_and_each_other(spark, loaded):
+    def sales_counted():
+        return tuples(spark.table("lead_to_sale_summary"), "sales_count")
+
+    loaded.set_up()
+    assert sales_counted() == []
+    daily_load(loaded, LEADS, str.upper, delivery(spark, LEADS, 1, {"id": 1}))
+    assert sales_counted() == [(2,)]
+    daily_load(loaded, SALES)
+    assert sales_counted() == [(3,)]
+    assert not any("expired" in file for file in spark.table("current_sales").inputFiles())
+    loaded.history(SALES).current().limit(1).createOrReplaceTempView("current_sales")
+    assert sales_counted() == [(1,)]
+
+
+def test_a_repair_keeps_the_former_rows_and_a_second_one_writes_nothing(loaded):
+    history = loaded.history(SALES)
+    daily_load(loaded, SALES)
+    history.replace(history.read().withColumn("is_current", F.lit(True)))
+    assert tuples(repair_history(loaded, SALES).where("repaired"), "id") == [(1,)]
+    assert tuples(history.read(), *VERSION) == AFTER_SECOND_DELIVERY
+    assert tuples(loaded.table("sales_before_repair").read(), "id", "is_current") == [(1, True)]
+    repaired = history.version()
+    repair_history(loaded, SALES)
+    assert history.version() == repaired
+
+
+def test_a_load_reads_further_date_layouts_only_where_the_usual_ones_fail(spark, warehouse):
+    texts = ["2025-03-04 10:00:00", "2025-25-04 10:00:00", " 45791 ", "soon"]
+    rows = delivery(spark, SALES, 1, *({"id": n, "date_of_reservation": text} for n, text in enumerate(texts)))
+    daily_load(warehouse, replace(SALES, date_layouts=("yyyy-dd-MM HH:mm:ss", spreadsheet_day)), landing=rows)
+    dates = [date for _, date in tuples(warehouse.history(SALES).read(), "src_id", "date_of_reservation")]
+    assert dates == [datetime(2025, 3, 4, 10), datetime(2025, 4, 25, 10), datetime(2025, 5, 14), None]

@@ -40,10 +40,6 @@ def test_renaming_and_stacking_tables(spark):
     assert tuples(stacked) == [(1, 2, 3, None), (5, None, None, 4)]
 
 
-def test_dropping_repeated_columns(spark):
-    assert records(columns.drop_repeated_columns(spark.sql("SELECT 1 AS a, 2 AS b, 3 AS a"))) == [{"a": 1, "b": 2}]
-
-
 def test_awkward_column_names_are_taken_literally(spark):
     df = frame(spark, [(1, "x", NAN), (2, "x", None), (3, "", 1.0)], "row_no int, `a.b` string, `c d` double")
     assert tuples(dedupe.drop_exact_repeats(df), "row_no") == [(1,), (3,)]

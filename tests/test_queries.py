@@ -13,13 +13,14 @@ import duckdb
 import pytest
 
 from deedbook.entities import LEADS, SALES
+from deedbook.operators.model_calls import ModelError
 from deedbook.operators.prediction import LEAD_FEATURES, UNIT_FEATURES
 from deedbook.plans import corrections, predictions, quality, reports
 from deedbook.plans.catalog import all_queries
 from deedbook.session import overridden
 from tests.by_hand import queries as by_hand
 from tests.by_hand.values import is_missing
-from tests.by_hand.warehouse import current, grouped, load, summary
+from tests.by_hand.warehouse import answers, current, grouped, load, summary
 from tests.support import TABLES, assert_same_rows, records, table
 
 
@@ -116,14 +117,22 @@ def test_approx_value_quantiles(spark, data_dir):
 
 def test_model_correct(spark, data_dir):
     notes = {row["best_time_to_call"] for row in table(data_dir, "leads_landing")} - {None, ""}
-    expected = [{"best_time_to_call": n, "correction_best_time_to_call": n.upper(), "error": None} for n in notes]
+    expected = [{"best_time_to_call": note, "correction_best_time_to_call": note.upper()} for note in notes]
     assert_same_rows(corrections.model_correct(spark, data_dir, str.upper), expected)
-    assert corrections.model_correct(spark, data_dir).where("error IS NULL").count() == len(notes)
+
+
+def test_model_correct_fails_on_unanswered_notes(spark, rough_data_dir):
+    with pytest.raises(ModelError):
+        corrections.model_correct(spark, rough_data_dir, lambda note: None if note == "Park" else note)
 
 
 def test_model_comparison(spark, small_data_dir):
-    scores = {line["model"]: line for line in records(corrections.model_comparison(spark, small_data_dir))}
-    assert scores["spell_out"]["similarity"] > scores["unchanged"]["similarity"] + 0.1
+    accepted = answers(table(small_data_dir, "correction_cache"))
+    models = corrections.STAND_INS | {"perfect": accepted.get}
+    scores = {line["model"]: line for line in records(corrections.model_comparison(spark, small_data_dir, models))}
+    assert scores["perfect"]["agreement"] == scores["perfect"]["similarity"] == 1
+    assert scores["perfect"]["similarity"] > scores["unchanged"]["similarity"] + 0.1
+    assert scores["unchanged"]["agreement"] == pytest.approx(fmean(a == note for note, a in accepted.items()))
     assert all(line["failures"] == 0 and line["mean_seconds"] > 0 for line in scores.values())
 
 

@@ -56,6 +56,26 @@ def test_a_delivery_that_turns_up_late_is_loaded_without_breaking_the_history(wa
     assert integrity_issues(history).isEmpty()
 
 
+def test_a_refused_note_holds_up_no_earlier_delivery(warehouse, inboxes, deliver, tmp_path):
+    deliver(LEADS, 1, {"id": 1, NOTE: "noon"})
+    deliver(LEADS, 2, {"id": 2, NOTE: "dusk"})
+    with pytest.raises(StreamingQueryException, match="no reply"):
+        await_all(stream_history(warehouse, LEADS, inboxes[LEADS], RecordingModel(tmp_path / "a", refuses="Dusk")))
+    assert tuples(warehouse.history(LEADS).read(), NOTE) == [("NOON",)]
+    await_all(stream_history(warehouse, LEADS, inboxes[LEADS], str.upper))
+    assert tuples(warehouse.history(LEADS).read(), NOTE) == [("DUSK",), ("NOON",)]
+    assert warehouse.stage(LEADS, "cleaned").unused_folders() == []
+
+
+def test_the_summary_keeps_the_files_of_untouched_leads(warehouse, inboxes, deliver):
+    files = []
+    for number in (1, 2):
+        deliver(LEADS, number, {"id": number})
+        await_all(*stream_summary(warehouse, inboxes[LEADS], inboxes[SALES], str.upper))
+        files.append(tuples(warehouse.table(SUMMARY_TABLE).read(), "lead_id", "_metadata.file_path"))
+    assert len(files[1]) == 2 and files[1][0] == files[0][0]
+
+
 def test_the_summary_follows_a_sale_that_arrives_early_and_then_moves(warehouse, inboxes, deliver):
     def caught_up():
         await_all(*stream_summary(warehouse, inboxes[LEADS], inboxes[SALES], str.upper))

@@ -5,6 +5,7 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,9 +101,14 @@ def test_csv_keeps_declared_types(spark, tmp_path):
     assert tuples(table.replace(frame(spark, rows, "a bigint, b double, c timestamp_ntz, d boolean")).read()) == rows
 
 
-def test_csv_types_can_be_inferred(spark, tmp_path):
-    (tmp_path / "staff.csv").write_text('id,name,salary\n1,"Ari\nStone",3.4\n')
-    assert tuples(CSV.infer(spark, str(tmp_path))) == [(1, "Ari\nStone", 3.4)]
+@pytest.mark.parametrize("latest", [2, 7, 8, 5000])
+def test_the_latest_version_is_found_in_few_steps(numbers, latest):
+    first = Path(numbers.path, "versions", "0000000001.json")
+    for number in range(2, latest + 1):
+        first.with_stem(f"{number:010d}").write_text(first.read_text())
+    with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as looks:
+        assert numbers.version().number == latest
+    assert 0 < looks.call_count < 30
 
 
 def test_scratch_space_is_below_the_shared_checkpoint_folder(spark):
@@ -116,6 +122,8 @@ def test_only_folders_made_for_the_purpose_are_removed(spark, tmp_path):
     assert not Location(spark, folder).exists()
     with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).created_for_now():
         pass
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).remove_own()
     assert tmp_path.exists()
 
 
