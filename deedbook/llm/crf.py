@@ -4,6 +4,7 @@ Tag 0 is the default: every feature has one weight for each of the other tags. `
 indexes per feature template and one column per token, and ``offsets`` cut the tokens into sequences.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,15 +16,17 @@ from deedbook.llm.fitting import minimize
 
 @dataclass(frozen=True)
 class ChainModel:
-    """Attributes:
-    weights: By feature, and by tag from 1.
-    transitions: By previous and next tag. A sequence is scored as if tag 0 stood before and after it.
+    """The scores of a random field.
+
+    Attributes:
+        weights: By feature, and by tag from 1.
+        transitions: By previous and next tag. A sequence is scored as if tag 0 stood before and after it.
     """
 
     weights: np.ndarray
     transitions: np.ndarray
 
-    def emissions(self, features: np.ndarray) -> np.ndarray:
+    def emissions(self, features: Iterable[np.ndarray]) -> np.ndarray:
         """The score of each tag for each token."""
         return np.pad(sum(self.weights.take(row, axis=0) for row in features), ((0, 0), (1, 0)))
 

@@ -103,11 +103,16 @@ def _secret_in_context(word: str, random: Random) -> tuple[str, str, str]:
 def _look_alike(word: str, random: Random) -> str:
     a, b, c, d = (random.randrange(256) for _ in range(4))
     values = (
-        *(f"v{a % 9}.{b % 30}.{c}", f"20{a % 30:02}-{b % 12 + 1:02}-{c % 28 + 1:02}T{d % 24:02}:30:00Z", f"{a * b * c}"),
-        *(f"{a}.{b}.{c}.{d}", f"{word}.{a}@mail{b % 10}.example.com", f"+{a % 50} ({b + 200}) 555-{c * 30 + 1000}"),
-        *(f"https://{word}.example.org/{a * b}/{word}-{c}.html", f"/usr/lib/{word}{a % 4}/x86_64", f"#{a:02x}{b:02x}ff"),
-        *(f"get{word.title()}ByCustomerId", f"{word.upper()}_MAX_SIZE", f"IMG_{a * b}.jpg", f"{a}x{b}px", f"{a}th"),
-        *(f"{word}{a}", "sha256", "utf8", "H2O", f"ISO{a * 40}", str(uuid.UUID(int=random.getrandbits(128)))),
+        f"v{a % 9}.{b % 30}.{c}",
+        f"20{a % 30:02}-{b % 12 + 1:02}-{c % 28 + 1:02}T{d % 24:02}:30:00Z",
+        f"{a}.{b}.{c}.{d}",
+        f"{word}.{a}@mail{b % 10}.example.com",
+        f"+{a % 50} ({b + 200}) 555-{c * 30 + 1000}",
+        f"https://{word}.example.org/{a * b}/{word}-{c}.html",
+        f"/usr/lib/{word}{a % 4}/x86_64",
+        str(uuid.UUID(int=random.getrandbits(128))),
+        *(f"get{word.title()}ByCustomerId", f"{word.upper()}_MAX_SIZE", f"IMG_{a * b}.jpg", f"{word}{a}"),
+        *(f"{a * b * c}", f"#{a:02x}{b:02x}ff", f"{a}x{b}px", f"{a}th", f"ISO{a * 40}", "sha256", "utf8", "H2O"),
     )
     if random.random() < 0.25:
         return random.choice(_HARMLESS).format(name=_name(SECRET_NAMES, random), word=word)

@@ -4,7 +4,7 @@ A token is a run of letters and digits. It is judged by its shape, by the words,
 by the file it stands in: that file's extension, and how much it looks like configuration.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from deedbook.llm.texts import ALPHANUMERIC, Stretches, TextBatch
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 _TEMPLATE_BITS = 15
+_EXTENSION = r"(?s)^(?:.*\.(\w+)|.*)$"
 _LENGTH_STEPS = (2, 3, 5, 8, 12, 16, 20, 32)
 _LENGTH_CLASSES = np.searchsorted(_LENGTH_STEPS, np.arange(_LENGTH_STEPS[-1] + 1), "right")
 
@@ -36,6 +37,8 @@ def _last_words(names: Iterable[str]) -> np.ndarray:
 
 
 _CLASSES = bytes(map(_byte_classes, range(256)))
+# The bits for lower case, upper case and digit.
+_KINDS = 0b111
 _NAME_ENDINGS = _last_words(SECRET_NAMES)
 
 
@@ -64,11 +67,17 @@ def fit_tagger(examples: Iterable[Example]) -> SecretTagger:
         for span in spans:
             tagged = tags[slice(*(first + np.searchsorted(starts[first:end], span)))]
             tagged[:1], tagged[1:] = BEGIN, INSIDE
-    features = _features(batch, tokens, pa.array(file_names))
+    features = np.stack(list(_features(batch, tokens, pa.array(file_names))))
     return SecretTagger(fit_chain(features, tags, tokens.offsets, len(features) << _TEMPLATE_BITS, tag_count=3))
 
 
-def _features(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> np.ndarray:
+def _features(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> Iterator[np.ndarray]:
+    """For each template, the weight index of every token."""
+    for number, values in enumerate(_templates(batch, tokens, file_names)):
+        yield buckets_of(values, _TEMPLATE_BITS) + (number << _TEMPLATE_BITS)
+
+
+def _templates(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> Iterator[np.ndarray]:
     has_tokens = tokens.per_text > 0
     first, last = tokens.offsets[:-1][has_tokens], tokens.offsets[1:][has_tokens] - 1
 
@@ -77,36 +86,38 @@ def _features(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> np.n
         moved[last if step > 0 else first] = 0
         return moved
 
-    shape, word, before = _shapes(batch, tokens), batch.hashes(tokens, fold_case=True), _gaps(batch, tokens)
-    before[first] = 0
-    previous_word, previous_shape = neighbour(word, -1), neighbour(shape, -1)
-    earlier_word, after, next_shape = neighbour(previous_word, -1), neighbour(before, 1), neighbour(shape, 1)
-    file = _file_kinds(batch, tokens, file_names)[owners_of(tokens.offsets)]
+    def pair(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return one * GOLDEN + other
+
     # The parts of a shape also count on their own, which covers shapes that no example had.
-    length, mixing = shape >> 5 & 15, shape >> 9
-    pairs = (before, shape), (before, previous_word), (before, previous_shape), (after, next_shape), (file, shape)
-    name_before = neighbour(np.isin(word, _NAME_ENDINGS).astype(np.uint64), -1)
+    classes, length, mixing = _shapes(batch, tokens)
+    shape = classes | length << 5 | mixing << 9
+    yield from (shape, length, mixing, neighbour(shape, -1), neighbour(shape, 1))
+    yield pair(_file_kinds(batch, tokens, file_names)[owners_of(tokens.offsets)], shape)
+
+    before = _gaps(batch, tokens)
+    before[first] = 0
+    after = neighbour(before, 1)
+    yield from (before, after, pair(before, shape))
+    yield from (pair(before, neighbour(shape, -1)), pair(after, neighbour(shape, 1)))
+
+    word = batch.hashes(tokens, fold_case=True)
+    previous_word = neighbour(word, -1)
+    yield from (word, previous_word, neighbour(previous_word, -1), neighbour(word, 1), pair(before, previous_word))
+
+    name_before = np.isin(previous_word, _NAME_ENDINGS).astype(np.uint64)
     name_near = name_before | neighbour(name_before, -1) << 1
-    pairs += (name_near, before), (np.minimum(name_near, 1) << 5 | shape & 7, after)
-    templates = (
-        *(shape, length, mixing, previous_shape, next_shape, before, after),
-        *(word, previous_word, earlier_word, neighbour(word, 1)),
-        *(one * GOLDEN + other for one, other in pairs),
-    )
-    features = np.empty((len(templates), len(word)), np.int64)
-    for row, values in enumerate(templates):
-        np.add(buckets_of(values, _TEMPLATE_BITS), row << _TEMPLATE_BITS, out=features[row])
-    return features
-
-
-def _shapes(batch: TextBatch, tokens: Stretches) -> np.ndarray:
+    yield from (pair(name_near, before), pair(np.minimum(name_near, 1) << 3 | classes & _KINDS, after))
+
+
+def _shapes(batch: TextBatch, tokens: Stretches) -> list[np.ndarray]:
     """Which kinds of character each token has, how long it is, and how often it switches between the kinds."""
     classes = batch.translated(_CLASSES)
-    kinds = classes & 7
+    kinds = classes & _KINDS
     switch_places = np.flatnonzero((kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0))
     switches = np.bincount(np.searchsorted(tokens.ends, switch_places), minlength=len(tokens.ends))
     length, mixing = (_LENGTH_CLASSES.take(counts, mode="clip") for counts in (tokens.lengths, np.minimum(switches, 8)))
-    return (np.bitwise_or.reduceat(classes, tokens.starts) | length << 5 | mixing << 9).view(np.uint64)
+    return [part.astype(np.uint64) for part in (np.bitwise_or.reduceat(classes, tokens.starts), length, mixing)]
 
 
 def _gaps(batch: TextBatch, tokens: Stretches) -> np.ndarray:
@@ -117,6 +128,6 @@ def _gaps(batch: TextBatch, tokens: Stretches) -> np.ndarray:
 
 
 def _file_kinds(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> np.ndarray:
-    extensions = TextBatch(pc.replace_substring_regex(file_names, r"(?s)^(?:.*\.(\w+)|.*)$", r".\1", max_replacements=1))
+    extensions = TextBatch(pc.replace_substring_regex(file_names, _EXTENSION, r".\1", max_replacements=1))
     assignments = np.searchsorted([0.02, 0.1, 0.3], batch.count(b"=:") / (tokens.per_text + 50))
     return extensions.hashes(extensions.lines(), fold_case=True) + assignments.astype(np.uint64)
