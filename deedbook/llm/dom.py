@@ -85,7 +85,7 @@ def parse(page: str) -> Element:
 def _describe(tag: str, attributes: str) -> tuple[str, set[str]]:
     """An element's label, and the words by which its markup marks it as furniture."""
     marks = {tag} & _FURNITURE
-    if not re.search("class|id|role|style", attributes := attributes.lower()):
+    if not re.search("class|role|style|hidden|id", attributes := attributes.lower()):
         return tag, marks
     values = dict(_ATTRIBUTE.findall(attributes))
     names = re.findall("[a-z]+", f"{values.get('class', '')} {values.get('role', '')}")

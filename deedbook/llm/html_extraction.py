@@ -24,6 +24,7 @@ from deedbook.sources.scratch import materialize
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 4
 # Elements that are parts of an article, and never the container of a whole one.
 _PARTS = {"p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dd", "dt", "dl", "blockquote", "header"}
+_LANDMARK_WEIGHT = 3
 _OBSERVATIONS = ("host", "version", "key", "slot", "weight")
 
 
@@ -103,13 +104,13 @@ def _observe(documents: pa.Array, exemplars: pa.Array, hosts: pa.Array) -> Colum
         version = slot_key(0, "\n".join(text for _, _, text in blocks))
         sharing = Counter(container.slot for container in {container for _, container, _ in blocks})
         for holder, container, text in blocks:
-            weight = len(text) // sharing[container.slot]
+            weight = _weight(container, text) // sharing[container.slot]
             rows.append((host, version, slot_key(holder.slot, text), container.slot, weight))
     return {name: [row[at] for row in rows] for at, name in enumerate(_OBSERVATIONS)}
 
 
 def _container(element: Element) -> Element:
-    """The element that a block's siblings lie in. One that holds nothing but that block is itself a paragraph."""
+    """The element that a block's siblings lie in. An unnamed one that holds only text is itself a paragraph."""
     while element.parent and element.tag not in ("article", "main"):
         if element.tag not in _PARTS and (element.elements or element.label != element.tag):
             break
@@ -117,10 +118,16 @@ def _container(element: Element) -> Element:
     return element
 
 
+def _weight(container: Element, text: str) -> int:
+    """Text beside the headline, or in an element that calls itself the article, counts several times."""
+    return len(text) * (_LANDMARK_WEIGHT if container.landmarks and container.parent else 1)
+
+
 def _main_text(root: Element, template: Container[int], content_slot: int | None) -> str:
     weights: Counter[Element] = Counter()
     for holder, text in root.blocks():
-        weights[_container(holder)] += len(text) * (slot_key(holder.slot, text) not in template)
+        container = _container(holder)
+        weights[container] += 0 if slot_key(holder.slot, text) in template else _weight(container, text)
     if not weights:
         return ""
     core = max(weights, key=lambda container: (container.slot == content_slot, weights[container]))
