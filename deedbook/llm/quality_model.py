@@ -23,10 +23,12 @@ _CHARACTER_WEIGHT = 4
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Attributes:
-    weights: One per hash bucket, and the intercept last.
-    calibration: Turns a margin into a probability.
-    prior: The share of good documents among the examples, which the probabilities assume.
+    """A fitted classifier, of about one megabyte.
+
+    Attributes:
+        weights: One per hash bucket, and the intercept last.
+        calibration: Turns a margin into a probability.
+        prior: The share of good documents among the examples, which the probabilities assume.
     """
 
     weights: np.ndarray

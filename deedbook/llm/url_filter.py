@@ -38,11 +38,13 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Propagation:
-    """Attributes:
-    damping: The share of its score that a host passes on, divided evenly among its neighbours.
-    min_distrust: A host is blocked if its distrust reaches this and exceeds its trust. A seed starts with 1, so the
-        threshold means the same in a graph of any size.
-    tolerance: Iteration ends when it changes the scores by less than this share of their sum.
+    """How scores spread, and when they block a host.
+
+    Attributes:
+        damping: The share of its score that a host passes on, divided evenly among its neighbours.
+        min_distrust: A host is blocked if its distrust reaches this and exceeds its trust. A seed starts with 1, so
+            the threshold means the same in a graph of any size.
+        tolerance: Iteration ends when it changes the scores by less than this share of their sum.
     """
 
     damping: float = 0.85
@@ -99,8 +101,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     """
     if not 0 <= propagation.damping < 1:
         raise ValueError("The damping must be at least 0 and below 1")
-    forwards = edges.select(F.lit(ALLOW).alias("verdict"), F.col("source").alias("host"), F.col("target").alias("to"))
-    both_ways = materialize(forwards).transform(lambda e: e.union(e.select(F.lit(BLOCK), "to", "host")))
+    links = materialize(edges.selectExpr("source AS host", "target AS to"))
+    both_ways = links.withColumn("verdict", F.lit(ALLOW)).union(links.select("to", "host", F.lit(BLOCK)))
     keys = ["verdict", "host"]
     degrees = both_ways.groupBy(*keys).agg((propagation.damping / F.count("*")).alias("share"))
     routes = materialize(lookup(both_ways, degrees, keys, "inner"))

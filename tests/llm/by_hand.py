@@ -89,8 +89,8 @@ def pattern_secrets(text):
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 18],
         "hex": [match for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 16],
     }
-    spans = sorted((m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, kind in enumerate(found) for m in found[kind])
-    digest = sha256(",".join(span for _, _, span in spans).encode()).hexdigest()
+    spans = sorted((match.start(), rank, match.end(), kind) for rank, kind in enumerate(found) for match in found[kind])
+    digest = sha256(",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans).encode()).hexdigest()
     return {f"n_{kind}": len(matches) for kind, matches in found.items()} | {"base_sha256": digest}
 
 

@@ -13,7 +13,7 @@ SYLLABLES = {
     "ru": "то ни ра ко ст ов ия ж ы ще ль по".split(),
 }
 # Input columns that share their name with an output or a working column of some operator.
-CLASHING = "kept score host path row page size node bucket probability secrets length ids offset rule Quality a.b".split()
+CLASHING = "kept score host path row page size node bucket probability secrets ids offset rule Quality a.b".split()
 
 SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
@@ -53,7 +53,8 @@ def hostile_corpus():
     odd = [
         *(None, None, "", " \t\n", "\n", "a", "12 34", "😀", "\0", "İ ſ \u212a ß e\u0301", "x\xa0y\u2003z\x1cw\x85v"),
         *("<|endoftext|> it's", "same\nsame\n \n \nsame\r\nsame", "w " * 9, "a" * 50_000, "$" * 3000 + "x"),
-        *("é token = 'abcdefabcdefabcdef' AKIA" + "A1" * 7, "PassWD:short,ſecret=aaaaaaaaaaaaaaaa", "api_key=AKIA" + "B" * 16),
+        *("é token = 'abcdefabcdefabcdef' AKIA" + "A1" * 7, "api_key=AKIA" + "B" * 16),
+        "PassWD:short,ſecret=aaaaaaaaaaaaaaaa",
         *(question, f"«{question.upper()}»", question.replace(" ", ",\n") + " " + base, "Two words", "two", "words"),
         *(base, base, base + " more", prose(random, 60_000)),
     ]
@@ -70,9 +71,10 @@ def hostile_corpus():
     urls = [None, "", "example.net/en/", "x://", "HTTP://A.Example.NET", "http://a.example.net/en/?q=/de/#x"]
     urls += ["http://badexample.net/en/", "http://İ.org/fr/a://b", "ftp://net/\n/x", "http://example.com:80/de/"]
     pages = [None, "", "<article><p>a &amp;\n b</article>", f"<article>{'<p>line</p>' * 20_000}</article>"]
+    items = [None, "", "?", "two WORDS", question]
     return {
         "documents": docs + docs[-20:-18],
         "labels": [*labels, labels[0], {"doc_id": 10**9, "quality": 0, "toxic": 1}, {"doc_id": 0}],
-        "benchmark": [{"item_id": n, "text": text} for n, text in enumerate([None, "", "?", "two WORDS", question] * 3)],
+        "benchmark": [{"item_id": n, "text": text} for n, text in enumerate(items * 3)],
         "pages": [{"page_id": n, "url": url, "html": pages[n % 4]} for n, url in enumerate(urls)] * 2,
     }

@@ -11,7 +11,7 @@ def test_passages_point_into_the_original_text(spark):
     benchmark = frame(spark, [(7, "What is é, here?", "Forty two")], "item_id int, question string, answer string")
     text = "😀 …so: WHAT  is\n(é) here -- forty-two! Forty twofold."
     (found,) = records(find_contamination(documents(spark, [text]), benchmark, fields=["question", "answer"]))
-    assert [text[passage["start"] : passage["end"]] for passage in found["passages"]] == ["WHAT  is\n(é) here", "forty-two"]
+    assert [text[span["start"] : span["end"]] for span in found["passages"]] == ["WHAT  is\n(é) here", "forty-two"]
     assert (found["n_hit"], found["item_ids"]) == (6, ["7"])
 
 

@@ -30,10 +30,12 @@ def stage_outputs(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def result_of(request, spark, corpus_dir):
-    """Each test is named after its query. On small tables most of the time goes into planning, so several run at once."""
+    """Each test is named after its query. On small tables most time goes into planning, so several run at once."""
 
     def run(name):
-        return stage_outputs(spark, corpus_dir) if name == "pipeline" else records(getattr(queries, name)(spark, corpus_dir))
+        if name == "pipeline":
+            return stage_outputs(spark, corpus_dir)
+        return records(getattr(queries, name)(spark, corpus_dir))
 
     names = {test.originalname.removeprefix("test_") for test in request.session.items if test.module is request.module}
     with ThreadPoolExecutor(4) as pool:
@@ -141,7 +143,8 @@ def test_packed_sequences(tokenizer_dir, rows, docs):
 
 def test_document_languages(rows, docs):
     for row, doc in paired(rows, docs):
-        assert (row["held_out"], row["lang_pred"] != "und") == (is_held_out(doc), any(map(str.isalpha, doc["text"] or "")))
+        assert row["held_out"] == is_held_out(doc)
+        assert (row["lang_pred"] != "und") == any(map(str.isalpha, doc["text"] or ""))
         assert 0 <= row["score"] <= 1
     unseen = [row["lang_pred"] == doc["lang"] for row, doc in paired(rows, docs) if row["held_out"] and doc["lang"]]
     assert fmean(unseen or [1]) >= 0.97

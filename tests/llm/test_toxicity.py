@@ -25,7 +25,7 @@ def sentence(random, *extra):
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(0)
-    docs = documents(spark, [sentence(random, *random.sample(INSULTS, (n % 4 == 0) + (n % 8 == 0))) for n in range(400)])
+    docs = documents(spark, [sentence(random, *random.sample(INSULTS, n)) for n in [2, 0, 0, 0, 1, 0, 0, 0] * 50])
     return fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
 
 
