@@ -23,7 +23,7 @@ from deedbook.operators.cleaning import clean_rows, tidy_values_of
 from deedbook.operators.constraints import broken_constraints, is_filled, require_columns
 from deedbook.operators.correction import apply_corrections
 from deedbook.operators.merge import Revision, open_versions
-from deedbook.operators.spread import spread
+from deedbook.operators.spread import spread, unshuffled_if_tiny
 from deedbook.sources.formats import PARQUET
 from deedbook.sources.history_table import StoredHistory
 from deedbook.sources.scratch import short_lived_folder
@@ -98,9 +98,10 @@ def deliveries_of(spark: SparkSession, rows: DataFrame) -> Iterator[list[Batch]]
     """
     labelled = rows.withColumn("_delivery", F.translate(F.col("loaded_at").cast("string"), " -:", "T"))
     with short_lived_folder(spark, "deliveries") as scratch:
+        folders = PARQUET.write(labelled, f"{scratch}/rows", "_delivery").partitions()
         batches = [
-            Batch(PARQUET.read(spark, [folder], rows.schema), datetime.fromisoformat(label), label)
-            for label, folder in PARQUET.write(labelled, f"{scratch}/rows", "_delivery").partitions().items()
+            Batch(unshuffled_if_tiny(PARQUET.read(spark, [folder], rows.schema)), datetime.fromisoformat(label), label)
+            for label, folder in folders.items()
         ]
         yield sorted(batches, key=lambda batch: batch.as_of)
 

@@ -19,6 +19,7 @@ from deedbook.operators.constraints import require_columns
 from deedbook.operators.joins import lookup
 from deedbook.operators.keys import next_surrogate_id, number_rows
 from deedbook.operators.ordered import Ordered, following, position, previous
+from deedbook.operators.spread import unshuffled_if_tiny
 from deedbook.operators.versions import END, KEYS, START, VALIDITY, attributes_of, current_rows
 from deedbook.sources.formats import Written
 from deedbook.sources.scratch import write_scratch
@@ -82,7 +83,7 @@ def open_versions(
     """
     stored = store(delta, expired=F.expr("coalesce(sum(current_rows), 0)"))
     validity = {START: moment(as_of), END: F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}
-    versions = stored.read().drop("current_rows").withColumns(validity)
+    versions = unshuffled_if_tiny(stored.read()).drop("current_rows").withColumns(validity)
     closings = versions.select("src_id", F.col(START).alias("closed_at"))
     inserted = _with_ids(versions, stored.rows, history, order, highest_id)
     return Revision(inserted, closings, stored.rows, stored.metrics["expired"])

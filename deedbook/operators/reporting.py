@@ -25,8 +25,8 @@ MEANS = {
     "avg_variance_value": "actual_value - expected_value",
 }
 
-# A lead's ids are deduplicated, sorted and rendered in ranges of 65,536, which spread over the cluster. All that is left
-# for one task is to join the rendered ranges into the single value that the report asks for.
+# A lead's ids are deduplicated, sorted and rendered in ranges of 65,536, which spread over the cluster. All that is
+# left for one task is to join the rendered ranges into the single value that the report asks for.
 _SALES_PER_LEAD = f"""
     SELECT lead_id,
            '[' || array_join(sort_array(collect_list(struct(id_range, ids))).ids, ',') || ']' AS sales_ids,

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 # A Parquet row group is read by a single task, and in a table of several it is rarely smaller than this.
 _ROW_GROUP_BYTES = 32 << 20
 _MIN_TASK_BYTES = 64 << 10
+# One task gets through this much sooner than several could exchange it.
+TINY_BYTES = 4 << 20
 
 
 def stored_bytes(df: DataFrame) -> int:
@@ -22,6 +24,11 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if is_cramped else table
 
 
+def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
+    """Read a stored table of a few megabytes in one task, so that grouping it takes no shuffle."""
+    return table.coalesce(1) if stored_bytes(table) <= TINY_BYTES else table
+
+
 def over_all_cores(values: DataFrame) -> DataFrame:
     """Shuffle the result of an aggregation over the cores. Judging by its bytes, Spark might leave it to one task."""
     return values.repartition(values.sparkSession.sparkContext.defaultParallelism)

@@ -60,10 +60,9 @@ def csv_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def cells(folder: str) -> DataFrame:
         table = ingest_csv_inferred(warehouse, folder, unpack_csv_files(spark, data_dir, folder))
-        described = [F.when(column(field.name).isNotNull(), _cell(field)) for field in table.schema.fields[2:]]
-        no_cell = F.when(F.lit(False), _cell(StructField("_file", StringType(), metadata={"header": ""})))
         place = file_id_of("_file").alias("file_id"), F.col("_record_no").alias("record_no")
-        return table.select(F.lit(folder).alias("folder"), *place, F.inline(F.array_compact(F.array(no_cell, *described))))
+        all_cells = table.select(F.lit(folder).alias("folder"), *place, F.inline(F.array(*map(_cell, table.schema))))
+        return all_cells.dropna(subset="column_name").dropna("all", subset=[f"{kind}_value" for kind in _CELL_TYPES])
 
     return union_by_name(run_together(spark, partial(cells, "sales"), partial(cells, "cache")))
 
@@ -83,4 +82,4 @@ def _ingested(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 def _cell(field: StructField) -> Column:
     kind = field.dataType.simpleString()
     values = ((column(field.name) if t == kind else F.lit(None).cast(t)).alias(f"{t}_value") for t in _CELL_TYPES)
-    return F.struct(F.lit(field.metadata["header"]).alias("column_name"), F.lit(kind).alias("data_type"), *values)
+    return F.struct(F.lit(field.metadata.get("header")).alias("column_name"), F.lit(kind).alias("data_type"), *values)

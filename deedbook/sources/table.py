@@ -150,7 +150,7 @@ class Table:
         return part.startswith(f"{self.path}/data/")
 
     def unused_folders(self) -> list[str]:
-        """The folders, and files in partly used folders, that the table once wrote but its latest version does not read.
+        """The folders, and files in partly used folders, that the table wrote but its latest version does not read.
 
         They are superseded, or left by a failed or running write.
         """

@@ -16,6 +16,7 @@ from deedbook.models import Model
 from deedbook.operators.changes import MAX_BROADCAST_KEYS
 from deedbook.operators.merge import Revision
 from deedbook.operators.reporting import lead_to_sale_summary
+from deedbook.operators.spread import unshuffled_if_tiny
 from deedbook.operators.versions import under_business_key
 from deedbook.sources.rewrite import split_by_keys
 from deedbook.sources.table import Version
@@ -47,7 +48,8 @@ def refresh_summary(warehouse: Warehouse) -> None:
     base, leads_version, sales_version = table.version(), leads.version(), sales.version()
     reflects = {LEADS.name: leads_version.number, SALES.name: sales_version.number}
     if base.notes != reflects:
-        summary = lead_to_sale_summary(leads.current(leads_version), under_business_key(sales.current(sales_version)))
+        lead_rows, sale_rows = map(unshuffled_if_tiny, (leads.current(leads_version), sales.current(sales_version)))
+        summary = lead_to_sale_summary(lead_rows, under_business_key(sale_rows))
         table.publish(base, {"all": table.draft(summary).folder}, summary.schema, reflects)
 
 

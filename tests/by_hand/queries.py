@@ -299,7 +299,8 @@ def csv_ingest_inferred(data):
         for file_id, number, text in column:
             if (value := readers[kind](text)) is not None:
                 place = {"folder": folder, "file_id": file_id, "record_no": number, "column_name": name}
-                cells.append(place | {"data_type": kind} | {f"{k}_value": value if k == kind else None for k in readers})
+                by_type = {f"{other}_value": value if other == kind else None for other in readers}
+                cells.append(place | {"data_type": kind} | by_type)
     return cells
 
 

@@ -68,6 +68,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr("deedbook.operators.recurring.MIN_CELLS", 1)
     monkeypatch.setattr("deedbook.operators.recurring.DICTIONARY_BYTES", 550)
     monkeypatch.setattr("deedbook.operators.changes.SMALL_BATCH_RATIO", 0)
+    monkeypatch.setattr("deedbook.operators.spread.TINY_BYTES", 0)
     monkeypatch.setattr("deedbook.operators.as_of.SHORT_HISTORY", 3)
     monkeypatch.setattr("deedbook.sources.csv_folder.WHOLE_FILE_BYTES", 60)
 
