@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.frames import portions, whole_text
+from deedbook.llm.frames import portions, use_small_batches, whole_text
 from deedbook.llm.texts import TextBatch
 
 ORDER, SYMBOL_BITS = 4, 5
@@ -63,6 +63,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"gram": seen, "n": totals[seen]})
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "gram long, n long")
     table = partial.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CONTEXTS << SYMBOL_BITS)

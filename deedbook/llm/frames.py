@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
@@ -19,6 +19,7 @@ from deedbook.sources.scratch import write_scratch
 PORTION_BYTES = 1 << 18
 # What a row costs besides its text, so that a portion of tiny texts is bounded too.
 _ROW_BYTES = 256
+ARROW_BATCH_BYTES = 4 << 20
 BROADCAST_BYTES = 16 << 20
 
 Columns = Mapping[str, Any]
@@ -29,6 +30,15 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Both the JVM and the Python worker hold on to several times the largest batch, outside the executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(ARROW_BATCH_BYTES)))
+
+
 def portions(rows: pa.RecordBatch, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices that hold about ``size`` bytes or elements in their first column. A row is never split."""
     first = rows.column(0)
@@ -44,6 +54,7 @@ def with_computed(df: DataFrame, schema: str, compute: Callable[..., Columns], *
 
     Only the inputs travel to Python. Columns of ``df`` that have the same name as a new one are replaced.
     """
+    use_small_batches(df.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -61,6 +72,7 @@ def with_computed(df: DataFrame, schema: str, compute: Callable[..., Columns], *
 
 def map_portions(df: DataFrame, schema: str, compute: Callable[..., Columns], size: int = PORTION_BYTES) -> DataFrame:
     """Replace the rows of ``df`` by any number of rows that ``compute`` derives from one Arrow array per column."""
+    use_small_batches(df.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,11 +99,12 @@ class _Stock:
 
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     """The shard's rows arrive with the shard's first ``sequence_id``."""
-    shard = shard.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
+    by_length = pc.sort_indices(shard, [(name, "ascending") for name in ("length", "doc_id", "piece")])
     bins = list(best_two_fit(shard["length"].to_numpy(), capacity))
     lengths, bounds = np.concatenate(bins), offsets_of([len(content) for content in bins])
     numbers, filled = owners_of(bounds), offsets_of(lengths)
     # The n-th place of a length goes to the n-th piece of that length.
-    placed = shard.take(np.argsort(np.argsort(lengths, kind="stable"))).drop_columns(["sequence_id", "offset"])
+    in_place = by_length.take(np.argsort(np.argsort(lengths, kind="stable")))
+    placed = shard.drop_columns(["sequence_id", "offset"]).take(in_place)
     placed = placed.append_column("sequence_id", [numbers + shard["sequence_id"][0].as_py()])
     return placed.append_column("offset", [filled[:-1] - filled[bounds[numbers]]])

@@ -17,8 +17,8 @@ from deedbook.llm.frames import Columns, map_portions, whole_text
 from deedbook.llm.texts import Stretches, TextBatch
 from deedbook.operators.spread import stored_bytes
 
-# A task's memory of encoded words takes at most 128 MB. It pays off in tasks that read about TASK_BYTES of files.
-MEMORY_BITS, MEMORY_IDS = 22, 16 << 20
+# A task's memory of encoded words takes at most 96 MB. It pays off in tasks that read about TASK_BYTES of files.
+MEMORY_BITS, MEMORY_IDS = 21, 16 << 20
 TASK_BYTES = 128 << 20
 
 # Splitters that drop white space and part a letter from these marks, and normalisers that never look across either.
