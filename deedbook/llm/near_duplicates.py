@@ -140,7 +140,8 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 def _links_to_pivots(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
     sizes_allow = similarity.reached(F.col("least_size"), F.col("least_size"), F.col("size"))
     pairs = members.where((F.col("node") != F.col("pivot")) & sizes_allow).select("node", "pivot").distinct()
-    both = lookup(lookup(pairs, shingles.toDF("pivot", "others"), ["pivot"], "inner"), shingles, ["node"], "inner")
+    # The pairs get their own shingles first, so that Spark, which goes by bytes, sees how far to split a hot pivot.
+    both = lookup(lookup(pairs, shingles, ["node"], "inner"), shingles.toDF("pivot", "others"), ["pivot"], "inner")
     overlap = F.size(F.array_intersect("shingles", "others"))
     # The same test as ``reached``, rearranged to intersect only once.
     needed = (F.size("shingles") + F.size("others")) * similarity.threshold / (1 + similarity.threshold)
