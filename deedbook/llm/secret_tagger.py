@@ -107,7 +107,9 @@ def _templates(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> Ite
 
     name_before = np.isin(previous_word, _NAME_ENDINGS).astype(np.uint64)
     name_near = name_before | neighbour(name_before, -1) << 1
-    yield from (pair(name_near, before), pair(np.minimum(name_near, 1) << 3 | classes & _KINDS, after))
+    # What is tied to the token by a single sign belongs with it, as in a password.
+    tied_kinds = neighbour(classes & _KINDS, 1) * ((after > ord(" ")) & (after < 128))
+    yield from (pair(name_near, before), pair(np.minimum(name_near, 1), classes & _KINDS | tied_kinds))
 
 
 def _shapes(batch: TextBatch, tokens: Stretches) -> list[np.ndarray]:
