@@ -42,3 +42,11 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, model):
 def test_a_tie_goes_to_the_first_language(spark, model):
     undecided = replace(model, output=0 * model.output, output_bias=0 * model.output_bias)
     assert tuples(identify_languages(documents(spark, ["text"]), undecided), "lang_pred") == [("de",)]
+
+
+def test_a_fitted_model_applies_to_a_stream(spark, model, tmp_path):
+    arriving, identified = str(tmp_path / "arriving"), str(tmp_path / "identified")
+    documents(spark, [prose(Random(0), 30, "de")]).write.parquet(arriving)
+    stream = identify_languages(spark.readStream.schema("text string").parquet(arriving), model).writeStream
+    stream.trigger(availableNow=True).start(identified, checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    assert tuples(spark.read.parquet(identified), "lang_pred") == [("de",)]
