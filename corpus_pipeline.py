@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and ``benchmark``
-tables. All but the last return the columns that they were given. An empty table passes through every stage as empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``, their ``labels``
+and the ``benchmark``. All but the last return the columns that they were given, whatever their names. An empty table
+passes through every stage as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from deedbook.sources.scratch import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and blank texts included. Repeated rows share their verdict."""
-    model = fit_quality_model(docs, read_input(spark, sf_dir, "labels"))
+    model = fit_quality_model(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "labels"))
     return drop_low_quality(spread(docs), model, host=F.col("source"), path=F.col("lang"))
 
 
