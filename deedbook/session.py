@@ -45,6 +45,6 @@ def with_own_views(spark: SparkSession) -> SparkSession:
     """A session with the same settings, whose temporary views neither disturb those of ``spark`` nor are disturbed."""
     own = spark.newSession()
     for name, value in spark.conf.getAll.items():
-        if own.conf.isModifiable(name) or name == "spark.checkpoint.dir" and own.conf.get(name, None) != value:
+        if own.conf.get(name, None) != value:
             own.conf.set(name, value)
     return own
