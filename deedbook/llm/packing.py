@@ -32,9 +32,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if written.metrics["unfit"]:
         raise ValueError(f"{written.metrics['unfit']} pieces have no length between 1 and {capacity}")
     shards = math.ceil(max(1, (written.metrics["tokens"] or 0) / SHARD_TOKENS, written.rows / SHARD_PIECES))
-    first_of_shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), shards) * (1 << 32)
-    dealt = written.read().withColumns({"sequence_id": first_of_shard, "offset": F.lit(None).cast("long")})
-    return dealt.groupBy("sequence_id").applyInArrow(lambda shard: _pack_shard(shard, capacity), dealt.schema)
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), shards).cast("int")
+    # Hashing the shards' numbers would give some tasks several times their share.
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = written.read().withColumn("sequence_id", shard).repartitionById(tasks, "sequence_id")
+    schema = written.schema.toNullable().add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy("sequence_id").applyInArrow(lambda rows: _pack_shard(rows, capacity), schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -98,13 +101,13 @@ class _Stock:
 
 
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
-    """The shard's rows arrive with the shard's first ``sequence_id``."""
+    """The shard's rows arrive with its number as their ``sequence_id``, and keep that in the upper 32 bits."""
     by_length = pc.sort_indices(shard, [(name, "ascending") for name in ("length", "doc_id", "piece")])
     bins = list(best_two_fit(shard["length"].to_numpy(), capacity))
     lengths, bounds = np.concatenate(bins), offsets_of([len(content) for content in bins])
     numbers, filled = owners_of(bounds), offsets_of(lengths)
     # The n-th place of a length goes to the n-th piece of that length.
     in_place = by_length.take(np.argsort(np.argsort(lengths, kind="stable")))
-    placed = shard.drop_columns(["sequence_id", "offset"]).take(in_place)
-    placed = placed.append_column("sequence_id", [numbers + shard["sequence_id"][0].as_py()])
+    placed = shard.drop_columns("sequence_id").take(in_place)
+    placed = placed.append_column("sequence_id", [numbers + (shard["sequence_id"][0].as_py() << 32)])
     return placed.append_column("offset", [filled[:-1] - filled[bounds[numbers]]])

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from deedbook.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from deedbook.llm.tokens import encodes_word_by_word, token_pieces
 from tests.llm.corpus import documents, prose
-from tests.support import frame, records, tuples
+from tests.support import executed_plan, frame, records, tuples
 
 
 def test_two_pieces_replace_the_shortest_where_greedy_filling_would_need_another_bin():
@@ -51,8 +51,10 @@ def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer_dir, m
     assert max(map(len, sequences.values())) == 64
 
 
-def test_packing_does_not_depend_on_partitioning_and_refuses_what_cannot_fit(spark):
+def test_packing_does_not_depend_on_partitioning_and_refuses_what_cannot_fit(spark, monkeypatch):
+    monkeypatch.setattr("deedbook.llm.packing.SHARD_PIECES", 100)
     pieces = frame(spark, [(n, 0, n % 9 + 1) for n in range(300)], "doc_id long, piece int, length long")
     assert tuples(pack_pieces(pieces.repartition(7), 10)) == tuples(pack_pieces(pieces.coalesce(1), 10))
+    assert executed_plan(pack_pieces(pieces, 10)).count("Exchange") == 1
     with pytest.raises(ValueError, match="between 1 and 8"):
         pack_pieces(pieces, 8)
