@@ -1,12 +1,18 @@
 """Finding benchmark questions and answers in documents with an Aho-Corasick automaton.
 
 Both sides are normalised alike: A-Z is lower-cased, and a word is a run of digits, letters and anything beyond ASCII.
-The automaton holds every window of consecutive words of every item, so one scan of a text finds them all.
+Two things keep the automaton small enough to hold a whole suite of benchmarks, so that one scan of a text serves all:
+
+- It reads one symbol per word, not one per character.
+- It holds each item once, cut into consecutive *anchors* of half a window, rather than all its overlapping windows.
+  Every window contains a whole anchor, so none is missed.
+
+The few windows around each match are then confirmed by a 64-bit digest of their words.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -14,19 +20,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.arrays import offsets_of
-from deedbook.llm.frames import Columns, join_side, whole_text, with_computed
+from deedbook.llm.arrays import combine, expand, find, offsets_of, owners_of, positions_in
+from deedbook.llm.frames import Columns, join_side, portions, whole_text, with_computed
 from deedbook.llm.texts import ALPHANUMERIC, Stretches, TextBatch
 from deedbook.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-# An automaton takes about 500 bytes of a task's memory for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 512 << 10
+# The automaton and the digests take about ten bytes of a task's memory for each byte of benchmark text.
+AUTOMATON_TEXT_BYTES = 32 << 20
 
 _PASSAGES = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"n_words long, item_ids array<string>, passages {_PASSAGES}"
-_NORMAL_FORM = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256)).lower()
+# A state's transitions are searched one by one, so the alphabet is small: the 64 characters from "0" on.
+_SYMBOL_BITS = 6
 
 
 def find_contamination(
@@ -74,55 +81,86 @@ def _blocks(benchmark: DataFrame, fields: Sequence[str], block_bytes: int) -> It
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()
 
 
-def _normalised(batch: TextBatch) -> tuple[str, Stretches, np.ndarray]:
-    """All words with one space around each, one character per byte; the words; and the places of the spaces."""
+def _normalised(batch: TextBatch) -> tuple[Stretches, np.ndarray, str]:
+    """The words, their hashes regardless of case, and their symbols, which are the leading bits of those."""
     words = batch.words(ALPHANUMERIC)
-    folded = batch.translated(_NORMAL_FORM)
-    keep = folded != ord(" ")
-    keep[words.ends] = True
-    return " " + folded[keep].tobytes().decode("latin-1"), words, offsets_of(words.lengths + 1)
+    hashes = batch.hashes(words, fold_case=True)
+    symbols = (hashes >> 64 - _SYMBOL_BITS).astype(np.uint8) + ord("0")
+    return words, hashes, symbols.tobytes().decode()
+
+
+def _digests(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One hash for each range of words."""
+    digests = lengths.astype(np.uint64)
+    for step in range(lengths.max(initial=0)):
+        digests = np.where(step < lengths, combine(digests, hashes.take(firsts + step, mode="clip")), digests)
+    return digests
 
 
 class _Scanner:
-    """Travels to the tasks as the items' text, which is far smaller than the automaton that they build from it."""
+    """Travels to the tasks as anchors and digests, which are far smaller than the automaton that they build."""
 
     def __init__(self, items: pa.Table, window: int):
-        self._items = items
-        self._window = window
+        self._window, self._anchor_words = window, (window + 1) // 2
+        self._item_ids = items["item_id"].combine_chunks()
+        anchors: set[str] = set()
+        digests, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for rows in chain.from_iterable(map(portions, items.select(["text"]).to_batches())):
+            words, hashes, symbols = _normalised(TextBatch(rows["text"]))
+            for first, end in pairwise(words.offsets.tolist()):
+                anchors.update(self._anchors_of(symbols[first:end]))
+            lengths = np.clip(words.per_text, 1, window)
+            counts.append(words.per_text - lengths + 1)
+            owners, places = expand(counts[-1])
+            digests.append(_digests(hashes, words.offsets[owners] + places, lengths[owners]))
+        self._anchors = " ".join(sorted(anchors))
+        windows = np.concatenate(digests)
+        order = np.argsort(windows)
+        self._windows = windows[order]
+        self._item_of_window = owners_of(offsets_of(np.concatenate(counts))).astype(np.int32)[order]
+
+    def _anchors_of(self, item: str) -> list[str]:
+        """An item shorter than a window is its own anchor."""
+        if len(item) < self._window:
+            return [item]
+        return [item[start:end] for start, end in pairwise(range(0, len(item) + 1, self._anchor_words))]
 
     @cached_property
-    def _index(self) -> tuple[ahocorasick.Automaton, np.ndarray, list[set[str]]]:
-        """The automaton, which yields window numbers, and each window's length in words and its items."""
-        text, words, spaces = _normalised(TextBatch(self._items["text"].combine_chunks()))
-        items_of: dict[str, set[str]] = {}
-        for item, first, end in zip(self._items["item_id"].to_pylist(), words.offsets, words.offsets[1:]):
-            length = min(self._window, end - first)
-            for start in range(first, end - length + 1) if length else ():
-                items_of.setdefault(text[spaces[start] : spaces[start + length] + 1], set()).add(item)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(items_of):
-            automaton.add_word(pattern, number)
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for anchor in self._anchors.split():
+            automaton.add_word(anchor)
         automaton.make_automaton()
-        lengths = np.array([pattern.count(" ") - 1 for pattern in items_of], np.int64)
-        return automaton, lengths, [items - {None} for items in items_of.values()]
+        return automaton
+
+    def _candidates(self, symbols: str) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and length of each match, which may be a short item, and of each window around an anchor."""
+        matches = np.fromiter(chain.from_iterable(self._automaton.iter(symbols) if self._anchors else ()), np.int64)
+        lengths = matches[1::2]
+        firsts = matches[::2] + 1 - lengths
+        leads = np.arange(self._window - self._anchor_words + 1)
+        around = np.unique(np.maximum(firsts[lengths == self._anchor_words, None] - leads, 0))
+        return np.append(firsts, around), np.append(lengths, np.full(len(around), self._window))
+
+    def _items_with(self, windows: np.ndarray) -> list[str]:
+        windows = np.unique(windows)
+        starts, ends = (np.searchsorted(self._windows, windows, side) for side in ("left", "right"))
+        items = np.unique(self._item_of_window[positions_in(starts, ends - starts)])
+        return sorted(set(self._item_ids.take(items).to_pylist()) - {None})
 
     def __call__(self, texts: pa.Array) -> Columns:
-        automaton, lengths, items_of = self._index
         batch = TextBatch(texts)
-        text, words, spaces = _normalised(batch)
-        matches = np.fromiter(chain.from_iterable(automaton.iter(text) if items_of else ()), np.int64)
-        ends, windows = np.searchsorted(spaces, matches[::2]), matches[1::2]
-        firsts = ends - lengths[windows]
+        words, hashes, symbols = _normalised(batch)
+        firsts, lengths = self._candidates(symbols)
+        ends, digests = firsts + lengths, _digests(hashes, firsts, lengths)
         owners = np.searchsorted(words.offsets, firsts, "right") - 1
-        in_one_text = ends <= words.offsets[owners + 1]
-        owners, firsts, ends, windows = (values[in_one_text] for values in (owners, firsts, ends, windows))
+        confirmed = (ends <= words.offsets[owners + 1]) & (find(self._windows, digests) >= 0)
+        owners, firsts, ends, digests = (values[confirmed] for values in (owners, firsts, ends, digests))
 
-        item_ids: list[set[str]] = [set() for _ in range(len(batch))]
-        for owner, window in set(zip(owners.tolist(), windows.tolist())):
-            item_ids[owner] |= items_of[window]
+        item_ids = {owner: self._items_with(digests[owners == owner]) for owner in np.unique(owners).tolist()}
         return {
             "n_words": words.per_text,
-            "item_ids": [sorted(ids) for ids in item_ids],
+            "item_ids": [item_ids.get(number, []) for number in range(len(batch))],
             "passages": _passages(batch, words, firsts, ends),
         }
 

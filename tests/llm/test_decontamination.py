@@ -2,9 +2,12 @@
 
 from random import Random
 
+import pytest
+
 from deedbook.llm.decontamination import drop_contaminated, find_contamination
+from tests.llm import by_hand
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_rows, frame, records, tuples
+from tests.support import assert_same_rows, executed_plan, frame, records, tuples
 
 
 def test_passages_point_into_the_original_text(spark):
@@ -28,3 +31,33 @@ def test_a_benchmark_in_blocks_gives_the_same_result_as_one_automaton(spark):
     docs = documents(spark, [" ".join(words), " ".join(words[5:120]), "clean", None])
     docs = docs.union(docs)
     assert_same_rows(find_contamination(docs, benchmark, automaton_text_bytes=300), find_contamination(docs, benchmark))
+
+
+@pytest.mark.parametrize("window", [1, 4, 13])
+def test_an_excerpt_is_found_wherever_it_starts_if_it_fills_a_window(spark, window):
+    words = [f"w{n}" for n in range(33)]
+    excerpts = [words[start : start + size] for start in range(33) for size in (window - 1, window, window + 1)]
+    docs = documents(spark, [" ".join(excerpt) for excerpt in excerpts]).coalesce(1)
+    found = find_contamination(docs, frame(spark, [(1, " ".join(words))], "item_id int, text string"), window=window)
+    assert tuples(found, "doc_id", "n_hit") == [(n, len(e) * (len(e) >= window)) for n, e in enumerate(excerpts)]
+
+
+def test_texts_of_few_distinct_words_equal_trying_every_window(spark):
+    """Anchors then match nearly everywhere, and among 300 rare words many share their symbol with a short item."""
+    random, rare = Random(5), [f"w{n}" for n in range(300)]
+    texts = [" ".join(random.choices("ab", k=size)) for size in [7, 12, 13, 14, 20, 21, 40] * 3] + rare[:5]
+    items = [{"item_id": n, "text": text} for n, text in enumerate(texts)]
+    docs = [" ".join(random.choices(random.choice(["ab", rare]), k=random.randrange(90))) for _ in range(200)]
+    found = find_contamination(documents(spark, docs), frame(spark, enumerate(texts), "item_id int, text string"))
+    expected = [by_hand.contamination(text, by_hand.benchmark_windows(items)) for text in docs]
+    assert tuples(found.selectExpr("doc_id", "n_hit", "size(item_ids)")) == [
+        (n, row["n_hit"], row["n_items"]) for n, row in enumerate(expected)
+    ]
+
+
+def test_megabytes_of_benchmark_take_one_scan(spark):
+    text = "array_join(transform(sequence(1, 50), n -> hex(hash(id, n))), ' ') AS text"
+    benchmark = spark.range(10_000).selectExpr("id AS item_id", text)
+    found = find_contamination(spark.range(9_999, 10_001).selectExpr("id AS doc_id", text), benchmark)
+    assert tuples(found, "doc_id", "n_hit") == [(9_999, 50), (10_000, 0)]
+    assert "Join" not in executed_plan(found)
