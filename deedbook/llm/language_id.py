@@ -84,9 +84,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on the ``text`` and non-null ``lang`` of at most ``bound`` documents, by Adam on random windows.
 
-    Training is reproducible. Without any example the model knows only ``und``.
+    The languages share the sample evenly, so that one is learnt however rare it is in the corpus. Training is
+    reproducible. Without any example the model knows only ``und``.
     """
-    examples = collect_examples(docs, docs, "lang", bound)
+    examples = collect_examples(docs, docs, "lang", bound, balanced=True)
     names, languages = np.unique(examples["label"].cast(pa.string()).to_numpy(False), return_inverse=True)
     random = np.random.default_rng(0)
     reach = np.repeat(widths, filters_per_width) * _EMBEDDING_SIZE

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.llm.frames import whole_text
+from deedbook.llm.frames import join_side, whole_text
 
 
 @dataclass(frozen=True)
@@ -18,31 +18,42 @@ class SampleBound:
 
 
 def held_out() -> Column:
-    """True for the fifth of the documents that is kept for evaluation: CRC-32 of the id's text divisible by 5."""
+    """True for the fifth of the documents that is kept for evaluation: CRC-32 of the id's text divisible by 5.
+
+    Null for a document without an id, which is thus neither learnt from nor evaluated.
+    """
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, label: str, documents: int) -> DataFrame:
+def draw_examples(docs: DataFrame, labels: DataFrame, label: str, documents: int, balanced: bool = False) -> DataFrame:
     """The ``text`` and ``label`` of at most ``documents`` labelled documents, chosen by a hash of their ids.
 
     The choice is made on ids alone, so only the chosen texts are shuffled. Null ids, null labels and empty texts
-    teach nothing, of several labels for one id the lowest counts, and copies of a text count once.
+    teach nothing, of several labels for one id the lowest counts, and copies of a text count once. A ``balanced``
+    draw takes about equally many documents of each label, and all of a label that has fewer.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     once = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     present = once.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    rank = F.xxhash64("doc_id")
+    if balanced:
+        # A uniform number times the label's size estimates the document's place within its label, without sorting.
+        present = present.join(join_side(known.groupBy("label").count()), "label")
+        rank = (rank / 2.0**64 + 0.5) * F.col("count")
+    chosen = present.orderBy(rank, "doc_id").limit(documents)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text") != "")
     return examples.select(whole_text().alias("text"), "label").distinct()
 
 
-def collect_examples(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> pa.RecordBatch:
+def collect_examples(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound, balanced: bool = False
+) -> pa.RecordBatch:
     """Fetch :func:`draw_examples` in a reproducible random order, as far as ``bound`` allows.
 
     A text that alone would take over a quarter of the bytes is passed over.
     """
     size = F.octet_length("text")
-    examples = draw_examples(docs, labels, label, bound.documents).where(size <= bound.text_bytes // 4)
+    examples = draw_examples(docs, labels, label, bound.documents, balanced).where(size <= bound.text_bytes // 4)
     in_order = Window.orderBy(F.xxhash64("text"), "label").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fitting = examples.withColumn("filled", F.sum(size).over(in_order)).where(F.col("filled") <= bound.text_bytes)
     table = fitting.toArrow().sort_by("filled")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from deedbook.llm.language_id import WINDOW_BYTES, LanguageModel, fit_language_model, identify_languages
+from deedbook.llm.training import SampleBound
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import frame, tuples
 
@@ -50,3 +51,11 @@ def test_a_fitted_model_applies_to_a_stream(spark, model, tmp_path):
     stream = identify_languages(spark.readStream.schema("text string").parquet(arriving), model).writeStream
     stream.trigger(availableNow=True).start(identified, checkpointLocation=str(tmp_path / "state")).awaitTermination()
     assert tuples(spark.read.parquet(identified), "lang_pred") == [("de",)]
+
+
+def test_a_language_too_rare_for_a_uniform_sample_is_learnt(spark):
+    random = Random(7)
+    rows = [(n, prose(random, 40, lang), lang) for n, lang in enumerate(["en"] * 5000 + ["de", "ru"] * 4)]
+    model = fit_language_model(frame(spark, rows, "doc_id long, text string, lang string"), SampleBound(documents=40))
+    unseen = frame(spark, [(lang, prose(random, 40, lang)) for lang in ("de", "en", "ru")], "lang string, text string")
+    assert tuples(identify_languages(unseen, model), "lang", "lang_pred") == [("de", "de"), ("en", "en"), ("ru", "ru")]
