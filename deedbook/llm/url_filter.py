@@ -44,7 +44,7 @@ class Propagation:
         damping: The share of its score that a host passes on, divided evenly among its neighbours.
         min_distrust: A host is blocked if its distrust reaches this and exceeds its trust. A seed starts with 1, so
             the threshold means the same in a graph of any size.
-        tolerance: Iteration ends when it changes the scores by less than this share of their sum.
+        tolerance: The most by which a host's score may fall short of its exact value, in a graph of any size.
     """
 
     damping: float = 0.85
@@ -98,6 +98,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     Each solves ``score = seed + damping * sum(neighbour's score / neighbour's degree)``, both in the same joins. Every
     step is stored in the shared scratch folder. Shares are summed before they are shuffled, and the joins let Spark
     split the edges of a hub.
+
+    A step adds at most ``damping`` times what the one before it added, which bounds all that is still to come.
+    Iteration ends once that is within the tolerance even if it all went to one host, as thinly spread scores may.
     """
     if not 0 <= propagation.damping < 1:
         raise ValueError("The damping must be at least 0 and below 1")
@@ -112,9 +115,10 @@ def propagate(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
         passed = lookup(routes, scores, keys, "inner").selectExpr("verdict", "to AS host", "share * score AS score")
         parts = start.union(passed).unionByName(scores.withColumnRenamed("score", "old"), allowMissingColumns=True)
         summed = parts.groupBy(*keys).agg(F.sum("score").alias("score"), F.zeroifnull(F.sum("old")).alias("old"))
-        step = write_scratch(summed, total=F.sum("score"), change=F.sum(F.col("score") - F.col("old")))
+        step = write_scratch(summed, change=F.sum(F.col("score") - F.col("old")))
         scores = step.read().drop("old")
-        if not step.rows or step.metrics["change"] <= propagation.tolerance * step.metrics["total"]:
+        to_come = (step.metrics["change"] if step.rows else 0) * propagation.damping / (1 - propagation.damping)
+        if to_come <= propagation.tolerance:
             break
 
     def score_of(verdict: str) -> Column:

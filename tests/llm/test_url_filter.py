@@ -43,3 +43,21 @@ def test_hosts_are_judged_by_the_company_they_keep(spark):
     blocked = [host.removesuffix(".test") for (host,) in tuples(judged.where("verdict = 'block'"), "host")]
     assert blocked == ["best-casino", "farm", "feeder", "listed", "scam"]
     assert "Python" not in executed_plan(judged)
+
+
+def test_unlinked_seeds_change_no_verdict(spark):
+    chain = [("feeder", "farm"), ("farm", "scam"), ("scam", "victim")]
+    rows = [(f"http://{host}.test/", f'<a href="//{to}.test">') for host, to in chain]
+    pages = frame(spark, rows, "url string, html string")
+    unlinked = spark.range(5000).selectExpr("concat(id, '.test') AS host", "if(id % 2 = 0, 'allow', 'block') verdict")
+    expected = [("farm.test", BLOCK, 0.85), ("feeder.test", BLOCK, 0.7225), ("scam.test", BLOCK, 1.0)]
+    for seeds in (None, unlinked):
+        judged = filter_urls(pages, [Rule(BLOCK, "scam.test")], seeds=seeds)
+        assert tuples(judged, "host", "verdict", "distrust") == expected
+
+
+def test_a_score_that_is_spread_thinly_gathers_again(spark):
+    links = [edge for n in range(5000) for edge in [("hub", f"farm{n}"), (f"farm{n}", "scam")]]
+    edges = frame(spark, links, "source string, target string")
+    scores = propagate(edges, frame(spark, [("scam", BLOCK)], "host string, verdict string"))
+    assert tuples(scores.where("host = 'hub'"), "distrust") == [(0.7225,)]
