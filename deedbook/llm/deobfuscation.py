@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from deedbook.llm.arrays import covered, expand, runs_of
+from deedbook.llm.arrays import covered, runs_of
 from deedbook.llm.character_model import CONTEXTS, ORDER, SYMBOL_BITS, grams_of, symbols_of
 from deedbook.llm.frames import Columns, whole_text, with_computed
 from deedbook.llm.texts import TextBatch, from_code_points
@@ -26,8 +26,6 @@ SEPARATORS = ".-_*~"
 # The channel's costs in nats: of a look-alike, and of dropping a separator, a space in a spaced-out word, a letter of
 # a run of three or more, or half of a double letter. Every dropped character also saves its language model cost.
 LEET_COST, SEPARATOR_COST, SPACING_COST, RUN_COST, DOUBLE_COST = 1.5, 2.0, 0.0, 1.0, 9.0
-# A longer region is decoded in parts, which bounds the number of steps per batch.
-_REGION_LENGTH = 128
 _DROP = -1
 # Each character has four readings: itself, two letters and nothing. Those that do not apply cost infinitely much.
 _READINGS = 4
@@ -68,8 +66,6 @@ def restore(texts: pa.Array, character_costs: np.ndarray) -> pa.Array:
     at = np.searchsorted(positions, places)
     all_readings[at], all_costs[at] = readings, costs
     bounds = np.unique(np.searchsorted(positions, np.concatenate([runs_of(in_region)[0], offsets])))
-    regions, parts = expand(-(-np.diff(bounds) // _REGION_LENGTH))
-    bounds = np.append(bounds[regions] + parts * _REGION_LENGTH, len(positions))
 
     restored = points.astype(np.int32)
     contexts = grams[positions[bounds[:-1]]] >> SYMBOL_BITS

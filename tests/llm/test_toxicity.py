@@ -57,6 +57,19 @@ def test_disguises_are_undone_and_plain_text_stays(spark, model):
     assert dict(tuples(deobfuscate(documents(spark, cases), model.character_costs), "text", "restored")) == cases
 
 
+def test_a_word_is_restored_wherever_it_stands_in_a_long_disguised_passage(model):
+    # The leetspeak is made up for the test, and dense enough to form one ambiguous stretch.
+    lengths = range(1, 150)
+    texts = pa.array(["y0u " * n + "1d10t 10s3r m0r0n " for n in lengths])
+    assert restore(texts, model.character_costs).to_pylist() == ["you " * n + "idiot loser moron " for n in lengths]
+
+
+def test_a_letter_may_be_repeated_any_number_of_times(model):
+    # The drawn-out insults are made up for the test.
+    texts = pa.array([f"the l{'o' * n}ser here" for n in (5, 127, 128, 129, 130, 1000)])
+    assert set(restore(texts, model.character_costs).to_pylist()) == {"the loser here"}
+
+
 def test_a_text_is_restored_alike_alone_and_among_others(model):
     random = Random(2)
     texts = ["".join(random.choices("aao1!$ . \né", k=random.randrange(12))) for _ in range(400)]
