@@ -2,12 +2,13 @@
 
 Every page of a host is aligned with one exemplar page by simple tree matching, which sorts its elements into the
 host's *slots*. Spark then counts, over all pages, which texts each slot holds. A text that stands in its slot on
-nearly every page is template. The slot that holds the most text found nowhere else is where the article goes.
+nearly every page is template. The slot that holds the most text found nowhere else is the core of the article, and
+the varying slots beside it are its other sections.
 """
 
 import json
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,35 +23,43 @@ from deedbook.sources.scratch import materialize
 
 # A text is template if it stands in one slot on this share of a host's different pages, and on at least so many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 4
+# A slot is a stock one if every text in it recurs on other pages, and it holds at least this many texts per page.
+STOCK_SHARE = 0.1
 # Elements that are parts of an article, and never the container of a whole one.
 _PARTS = {"p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dd", "dt", "dl", "blockquote", "header"}
 _LANDMARK_WEIGHT = 3
-_OBSERVATIONS = ("host", "version", "key", "slot", "weight")
+_OBSERVATIONS = ("host", "version", "key", "holder", "slot", "weight")
+
+Block = tuple[Element, str]
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add ``text``, the article in the whole ``html`` of each page, one block to a line.
 
     ``wrappers`` are those of :func:`induce_wrappers`, by default learnt from these pages. The article is the element
-    in the host's content slot, less template text and less what its markup declares as furniture, since adverts and
-    comments vary like content. A page that lacks the slot, or a host, takes the element with the most text; of equals
-    the first. Null or empty html gives ``''``. Repeated rows get equal results and do not make their text template.
+    in the host's content slot and its varying siblings from the headline on, in page order, less template text and
+    less what its markup declares as furniture, since adverts and comments vary like content. A page that lacks the
+    slot, or a host, starts from the element with the most text; of equals the first. Null or empty html gives ``''``.
+    Repeated rows get equal results and do not make their text template.
     """
 
-    def extract(documents: pa.Array, exemplars: pa.Array, templates: pa.Array, slots: pa.Array) -> Columns:
-        rows = zip(_aligned(documents, exemplars), templates.to_pylist(), slots.to_pylist())
-        return {"text": [_main_text(root, set(template or ()), slot) for root, template, slot in rows]}
+    def extract(documents: pa.Array, exemplars: pa.Array, *learnt: pa.Array) -> Columns:
+        rows = zip(_aligned(documents, exemplars), *(values.to_pylist() for values in learnt))
+        return {"text": [_main_text(root, set(template or ()), slot, stock) for root, template, slot, stock in rows]}
 
     known = join_side(induce_wrappers(pages) if wrappers is None else wrappers)
     rows = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host")).join(known, "host", "left")
-    wrapper = map(F.col, ("exemplar", "template", "content_slot"))
+    wrapper = map(F.col, ("exemplar", "template", "content_slot", "stock_slots"))
     with_html = rows.withColumn("html", F.col("page.html"))
     extracted = with_computed(with_html, "text string", extract, whole_text("html"), *wrapper)
     return extracted.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """For each ``host`` of ``pages``: its ``exemplar`` tree, its ``template`` keys and its ``content_slot``.
+    """For each ``host`` of ``pages``: its ``exemplar`` tree, ``template`` keys, ``content_slot`` and ``stock_slots``.
+
+    Stock slots never hold a page's own text; they are null for a host with one page. Any other slot counts as varying,
+    so that a section is kept even if its name occurs on no other page.
 
     Pages with the same text count as one. No step gathers a host's pages: they are aligned where they lie, and only
     hashes are shuffled, by keys that spread a large host over all tasks.
@@ -58,18 +67,27 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     pages = pages.select(whole_text("html").alias("html"), host_of(F.col("url")).alias("host")).where("host <> ''")
     exemplars = join_side(_exemplars(pages))
     aligned = pages.join(exemplars, "host").select("html", "exemplar", "host")
-    seen = materialize(map_portions(aligned, "host string, version long, key long, slot long, weight long", _observe))
+    schema = "host string, version long, key long, holder long, slot long, weight long"
+    seen = materialize(map_portions(aligned, schema, _observe))
 
-    versions = seen.groupBy("host").agg(F.count_distinct("version").alias("versions"))
+    versions = materialize(seen.groupBy("host").agg(F.count_distinct("version").alias("versions")))
     facts = F.count_distinct("version").alias("n"), F.min("slot").alias("slot"), F.max("weight").alias("weight")
-    texts = materialize(seen.groupBy("host", "key").agg(*facts))
+    texts = materialize(seen.groupBy("host", "key").agg(*facts, F.min("holder").alias("holder")))
     frequent = lookup(texts.where(F.col("n") >= TEMPLATE_PAGES), versions, ["host"], "inner")
     # Each of these texts is on most pages, so a host has hardly more of them than one page has blocks.
     constant = frequent.where(F.col("n") >= TEMPLATE_SHARE * F.col("versions"))
     templates = constant.groupBy("host").agg(F.sort_array(F.collect_list("key")).alias("template"))
     varying = texts.where("n = 1").groupBy("host", "slot").agg(F.sum("weight").alias("weight"))
     slots = varying.groupBy("host").agg(F.max(F.struct("weight", "slot"))["slot"].alias("content_slot"))
-    return slots.join(templates, "host", "full").join(exemplars, "host")
+    stock = _stock_slots(texts, versions)
+    return slots.join(templates, "host", "full").join(stock, "host", "left").join(exemplars, "host")
+
+
+def _stock_slots(texts: DataFrame, versions: DataFrame) -> DataFrame:
+    holders = texts.groupBy("host", "holder").agg(F.min("n").alias("fewest"), F.sum("n").alias("uses"))
+    compared = lookup(holders, versions.where("versions > 1"), ["host"], "inner")
+    stock = F.when((F.col("fewest") > 1) & (F.col("uses") >= STOCK_SHARE * F.col("versions")), F.col("holder"))
+    return compared.groupBy("host").agg(F.sort_array(F.collect_list(stock)).alias("stock_slots"))
 
 
 def _exemplars(pages: DataFrame) -> DataFrame:
@@ -105,7 +123,7 @@ def _observe(documents: pa.Array, exemplars: pa.Array, hosts: pa.Array) -> Colum
         sharing = Counter(container.slot for container in {container for _, container, _ in blocks})
         for holder, container, text in blocks:
             weight = _weight(container, text) // sharing[container.slot]
-            rows.append((host, version, slot_key(holder.slot, text), container.slot, weight))
+            rows.append((host, version, slot_key(holder.slot, text), holder.slot, container.slot, weight))
     return {name: [row[at] for row in rows] for at, name in enumerate(_OBSERVATIONS)}
 
 
@@ -123,7 +141,7 @@ def _weight(container: Element, text: str) -> int:
     return len(text) * (_LANDMARK_WEIGHT if container.landmarks and container.parent else 1)
 
 
-def _main_text(root: Element, template: Container[int], content_slot: int | None) -> str:
+def _main_text(root: Element, template: set[int], content_slot: int | None, stock: list[int] | None) -> str:
     weights: Counter[Element] = Counter()
     for holder, text in root.blocks():
         container = _container(holder)
@@ -131,23 +149,73 @@ def _main_text(root: Element, template: Container[int], content_slot: int | None
     if not weights:
         return ""
     core = max(weights, key=lambda container: (container.slot == content_slot, weights[container]))
-    blocks = [block for part in _article_parts(core) for block in part.blocks()]
+    blocks = _article_blocks(core, template, stock)
     own = [text for holder, text in blocks if slot_key(holder.slot, text) not in template]
     everything = [text for _, text in blocks]
     # An article that is mostly "template" is one that its host has published many times over.
     return "\n".join(own if 4 * sum(map(len, own)) >= sum(map(len, everything)) else everything)
 
 
-def _article_parts(core: Element) -> list[Element]:
+def _article_blocks(core: Element, template: set[int], stock: list[int] | None) -> list[Block]:
     """Widen the container with the most text to the whole article: its headline and its other sections."""
     outer: Element | None = core
     while outer and outer.tag != "article":
         outer = outer.parent
-    if outer or not core.parent or "h1" in core.landmarks:
-        return [outer or core]
-    if core.parent.tag == "main":
-        return [core.parent]
-    siblings = [element for element in core.parent.elements if not element.is_furniture]
-    headline = [element for element in siblings[: siblings.index(core)] if "h1" in element.landmarks][-1:]
-    is_named = core.label != "div" and core.label != "td"
-    return headline + [other for other in siblings if other is core or is_named and other.label == core.label]
+    # Without a second page, nothing tells a section after the headline's own element from the page's foot.
+    if outer or not core.parent or core.tag == "main" or stock is None and "h1" in core.landmarks:
+        return list((outer or core).blocks())
+    if core.parent.tag == "main" and "h1" not in core.landmarks:
+        return list(core.parent.blocks())
+
+    def varies(holder: Element, text: str) -> bool:
+        return holder.slot not in (stock or ()) and slot_key(holder.slot, text) not in template
+
+    # No section varies in an article that its host has published many times over, so its markup alone decides.
+    if stock is not None and not varies(*max(core.blocks(), key=lambda block: len(block[1]))):
+        return _article_blocks(core, set(), None)
+
+    core = _beside_headline(core)
+    headline, is_named = _headline(core), core.label not in ("div", "td") and "h1" not in core.landmarks
+    blocks, has_begun = [], headline is None
+    for child in core.parent.children:
+        has_begun |= child is headline
+        if isinstance(child, str):
+            if has_begun and varies(core.parent, child):
+                blocks.append((core.parent, child))
+        elif not child.is_furniture:
+            is_certain = child in (core, headline) or is_named and child.label == core.label
+            if is_certain or has_begun and any(varies(*block) for block in _outside_records(child)):
+                blocks.extend(child.blocks())
+    return blocks
+
+
+def _headline(element: Element) -> Element | None:
+    """The element itself if it holds a headline, or else the nearest sibling before it that does."""
+    siblings = element.parent.elements
+    before = reversed(siblings[: siblings.index(element) + 1])
+    return next((other for other in before if "h1" in other.landmarks and not other.is_furniture), None)
+
+
+def _beside_headline(core: Element) -> Element:
+    """The element around nothing but ``core`` and its like that stands beside the headline, or else ``core``."""
+    outer = core
+    while outer.parent:
+        if _headline(outer):
+            return outer
+        is_wrapped = all(other.label == outer.label or other.is_furniture for other in outer.parent.elements)
+        if not is_wrapped or "h1" in outer.parent.landmarks:
+            break
+        outer = outer.parent
+    return core
+
+
+def _outside_records(element: Element) -> Iterator[Block]:
+    """The blocks below, except those of teasers and the like: other articles, and repeated boxes of one name."""
+    if element.is_furniture or element.tag == "article":
+        return
+    boxes = Counter(child.slot for child in element.elements if child.elements and child.label.startswith("div "))
+    for child in element.children:
+        if isinstance(child, str):
+            yield element, child
+        elif boxes[child.slot] < 2:
+            yield from _outside_records(child)

@@ -28,11 +28,24 @@ LAYOUTS = {
     "sectioned": """<div id="top">{noise}</div><div id="story"><h1>{title}</h1><section><p>{first}</p></section>
         <section><blockquote><p>{second}</p></blockquote></section></div><div class="comment">{comment}</div>""",
 }
+SPLIT_LAYOUTS = {
+    "plain": "<div><h1>{title}</h1><div><p>{first}</div><div><p>{second}</div></div>",
+    "named": """<div><div class="x"><p>{noise}</div><h1>{title}</h1><div class="body"><p>{first}</div>
+        <div class="ad">{noise}</div><div class="more"><p>{second}</div></div>""",
+    "nested": """<div><h1>{title}</h1><div class="body"><div class="in"><p>{first}</div></div>
+        <div class="more"><div class="in"><p>{second}</div></div></div>""",
+    "loose": '<div><h1>{title}</h1><div class="body"><p>{first}</div>{second}</div>',
+    "untitled": '<div class="lead"><p>{title}</div><div class="body"><p>{first}</div><p>{second}',
+}
+SIGNED_LAYOUTS = {
+    "signed": """<div><div class="body"><h1>{title}</h1><p>{first}</div><div class="x"><p>Written by our staff</div>
+        <div class="more"><p>{second}</div></div>""",
+}
 
 
-def site(spark, pages_per_host, seed=0):
+def site(spark, pages_per_host, seed=0, layouts=LAYOUTS):
     random, rows = Random(seed), []
-    for host, layout in LAYOUTS.items():
+    for host, layout in layouts.items():
         for n in range(pages_per_host):
             sizes = {"title": 5, "first": 30, "second": 25, "noise": 12, "comment": 90}
             parts = {name: prose(random, words) for name, words in sizes.items()}
@@ -55,12 +68,30 @@ def test_wrappers_apply_to_pages_that_they_were_not_learnt_from(spark):
     assert_articles(extract_main_text(site(spark, 1, seed=1), induce_wrappers(site(spark, 5))))
 
 
+@pytest.mark.parametrize("pages_per_host", [2, 5])
+def test_an_article_split_over_sibling_elements_is_whole(spark, pages_per_host):
+    layouts = SPLIT_LAYOUTS | SIGNED_LAYOUTS
+    pages = site(spark, pages_per_host, layouts=layouts)
+    assert_articles(extract_main_text(pages.union(site(spark, 1, 1, layouts)), induce_wrappers(pages)))
+
+
+def test_the_only_page_of_a_host_keeps_the_sections_under_its_headline(spark):
+    assert_articles(extract_main_text(site(spark, 1, layouts=SPLIT_LAYOUTS | {"bare": LAYOUTS["bare"]})))
+
+
 def test_an_article_that_fills_its_host_with_copies_is_no_template(spark):
     story = prose(Random(0), 80)
     rows = [("http://a.test/", f"<div><p>{story}<p>{n // 2}</div>", f"{story}\n{n // 2}") for n in range(20)]
     assert_articles(extract_main_text(frame(spark, rows, "url string, html string, article string")))
 
 
+def test_a_split_article_that_fills_its_host_with_copies_is_whole(spark):
+    story, rest = prose(Random(0), 80), prose(Random(1), 40)
+    layout = '<div class="body"><p>{}<p>{}</div><div class="more"><p>{}</div>'
+    rows = [("http://a.test/", layout.format(story, n, rest), f"{story}\n{n}\n{rest}") for n in range(5)]
+    assert_articles(extract_main_text(frame(spark, rows, "url string, html string, article string")))
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
