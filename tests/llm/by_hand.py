@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -90,8 +92,8 @@ def pattern_secrets(text):
         "hex": [match for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 16],
     }
     spans = sorted((match.start(), rank, match.end(), kind) for rank, kind in enumerate(found) for match in found[kind])
-    digest = sha256(",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans).encode()).hexdigest()
-    return {f"n_{kind}": len(matches) for kind, matches in found.items()} | {"base_sha256": digest}
+    listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+    return {f"n_{kind}": len(matches) for kind, matches in found.items()} | {"base_sha256": digest(listed)}
 
 
 def url_rule(url, rules):
@@ -112,3 +114,88 @@ def pieces(text, tokenizer, capacity=4096):
     ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     cuts = [(start, ids[start : start + capacity]) for start in range(0, len(ids), capacity)]
     return [(n, start, len(cut), zlib.crc32(struct.pack(f"<{len(cut)}I", *cut))) for n, (start, cut) in enumerate(cuts)]
+
+
+def shingle_set(text, width=5):
+    words = words_of((text or "").translate(_ASCII_LOWER))
+    return {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, min(len(words), 1)))}
+
+
+def jaccard_links(sets, percent=80):
+    """The places of each two sets that link, with their overlap, from all pairs."""
+    links = {}
+    for (a, small), (b, large) in combinations(sorted(enumerate(sets), key=lambda item: len(item[1])), 2):
+        if small and 100 * len(small) >= percent * len(large):
+            overlap = len(small & large)
+            if 100 * overlap >= percent * (len(small) + len(large) - overlap):
+                links[min(a, b), max(a, b)] = overlap
+    return links
+
+
+def jaccard_components(docs, width=5, percent=80):
+    sets = [shingle_set(doc["text"], width) for doc in docs]
+    reachable = [{at} for at in range(len(docs))]
+    for a, b in jaccard_links(sets, percent):
+        if reachable[a] is not reachable[b]:
+            for at in (merged := reachable[a] | reachable[b]):
+                reachable[at] = merged
+    return [
+        {"doc_id": doc["doc_id"], "n_shingles": len(own), "component_id": min(docs[at]["doc_id"] for at in places)}
+        for doc, own, places in zip(docs, sets, reachable)
+    ]
+
+
+def periodic_runs(words, min_words=6, min_repeats=4):
+    """Each run's start, length and period, from comparing the words at every lag. The first lag to find one counts."""
+    numbers, periods = np.unique([word.encode().hex() for word in words], return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        for at in np.flatnonzero(lengths >= max(min_words, min_repeats * period)):
+            periods.setdefault((int(starts[at]), int(lengths[at])), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def digest(*texts):
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_hash(row, fields):
+    return digest(*("-" if row[name] is None else f"{len(str(row[name]).encode())}:{row[name]}" for name in fields))
+
+
+def merkle_tree(hashes):
+    """The top hash, and the path of each given one: at each level the sibling, and whether that comes first."""
+    paths, level = [[] for _ in hashes], 0
+    while len(hashes) > 1:
+        for at, path in enumerate(paths):
+            other = at >> level ^ 1
+            path.append({"sibling": hashes[other] if other < len(hashes) else None, "on_left": other % 2 == 0})
+        hashes, level = [digest(*hashes[at : at + 2]) for at in range(0, len(hashes), 2)], level + 1
+    return next(iter(hashes), None), paths
+
+
+def merkle_proofs(rows, fields):
+    """Each row with its leaf, subroot, root and proof, for trees by ``lang`` in the order of ``doc_id``."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row["doc_id"] is not None, row["doc_id"], leaf_hash(row, fields))):
+        groups[row["lang"] is not None, (row["lang"] or "").encode()].append(row)
+    members = [groups[name] for name in sorted(groups)]
+    trees = [merkle_tree([leaf_hash(row, fields) for row in own]) for own in members]
+    root, upper_paths = merkle_tree([subroot for subroot, _ in trees])
+    return [
+        (row, {"leaf": leaf_hash(row, fields), "subroot": subroot, "root": root, "proof": path + upper})
+        for own, (subroot, paths), upper in zip(members, trees, upper_paths)
+        for row, path in zip(own, paths)
+    ]
+
+
+def folded(own, proof):
+    for step in proof:
+        own = digest(step["sibling"], own) if step["on_left"] else digest(own, step["sibling"] or "")
+    return own
