@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deedbook.llm.decontamination import find_contamination
 from deedbook.llm.html_extraction import extract_main_text
+from deedbook.llm.jaccard_join import jaccard_components
 from deedbook.llm.language_id import fit_language_model, identify_languages
 from deedbook.llm.near_duplicates import near_duplicate_classes
 from deedbook.llm.packing import pack_pieces
@@ -116,6 +117,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its component in the exact Jaccard join at 0.8."""
+    return jaccard_components(read_spread(spark, data_dir, "documents"))
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The token pieces of ``docs`` with their ``ids_crc32``. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)

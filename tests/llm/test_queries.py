@@ -150,6 +150,10 @@ def test_document_languages(rows, docs):
     assert fmean(unseen or [1]) >= 0.97
 
 
+def test_similar_documents(rows, docs):
+    assert_same_rows(rows, by_hand.jaccard_components(docs))
+
+
 def test_pipeline(tokenizer_dir, rows, corpus_dir):
     raw, good, distinct, clean, redacted, packed = rows
     good_ids = {doc["doc_id"] for doc in good}
