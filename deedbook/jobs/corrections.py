@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from deedbook.operators.correction import compact_entries, misses, trace_correct
 from deedbook.operators.joins import lookup
 from deedbook.operators.keys import next_surrogate_id
 from deedbook.operators.model_calls import ask, in_waves, require_answers
+from deedbook.operators.spread import unshuffled_if_tiny
 from deedbook.sources.formats import Written
 from deedbook.sources.scratch import materialize
 from deedbook.sources.table import Table
@@ -63,22 +65,22 @@ def compact_cache(cache: Table) -> DataFrame:
 
 
 def _ask_and_append(cache: Table, notes: DataFrame, model: Model, labels: Mapping[str, Column]) -> str:
-    """Returns the folder of the new entries. Their highest ``seq`` is published too, so the next wave need not look."""
-    base = cache.version()
+    """Returns the folder of the new entries."""
+    base = cache.pointer()
     entries = cache.read(base)
-    first_seq = base.facts["highest_seq"] + 1 if base.facts else next_surrogate_id(entries, "seq").scalar()
+    first_seq = next_surrogate_id(unshuffled_if_tiny(entries), "seq").scalar()
 
     def store(replies: DataFrame, **metrics: Column) -> Written:
         as_entries = replies.withColumnsRenamed({"note": NOTE, "answer": CORRECTION})
         numbered = as_entries.withColumns({"seq": F.monotonically_increasing_id() + first_seq, **labels})
-        return cache.draft(numbered, highest_seq=F.max("seq"), **metrics)
+        return cache.draft(numbered, **metrics)
 
     # A failed request leaves an entry without a correction, which counts as no answer.
     replies = ask(notes, model, store)
     if replies.rows > replies.metrics["failed"]:
         schema = add_missing_columns(entries, StructType([replies.schema[label] for label in labels])).schema
-        parts = {**base.parts, f"answers-{base.number + 1}": replies.folder}
-        cache.publish(base, parts, schema, facts={"highest_seq": replies.metrics["highest_seq"]})
+        folders = {**base.folders, f"after-{base.state}": replies.folder}
+        cache.publish(base, cache.checked(replace(base, schema=schema, folders=folders)))
     log.info("Asked the model about %d notes", replies.rows)
     require_answers(replies)
     return replies.folder

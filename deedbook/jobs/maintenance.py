@@ -31,7 +31,7 @@ class Reclaimed:
 def reclaim_storage(spark: SparkSession, location: str) -> Reclaimed:
     """Free the replaced stages, superseded data and unfinished writes that this run has left in a warehouse.
 
-    Call it when the run's jobs are done. No latest version reads any of this, so a stop at any point harms no table.
+    Call it when the run's jobs are done. No table reads any of this, so a stop at any point harms no table.
     What other runs wrote may still be in use by them and is only listed, for the storage's own retention to remove.
     """
     return remove_own(spark, Warehouse(spark, location).unused_folders())
@@ -71,9 +71,9 @@ def truncate_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 def compact_history(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Merge adjoining versions that differ in nothing. Returns the new history with each row's ``merged_rows``."""
     history = warehouse.history(entity)
-    base = history.version()
+    base = history.pointer()
     compacted = materialize(compact(history.read(base)))
-    history.rewrite(base, compacted.drop("merged_rows"))
+    history.rewrite_all(base, compacted.drop("merged_rows"))
     return compacted
 
 
@@ -84,14 +84,14 @@ def repair_history(warehouse: Warehouse, entity: Entity) -> DataFrame:
     written at all.
     """
     history = warehouse.history(entity)
-    base = history.version()
+    base = history.pointer()
     mended = write_scratch(repair(history.read(base)), repaired=F.count_if("repaired"))
     rows = mended.read()
     if mended.metrics["repaired"]:
         former = {name: F.col("former")[name] for name in rows.schema["former"].dataType.names}
         before = rows.where("repaired").withColumns(former).drop("former", "repaired")
-        warehouse.table(f"{entity.name}_before_repair").append(before, f"version-{base.number}")
-        history.rewrite(base, rows.drop("former", "repaired"))
+        warehouse.table(f"{entity.name}_before_repair").append(before, base.state)
+        history.rewrite_all(base, rows.drop("former", "repaired"))
     return rows.drop("former")
 
 
@@ -101,13 +101,14 @@ def recorrect_history(warehouse: Warehouse, entity: Entity, as_of: datetime) ->
     Earlier versions keep what was known at their time, and the model is never asked.
     """
     history, name = warehouse.history(entity), entity.free_text
-    base = history.version()
-    stored, current = history.read(base), history.current(base)
+    stored = history.stored()
+    current = history.current(stored.base)
     answered = with_answers(one_per_key(current, name), name, warehouse.cache.read(), "answer")
     differing = answered.where(F.col("answer") != F.col(name))
     # Only the few rows that change are fetched with all their attributes.
-    chosen = with_standing(differing, stored, F.max("id").alias("id"), F.max("answer").alias(name))
+    chosen = with_standing(differing, stored.rows, F.max("id").alias("id"), F.max("answer").alias(name))
     delta = current.drop("src_id", name, *VALIDITY).join(chosen, "id").drop("id")
-    revision = open_versions(delta.withColumn("row_no", F.col("src_id")), stored, as_of)
-    history.revise(base, revision)
+    in_key_order = delta.withColumn("row_no", F.col("src_id"))
+    revision = open_versions(in_key_order, stored.rows, as_of, highest_id=stored.highest_id)
+    history.revise(stored, revision)
     return revision.inserted_rows

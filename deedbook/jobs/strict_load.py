@@ -2,59 +2,51 @@
 
 import logging
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
+from deedbook.jobs.progress import LoadLog, Progress, is_among, record
 from deedbook.jobs.stages import Batch, clean, declared_columns, deliveries_of, row_problems, stage_delta
 from deedbook.models import Model
 from deedbook.operators.cleaning import parse_values
 from deedbook.operators.columns import fill_nulls
-from deedbook.operators.dedupe import drop_exact_repeats, with_fingerprint
-from deedbook.operators.joins import lookup
+from deedbook.operators.dedupe import drop_exact_repeats
 from deedbook.sources.formats import from_rows
-from deedbook.sources.journal import Journal
-from deedbook.sources.scratch import materialize
 from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_REPORT = (
-    "loaded_at timestamp_ntz, status string, rows_landed bigint, rows_inserted bigint, rows_expired bigint, "
-    "history_rows bigint, broken_constraints string"
+_KIND = "decided"
+_DECISION = (
+    *("status string", "rows_landed bigint", "rows_inserted bigint", "rows_expired bigint"),
+    *("history_rows bigint", "broken_constraints string"),
 )
-_LOADED_UNTIL = "strictly_loaded_until"
 
 
 def strict_load(warehouse: Warehouse, entity: Entity, model: Model | None = None) -> DataFrame:
-    """Load the landed deliveries in time order, and report every decision that was ever made.
+    """Load the landed deliveries in time order, and report every decision that stands.
 
     A delivery is refused whole if a row lacks its key, or if the row that counts for some key lacks a required value.
-    Later deliveries still run. Each decision, with the rows it covers, is published together with the history, so a
-    restart goes on after the last finished delivery.
+    Later deliveries still run. Each decision takes effect together with the history, so a restart goes on after the
+    last finished delivery.
 
     A delivery that gains rows afterwards, or is mended, is judged again as a whole and gets a further line. Its rows
     that are not loaded yet are then dated no earlier than the latest loaded delivery.
     """
-    decided, report = _journals(warehouse, entity)
-    history = warehouse.history(entity)
+    history, decided = warehouse.history(entity), LoadLog.of(warehouse, entity, _KIND, _DECISION)
+    done = Progress.of(history.pointer(), _KIND)
     landing = declared_columns(warehouse.landing(entity).read(), entity)
-    outcomes = decided.read(history.version()).groupBy("fingerprint").agg(F.bool_or("loaded").alias("_loaded"))
-    marked = with_fingerprint(landing, ignore=[]).join(outcomes, "fingerprint", "left")
-    waiting = materialize(marked.where("_loaded IS NOT TRUE"))
-
-    unfinished = waiting.groupBy("loaded_at").agg(F.bool_or(F.col("_loaded").isNull()).alias("has_new_rows"))
-    inspected = inspect_deliveries(lookup(landing, unfinished, ["loaded_at"], "left_semi"), entity)
-    verdicts = inspected.join(unfinished, "loaded_at").where("has_new_rows OR broken_constraints IS NULL")
-    by_time = {verdict.loaded_at: verdict for verdict in verdicts.collect()}
-    with deliveries_of(warehouse.spark, waiting.drop("_loaded")) as batches:
-        for batch in batches:
-            if batch.as_of in by_time:
-                _settle(warehouse, entity, model, by_time[batch.as_of], batch)
-    return report.read(history.version())
+    if changed := decided.changed_deliveries(landing, done):
+        inspected = inspect_deliveries(landing.where(is_among(changed)), entity)
+        digests, verdicts = dict(changed), {verdict.loaded_at: verdict for verdict in inspected.collect()}
+        with deliveries_of(warehouse.spark, decided.waiting_rows(landing, changed, done)) as batches:
+            for batch in batches:
+                _settle(warehouse, entity, model, decided, batch, verdicts[batch.as_of], digests[batch.as_of])
+    standing = decided.deliveries.read().where(Progress.of(history.pointer(), _KIND).is_in_effect())
+    return standing.drop("load_id", "as_of", "digest")
 
 
 def inspect_deliveries(landed: DataFrame, entity: Entity) -> DataFrame:
@@ -70,36 +62,29 @@ def inspect_deliveries(landed: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def _settle(warehouse: Warehouse, entity: Entity, model: Model | None, verdict: Row, batch: Batch) -> None:
+def _settle(
+    warehouse: Warehouse, entity: Entity, model: Model | None, decided: LoadLog, batch: Batch, verdict: Row, digest: str
+) -> None:
     """Load or refuse one delivery, and record which."""
     history = warehouse.history(entity)
-    base = history.version()
-    line = verdict.asDict() | {"status": "refused", "rows_inserted": 0, "rows_expired": 0}
-    revision, notes = None, {}
+    stored = history.stored()
+    done = Progress.of(stored.base, _KIND)
+    line = verdict.asDict() | {"digest": digest, "status": "refused", "rows_inserted": 0, "rows_expired": 0}
     if verdict.broken_constraints:
         log.warning("Refused the %s of %s: %s", entity.name, verdict.loaded_at, verdict.broken_constraints)
+        revision, reached, taken = None, done.after_loading(), batch.rows.limit(0)
     else:
-        as_of = max(batch.as_of, datetime.fromisoformat(base.notes.get(_LOADED_UNTIL, datetime.min.isoformat())))
-        cleaned = replace(clean(warehouse, entity, batch.rows.drop("fingerprint"), model).batch, as_of=as_of)
-        revision = stage_delta(warehouse, entity, cleaned, history.stored(base))
+        reached, taken = done.after_loading(batch.as_of), batch.rows
+        cleaned = replace(clean(warehouse, entity, batch.rows.drop("fingerprint"), model).batch, as_of=reached.until)
+        revision = stage_delta(warehouse, entity, cleaned, stored)
         line |= {"status": "loaded", "rows_inserted": revision.inserted_rows, "rows_expired": revision.expired_rows}
-        notes[_LOADED_UNTIL] = as_of.isoformat()
-    line["history_rows"] = history.count(base) + line["rows_inserted"]
+    line["history_rows"] = stored.row_count + line["rows_inserted"]
 
-    decided, report = _journals(warehouse, entity)
-    for note in run_together(
-        warehouse.spark,
-        lambda: decided.add(base, batch.rows.select("fingerprint", F.lit(revision is not None).alias("loaded"))),
-        lambda: report.add(base, from_rows(warehouse.spark, [line], _REPORT)),
-    ):
-        notes |= note
+    decision = from_rows(warehouse.spark, [line], decided.deliveries.pointer().schema)
+    run_together(
+        warehouse.spark, lambda: record(decided.rows, taken, done), lambda: record(decided.deliveries, decision, done)
+    )
     if revision:
-        history.revise(base, revision, notes)
+        history.revise(stored, revision, reached.to_json())
     else:
-        history.publish(base, base.parts, notes=notes)
-
-
-def _journals(warehouse: Warehouse, entity: Entity) -> tuple[Journal, Journal]:
-    """The rows that were loaded or refused, and the report."""
-    rows = warehouse.journal(entity, "decided_rows", "fingerprint binary, loaded boolean")
-    return rows, warehouse.journal(entity, "decided_deliveries", _REPORT)
+        history.publish(stored.base, stored.base.advanced(reached.to_json()))

@@ -12,19 +12,17 @@ from deedbook.functions.logic import column, quoted
 from deedbook.operators.columns import add_missing_columns, cast_like, fill_nulls, union_by_name
 from deedbook.operators.constraints import require_columns
 from deedbook.operators.joins import lookup
-from deedbook.operators.spread import stored_bytes
+from deedbook.operators.key_filter import filter_for
 from deedbook.operators.versions import current_rows
 
-SMALL_BATCH_RATIO = 10
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def exclude_unchanged(batch: DataFrame, history: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """The batch rows that equal no current row of their key in the ``tracked`` columns. Repeats stay.
 
-    They come in the form that is compared and stored: ``''`` for null text, and null for NaN.
+    They come in the form that is compared and stored: ``''`` for null text, and null for NaN. If the batch is
+    small beside the history, only the stored rows of its own keys are shuffled.
     """
-    held = _held_states(history, batch, tracked).drop("id").distinct()
+    held = _held_states(near_keys_of(batch, history), batch, tracked).drop("id").distinct()
     return lookup(fill_nulls(batch), held, {"id": "src_id", **{name: name for name in tracked}}, "left_anti")
 
 
@@ -37,7 +35,7 @@ def classify_changes(batch: DataFrame, history: DataFrame, tracked: Sequence[str
     arrived = fill_nulls(batch).select("id", F.struct(*map(column, tracked)).alias("_new"))
     differing = [F.when(F.expr(f"NOT {quoted(name)} <=> _new.{quoted(name)}"), name) for name in tracked]
     compared = (
-        lookup(_held_states(history, batch, tracked), arrived, {"src_id": "id"}, "inner")
+        lookup(_held_states(near_keys_of(batch, history), batch, tracked), arrived, {"src_id": "id"}, "inner")
         .select("src_id", "id", F.concat_ws(",", *differing).alias("_differing"))
         .groupBy("src_id")
         .agg(F.bool_or(F.col("_differing") == "").alias("_held"), F.max_by("_differing", "id").alias("_differing"))
@@ -61,7 +59,7 @@ def pending_versions(
     """The delta of a load: each key's last batch row, unless the history already holds it as current.
 
     Every batch column but ``id`` and ``order`` is tracked. The result has ``src_id``, those columns, ``order``, the
-    key's next ``version_id`` and its number of ``current_rows``. ``current`` is a cheaper source of the history's
+    key's next ``version_id`` and its number of ``current_rows``. ``current`` is a cheaper source of the batch's
     current rows, if there is one, and ``batch_rows`` a bound that spares counting the batch.
 
     Two aggregations over unions stand in for a dedupe and two joins. Both combine before their shuffle, so neither a
@@ -70,11 +68,8 @@ def pending_versions(
     require_columns(batch, ["id", order])
     tracked = [name for name in batch.columns if name not in ("id", order)]
     state = list(map(column, tracked))
-    current = history if current is None else current
-    if is_small_beside(batch, current, batch_rows):
-        keys = F.broadcast(batch.selectExpr("id AS src_id").distinct())
-        history, current = (stored.join(keys, "src_id", "left_semi") for stored in (history, current))
-    held = _held_states(current, batch, tracked)
+    keys = filter_for(batch.select("id"), history, "src_id", batch_rows)
+    held = _held_states(keys.apply(history if current is None else current, "src_id"), batch, tracked)
     arrived = fill_nulls(batch).withColumnRenamed("id", "src_id")
     candidates = (
         union_by_name([arrived, held])
@@ -84,7 +79,7 @@ def pending_versions(
         .select("src_id", order, F.when(F.col("_held") == 0, F.struct(*state)).alias("_state"))
     )
     last = [F.max_by("_state", order).alias("_state"), F.max(order).alias(order)]
-    per_key = with_standing(candidates, history, *last).where("_state IS NOT NULL")
+    per_key = with_standing(candidates, keys.apply(history, "src_id"), *last).where("_state IS NOT NULL")
     return per_key.select("src_id", "_state.*", order, "version_id", "current_rows")
 
 
@@ -101,10 +96,9 @@ def with_standing(rows: DataFrame, history: DataFrame, *aggregates: Column) -> D
     )
 
 
-def is_small_beside(batch: DataFrame, current: DataFrame, batch_rows: int | None = None) -> bool:
-    """True if it pays, and is safe, to broadcast the batch's keys so that other keys stay out of the shuffles."""
-    pays = stored_bytes(batch) * SMALL_BATCH_RATIO < stored_bytes(current)
-    return pays and (batch_rows or batch.count()) <= MAX_BROADCAST_KEYS
+def near_keys_of(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The history without most rows of keys that the batch does not have, if that pays. Nothing is shuffled."""
+    return filter_for(batch.select("id"), history, "src_id").apply(history, "src_id")
 
 
 def _held_states(history: DataFrame, batch: DataFrame, tracked: Sequence[str]) -> DataFrame:

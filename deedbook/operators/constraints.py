@@ -1,16 +1,63 @@
-"""Required columns and unique keys. Parquet enforces neither, so jobs check them before they publish."""
+"""Required columns and unique keys. Parquet enforces neither, so tables check them before they publish."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from deedbook.functions.logic import column, quoted
+from deedbook.operators.columns import union_by_name
+from deedbook.operators.spread import unshuffled_if_tiny
+
+_LINE = ("rule", "column_name", "violations")
 
 
 class ConstraintError(ValueError):
-    """Data breaks a rule of the table that it is meant for."""
+    """Data breaks a rule of the table that it is meant for.
+
+    Attributes:
+        null_rows: How many rows lack a required value.
+        repeated_keys: How many different keys occur more than once.
+    """
+
+    def __init__(self, message: str, null_rows: int = 0, repeated_keys: int = 0):
+        super().__init__(message)
+        self.null_rows, self.repeated_keys = null_rows, repeated_keys
+
+
+@dataclass(frozen=True)
+class Constraints:
+    """The columns that must not be null, and the one that no two rows may share. Null keys do not clash."""
+
+    not_null: tuple[str, ...] = ()
+    unique: str | None = None
+
+    @classmethod
+    def from_json(cls, stored: Mapping[str, Any]) -> "Constraints":
+        return cls(tuple(stored["not_null"]), stored["unique"])
+
+    def __bool__(self) -> bool:
+        return bool(self.not_null or self.unique)
+
+    def enforce(self, df: DataFrame) -> None:
+        """Raise a :class:`ConstraintError` that names every broken constraint.
+
+        Sound rows cost a scan of the key, and of the row groups whose statistics admit a null.
+        """
+        keys = [self.unique] if self.unique else []
+        require_columns(df, [*self.not_null, *keys])
+        unfilled = unshuffled_if_tiny(df.where(~is_filled(self.not_null)))
+        counts = [_repeat_counts(unshuffled_if_tiny(df), key, by=()) for key in keys]
+        counts += [_null_counts(unfilled, self.not_null, by=())] if self.not_null else []
+        broken = sorted(union_by_name(counts).where("violations > 0").select(*_LINE).collect()) if counts else []
+        if broken:
+            named = "; ".join(f"{rule}({name}) in {violations} row(s)" for rule, name, violations in broken)
+            per_key = [df.groupBy(column(key).alias("key")).count().dropna() for key in keys]
+            repeated_keys = sum(counted.where("count > 1").count() for counted in per_key)
+            raise ConstraintError(f"Broken constraints: {named}", unfilled.count(), repeated_keys)
 
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:
@@ -32,18 +79,8 @@ def is_filled(names: Sequence[str]) -> Column:
 def count_violations(df: DataFrame, not_null: Sequence[str], unique: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, ``rule`` and ``column_name``, with its number of ``violations`` and whether it ``passed``."""
     require_columns(df, [*not_null, unique])
-    lines = _null_counts(df, not_null, by).unionByName(_repeat_counts(df, unique, by).drop("rows"))
-    return lines.select(*by, "rule", "column_name", "violations", (F.col("violations") == 0).alias("passed"))
-
-
-def enforce(df: DataFrame, not_null: Sequence[str], unique: str) -> int:
-    """Raise a :class:`ConstraintError` that names every broken constraint. Returns the number of rows checked."""
-    require_columns(df, [*not_null, unique])
-    nulls = _null_counts(df.where(~is_filled(not_null)), not_null, by=())
-    lines = nulls.unionByName(_repeat_counts(df, unique, by=()), allowMissingColumns=True).collect()
-    if broken := [f"{line.rule}({line.column_name}) in {line.violations} row(s)" for line in lines if line.violations]:
-        raise ConstraintError(f"Broken constraints: {'; '.join(broken)}")
-    return next(line.rows for line in lines if line.rule == "unique")
+    lines = _null_counts(df, not_null, by).unionByName(_repeat_counts(df, unique, by))
+    return lines.select(*by, *_LINE, (F.col("violations") == 0).alias("passed"))
 
 
 def _null_counts(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -59,10 +96,6 @@ def _repeat_counts(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
         word, bit = f"shiftright({key}, 6)", f"shiftleft(1L, int({key} & 63))"
     else:
         word, bit = key, f"if({key} IS NULL, null, 1)"
-    words = df.groupBy(*by, F.expr(word)).agg(
-        F.count("*").alias("rows"), F.expr(f"count({key}) - bit_count(bit_or({bit})) AS repeats")
-    )
-    totals = words.groupBy(*by).agg(
-        F.expr("coalesce(sum(rows), 0) AS rows"), F.expr("coalesce(sum(repeats), 0) AS violations")
-    )
+    words = df.groupBy(*by, F.expr(word)).agg(F.expr(f"count({key}) - bit_count(bit_or({bit})) AS repeats"))
+    totals = words.groupBy(*by).agg(F.expr("coalesce(sum(repeats), 0) AS violations"))
     return totals.withColumns({"rule": F.lit("unique"), "column_name": F.lit(name)})

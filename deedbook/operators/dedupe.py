@@ -6,7 +6,7 @@ Rows are equal when their raw values are: nulls are equal, NaN equals null, and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.logic import column, quoted
@@ -41,6 +41,17 @@ def with_fingerprint(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
     return keyed.select(*map(quoted, df.columns), fingerprint.alias("fingerprint"))
 
 
+def content_digest(names: Sequence[str]) -> Column:
+    """An aggregate that is equal for two bags of rows if they are, in whatever order their rows come.
+
+    It is their count with two sums of row hashes. Each value is hashed with whether it is null, since Spark's hash
+    would pass over a null and so could not tell in which column it stands.
+    """
+    values = [term for name in names for term in (column(name).isNull(), column(name))]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in range(2))
+    return F.concat_ws(":", F.count("*"), *sums)
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, with the number of ``occurrences``."""
     repeated = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("occurrences")).where("occurrences > 1")

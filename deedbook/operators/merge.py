@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.dates import moment
 from deedbook.functions.logic import column, quoted
-from deedbook.operators.changes import exclude_unchanged, pending_versions, with_standing
+from deedbook.operators.changes import exclude_unchanged, near_keys_of, pending_versions, with_standing
 from deedbook.operators.columns import fill_nulls, union_by_name
 from deedbook.operators.constraints import require_columns
 from deedbook.operators.joins import lookup
@@ -102,7 +102,7 @@ def replay(
     differing = exclude_unchanged(batch, history, tracked).select(F.col("id").alias("src_id"), order, time)
     first = [F.min(order).alias("_first"), F.min_by(time, order).alias("closed_at")]
     changed_keys = write_scratch(
-        with_standing(differing, history, *first).where("_first IS NOT NULL"),
+        with_standing(differing, near_keys_of(batch, history), *first).where("_first IS NOT NULL"),
         expired=F.expr("coalesce(sum(current_rows), 0)"),
     )
     starts = changed_keys.read().selectExpr("src_id", "_first", "version_id - 1 AS _stored_versions")

@@ -7,6 +7,8 @@ _ROW_GROUP_BYTES = 32 << 20
 _MIN_TASK_BYTES = 64 << 10
 # One task gets through this much sooner than several could exchange it.
 TINY_BYTES = 4 << 20
+# What Spark takes for the size of a source that it cannot measure.
+UNKNOWN_BYTES = 2**63 - 1
 
 
 def stored_bytes(df: DataFrame) -> int:

@@ -19,6 +19,7 @@ START, END = "effective_start_date", "effective_end_date"
 KEYS = ("id", "src_id")
 VALIDITY = (START, END, "is_current", "version_id")
 ALWAYS_FILLED = ("id", "src_id", START, "is_current", "version_id")
+KEPT, REOPENED, REMOVED = "kept", "reopened", "removed"
 
 
 def attributes_of(history: DataFrame) -> list[str]:
@@ -39,6 +40,17 @@ def rows_valid_at(history: DataFrame, time: datetime) -> DataFrame:
     return history.where(is_valid_at(moment(time)))
 
 
+def as_rolled_back(history: DataFrame, time: datetime) -> DataFrame:
+    """Each row on its own as it would be had nothing happened after a moment, with the ``action`` that this takes.
+
+    A row that started later is to be ``REMOVED``, and is shown as stored. One that only ended later is ``REOPENED``.
+    """
+    action = F.when(F.col(START) > moment(time), REMOVED).when(F.col(END) > moment(time), REOPENED).otherwise(KEPT)
+    reopens = F.col("action") == REOPENED
+    reopened = {END: F.when(~reopens, F.col(END)), "is_current": reopens | F.col("is_current")}
+    return history.withColumn("action", action).withColumns(reopened)
+
+
 def one_per_key(rows: DataFrame, *columns: str) -> DataFrame:
     """Settle keys that have several of these rows in favour of the highest surrogate id.
 

@@ -19,7 +19,7 @@ from deedbook.operators.cleaning import parse_flags
 from deedbook.operators.dedupe import keep_last
 from deedbook.operators.merge import versions_from_log
 from deedbook.operators.versions import END, START
-from deedbook.plans.inputs import read_input, trial_warehouse
+from deedbook.plans.inputs import read_current, read_input, trial_warehouse
 from deedbook.session import with_own_views
 from deedbook.sources.formats import from_rows
 from deedbook.sources.table import Table
@@ -124,9 +124,9 @@ def customer_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned stage of the sales, reduced to the rows that the warehouse does not hold as current."""
-    warehouse = trial_warehouse(spark, data_dir, *SALES_TABLES)
-    cleaned = clean(warehouse, SALES, warehouse.landing(SALES).read()).batch.rows
-    differing = changes.exclude_unchanged(cleaned, warehouse.history(SALES).current(), list(SALES.attributes))
+    warehouse, current = trial_warehouse(spark, data_dir), read_current(spark, data_dir, "sales_history")
+    cleaned = clean(warehouse, SALES, read_input(spark, data_dir, "sales_landing")).batch.rows
+    differing = changes.exclude_unchanged(cleaned, current, list(SALES.attributes))
     delta = warehouse.stage(SALES, "cleaned").replace(differing)
     log.info("%d cleaned sales differ from the warehouse", delta.rows)
     return delta.read()

@@ -1,6 +1,7 @@
 """The current views and the reports built on them."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from deedbook.functions import dates
 from deedbook.operators import reporting
 from deedbook.operators.as_of import with_version_at
 from deedbook.operators.profiling import approx_quantiles
-from deedbook.operators.versions import rows_valid_at, under_business_key
+from deedbook.operators.versions import current_rows, rows_valid_at, under_business_key
 from deedbook.plans.inputs import read_current, read_input, register_input
+from deedbook.sources.table import register_rows
+from deedbook.threads import run_together
 from deedbook.views import define_current_view, define_views
 
 MID_YEAR = datetime(2025, 7, 1, 2)
@@ -19,11 +22,11 @@ MID_YEAR = datetime(2025, 7, 1, 2)
 
 def lead_to_sale_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report, also registered as a view: each current lead with its age and the figures of its sales."""
-    for name in ("leads_history", "sales_history"):
-        register_input(spark, data_dir, name)
+    leads, sales = run_together(spark, *(partial(_registered, spark, data_dir, entity) for entity in (LEADS, SALES)))
     define_views(spark)
-    leads, sales = _current_leads_and_sales(spark, data_dir)
-    return reporting.lead_to_sale_summary(leads, under_business_key(sales))
+    # Only now are the names made to follow the files, or each definition above would have opened them again.
+    run_together(spark, *(partial(register_input, spark, data_dir, f"{name}_history") for name in ("leads", "sales")))
+    return reporting.lead_to_sale_summary(current_rows(leads), under_business_key(current_rows(sales)))
 
 
 def current_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +118,12 @@ def _current_sales_with(spark: SparkSession, data_dir: str, *columns: str) -> Da
 
 
 def _current_view(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    register_input(spark, data_dir, f"{entity.name}_history")
+    history = _registered(spark, data_dir, entity)
     define_current_view(spark, entity)
-    return under_business_key(read_current(spark, data_dir, f"{entity.name}_history"))
+    return under_business_key(current_rows(history))
+
+
+def _registered(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    history = read_input(spark, data_dir, f"{entity.name}_history")
+    register_rows(f"{entity.name}_history", history)
+    return history

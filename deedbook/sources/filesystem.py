@@ -5,10 +5,13 @@ Only what this run has made itself can be moved or removed from here, so no mist
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Here a file appears whole when it is closed, whereas renaming would copy it.
+_OBJECT_STORES = ("s3", "s3a", "gs", "oss")
+
 _made_by_this_run: set[str] = set()
 
 
@@ -37,10 +40,10 @@ class Location:
         if not self.exists():
             raise FileNotFoundError(self.uri)
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder; none if it does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, visible: bool = False) -> list[str]:
+        """The sorted names in the folder, or only those that are ``visible`` to Spark; none if it does not exist."""
+        names = [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
+        return sorted(name for name in names if not (visible and name.startswith(("_", "."))))
 
     def usage(self) -> tuple[int, int]:
         """The number of files at or below this location, and their bytes."""
@@ -48,22 +51,22 @@ class Location:
         return summary.getFileCount(), summary.getLength()
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._without_checksums().open(self._path)) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make a new file that appears whole or not at all. Raises ``FileExistsError`` rather than overwrite."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+    def write_text(self, text: str) -> None:
+        """Give a small state file this content. A reader finds the old text or the new one, never a part of either."""
+        hadoop, fs = self._spark._jvm.org.apache.hadoop.fs, self._without_checksums()
+        is_atomic = fs.getUri().getScheme() in _OBJECT_STORES
+        draft = self._path if is_atomic else hadoop.Path(self._path.getParent(), f".{uuid.uuid4().hex}")
+        with closing(fs.create(draft, True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self.uri)
+        # A local or mounted file system renames over an existing file. HDFS has to be told to.
+        if not is_atomic and not fs.rename(draft, self._path):
+            modes = getattr(hadoop, "Options$Rename")
+            overwrite = self._spark.sparkContext._gateway.new_array(modes, 1)
+            overwrite[0] = modes.OVERWRITE
+            hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(draft, self._path, overwrite)
 
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -106,6 +109,10 @@ class Location:
         self._fs.delete(self._path, True)
         _made_by_this_run.discard(self.uri)
 
+    def _without_checksums(self):
+        """Hadoop keeps a local file's checksum in a second file, and the two could not change at once."""
+        return self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+
     def _require_own(self) -> None:
         if not self.is_own():
             raise PermissionError(f"{self.uri} was not made by this run")

@@ -58,6 +58,7 @@ class Written:
 
 
 PARQUET = FileFormat("parquet")
+JSON_LINES = FileFormat("json", {"mode": "FAILFAST"})
 
 # Headed UTF-8 files with doubled inner quotes. Line breaks and outer spaces are kept; '' is read back as null.
 CSV = FileFormat(

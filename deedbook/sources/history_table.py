@@ -1,114 +1,103 @@
 """A type 2 history as a published table.
 
-Expired rows never change again, so each load files them under a part of their own that later versions simply keep
-listing, and readers of current rows never open them. Of the files of current rows, a small load rewrites only those
-that hold a changed key.
+Current rows lie in buckets of their business key, and a load reads and rewrites only the buckets of its own keys.
+Expired rows never change again, so each load closes its own in a partition that readers of current rows never open.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedbook.operators.constraints import enforce, is_filled
+from deedbook.operators.constraints import Constraints, is_filled
 from deedbook.operators.merge import Revision
+from deedbook.operators.spread import unshuffled_if_tiny
 from deedbook.operators.versions import ALWAYS_FILLED, current_rows
-from deedbook.sources.rewrite import split_by_keys
-from deedbook.sources.table import Table, Version
-
-# A load that expires this share of all rows, and at least so many, rewrites every current file without looking first.
-BULK_SHARE, BULK_ROWS = 0.01, 100
+from deedbook.sources.buckets import CLOSED, BucketedTable, Touched, closed_folders
+from deedbook.sources.table import Pointer
 
 
 @dataclass(frozen=True)
 class StoredHistory:
-    """What a load compares its batch with: all ``rows``, and where known, cheaper ways to two things it needs."""
+    """What a load compares its batch with.
+
+    Attributes:
+        highest_id: 0 if there are no rows.
+        current_near: Gives, for a column of business keys, at least their current rows.
+        base: Where the rows are, if a :class:`HistoryTable` holds them.
+    """
 
     rows: DataFrame
-    current: DataFrame | None = None
-    highest_id: int | None = None
+    row_count: int
+    highest_id: int
+    current_near: Callable[[DataFrame], DataFrame]
+    base: Pointer | None = None
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "StoredHistory":
+        """Scans the surrogate ids."""
+        row_count, highest_id = unshuffled_if_tiny(rows).selectExpr("count(*)", "coalesce(max(id), 0)").first()
+        return cls(rows, row_count, highest_id, lambda _: current_rows(rows))
 
-class HistoryTable(Table):
-    """:meth:`revise` and :meth:`rewrite` publish only if ids are unique and ``required`` attributes are filled.
 
-    A version that was checked so has the facts ``rows`` and ``highest_id``. The next load then scans the history for
-    neither, and checks only what it writes.
-    """
+def history_constraints(required: Sequence[str] = ()) -> Constraints:
+    """Surrogate ids are unique, and the keys, the validity and the ``required`` attributes are filled."""
+    return Constraints((*ALWAYS_FILLED, *required), unique="id")
+
+
+class HistoryTable(BucketedTable):
+    """Every way of writing to it is guarded by :func:`history_constraints`."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()):
-        super().__init__(spark, path, schema)
-        self._not_null = [*ALWAYS_FILLED, *required]
+        super().__init__(spark, path, "src_id", schema, history_constraints(required))
+
+    def current(self, pointer: Pointer | None = None) -> DataFrame:
+        return current_rows(self.read_touched(Touched(pointer or self.pointer())))
+
+    def stored(self, base: Pointer | None = None) -> StoredHistory:
+        base = base or self.pointer()
 
-    def current(self, version: Version | None = None) -> DataFrame:
-        return current_rows(self.read(_open(version or self.version())))
+        def current_near(keys: DataFrame) -> DataFrame:
+            return current_rows(self.read_touched(self.touched_by(base, keys)))
 
-    def stored(self, version: Version) -> StoredHistory:
-        return StoredHistory(self.read(version), self.current(version), version.facts.get("highest_id"))
+        return replace(StoredHistory.of(self.read(base)), current_near=current_near, base=base)
 
     def as_view(self) -> DataFrame:
-        """All rows, in a form from which a filter on ``is_current`` removes the expired parts before any scan."""
-        version = self.version()
-        expired = self.read(replace(version, parts=_expired_parts(version))).withColumn("is_current", F.lit(False))
-        return self.read(_open(version)).union(expired)
-
-    def revise(self, base: Version, revision: Revision, notes: Mapping[str, Any] | None = None) -> int:
-        """Apply a revision that was worked out against ``base``. Returns the table's number of rows afterwards."""
-        if not revision.inserted_rows:
-            schema = revision.apply_to(self.read(replace(base, parts={}))).schema
-            if notes or not base.number or schema.names != base.schema.names:
-                self.publish(base, base.parts, schema, notes)
-            return self.count(base)
-        if self.is_bulk(base, revision):
-            touched, kept = self.read(_open(base)), {}
-        else:
-            touched, kept = split_by_keys(self, _open(base), revision.closings.select("src_id"))
-        return self._publish_rows(base, revision.apply_to(touched), kept | _expired_parts(base), notes, revision)
-
-    def rewrite(self, base: Version, rows: DataFrame) -> int:
-        """Replace the whole of ``base``, expired rows included. Returns the new number of rows."""
-        return self._publish_rows(base, rows, {}, None, None)
-
-    def count(self, version: Version) -> int:
-        return version.facts["rows"] if version.facts else self.read(version).count()
-
-    def is_bulk(self, base: Version, revision: Revision) -> bool:
-        return revision.expired_rows >= BULK_ROWS and revision.expired_rows >= BULK_SHARE * self.count(base)
-
-    def _publish_rows(
-        self,
-        base: Version,
-        rows: DataFrame,
-        kept: Mapping[str, str],
-        notes: Mapping[str, Any] | None,
-        revision: Revision | None,
-    ) -> int:
-        highest = base.facts.get("highest_id", 0)
+        """All rows, in a form from which a filter on ``is_current`` removes the closed partitions before any scan."""
+        base = self.pointer()
+        expired = self.read(replace(base, folders=closed_folders(base))).withColumn("is_current", F.lit(False))
+        return self.read_touched(Touched(base)).union(expired)
+
+    def revise(self, stored: StoredHistory, revision: Revision, progress: Mapping[str, Any] | None = None) -> int:
+        """Apply a revision that was worked out against ``stored``. Returns the table's number of rows afterwards."""
+        base, highest, count = stored.base, stored.highest_id, revision.inserted_rows
+        if not count:
+            schema = revision.apply_to(self.read(Pointer(base.schema))).schema
+            self.publish(base, replace(base.advanced(progress), schema=schema))
+            return stored.row_count
+
+        touched = self.touched_by(base, revision.closings.select("src_id"))
         step = F.when(F.col("id") > highest, F.col("id").cast("decimal(20,0)") - highest)
-        metrics = {"unfilled": F.count_if(~is_filled(self._not_null)), "new": F.count(step), "steps": F.sum(step)}
-        labelled = rows.withColumn("_state", F.expr("if(is_current, 'current', 'expired')"))
-        written = self.draft(labelled, "_state", highest=F.zeroifnull(F.max("id")), **metrics)
-        parts = {**kept, **{f"{state}-{base.number + 1}": folder for state, folder in written.partitions().items()}}
-
-        # On a checked version it suffices that the written rows are filled and the new ids continue the old ones.
-        n = revision.inserted_rows if revision else 0
-        expected = {"unfilled": 0, "new": n, "steps": n * (n + 1) // 2, "highest": highest + n}
-        if n and base.facts and expected.items() <= written.metrics.items():
-            row_count = base.facts["rows"] + n
-        else:
-            row_count = enforce(self.read(Version(schema=rows.schema, parts=parts)), self._not_null, unique="id")
-        self.publish(base, parts, rows.schema, notes, {"rows": row_count, "highest_id": written.metrics["highest"]})
-        return row_count
-
-
-def _expired_parts(version: Version) -> dict[str, str]:
-    return {name: folder for name, folder in version.parts.items() if name.startswith("expired-")}
-
-
-def _open(version: Version) -> Version:
-    """The parts that may hold current rows."""
-    expired = _expired_parts(version)
-    return replace(version, parts={name: folder for name, folder in version.parts.items() if name not in expired})
+        gaps = F.count_if(~is_filled(base.constraints.not_null))
+        metrics = {"gaps": gaps, "new": F.count(step), "steps": F.sum(step), "highest": F.max("id")}
+        rows = revision.apply_to(self.read_touched(touched))
+        pointer, written = self._draft_buckets(touched, rows, progress, **metrics)
+        # The stored rows were guarded, so it suffices that the written ones are filled and their new ids continue.
+        expected = {"gaps": 0, "new": count, "steps": count * (count + 1) // 2, "highest": highest + count}
+        is_sound = base.constraints and expected.items() <= written.metrics.items()
+        self.publish(base, pointer if is_sound else self.checked(pointer))
+        return stored.row_count + count
+
+    def rewrite_all(self, base: Pointer, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> int:
+        """Replace the whole of ``base``, expired rows included, and any given progress. Returns the number of rows."""
+        emptied = replace(base, folders={}, progress=base.progress if progress is None else progress)
+        pointer, written = self._draft_buckets(Touched(emptied), rows, None)
+        self.publish(base, self.checked(pointer))
+        return written.rows
+
+    def _partition_of(self, bucket: Column) -> Column:
+        return F.when(F.col("is_current"), super()._partition_of(bucket)).otherwise(f"{CLOSED}{uuid.uuid4().hex}")

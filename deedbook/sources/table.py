@@ -1,27 +1,28 @@
 """Tables that change all at once.
 
-Overwriting a folder in place loses the old rows if the write fails, or if the plan still reads them. So data always
-goes to a new folder, and a table changes only when a small JSON file that lists its folders appears::
+Overwriting a folder in place loses the old rows if the write fails, or if the plan still reads them. So Spark always
+writes a new, plain folder, and a table changes only when its one pointer is turned to it::
 
     <table>/data/<random name>/part-...
-    <table>/versions/0000000007.json
+    <table>/pointer.json
 
-Readers keep the version they opened, since publishing deletes nothing; :meth:`Table.unused_folders` tells what may go
+Readers keep the folders they opened, since publishing deletes no data; :meth:`Table.unused_folders` tells what may go
 once they are done. Each table has one writer at a time.
 """
 
+import hashlib
 import json
 import re
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedbook.functions.logic import quoted
+from deedbook.operators.constraints import Constraints
 from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import PARQUET, FileFormat, Written
 
@@ -30,153 +31,170 @@ _registered: dict[tuple[SparkSession, str], "Table"] = {}
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. Version 0 is that of a table that does not exist yet.
+class Pointer:
+    """Where a table's rows are.
 
     Attributes:
-        parts: The folders or files that hold the rows, each under a name by which a rerun can replace it.
-        notes: What jobs record about their progress. It changes together with the rows, never apart from them.
-        facts: What is known of these very rows, such as their highest id. Unlike notes, it lapses when they change.
+        folders: One, or one per partition of a table that is appended to or kept in buckets, by the partition's name.
+        constraints: What the rows have been held to.
+        buckets: How rows are dealt into buckets, if they are.
+        progress: How far the jobs that fill the table have come.
     """
 
-    number: int = 0
     schema: StructType | None = None
-    parts: Mapping[str, str] = field(default_factory=dict)
-    notes: Mapping[str, Any] = field(default_factory=dict)
-    facts: Mapping[str, Any] = field(default_factory=dict)
+    folders: Mapping[str, str] = field(default_factory=dict)
+    constraints: Constraints = Constraints()
+    buckets: Mapping[str, int] = field(default_factory=dict)
+    progress: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def state(self) -> str:
+        """A name for these very rows. Folders never change, so theirs will do."""
+        return hashlib.sha256(json.dumps(sorted(self.folders.values())).encode()).hexdigest()[:32]
+
+    def advanced(self, progress: Mapping[str, Any] | None) -> "Pointer":
+        return replace(self, progress={**self.progress, **(progress or {})})
+
+    def without(self, names: Mapping[str, str]) -> "Pointer":
+        return replace(self, folders={name: folder for name, folder in self.folders.items() if name not in names})
 
 
 class Table:
-    """A table in a folder. With a declared ``schema``, it reads as empty until it is first written."""
+    """A table in a folder. With a declared ``schema``, it reads as empty until it is first written.
+
+    The ``constraints`` are stored by the first write. From then on they guard every write, whoever opens the table.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        file_format: FileFormat = PARQUET,
+        constraints: Constraints = Constraints(),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
-        self._declared_schema = schema
-
-    def version(self, number: int | None = None) -> Version:
-        """The version of this number; by default the latest."""
-        number = self._latest_number() if number is None else number
-        if not number:
-            return Version(schema=self._declared_schema)
-        stored = json.loads(self._version_file(number).read_text())
-        parts = {name: self._resolve(folder) for name, folder in stored["parts"].items()}
-        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["notes"], stored.get("facts", {}))
+        self._declared = Pointer(schema, constraints=constraints)
 
     def exists(self) -> bool:
-        return self._version_file(1).exists()
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.version()
-        if version.schema is None:
+        return self._pointer_file.exists()
+
+    def pointer(self) -> Pointer:
+        if not (file := self._pointer_file).exists():
+            return self._declared
+        stored = json.loads(file.read_text())
+        # The table's own folders are stored relative to it, so that it can be moved.
+        folders = {name: f"{self.path}/{f}" if f.startswith("data/") else f for name, f in stored["folders"].items()}
+        schema, constraints = StructType.fromJson(stored["schema"]), Constraints.from_json(stored["constraints"])
+        return Pointer(schema, folders, constraints, stored["buckets"], stored["progress"])
+
+    def read(self, pointer: Pointer | None = None) -> DataFrame:
+        pointer = pointer or self.pointer()
+        if pointer.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self.file_format.read(self.spark, list(version.parts.values()), version.schema)
+        return self.file_format.read(self.spark, list(pointer.folders.values()), pointer.schema)
 
     def as_view(self) -> DataFrame:
         return self.read()
 
     def register(self, name: str) -> None:
-        """Let ``name`` stand for this table in SQL. It follows every version that this application publishes."""
+        """Let ``name`` stand for this table in SQL. It follows everything that this application publishes."""
         _registered[self.spark, name] = self
         self.as_view().createOrReplaceTempView(quoted(name))
 
     def create(self) -> None:
-        """Create the table with its declared schema, unless it exists."""
-        base = self.version()
-        if not base.number:
-            self.publish(base, {})
+        """Create the table with its declared schema and constraints, unless it exists."""
+        if not self.exists():
+            self.publish(self._declared, self._declared)
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor ever changed."""
-        self.publish(self.version(), {"adopted": Location(self.spark, path).uri}, self.spark.read.parquet(path).schema)
+        base, folders = self.pointer(), {"adopted": Location(self.spark, path).uri}
+        self.publish(base, self.checked(replace(base, schema=self.spark.read.parquet(path).schema, folders=folders)))
 
-    def replace(self, df: DataFrame, check: Callable[[DataFrame], Any] | None = None, **metrics: Column) -> Written:
-        """Create the table or replace all its rows. ``check`` sees the written rows first, and refuses by raising."""
-        base = self.version()
+    def replace(self, df: DataFrame, **metrics: Column) -> Written:
+        """Create the table or replace all its rows."""
+        base = self.pointer()
         written = self.draft(df, **metrics)
-        if check:
-            check(written.read())
-        self.publish(base, {"all": written.folder}, df.schema)
+        self.publish(base, self.checked(replace(base, schema=df.schema, folders={"all": written.folder})))
         return written
 
     def append(self, df: DataFrame, part: str | None = None, **metrics: Column) -> Written:
         """Add rows, aligned by column name. Appending again as the same ``part`` replaces them, so reruns are safe."""
-        base = self.version()
+        base = self.pointer()
         if base.schema and base.schema.simpleString() != df.schema.simpleString():
-            df = self.read(Version(schema=base.schema)).unionByName(df, allowMissingColumns=True)
+            df = self.read(Pointer(base.schema)).unionByName(df, allowMissingColumns=True)
         written = self.draft(df, **metrics)
-        parts = {**base.parts, part or f"append-{base.number + 1}": written.folder if written.rows else None}
-        self.publish(base, {name: folder for name, folder in parts.items() if folder}, written.schema)
+        added = {part or uuid.uuid4().hex: written.folder}
+        grown = replace(base, schema=df.schema, folders={**base.folders, **added})
+        self.publish(base, self.checked(grown if written.rows else grown.without(added)))
         return written
 
     def truncate(self) -> None:
-        """Empty the table and forget its notes. The schema stays."""
-        base = self.version()
-        self.publish(Version(base.number, base.schema), {})
+        """Empty the table and forget the progress of its jobs. The schema and the constraints stay."""
+        base = self.pointer()
+        self.publish(base, Pointer(base.schema, constraints=base.constraints))
 
     def draft(self, df: DataFrame, partition_by: str | None = None, **metrics: Column) -> Written:
-        """Write rows that no reader sees until :meth:`publish` lists their folder."""
+        """Write rows that no reader sees until the pointer names their folder."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         Location(self.spark, folder).claim()
         written = self.file_format.write(df, folder, partition_by, **metrics)
         # A micro-batch belongs to its stream's own session. What was written is read back in the table's.
         return replace(written, spark=self.spark)
 
-    def publish(
-        self,
-        base: Version,
-        parts: Mapping[str, str],
-        schema: StructType | None = None,
-        notes: Mapping[str, Any] | None = None,
-        facts: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Make ``parts`` the version after ``base``. Raises ``FileExistsError`` if another writer got there first."""
+    def checked(self, pointer: Pointer) -> Pointer:
+        """The pointer, if its rows keep the table's constraints. Raises ``ConstraintError`` otherwise."""
+        if constraints := pointer.constraints or self._declared.constraints:
+            constraints.enforce(self.read(pointer))
+        return replace(pointer, constraints=constraints)
+
+    def publish(self, base: Pointer, pointer: Pointer) -> None:
+        """Turn the table from ``base`` to ``pointer``. Raises ``FileExistsError`` if another writer has turned it."""
+        if self.pointer() != base:
+            raise FileExistsError(f"Another writer has changed {self.path}")
         stored = {
-            "schema": (schema or base.schema).toNullable().jsonValue(),
-            "parts": {name: folder.removeprefix(f"{self.path}/") for name, folder in parts.items()},
-            "notes": {**base.notes, **(notes or {})},
-            "facts": facts or (base.facts if parts == base.parts else {}),
+            "schema": pointer.schema.toNullable().jsonValue(),
+            "folders": {name: self._relative(folder) for name, folder in pointer.folders.items()},
+            "constraints": asdict(pointer.constraints),
+            "buckets": pointer.buckets,
+            "progress": pointer.progress,
         }
-        self._version_file(base.number + 1).create_text(json.dumps(stored))
+        self._pointer_file.write_text(json.dumps(stored))
         for (_, name), table in list(_registered.items()):
             if table.path == self.path and table.spark.sparkContext is self.spark.sparkContext:
                 table.register(name)
 
-    def holds(self, part: str) -> bool:
-        """Whether a part is the table's own, as opposed to adopted."""
-        return part.startswith(f"{self.path}/data/")
+    def holds(self, folder: str) -> bool:
+        """Whether a folder is the table's own, as opposed to adopted."""
+        return folder.startswith(f"{self.path}/data/")
 
     def unused_folders(self) -> list[str]:
-        """The folders, and files in partly used folders, that the table wrote but its latest version does not read.
-
-        They are superseded, or left by a failed or running write.
-        """
-        used = set(self.version().parts.values())
-        partly_used = {part.rsplit("/", up)[0] for part in used for up in (1, 2)}
+        """What the table wrote but does not read any more. It is superseded, or left by a failed or running write."""
+        used = set(self.pointer().folders.values())
+        partly_used = {folder.rpartition("/")[0] for folder in used}
 
-        def unused(folder: str, pattern: str = ".*") -> Iterator[str]:
+        def unused(folder: str, pattern: str) -> Iterator[str]:
             for name in filter(re.compile(pattern).fullmatch, Location(self.spark, folder).names()):
                 if (path := f"{folder}/{name}") not in used:
-                    yield from unused(path) if path in partly_used else [path]
+                    yield from unused(path, ".*=.*") if path in partly_used else [path]
 
         return list(unused(f"{self.path}/data", "[0-9a-f]{32}"))
 
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so doubling and halving finds the last without listing them."""
-        beyond = 1
-        while self._version_file(beyond).exists():
-            beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._version_file(n).exists()) - 1
+    @property
+    def _pointer_file(self) -> Location:
+        return Location(self.spark, f"{self.path}/pointer.json")
+
+    def _relative(self, folder: str) -> str:
+        return folder.removeprefix(f"{self.path}/") if self.holds(folder) else folder
 
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/versions/{number:010d}.json")
 
-    def _resolve(self, folder: str) -> str:
-        """The table's own folders are stored relative to it, so that it can be moved."""
-        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+def register_rows(name: str, rows: DataFrame) -> None:
+    """Let ``name`` stand in SQL for these rows, in place of any table."""
+    _registered.pop((rows.sparkSession, name), None)
+    rows.createOrReplaceTempView(quoted(name))
 
 
 def register_files(spark: SparkSession, name: str, path: str) -> None:

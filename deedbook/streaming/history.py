@@ -3,52 +3,55 @@
 import logging
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime
-
-from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.entities import Entity
 from deedbook.jobs.maintenance import remove_own
+from deedbook.jobs.progress import Progress
 from deedbook.jobs.stages import Batch, clean, find_changes
 from deedbook.models import Model
 from deedbook.operators.merge import Revision
-from deedbook.sources.table import Version
-from deedbook.streaming.inbox import Inbox, watch_deliveries
+from deedbook.sources.history_table import StoredHistory
+from deedbook.streaming.inbox import DeliveryStreams, Inbox, watch_deliveries
+from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_KIND = "streamed"
+
 
 def stream_history(
     warehouse: Warehouse,
     entity: Entity,
     inbox: Inbox,
     model: Model | None = None,
-    after_load: Callable[[Version, Revision], None] | None = None,
-) -> StreamingQuery:
-    """Clean, correct and publish each arriving delivery before the next is touched, dated by its ``loaded_at``.
-
-    The history is the only state. Each version records the delivery that made it, so a restart neither skips a delivery
-    nor applies one twice. One that turns up after a newer one is dated like that one, so that no version ends before
-    it starts. ``after_load`` is told which revision was published on top of which version. The stream frees
-    the stages of its earlier deliveries as it goes.
+    after_load: Callable[[StoredHistory, Revision], None] | None = None,
+) -> DeliveryStreams:
+    """Clean, correct and publish each arriving delivery in a micro-batch of its own, dated by its ``loaded_at``.
+
+    The history is the only state. It is published with the number of the delivery that made it, so a restart neither
+    skips a delivery nor applies one twice, and after a rollback it takes the undone ones again. One that turns up after
+    a newer one is dated like that one, so that no version ends before it starts. ``after_load`` is told which revision
+    was published on top of which rows. The stream frees the stages of its earlier deliveries as it goes.
     """
     history = warehouse.history(entity)
 
-    def load(batch: Batch) -> None:
-        base = history.version()
-        done = base.notes.get("stream", {"batch": "", "as_of": datetime.min.isoformat()})
-        loaded_until = datetime.fromisoformat(done["as_of"])
-        if batch.as_of <= loaded_until and batch.name <= done["batch"]:
+    def load(batch: Batch, number: int) -> None:
+        done = Progress.of(history.pointer(), _KIND)
+        if number < done.load_id and batch.as_of <= done.until:
             return
-        cleaned = clean(warehouse, entity, batch.rows, model).batch
-        dated = replace(cleaned, as_of=max(batch.as_of, loaded_until), name=batch.name)
-        revision, rejected = find_changes(warehouse, entity, dated, history.stored(base))
-        history.revise(base, revision, {"stream": {"batch": dated.name, "as_of": dated.as_of.isoformat()}})
+        reached = replace(done, load_id=number).after_loading(batch.as_of)
+        cleaned, stored = run_together(
+            warehouse.spark, lambda: clean(warehouse, entity, batch.rows, model).batch, history.stored
+        )
+        dated = replace(cleaned, as_of=reached.until, name=batch.name)
+        revision, rejected = find_changes(warehouse, entity, dated, stored)
+        history.revise(stored, revision, reached.to_json())
         log.info("%s of %s: %d inserted, %d rejected", entity.name, batch.as_of, revision.inserted_rows, rejected)
         if after_load:
-            after_load(base, revision)
+            after_load(stored, revision)
         for step in ("cleaned", "delta"):
             remove_own(warehouse.spark, warehouse.stage(entity, step).unused_folders())
 
-    return watch_deliveries(warehouse, inbox, entity, "history", load)
+    rollbacks = len(Progress.of(history.pointer(), _KIND).undone)
+    return watch_deliveries(warehouse, inbox, entity, "history", load, rerun=rollbacks)

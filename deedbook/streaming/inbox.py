@@ -1,18 +1,34 @@
-"""Watching a folder of landing files and handing on one delivery at a time.
+"""Watching a folder of landing files and handing on one delivery per micro-batch.
 
-A delivery's files must appear together, for example by moving their folder into the inbox. Any number of deliveries may
-be waiting at once. Spark repeats a micro-batch that was cut short, so every handler must be safe to repeat.
+Spark's file source counts its offsets in files, but a delivery may span many files, and a file many deliveries. So two
+streams work together. The first reads nothing but ``loaded_at`` from arriving files, and queues a small notice for each
+delivery in them. The second takes one notice per micro-batch, which makes its offsets count deliveries, and reads that
+delivery's rows where they lie.
+
+A delivery's files must appear together, for example by moving their folder into the inbox. Spark repeats a micro-batch
+that was cut short, so every handler must be safe to repeat.
 """
 
+import json
+import re
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from deedbook.entities import Entity
-from deedbook.jobs.stages import Batch, deliveries_of
+from deedbook.functions.dates import moment
+from deedbook.jobs.stages import Batch
+from deedbook.operators.spread import unshuffled_if_tiny
+from deedbook.sources.filesystem import Location
+from deedbook.sources.formats import PARQUET
+from deedbook.threads import attempt_together
 from deedbook.warehouse import Warehouse
 
 
@@ -28,46 +44,77 @@ class Inbox:
     path: str
     poll_every: str | None = None
 
-    def read(self, spark: SparkSession, file_format: str, schema: StructType | str) -> DataFrame:
+    def read(self, spark: SparkSession, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
         # By default Spark would ignore a file that is a week older than the newest one it has seen.
         reader = spark.readStream.option("maxFileAge", "100000d")
-        return reader.load(self.path, file_format, schema, recursiveFileLookup=True)
+        return reader.load(self.path, file_format, schema, recursiveFileLookup=True, **options)
 
     def start(self, stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def files_of_micro_batch(spark: SparkSession, checkpoint: str, micro_batch: int) -> DataFrame:
-    """The ``uri`` of each file that a stream took for one micro-batch, from the list in its checkpoint."""
-    entries = spark.read.json(f"{checkpoint}/sources/0/{micro_batch}{{,.compact}}", "path string, batchId bigint")
-    return entries.where(entries["batchId"] == micro_batch).selectExpr("path AS uri")
+class DeliveryStreams(NamedTuple):
+    """The stream that notices ``arrivals``, and the one that works through the ``deliveries``."""
+
+    arrivals: StreamingQuery
+    deliveries: StreamingQuery
 
 
 def watch_deliveries(
-    warehouse: Warehouse, inbox: Inbox, entity: Entity, name: str, handle: Callable[[Batch], None]
-) -> StreamingQuery:
-    """Start the stream ``<entity>_<name>``, which calls ``handle`` with each arriving delivery, oldest first.
+    warehouse: Warehouse, inbox: Inbox, entity: Entity, name: str, handle: Callable[[Batch, int], None], rerun: int = 0
+) -> DeliveryStreams:
+    """Start the streams ``<entity>_<name>``, which call ``handle`` with each arriving delivery and its number, from 0.
 
-    A backlog is only sorted into its deliveries; all other work sees one at a time. Batch names ascend, and a repeat
-    has the same name.
+    Deliveries that wait together come oldest first. A new ``rerun`` number hands on all earlier deliveries once more.
     """
-
-    def handle_each(rows: DataFrame, micro_batch: int) -> None:
-        with deliveries_of(warehouse.spark, rows) as batches:
-            for batch in batches:
-                handle(replace(batch, name=f"{micro_batch:010d}-{batch.name}"))
-
-    files = inbox.read(warehouse.spark, "parquet", entity.landing_schema)
-    return inbox.start(files, warehouse.checkpoint(f"{entity.name}_{name}"), handle_each)
+    spark, folder = warehouse.spark, warehouse.checkpoint(f"{entity.name}_{name}")
+    queue = Inbox(f"{folder}/notices", inbox.poll_every and "1 second")
+    Location(spark, queue.path).create_folder()
+
+    def announce(rows: DataFrame, arrival: int) -> None:
+        notices = rows.groupBy(F.col("loaded_at").cast("string")).agg(F.collect_set("file").alias("files"))
+        for place, notice in enumerate(sorted(notices.collect())):
+            Location(spark, f"{queue.path}/{arrival:010d}-{place:010d}.json").write_text(json.dumps(notice.asDict()))
+
+    def take_next(_: DataFrame, number: int) -> None:
+        # Spark takes files by their time of writing, which may tie. The names never do.
+        notice = Location(spark, queue.path).names(visible=True)[number]
+        delivery = json.loads(Location(spark, f"{queue.path}/{notice}").read_text())
+        loaded_at = datetime.fromisoformat(delivery["loaded_at"])
+        files = PARQUET.read(spark, list(map(_literal_path, delivery["files"])), entity.landing_schema)
+        rows = unshuffled_if_tiny(files.where(F.col("loaded_at") == moment(loaded_at)))
+        handle(Batch(rows, loaded_at, f"{number:010d}-{loaded_at.isoformat()}"), number)
+
+    arriving = inbox.read(spark, "parquet", StructType([entity.landing_schema["loaded_at"]]))
+    arrivals = inbox.start(arriving.selectExpr("*", "_metadata.file_path AS file"), f"{folder}/arrivals", announce)
+    if not inbox.poll_every:
+        await_all(arrivals)
+    notices = queue.read(spark, "text", "value string", maxFilesPerTrigger=1)
+    return DeliveryStreams(arrivals, queue.start(notices, f"{folder}/deliveries-{rerun}", take_next))
+
+
+def start_together(spark: SparkSession, *starts: Callable[[], DeliveryStreams]) -> list[DeliveryStreams]:
+    """Start streams side by side. If one cannot start, the others are stopped."""
+    outcomes = attempt_together(spark, *starts)
+    if any(outcome.exception() for outcome in outcomes):
+        for query in (query for outcome in outcomes if not outcome.exception() for query in outcome.result()):
+            query.stop()
+    return [outcome.result() for outcome in outcomes]
 
 
-def await_all(*queries: StreamingQuery) -> None:
+def await_all(*streams: StreamingQuery | DeliveryStreams) -> None:
     """Wait for streams to end. If one fails, or the wait is interrupted, the others are stopped."""
+    queries = [query for stream in streams for query in (stream if isinstance(stream, DeliveryStreams) else [stream])]
     try:
-        running = list(queries)
+        running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
+
+
+def _literal_path(uri: str) -> str:
+    """A file's address as Spark's readers take it: not percent-encoded, and not mistaken for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))

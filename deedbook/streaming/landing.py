@@ -1,8 +1,6 @@
 """Streams that prepare arriving rows for the loads."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from deedbook.entities import CORRECTION, Entity
@@ -10,12 +8,12 @@ from deedbook.functions.dates import moment
 from deedbook.jobs.corrections import fill_cache
 from deedbook.jobs.stages import Batch
 from deedbook.models import Model
-from deedbook.operators.changes import is_small_beside
 from deedbook.operators.cleaning import tidy_values_of
 from deedbook.operators.columns import add_missing_columns
 from deedbook.operators.dedupe import drop_exact_repeats, with_fingerprint
+from deedbook.operators.key_filter import filter_for
 from deedbook.sources.table import Table
-from deedbook.streaming.inbox import Inbox, watch_deliveries
+from deedbook.streaming.inbox import DeliveryStreams, Inbox, watch_deliveries
 from deedbook.warehouse import Warehouse
 
 
@@ -24,7 +22,7 @@ def first_sightings(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.table(f"{entity.name}_first_sightings", entity.landing_schema.add("fingerprint", "binary"))
 
 
-def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -> StreamingQuery:
+def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -> DeliveryStreams:
     """Pass on each distinct source row only the first time it lands, however much later it is repeated.
 
     Nothing may ever be forgotten, so what was seen is not kept in a state store. It is one narrow column of the output
@@ -33,13 +31,12 @@ def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -
     """
     output = first_sightings(warehouse, entity)
 
-    def pass_on(batch: Batch) -> None:
-        seen = output.version()
-        if batch.name not in seen.parts:
+    def pass_on(batch: Batch, _: int) -> None:
+        seen = output.pointer()
+        if batch.name not in seen.folders:
             arrived = with_fingerprint(drop_exact_repeats(batch.rows), ignore=["row_no", "loaded_at"])
             known = output.read(seen).select("fingerprint")
-            if is_small_beside(batch.rows, known):
-                known = known.join(F.broadcast(arrived.select("fingerprint")), "fingerprint", "left_semi")
+            known = filter_for(arrived.select("fingerprint"), known, "fingerprint").apply(known, "fingerprint")
             output.append(arrived.join(known, "fingerprint", "left_anti").select(*arrived.columns), batch.name)
 
     return watch_deliveries(warehouse, inbox, entity, "first_sightings", pass_on)
@@ -51,13 +48,13 @@ def streamed_answers(warehouse: Warehouse) -> DataFrame:
     return entries.dropna(subset=["first_loaded_at", CORRECTION])
 
 
-def stream_corrections(warehouse: Warehouse, entity: Entity, inbox: Inbox, model: Model) -> StreamingQuery:
+def stream_corrections(warehouse: Warehouse, entity: Entity, inbox: Inbox, model: Model) -> DeliveryStreams:
     """Answer each delivery's new notes as it arrives, so that the load finds them in the cache.
 
     New entries record their delivery as ``first_loaded_at``. After a restart, stored answers are simply hits.
     """
 
-    def answer(batch: Batch) -> None:
+    def answer(batch: Batch, _: int) -> None:
         notes = tidy_values_of(batch.rows, entity.free_text)
         fill_cache(warehouse.cache, notes, entity.free_text, model, first_loaded_at=moment(batch.as_of))
 

@@ -1,84 +1,78 @@
 """Keeping a stored lead-to-sale summary in step with both histories.
 
 A lead's line is always derived from the histories, never from its own earlier figures. So the order of deliveries does
-not matter, and nothing can be counted twice. The table records which version of each history it reflects.
+not matter, and nothing can be counted twice. The table records which state of each history it reflects.
 """
 
 import threading
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.entities import LEADS, SALES, Entity
 from deedbook.models import Model
-from deedbook.operators.changes import MAX_BROADCAST_KEYS
 from deedbook.operators.merge import Revision
 from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.spread import unshuffled_if_tiny
 from deedbook.operators.versions import under_business_key
-from deedbook.sources.rewrite import split_by_keys
-from deedbook.sources.table import Version
+from deedbook.sources.buckets import BucketedTable, Touched
+from deedbook.sources.history_table import StoredHistory
 from deedbook.streaming.history import stream_history
-from deedbook.streaming.inbox import Inbox
+from deedbook.streaming.inbox import DeliveryStreams, Inbox, start_together
 from deedbook.warehouse import Warehouse
 
 SUMMARY_TABLE = "lead_to_sale_summary"
 
 
-def stream_summary(warehouse: Warehouse, leads: Inbox, sales: Inbox, model: Model) -> list[StreamingQuery]:
+def stream_summary(warehouse: Warehouse, leads: Inbox, sales: Inbox, model: Model) -> list[DeliveryStreams]:
     """Run both history streams side by side, and publish the summary now and after every delivery."""
     one_writer = threading.Lock()
 
-    def update(entity: Entity, loaded_on: Version, revision: Revision) -> None:
+    def update(entity: Entity, before: StoredHistory, revision: Revision) -> None:
         with one_writer:
-            update_summary(warehouse, entity, loaded_on, revision)
+            update_summary(warehouse, entity, before, revision)
 
     refresh_summary(warehouse)
-    return [
-        stream_history(warehouse, LEADS, leads, model, after_load=partial(update, LEADS)),
-        stream_history(warehouse, SALES, sales, after_load=partial(update, SALES)),
-    ]
+    return start_together(
+        warehouse.spark,
+        lambda: stream_history(warehouse, LEADS, leads, model, after_load=partial(update, LEADS)),
+        lambda: stream_history(warehouse, SALES, sales, after_load=partial(update, SALES)),
+    )
 
 
 def refresh_summary(warehouse: Warehouse) -> None:
     """Publish the whole summary of both histories as they are now, unless the stored one already is that."""
-    table, leads, sales = warehouse.table(SUMMARY_TABLE), warehouse.history(LEADS), warehouse.history(SALES)
-    base, leads_version, sales_version = table.version(), leads.version(), sales.version()
-    reflects = {LEADS.name: leads_version.number, SALES.name: sales_version.number}
-    if base.notes != reflects:
-        lead_rows, sale_rows = map(unshuffled_if_tiny, (leads.current(leads_version), sales.current(sales_version)))
-        summary = lead_to_sale_summary(lead_rows, under_business_key(sale_rows))
-        table.publish(base, {"all": table.draft(summary).folder}, summary.schema, reflects)
+    base = _table(warehouse).pointer()
+    states = {entity.name: warehouse.history(entity).pointer().state for entity in (LEADS, SALES)}
+    if base.progress != states:
+        _redo(warehouse, Touched(base), states)
 
 
-def update_summary(warehouse: Warehouse, entity: Entity, loaded_on: Version, revision: Revision) -> None:
-    """Redo only the lines of the leads that a revision touched, and only their files; a sale that moved touches two.
+def update_summary(warehouse: Warehouse, entity: Entity, before: StoredHistory, revision: Revision) -> None:
+    """Redo only the buckets of the leads that a revision touched; a sale that moved touches two.
 
-    Everything is redone instead if the revision is large, or if the summary is not at ``loaded_on``.
+    Everything is redone instead if the summary does not reflect the history as it was ``before``.
     """
-    table = warehouse.table(SUMMARY_TABLE)
-    base = table.version()
-    is_large = revision.inserted_rows + revision.expired_rows > MAX_BROADCAST_KEYS
-    is_behind = base.notes.get(entity.name) != loaded_on.number
-    if is_large or is_behind or warehouse.history(entity).is_bulk(loaded_on, revision):
+    table = _table(warehouse)
+    base = table.pointer()
+    if base.progress.get(entity.name) != before.base.state or not table.has_several_buckets(base):
         refresh_summary(warehouse)
-        return
-
-    leads, sales = warehouse.history(LEADS).current(), warehouse.history(SALES).current()
-    touched = revision.closings.select("src_id")
-    if entity == SALES:
-        before_and_after = warehouse.history(SALES).current(loaded_on).unionByName(sales, allowMissingColumns=True)
-        touched = _matching(before_and_after, "src_id", touched).select("lead_id")
-        touched = warehouse.stage(SALES, "touched_leads").replace(touched).read()
-    redone = lead_to_sale_summary(
-        _matching(leads, "src_id", touched), under_business_key(_matching(sales, "lead_id", touched))
-    )
-    outdated, kept = split_by_keys(table, base, touched.toDF("lead_id"))
-    lines = table.draft(_matching(outdated, "lead_id", touched, "left_anti").unionByName(redone))
-    table.publish(base, kept | {"redone": lines.folder}, notes={entity.name: loaded_on.number + 1})
+    elif revision.inserted_rows:
+        leads = revision.closings.select("src_id")
+        if entity == SALES:
+            leads = revision.changed_rows(before.current_near(leads)).select("lead_id")
+        _redo(warehouse, table.touched_by(base, leads), {entity.name: warehouse.history(entity).pointer().state})
+
+
+def _redo(warehouse: Warehouse, touched: Touched, states: Mapping[str, str]) -> None:
+    def current(entity: Entity, lead: str) -> DataFrame:
+        return unshuffled_if_tiny(warehouse.history(entity).current().where(touched.covers(F.col(lead))))
+
+    lines = lead_to_sale_summary(current(LEADS, "src_id"), under_business_key(current(SALES, "lead_id")))
+    _table(warehouse).rewrite(touched, lines, states)
 
 
-def _matching(rows: DataFrame, name: str, few_keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    return rows.join(F.broadcast(few_keys.toDF(name)), name, how)
+def _table(warehouse: Warehouse) -> BucketedTable:
+    return warehouse.bucketed(SUMMARY_TABLE, key="lead_id")

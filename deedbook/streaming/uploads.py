@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.entities import Entity
 from deedbook.operators.dedupe import keep_last
-from deedbook.sources.files import BINARY_FILES, empty_files
-from deedbook.sources.rewrite import split_by_keys
+from deedbook.sources.files import BINARY_FILES, empty_files, listed_files, read_files
 from deedbook.sources.workbooks import read_sheet
-from deedbook.streaming.inbox import Inbox, files_of_micro_batch
+from deedbook.streaming.inbox import Inbox
 from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
@@ -25,34 +24,33 @@ def stream_latest_uploads(
     ``modificationTime``; by default these two themselves. Within a file the last row wins. Because the latest row is
     found by comparing, files may arrive in any order, and handling one twice changes nothing.
 
-    Only the table's files that hold an uploaded id are rewritten. Files that are unreadable or lack the entity's sheet
-    are listed in ``<entity>_skipped_uploads``.
+    Only the buckets of the uploaded ids are rewritten. Files that are unreadable or lack the entity's sheet are
+    listed in ``<entity>_skipped_uploads``.
     """
     spark = warehouse.spark
     order = upload_order or {"uploaded_at": F.col("modificationTime"), "uploaded_file": F.col("path")}
     files = inbox.read(spark, "binaryFile", BINARY_FILES)
     described = F.struct("path", *(value.alias(name) for name, value in order.items())).alias("file")
-    sheets = read_sheet(files.select(described, "content"), entity.sheet, entity.source_schema, every_file=True)
+    sheets = read_sheet(files.select(described, "content"), entity.sheet, entity.source_schema)
     checkpoint = warehouse.checkpoint(f"{entity.name}_latest_uploads")
 
     def records(rows: DataFrame) -> DataFrame:
         keyed = rows.dropna(subset="id")
         return keyed.select("id", *(f"file.{name}" for name in order), "sheet_row", *entity.attributes)
 
-    latest = warehouse.table(f"{entity.name}_latest_uploads", records(sheets).schema)
+    latest = warehouse.bucketed(f"{entity.name}_latest_uploads", "id", records(sheets).schema)
     skipped = warehouse.table(f"{entity.name}_skipped_uploads")
     latest.create()
 
     def list_skipped(rows: DataFrame, micro_batch: int) -> None:
-        scanned = rows.selectExpr("file.path AS file", "problem")
-        empty = empty_files(files_of_micro_batch(spark, checkpoint, micro_batch), scanned)
-        skipped.append(scanned.dropna().unionByName(empty), f"batch-{micro_batch}")
+        skipped.append(rows.selectExpr("file.path AS file", "problem").dropna(), f"batch-{micro_batch}")
+        present = read_files(spark, inbox.path)
+        skipped.append(empty_files(listed_files(present), present), "empty-files")
 
     def keep_latest(uploaded: DataFrame) -> None:
-        base = latest.version()
-        rivals, kept = split_by_keys(latest, base, uploaded.select("id"))
-        written = latest.draft(keep_last(rivals.unionByName(uploaded), ["id"], [*order, "sheet_row"]))
-        latest.publish(base, kept | {"latest": written.folder})
+        touched = latest.touched_by(latest.pointer(), uploaded.select("id"))
+        rivals = latest.read_touched(touched).unionByName(uploaded)
+        latest.rewrite(touched, keep_last(rivals, ["id"], [*order, "sheet_row"]))
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
         rows = warehouse.stage(entity, "uploaded").replace(arrived).read()

@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from deedbook.entities import CACHE_SCHEMA, LEADS, SALES, Entity
 from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.versions import under_business_key
+from deedbook.sources.buckets import BucketedTable
 from deedbook.sources.filesystem import Location
 from deedbook.sources.history_table import HistoryTable
-from deedbook.sources.journal import Journal
 from deedbook.sources.table import Table
 from deedbook.views import define_views
 
@@ -23,8 +23,14 @@ class Warehouse:
     root: str
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
+        """Any table by its name. The histories of leads and sales come with their guards, even before they exist."""
+        if entity := {f"{entity.name}_history": entity for entity in (LEADS, SALES)}.get(name):
+            return self.history(entity)
         return Table(self.spark, f"{self.root}/{name}", schema)
 
+    def bucketed(self, name: str, key: str, schema: StructType | None = None) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.root}/{name}", key, schema)
+
     def table_names(self) -> list[str]:
         """The tables that exist, without the stages."""
         return [name for name in Location(self.spark, self.root).names() if self.table(name).exists()]
@@ -34,7 +40,7 @@ class Warehouse:
         stages = [f"stages/{name}" for name in Location(self.spark, f"{self.root}/stages").names()]
         tables = [self.table(name) for name in Location(self.spark, self.root).names() + stages]
         # One table may have adopted what another has left behind.
-        adopted = [part for table in tables for part in table.version().parts.values() if not table.holds(part)]
+        adopted = [part for table in tables for part in table.pointer().folders.values() if not table.holds(part)]
 
         def is_adopted(folder: str) -> bool:
             uri = f"{Location(self.spark, folder).uri}/"
@@ -58,10 +64,6 @@ class Warehouse:
         """What one step of the latest load produced."""
         return self.table(f"stages/{entity.name}_{step}")
 
-    def journal(self, entity: Entity, name: str, columns: str) -> Journal:
-        """What one kind of load has dealt with so far."""
-        return Journal(self.table(f"{entity.name}_{name}", StructType.fromDDL(columns)), name)
-
     @property
     def cache(self) -> Table:
         """The model's answers so far."""
@@ -73,7 +75,7 @@ class Warehouse:
 
     def set_up(self) -> None:
         """Create the tables that are missing, empty and with their declared schemas, and register the views."""
-        for table in self._declared_tables().values():
+        for table in self.declared_tables().values():
             table.create()
         self.register_views()
 
@@ -82,7 +84,7 @@ class Warehouse:
 
         From then on the views show whatever this application publishes.
         """
-        for name, table in self._declared_tables().items():
+        for name, table in self.declared_tables().items():
             table.register(name)
         define_views(self.spark)
 
@@ -90,6 +92,7 @@ class Warehouse:
         """The lead-to-sale summary of the histories as they are now."""
         return lead_to_sale_summary(self.history(LEADS).current(), under_business_key(self.history(SALES).current()))
 
-    def _declared_tables(self) -> dict[str, Table]:
+    def declared_tables(self) -> dict[str, Table]:
+        """The landing tables, the histories and the cache by name, whether or not they exist yet."""
         tables = (self.landing(LEADS), self.landing(SALES), self.history(LEADS), self.history(SALES), self.cache)
         return {table.path.rpartition("/")[2]: table for table in tables}

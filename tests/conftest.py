@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from deedbook.session import build_session
+from deedbook.sources.buckets import Buckets
 from deedbook.warehouse import Warehouse
 from tests.rough_tables import rough_tables, write_tables
 
@@ -67,12 +68,20 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr("deedbook.operators.ordered._SAMPLES_PER_SLICE", 3)
     monkeypatch.setattr("deedbook.operators.recurring.MIN_CELLS", 1)
     monkeypatch.setattr("deedbook.operators.recurring.DICTIONARY_BYTES", 550)
-    monkeypatch.setattr("deedbook.operators.changes.SMALL_BATCH_RATIO", 0)
+    monkeypatch.setattr("deedbook.operators.key_filter.SMALL_BATCH_RATIO", 0)
+    monkeypatch.setattr("deedbook.operators.key_filter.MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr("deedbook.sources.buckets.BUCKET_BYTES", 4_000)
     monkeypatch.setattr("deedbook.operators.spread.TINY_BYTES", 0)
     monkeypatch.setattr("deedbook.operators.as_of.SHORT_HISTORY", 3)
     monkeypatch.setattr("deedbook.sources.csv_folder.WHOLE_FILE_BYTES", 60)
 
 
+@pytest.fixture
+def eight_buckets(monkeypatch):
+    """Deal the keys of every bucketed table, however small, one by one into eight buckets."""
+    monkeypatch.setattr(Buckets, "for_size", lambda _: Buckets(count=8))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -54,7 +54,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_before_publishing(table_name, after=0):
-    """Let the named table publish ``after`` more versions, then crash whoever tries next."""
+    """Let the named table publish ``after`` more times, then crash whoever tries next."""
     publish, attempts = Table.publish, itertools.count()
 
     def guarded(table, *args, **kwargs):

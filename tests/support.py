@@ -67,3 +67,16 @@ def executed_plan(df: DataFrame) -> str:
     """Run the query and return the plan that it ended up with."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run the query and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        stages = [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children + stages))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())

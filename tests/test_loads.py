@@ -15,12 +15,17 @@ from deedbook.functions.dates import spreadsheet_day
 from deedbook.jobs.daily_run import daily_run
 from deedbook.jobs.load import LoadReport, daily_load, replay_load
 from deedbook.jobs.maintenance import compact_history, reclaim_storage, repair_history, truncate_tables
+from deedbook.jobs.progress import LoadLog, Progress
+from deedbook.jobs.stages import clean, find_changes
 from deedbook.jobs.strict_load import strict_load
 from deedbook.operators.constraints import ConstraintError
+from deedbook.operators.dedupe import content_digest
 from deedbook.operators.history_analysis import integrity_issues
 from deedbook.operators.model_calls import ModelError
+from deedbook.session import overridden
+from deedbook.sources.buckets import CLOSED
 from tests.samples import RecordingModel, Stopped, day, delivery, stopped_before_publishing
-from tests.support import tuples
+from tests.support import frame, shuffled_rows, tuples
 
 VERSION = ("id", "src_id", "unit_value", "is_current", "version_id")
 
@@ -46,19 +51,19 @@ def test_a_load_reports_its_stages_and_a_rerun_changes_nothing(loaded):
     assert stages == {"extracted": 5, "current": 2, "cleaned": 4, "delta": 2}
     assert tuples(history.read(), *VERSION) == AFTER_SECOND_DELIVERY
 
-    published = history.version()
+    published = history.pointer()
     assert daily_load(loaded, SALES).inserted == 0
-    assert history.version() == published
+    assert history.pointer() == published
     rejected = tuples(loaded.rejected(SALES).read(), "row_no", "broken_constraints")
     assert rejected == [(204, "not_null(id), not_null(lead_id)")]
 
 
 def test_a_restart_after_a_stop_at_any_stage_gives_the_same_history(loaded):
-    before = loaded.history(SALES).version()
+    before = loaded.history(SALES).pointer()
     for table in ("sales_extracted", "sales_cleaned", "sales_rejected", "sales_delta", "sales_history"):
         with stopped_before_publishing(table), pytest.raises(Stopped):
             daily_load(loaded, SALES)
-        assert loaded.history(SALES).version() == before
+        assert loaded.history(SALES).pointer() == before
     daily_load(loaded, SALES)
     assert tuples(loaded.history(SALES).read(), *VERSION) == AFTER_SECOND_DELIVERY
     assert loaded.rejected(SALES).read().count() == 1
@@ -101,11 +106,17 @@ def test_a_landing_table_without_ids_is_refused(spark, warehouse):
 
 def test_a_history_with_repeated_ids_is_not_published(loaded):
     history = loaded.history(SALES)
-    history.append(history.read())
-    damaged = history.version()
+    sound, stored = history.pointer(), history.stored()
+    revision, _ = find_changes(loaded, SALES, clean(loaded, SALES, loaded.landing(SALES).read()).batch, stored)
+    spoilt = {"unique": F.col("id") - 1, "not_null": F.nullif("id", F.lit(3))}
+    for rule, ids in spoilt.items():
+        with pytest.raises(ConstraintError, match=rf"{rule}\(id\)"):
+            history.revise(stored, replace(revision, inserted=revision.inserted.withColumn("id", ids)))
     with pytest.raises(ConstraintError, match=r"unique\(id\)"):
-        daily_load(loaded, SALES)
-    assert history.version() == damaged
+        history.append(history.read())
+    with pytest.raises(ConstraintError, match=r"unique\(id\)"):
+        history.rewrite_all(sound, history.read().union(history.read()))
+    assert history.pointer() == sound
 
 
 def test_the_daily_run_loads_sales_although_leads_fail_and_then_catches_up(spark, warehouse, tmp_path):
@@ -188,25 +199,55 @@ def test_the_strict_load_judges_a_delivery_again_when_it_gains_rows(spark, wareh
     assert integrity_issues(warehouse.history(SALES).read()).isEmpty()
 
 
+def test_a_replay_looks_for_fingerprints_only_in_new_and_changed_deliveries(spark, warehouse):
+    def sales(number, count):
+        return delivery(spark, SALES, number, *({"id": 100 * number + key} for key in range(count)))
+
+    landing = warehouse.landing(SALES)
+    landing.replace(sales(1, 90).union(sales(2, 2)))
+    replay_load(warehouse, SALES)
+    landing.replace(sales(3, 1).union(sales(2, 3)).union(sales(1, 90)).repartition(3))
+    seen, done = LoadLog.of(warehouse, SALES, "replayed"), Progress.of(warehouse.history(SALES).pointer(), "replayed")
+    changed = seen.changed_deliveries(landing.read(), done)
+    assert sorted(delivery.loaded_at for delivery in changed) == [day(2), day(3)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(seen.waiting_rows(landing.read(), changed, done)) == 4 + 2
+    assert replay_load(warehouse, SALES).inserted == 2
+
+
+def test_a_digest_tells_in_which_column_a_null_stands_and_how_often_a_row_occurs(spark):
+    bags = [[(1, None)], [(None, 1)], [(1, 1), (1, 1), (2, 2)], [(1, 1), (2, 2), (2, 2)], [(2, 2), (1, 1), (2, 2)]]
+    rows = frame(spark, [(n, *row) for n, bag in enumerate(bags) for row in bag], "bag int, a int, b int")
+    digests = [digest for _, digest in tuples(rows.groupBy("bag").agg(content_digest(["a", "b"])))]
+    assert len(set(digests)) == 4 and digests[3] == digests[4]
+
+
 @pytest.fixture
-def many_files(spark, warehouse):
-    """A warehouse whose 40 current sales lie in eight files."""
-    daily_load(warehouse, SALES, landing=delivery(spark, SALES, 1, *({"id": key} for key in range(40))))
-    warehouse.history(SALES).replace(warehouse.history(SALES).read().repartitionByRange(8, "src_id"))
+def many_files(spark, warehouse, eight_buckets):
+    """A warehouse whose 60 current sales lie in eight buckets."""
+    daily_load(warehouse, SALES, landing=delivery(spark, SALES, 1, *({"id": key} for key in range(60))))
     return warehouse
 
 
-def test_a_change_to_one_key_rewrites_one_file(spark, many_files):
+def test_a_change_to_one_key_reads_and_rewrites_one_bucket(spark, many_files):
     history = many_files.history(SALES)
-    for number, key, rewritten in [(2, 3, 1), (3, 33, 1), (4, 99, 0)]:
-        before = set(history.read().inputFiles())
-        report = daily_load(many_files, SALES, landing=delivery(spark, SALES, number, {"id": key, "unit_value": 1.0}))
-        assert len(before - set(history.read().inputFiles())) == rewritten
-        assert report.history_rows == 39 + number
-    assert tuples(history.read(), "id") == [(n,) for n in range(1, 44)]
+    for number, key in [(2, 3), (3, 33), (4, 99)]:
+        before, landed = set(history.current().inputFiles()), delivery(spark, SALES, number, {"id": key, "area_id": 1})
+        near = set(history.stored().current_near(landed.select("id")).inputFiles())
+        report = daily_load(many_files, SALES, landing=landed, stage_current=False)
+        assert (len(before), len(near), report.history_rows) == (8, 1, 59 + number)
+        assert before - set(history.current().inputFiles()) == near
+    assert tuples(history.read(), "id") == [(n,) for n in range(1, 64)]
     assert integrity_issues(history.read()).isEmpty()
 
 
+def test_rows_that_were_appended_outside_the_buckets_are_found_by_the_next_load(spark, many_files):
+    history = many_files.history(SALES)
+    history.append(history.read().where("id = 1").withColumns({"id": F.expr("70L"), "src_id": F.expr("70L")}))
+    assert daily_load(many_files, SALES, landing=delivery(spark, SALES, 2, {"id": 70, "area_id": 1})).expired == 1
+    assert (history.current().count(), len(history.current().inputFiles())) == (61, 8)
+
+
 def test_every_data_file_is_live_or_listed_and_only_own_ones_are_freed(spark, many_files):
     def data_files(*paths):
         return {file for path in map(Path, paths) for file in (path, *path.rglob("*")) if file.suffix == ".parquet"}
@@ -238,7 +279,7 @@ def test_views_follow_their_tables_and_each_other(spark, loaded):
     assert sales_counted() == [(2,)]
     daily_load(loaded, SALES)
     assert sales_counted() == [(3,)]
-    assert not any("expired" in file for file in spark.table("current_sales").inputFiles())
+    assert not any(CLOSED in file for file in spark.table("current_sales").inputFiles())
     loaded.history(SALES).current().limit(1).createOrReplaceTempView("current_sales")
     assert sales_counted() == [(1,)]
 
@@ -250,9 +291,9 @@ def test_a_repair_keeps_the_former_rows_and_a_second_one_writes_nothing(loaded):
     assert tuples(repair_history(loaded, SALES).where("repaired"), "id") == [(1,)]
     assert tuples(history.read(), *VERSION) == AFTER_SECOND_DELIVERY
     assert tuples(loaded.table("sales_before_repair").read(), "id", "is_current") == [(1, True)]
-    repaired = history.version()
+    repaired = history.pointer()
     repair_history(loaded, SALES)
-    assert history.version() == repaired
+    assert history.pointer() == repaired
 
 
 def test_a_load_reads_further_date_layouts_only_where_the_usual_ones_fail(spark, warehouse):

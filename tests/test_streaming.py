@@ -3,15 +3,17 @@
 import os
 import time
 import uuid
-from unittest import mock
+from functools import reduce
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from deedbook.entities import LEADS, NOTE, SALES
+from deedbook.jobs.rollback import roll_back
 from deedbook.operators.history_analysis import integrity_issues
 from deedbook.streaming.history import stream_history
-from deedbook.streaming.inbox import Inbox, await_all
+from deedbook.streaming.inbox import Inbox, await_all, watch_deliveries
 from deedbook.streaming.landing import first_sightings, stream_corrections, stream_first_sightings, streamed_answers
 from deedbook.streaming.summary import SUMMARY_TABLE, stream_summary
 from deedbook.streaming.uploads import stream_latest_uploads
@@ -35,6 +37,31 @@ def deliver(spark, inboxes):
     return write
 
 
+def test_a_backlog_gives_one_micro_batch_per_delivery_and_is_read_where_it_lies(spark, warehouse, inboxes):
+    def handle(batch, number):
+        assert all(inboxes[SALES].path in file for file in batch.rows.inputFiles())
+        handled.append((number, batch.as_of, tuples(batch.rows, "id")))
+
+    # Each of the two folders holds half of every delivery, in one file.
+    for key, folder in enumerate(["north [1] 100%", "south {a,b}+*"]):
+        halves = reduce(DataFrame.union, (delivery(spark, SALES, number, {"id": key}) for number in range(6, 0, -1)))
+        halves.coalesce(1).write.parquet(f"{inboxes[SALES].path}/{folder}")
+    handled = []
+    await_all(streams := watch_deliveries(warehouse, inboxes[SALES], SALES, "test", handle))
+    assert handled == [(number, day(number + 1), [(0,), (1,)]) for number in range(6)]
+    assert [progress.batchId for progress in streams.deliveries.recentProgress] == list(range(6))
+
+
+def test_a_restarted_stream_loads_again_what_a_rollback_undid(spark, warehouse, inboxes, deliver):
+    for number in (1, 2, 3):
+        deliver(SALES, number, {"id": 1, "unit_value": float(number)})
+    await_all(stream_history(warehouse, SALES, inboxes[SALES]))
+    loaded = tuples(warehouse.history(SALES).read())
+    assert roll_back(spark, warehouse.root, day(1))["sales"].removed == 2
+    await_all(stream_history(warehouse, SALES, inboxes[SALES]))
+    assert tuples(warehouse.history(SALES).read()) == loaded
+
+
 def test_a_stream_stopped_within_a_backlog_applies_each_delivery_once(warehouse, inboxes, deliver):
     for number in (3, 1, 2):
         deliver(SALES, number, {"id": 1, "unit_value": float(number)}, {"id": None})
@@ -67,6 +94,7 @@ def test_a_refused_note_holds_up_no_earlier_delivery(warehouse, inboxes, deliver
     assert warehouse.stage(LEADS, "cleaned").unused_folders() == []
 
 
+@pytest.mark.usefixtures("eight_buckets")
 def test_the_summary_keeps_the_files_of_untouched_leads(warehouse, inboxes, deliver):
     files = []
     for number in (1, 2):
@@ -76,6 +104,7 @@ def test_the_summary_keeps_the_files_of_untouched_leads(warehouse, inboxes, deli
     assert len(files[1]) == 2 and files[1][0] == files[0][0]
 
 
+@pytest.mark.usefixtures("eight_buckets")
 def test_the_summary_follows_a_sale_that_arrives_early_and_then_moves(warehouse, inboxes, deliver):
     def caught_up():
         await_all(*stream_summary(warehouse, inboxes[LEADS], inboxes[SALES], str.upper))
@@ -92,20 +121,20 @@ def test_the_summary_follows_a_sale_that_arrives_early_and_then_moves(warehouse,
     deliver(SALES, 4, {"id": 7, "lead_id": 1})
     assert caught_up() == [(1, "[7]"), (2, "[null]")]
     deliver(SALES, 5, {"id": 8, "lead_id": 1})
-    with mock.patch("deedbook.streaming.summary.MAX_BROADCAST_KEYS", 0):
-        assert caught_up() == [(1, "[7,8]"), (2, "[null]")]
+    assert caught_up() == [(1, "[7,8]"), (2, "[null]")]
 
 
 def test_a_polling_stream_takes_deliveries_while_it_runs(spark, warehouse, inboxes, tmp_path):
-    stream = stream_first_sightings(warehouse, SALES, Inbox(inboxes[SALES].path, poll_every="100 milliseconds"))
+    streams = stream_first_sightings(warehouse, SALES, Inbox(inboxes[SALES].path, poll_every="100 milliseconds"))
     try:
-        assert stream.id in [active.id for active in spark.streams.active]
+        assert {stream.id for stream in streams} <= {active.id for active in spark.streams.active}
         for number in (1, 2):
             delivery(spark, SALES, number, {"id": 1}, {"id": number}).write.parquet(str(tmp_path / "outgoing"))
             (tmp_path / "outgoing").rename(tmp_path / SALES.name / f"day-{number}")
             wait_until(lambda rows=number: first_sightings(warehouse, SALES).read().count() == rows)
     finally:
-        stream.stop()
+        for stream in streams:
+            stream.stop()
 
 
 def wait_until(condition, seconds=120):

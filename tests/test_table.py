@@ -5,16 +5,17 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
-from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from deedbook.operators.constraints import ConstraintError, enforce
+from deedbook.operators.constraints import ConstraintError, Constraints
 from deedbook.sources import scratch
 from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import CSV
 from deedbook.sources.table import Table
+from deedbook.threads import run_together
 from tests.support import frame, tuples
 
 
@@ -39,10 +40,25 @@ def test_a_failed_write_keeps_the_earlier_rows(spark, numbers):
     assert tuples(numbers.read()) == [(0,), (1,), (2,)]
 
 
-def test_a_failed_check_keeps_the_earlier_rows(spark, numbers):
-    with pytest.raises(ConstraintError, match=r"not_null\(id\) in 1 row.*unique\(id\) in 1 row"):
-        numbers.replace(frame(spark, [(1,), (1,), (None,)], "id bigint"), lambda rows: enforce(rows, ["id"], "id"))
-    assert numbers.read().count() == 3
+@pytest.mark.parametrize("write", ["replace", "append", "adopt"])
+def test_constraints_are_declared_once_and_guard_every_write(spark, tmp_path, write):
+    Table(spark, str(tmp_path / "table"), constraints=Constraints(("id",), unique="id")).replace(spark.range(3))
+    table = Table(spark, str(tmp_path / "table"))
+    unsound = scratch.write_scratch(frame(spark, [(7,), (7,), (7,), (None,)], "id bigint"))
+    with pytest.raises(ConstraintError, match=r"not_null\(id\) in 1 row.*unique\(id\) in 2 row") as refusal:
+        getattr(table, write)(unsound.folder if write == "adopt" else unsound.read())
+    assert (refusal.value.null_rows, refusal.value.repeated_keys) == (1, 1)
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+
+
+def test_an_appended_key_must_be_new_and_constraints_outlast_a_reset(spark, tmp_path):
+    Table(spark, str(tmp_path / "table"), constraints=Constraints(unique="id")).replace(spark.range(3))
+    table = Table(spark, str(tmp_path / "table"))
+    table.truncate()
+    table.append(spark.range(3))
+    with pytest.raises(ConstraintError, match="unique"):
+        table.append(spark.range(2, 5))
+    assert table.append(frame(spark, [(None,), (None,), (3,)], "id bigint")).rows == 3
 
 
 def test_appending_a_named_part_again_replaces_it(spark, numbers):
@@ -52,10 +68,10 @@ def test_appending_a_named_part_again_replaces_it(spark, numbers):
 
 
 def test_the_slower_of_two_writers_is_refused(spark, numbers):
-    stale = numbers.version()
+    stale = numbers.pointer()
     numbers.replace(spark.range(1))
     with pytest.raises(FileExistsError):
-        numbers.publish(stale, {})
+        numbers.publish(stale, stale)
     assert tuples(numbers.read()) == [(0,)]
 
 
@@ -101,14 +117,21 @@ def test_csv_keeps_declared_types(spark, tmp_path):
     assert tuples(table.replace(frame(spark, rows, "a bigint, b double, c timestamp_ntz, d boolean")).read()) == rows
 
 
-@pytest.mark.parametrize("latest", [2, 7, 8, 5000])
-def test_the_latest_version_is_found_in_few_steps(numbers, latest):
-    first = Path(numbers.path, "versions", "0000000001.json")
-    for number in range(2, latest + 1):
-        first.with_stem(f"{number:010d}").write_text(first.read_text())
-    with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as looks:
-        assert numbers.version().number == latest
-    assert 0 < looks.call_count < 30
+def test_a_table_is_one_pointer_to_one_plain_folder(spark, numbers):
+    for size in (4, 5):
+        numbers.replace(spark.range(size))
+    assert sorted(path.name for path in Path(numbers.path).iterdir()) == ["data", "pointer.json"]
+    (folder,) = numbers.pointer().folders.values()
+    assert pq.read_table(folder).num_rows == 5
+
+
+def test_a_reader_never_finds_the_pointer_missing_or_half_written(spark, numbers):
+    def turn():
+        for step in range(100):
+            numbers.publish(base := numbers.pointer(), base.advanced({"step": step}))
+
+    _, seen = run_together(spark, turn, lambda: [numbers.pointer().state for _ in range(300)])
+    assert set(seen) == {numbers.pointer().state}
 
 
 def test_scratch_space_is_below_the_shared_checkpoint_folder(spark):
