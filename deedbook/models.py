@@ -1,7 +1,10 @@
 """Models that correct a free-text note.
 
 Any picklable function from text to text will do. If it has a ``concurrency`` attribute, no more requests than that are
-open at once. If it has ``longest_pause``, the waits between retries grow to that many seconds.
+open at once. If it has ``longest_pause``, the waits between retries grow to that many seconds. If it has
+``longest_outage``, it is given up on after failing for that many seconds without one answer.
+
+A model with a ``concurrency`` is called from several threads of a task at once.
 """
 
 import json
@@ -13,7 +16,7 @@ from dataclasses import dataclass, field
 
 Model = Callable[[str], str]
 
-TIMEOUT_SECONDS = 120
+TIMEOUT_SECONDS, LONGEST_OUTAGE = 120, 300
 
 INSTRUCTIONS = (
     "The user message is a sales agent's note on when to call a customer. Rewrite it with the same meaning and correct "
@@ -31,6 +34,7 @@ class ChatModel:
         name: The model that the endpoint should use.
         concurrency: How many requests the whole cluster may have open at once.
         longest_pause: The seconds to which the waits between retries grow.
+        longest_outage: The seconds without any answer after which a run gives up.
         headers: Extra request headers, such as one for authorisation.
     """
 
@@ -41,6 +45,7 @@ class ChatModel:
     timeout: float = TIMEOUT_SECONDS
     concurrency: int = 16
     longest_pause: float = 30.0
+    longest_outage: float = LONGEST_OUTAGE
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __call__(self, note: str) -> str:
@@ -54,22 +59,23 @@ class ChatModel:
 class TimeLimited:
     """Gives up on a request after ``seconds``, for a model that has no timeout of its own.
 
-    A request that was given up on cannot be stopped, so the next one waits for it: two are never open in one task.
+    A request that was given up on cannot be stopped, so the next one waits for it: two are never open in one thread.
     """
 
     def __init__(self, model: Model, seconds: float = TIMEOUT_SECONDS):
         self.model, self.seconds = model, seconds
         self.concurrency = getattr(model, "concurrency", None)
         self.longest_pause = getattr(model, "longest_pause", None)
-        self._latest: Future | None = None
+        self.longest_outage = getattr(model, "longest_outage", None)
+        self._thread = threading.local()
 
     def __reduce__(self) -> tuple:
         return TimeLimited, (self.model, self.seconds)
 
     def __call__(self, note: str) -> str:
-        if self._latest:
-            self._latest.exception(self.seconds)
-        self._latest = reply = Future()
+        if latest := getattr(self._thread, "latest", None):
+            latest.exception(self.seconds)
+        self._thread.latest = reply = Future()
 
         def request() -> None:
             try:

@@ -7,13 +7,16 @@ before they are used. A lost task is asked again, which makes calls at-least-onc
 import itertools
 import math
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.models import Model
+from deedbook.models import LONGEST_OUTAGE, Model
 from deedbook.operators.columns import union_by_name
 from deedbook.operators.joins import lookup
 from deedbook.operators.spread import over_all_cores
@@ -24,8 +27,8 @@ from deedbook.sources.scratch import materialize, write_scratch
 LEAST_ATTEMPTS, PATIENCE = 3, 30
 # The seconds between retries double up to this, unless the model has a ``longest_pause``.
 LONGEST_PAUSE = 0.05
-# Minutes to an hour of a language model's time.
-REQUESTS_PER_TASK = 1_000
+# So many notes of a wave fall to each request that may be open: minutes to an hour of a language model's time.
+WAVE_DEPTH = 1_000
 
 _REPLY = pa.schema([("answer", pa.string()), ("error", pa.string()), ("seconds", pa.float64())])
 
@@ -37,20 +40,26 @@ class ModelError(RuntimeError):
 def ask(notes: DataFrame, model: Model, store: Callable[..., Written] = write_scratch) -> Written:
     """Send each row's ``note`` in a request of its own: one at a time per core, or as many as ``model.concurrency``.
 
-    The rows gain ``answer``, ``error`` and ``seconds``, and are written by ``store``. Every note is sent, and failed
-    requests are retried. One that fails for good does not fail its task, so the other answers survive; see
-    :func:`require_answers`.
+    That number is shared out among the tasks, each of which keeps its share open from a pool of threads. So a few
+    cores suffice to reach it, and any number of cores never exceeds it.
+
+    The rows gain ``answer``, ``error`` and ``seconds``, and are written by ``store``. Failed requests are retried. One
+    that fails for good does not fail its task, so the other answers survive; see :func:`require_answers`. Once the
+    model has been out for ``model.longest_outage``, the remaining notes get that as their error without being sent.
     """
+    cores = notes.sparkSession.sparkContext.defaultParallelism
+    requests = getattr(model, "concurrency", None) or cores
+    tasks = min(requests, cores)
 
     def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = pa.RecordBatch.from_pylist(_request_all(model, batch["note"].to_pylist()), _REPLY).columns
-            yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + _REPLY.names)
+        with ThreadPoolExecutor(len(range(TaskContext.get().partitionId(), requests, tasks))) as pool:
+            caller = _Caller(model, pool.map if requests > tasks else map)
+            for batch in batches:
+                columns = pa.RecordBatch.from_pylist(caller.request_all(batch["note"].to_pylist()), _REPLY).columns
+                yield pa.RecordBatch.from_arrays(batch.columns + columns, batch.schema.names + _REPLY.names)
 
-    concurrency = getattr(model, "concurrency", None)
-    tasks = notes.repartition(concurrency) if concurrency else over_all_cores(notes)
-    answered = tasks.mapInArrow(replies, f"{notes.schema.toDDL()}, answer string, error string, seconds double")
-    return store(answered, failed=F.count("error"), example=F.max("error"))
+    schema = f"{notes.schema.toDDL()}, answer string, error string, seconds double"
+    return store(notes.repartition(tasks).mapInArrow(replies, schema), failed=F.count("error"), example=F.max("error"))
 
 
 def in_waves(notes: DataFrame, model: Model) -> list[DataFrame]:
@@ -61,7 +70,7 @@ def in_waves(notes: DataFrame, model: Model) -> list[DataFrame]:
     if not (concurrency := getattr(model, "concurrency", None)):
         return [notes]
     stored = write_scratch(notes)
-    if (count := math.ceil(stored.rows / (concurrency * REQUESTS_PER_TASK))) <= 1:
+    if (count := math.ceil(stored.rows / (concurrency * WAVE_DEPTH))) <= 1:
         return [stored.read()]
     dealt = stored.read().withColumn("_wave", F.pmod(F.xxhash64("note"), count)).repartition("_wave")
     folders = write_scratch(dealt, "_wave").partitions().values()
@@ -114,28 +123,52 @@ def map_distinct(
     return lookup(df, materialize(values.mapInArrow(results, f"{name} string, {name}_normalized string")), [name])
 
 
-def _request_all(model: Model, notes: Sequence[str]) -> list[dict]:
-    """The last reply to each note. Retries go in passes, so a short outage costs the others no waiting."""
-    replies: list[dict] = [{} for _ in notes]
-    longest_pause = getattr(model, "longest_pause", None) or LONGEST_PAUSE
-    unanswered, pause, failures_in_a_row = range(len(notes)), longest_pause / 32, 0
-    for attempt in itertools.count(1):
-        for at in unanswered:
-            replies[at] = _request(model, notes[at])
-            failures_in_a_row = failures_in_a_row + 1 if "error" in replies[at] else 0
-        unanswered = [at for at in unanswered if "error" in replies[at]]
-        if not unanswered or attempt >= LEAST_ATTEMPTS and failures_in_a_row >= PATIENCE:
-            break
-        time.sleep(pause)
-        pause = min(2 * pause, longest_pause)
-    return replies
-
-
-def _request(model: Model, note: str) -> dict:
-    started = time.perf_counter()
-    try:
-        answer = model(note)
-        reply = {"answer": answer} if isinstance(answer, str) else {"error": f"The answer {answer!r} is no text"}
-    except Exception as error:
-        reply = {"error": repr(error)}
-    return reply | {"seconds": time.perf_counter() - started}
+class _Caller:
+    """The requests of one task, which ``run_all`` runs as ``map`` would."""
+
+    def __init__(self, model: Model, run_all: Callable[[Callable, Iterable], Iterable]):
+        self._model, self._run_all = model, run_all
+        self._longest_pause = getattr(model, "longest_pause", None) or LONGEST_PAUSE
+        self._longest_outage = getattr(model, "longest_outage", None) or LONGEST_OUTAGE
+        self._last_sign_of_life, self._last_error = time.monotonic(), None
+        self._has_given_up = False
+
+    def request_all(self, notes: Sequence[str]) -> list[dict]:
+        """The last reply to each note. Retries go in passes, so a short outage costs the others no waiting."""
+        if not self._has_given_up:
+            # Retrying a few hopeless notes of the batch before is no outage.
+            self._last_sign_of_life = time.monotonic()
+        replies = list(self._run_all(self._request, notes))
+        self._has_given_up = self._is_out()
+        unanswered = [at for at, reply in enumerate(replies) if "error" in reply]
+        attempts, pause, failures_in_a_row = 1, self._longest_pause / 32, _trailing_failures(replies, 0)
+        while unanswered and not self._is_out() and (attempts < LEAST_ATTEMPTS or failures_in_a_row < PATIENCE):
+            time.sleep(pause)
+            again = list(self._run_all(self._request, [notes[at] for at in unanswered]))
+            for at, reply in zip(unanswered, again):
+                replies[at] = reply
+            unanswered = [at for at in unanswered if "error" in replies[at]]
+            attempts, pause = attempts + 1, min(2 * pause, self._longest_pause)
+            failures_in_a_row = _trailing_failures(again, failures_in_a_row)
+        return replies
+
+    def _is_out(self) -> bool:
+        return bool(self._last_error) and time.monotonic() - self._last_sign_of_life > self._longest_outage
+
+    def _request(self, note: str) -> dict:
+        if self._is_out():
+            return {"error": f"not sent after {self._longest_outage} s without an answer: {self._last_error}"}
+        started = time.monotonic()
+        try:
+            answer = self._model(note)
+            reply = {"answer": answer} if isinstance(answer, str) else {"error": f"The answer {answer!r} is no text"}
+        except Exception as error:
+            reply = {"error": repr(error)}
+        if "answer" in reply:
+            self._last_sign_of_life = time.monotonic()
+        self._last_error = reply.get("error")
+        return reply | {"seconds": time.monotonic() - started}
+
+
+def _trailing_failures(replies: Sequence[dict], before: int) -> int:
+    return reduce(lambda count, reply: count + 1 if "error" in reply else 0, replies, before)

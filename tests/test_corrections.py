@@ -4,10 +4,11 @@ import io
 import json
 import threading
 import time
+from itertools import accumulate
 from unittest import mock
 
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 from pyspark.errors import PythonException
 
 from deedbook.entities import CACHE_SCHEMA, CORRECTION, NOTE
@@ -58,7 +59,7 @@ def test_answers_survive_a_failed_request(spark, warehouse, tmp_path):
 
 
 def test_a_crash_in_a_long_run_loses_only_the_last_wave(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("deedbook.operators.model_calls.REQUESTS_PER_TASK", 10)
+    monkeypatch.setattr("deedbook.operators.model_calls.WAVE_DEPTH", 10)
     rows = notes(spark, *(f"note {n}" for n in range(60)))
     with stopped_before_publishing("correction_cache", after=2), pytest.raises(Stopped):
         correct(warehouse.cache, rows, "note", RecordingModel(tmp_path / "first", concurrency=2))
@@ -99,7 +100,7 @@ def test_a_model_that_dies_is_sent_every_note_and_fails_the_run_with_its_answers
 
 
 def test_each_wave_reads_only_its_own_notes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("deedbook.operators.model_calls.REQUESTS_PER_TASK", 10)
+    monkeypatch.setattr("deedbook.operators.model_calls.WAVE_DEPTH", 10)
     waves = in_waves(notes(spark, *map(str, range(60))), RecordingModel(tmp_path, concurrency=2))
     assert len(waves) == 3
     assert sum(spark.read.parquet(*wave.inputFiles()).count() for wave in waves) == 60
@@ -112,7 +113,46 @@ def test_requests_spread_over_the_allowed_number_of_tasks(spark, concurrency):
 
     task_number.concurrency = concurrency
     distinct = spark.range(200).selectExpr("string(id) AS note").distinct()
-    assert ask(distinct, task_number).read().select("answer").distinct().count() == concurrency
+    tasks = ask(distinct, task_number).read().select("answer").distinct().count()
+    assert tasks == min(concurrency, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("concurrency", [16, 7])
+def test_four_cores_keep_the_allowed_number_of_requests_open_and_never_more(spark, tmp_path, concurrency):
+    def waiting_for_the_others(note):
+        """Answers, with when it began and ended, only once the allowed number of requests have begun."""
+        began = time.time()
+        (tmp_path / note).touch()
+        while len(list(tmp_path.iterdir())) < concurrency and time.time() < began + 30:
+            time.sleep(0.01)
+        time.sleep(0.02)
+        return f"{began} {time.time()}"
+
+    waiting_for_the_others.concurrency = concurrency
+    with mock.patch.object(SparkContext, "defaultParallelism", min(4, spark.sparkContext.defaultParallelism)):
+        replies = ask(notes(spark, *map(str, range(100))), waiting_for_the_others).read()
+    spans = [map(float, answer.split()) for (answer,) in tuples(replies, "answer")]
+    steps = sorted(change for span in spans for change in zip(span, (1, -1)))
+    assert (len(steps), max(accumulate(step for _, step in steps))) == (200, concurrency)
+
+
+def test_a_hanging_model_fails_the_run_early_with_its_answers_kept(spark, warehouse, tmp_path):
+    recorder = RecordingModel(tmp_path / "requests")
+
+    def hanging(note):
+        answer = recorder(note)
+        if len(list(recorder.folder.iterdir())) > 10:
+            time.sleep(0.3)
+            raise TimeoutError("no reply in time")
+        return answer
+
+    hanging.concurrency, hanging.longest_outage = 1, 1
+    rows = notes(spark, *map(str, range(900)))
+    with pytest.raises(ModelError, match="890 of 900.*not sent after 1 s.*no reply in time"):
+        correct(warehouse.cache, rows, "note", hanging)
+    assert len(recorder.requests()) <= 15
+    correct(warehouse.cache, rows, "note", model := RecordingModel(tmp_path / "second"))
+    assert len(model.requests()) == 890
 
 
 def test_a_rebuild_leaves_the_old_cache_alone(warehouse, cache, tmp_path):
