@@ -5,13 +5,15 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructField
 
 from deedbook.entities import CORRECTION, LEADS, NOTE, SALES, Entity
 from deedbook.functions.logic import column
 from deedbook.jobs.ingest import import_cache, ingest_csv, ingest_csv_inferred, ingest_sheet, ingest_workbooks, scan_csv
 from deedbook.operators.columns import union_by_name
 from deedbook.plans.inputs import file_id_of, read_spread, trial_warehouse, unpack_csv_files, unpack_workbooks
+from deedbook.sources.filesystem import Location
+from deedbook.sources.workbook_source import WorkbookSource
 from deedbook.sources.workbooks import list_sheets
 from deedbook.threads import run_together
 
@@ -34,6 +36,14 @@ def workbook_ingest_inferred(spark: SparkSession, data_dir: str, sheet: str = SA
     return table.withColumn("_file", file_id_of("_file")).withColumnRenamed("_file", "_file_id")
 
 
+def workbook_preview(spark: SparkSession, data_dir: str, sheet: str = LEADS.sheet, first_rows: int = 20) -> DataFrame:
+    """The header and the first rows of one sheet of every workbook, as text, to look at before anything is landed."""
+    spark.dataSource.register(WorkbookSource)
+    folder = Location(spark, unpack_workbooks(spark, data_dir)).encoded_uri
+    rows = spark.read.load(folder, WorkbookSource.name(), sheet=sheet, first_rows=first_rows)
+    return rows.where("problem IS NULL").select(file_id_of("file").alias("file_id"), "sheet_row", "cells")
+
+
 def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every workbook with their shapes, and the files that cannot be read."""
     files = read_spread(spark, data_dir, "workbook_files").withColumnRenamed("file_id", "file")
