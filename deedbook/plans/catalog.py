@@ -12,6 +12,7 @@ from deedbook.plans import (
     history,
     loads,
     predictions,
+    publishing,
     quality,
     reports,
     sheets,
@@ -19,7 +20,9 @@ from deedbook.plans import (
     tables,
 )
 
-_MODULES = (reports, loads, cleaning, corrections, history, quality, tables, files, sheets, streams, predictions)
+_MODULES = (
+    reports, loads, publishing, cleaning, corrections, history, quality, tables, files, sheets, streams, predictions
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

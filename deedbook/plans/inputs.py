@@ -1,5 +1,6 @@
 """The tables of a data folder, as DataFrames, as a warehouse or as files."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deedbook.operators.spread import spread
 from deedbook.operators.versions import current_rows
+from deedbook.sources.catalog import Namespace
 from deedbook.sources.files import write_files
 from deedbook.sources.filesystem import Location
 from deedbook.sources.scratch import scratch_folder
@@ -42,6 +44,11 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehous
     return warehouse
 
 
+def trial_namespace(spark: SparkSession) -> Namespace:
+    """A database of the catalog that nothing else uses, not yet created. Its files go when the application ends."""
+    return Namespace(spark, f"trial_{uuid.uuid4().hex}", scratch_folder(spark, "catalog"))
+
+
 def as_inbox(data_dir: str, name: str) -> Inbox:
     """A landing table as a backlog of waiting deliveries. The pattern lets the table be one file or a folder."""
     return Inbox(f"{data_dir}/{{{name}.parquet}}")

@@ -1,29 +1,43 @@
 """The views that analysts query.
 
 Each is SQL over other names, so it shows what those hold at the time it is read. ``leads_history`` and
-``sales_history`` must be registered first.
+``sales_history`` must exist first. With a ``namespace``, the views are stored in that database of the catalog and read
+its tables. Without one, they are temporary.
 """
 
 from pyspark.sql import SparkSession
 
 from deedbook.entities import LEADS, SALES, Entity
+from deedbook.functions.logic import quoted
 from deedbook.operators.reporting import SUMMARY
 from deedbook.operators.versions import KEYS, VALIDITY
 
 
-def define_current_view(spark: SparkSession, entity: Entity) -> None:
+def define_current_view(spark: SparkSession, entity: Entity, namespace: str | None = None) -> None:
     """Define ``current_<entity>``: the current rows of ``<entity>_history`` under their business key."""
-    rows = f"SELECT src_id AS id, * EXCEPT ({', '.join(KEYS + VALIDITY)}) FROM {entity.name}_history WHERE is_current"
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW current_{entity.name} AS {rows}")
+    columns = f"src_id AS id, * EXCEPT ({', '.join(KEYS + VALIDITY)})"
+    _define(spark, namespace, f"current_{entity.name}", f"SELECT {columns} FROM {_current_rows(namespace, entity)}")
 
 
-def define_views(spark: SparkSession) -> None:
+def define_views(spark: SparkSession, namespace: str | None = None) -> None:
     """Define ``current_leads``, ``current_sales`` and ``lead_to_sale_summary``.
 
     The summary reads the rows behind ``current_leads``, because it needs the surrogate id that the view leaves out to
     choose among several current rows of a lead.
     """
     for entity in (LEADS, SALES):
-        define_current_view(spark, entity)
-    summary = SUMMARY.format(leads="(SELECT * FROM leads_history WHERE is_current)", sales="current_sales")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW lead_to_sale_summary AS {summary}")
+        define_current_view(spark, entity, namespace)
+    leads, sales = f"(SELECT * FROM {_current_rows(namespace, LEADS)})", _within(namespace, "current_sales")
+    _define(spark, namespace, "lead_to_sale_summary", SUMMARY.format(leads=leads, sales=sales))
+
+
+def _define(spark: SparkSession, namespace: str | None, name: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE {'' if namespace else 'TEMPORARY'} VIEW {_within(namespace, name)} AS {query}")
+
+
+def _current_rows(namespace: str | None, entity: Entity) -> str:
+    return _within(namespace, f"{entity.name}_history") + " WHERE is_current"
+
+
+def _within(namespace: str | None, name: str) -> str:
+    return f"{quoted(namespace)}.{name}" if namespace else name

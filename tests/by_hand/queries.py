@@ -3,10 +3,12 @@
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 from statistics import fmean
 from string import ascii_uppercase
 
-from deedbook.entities import CACHE_SCHEMA, CORRECTION, LEADS, NOTE, SALES
+from deedbook.entities import BIGINT, CACHE_SCHEMA, CORRECTION, DOUBLE, LEADS, NOTE, SALES, STRING
+from deedbook.operators.reporting import MEANS
 from tests.by_hand import files, values, warehouse
 from tests.by_hand.warehouse import deliveries, grouped, in_order, tidy
 from tests.support import table
@@ -439,3 +441,55 @@ def union_by_name(data):
             others = sum(cell is not None for cell in row["cells"]) - sum(cell is not None for cell in picked.values())
             lines.append({"sheet_id": sheet_id, "row_no": row["row_no"], **picked, "other_cells": others})
     return lines
+
+
+def sheet_tables_create(data):
+    kinds = {"INTEGER": "bigint", "REAL": "double", "TEXT": "string"}
+    proposals, lines = grouped(infer_table_schema(data), "sheet_id"), []
+    for sheet_id, rows in grouped(table(data, "sheet_rows"), "sheet_id").items():
+        cells, keys = [], set()
+        for row, column in product(in_order(rows)[1:], proposals[sheet_id]):
+            text = next(iter(row["cells"][column["col_no"] - 1 :]), None)
+            value = values.typed(text, kinds[column["storage_type"]])
+            faults = {
+                "not_null": column["not_null"] and text is None,
+                "range": text is not None and value is None,
+                "key": column["is_key"] and value is not None and value in keys,
+            }
+            keys |= {value} if column["is_key"] else set()
+            violation = next((name for name, applies in faults.items() if applies), None)
+            held = {f"{kind.lower()}_value": None for kind in kinds}
+            held |= {} if violation else {f"{column['storage_type'].lower()}_value": value}
+            place = {"sheet_id": sheet_id, "row_no": row["row_no"], **{n: column[n] for n in ("col_no", "column_name")}}
+            cells.append(place | {"violation": violation} | held)
+        lines += [cell for cell in cells if cell["violation"]] or cells
+    return lines
+
+
+def workbook_preview(data):
+    lines = []
+    for file in table(data, "workbook_files"):
+        for row_no, cells in sorted((files.sheets(file["content"]) or {}).get(LEADS.sheet, {}).items())[:21]:
+            texts = [cells.get(letter, [None])[0] for letter in ascii_uppercase if letter <= max(cells)]
+            lines.append({"file_id": file["file_id"], "sheet_row": row_no, "cells": texts})
+    return lines
+
+
+def catalog_publish(data):
+    histories = {LEADS: table(data, "leads_history"), SALES: sales_daily_load(data)}
+    summary_types = dict.fromkeys(["lead_id", "days_from_created", "sales_count"], BIGINT)
+    summary_types |= dict.fromkeys("sales_ids location status_name method_of_contact campaign".split(), STRING)
+    summary_types |= {"property_types": STRING} | dict.fromkeys(MEANS, DOUBLE)
+    objects = [("lead_to_sale_summary", "view", summary_types, warehouse.summary(*histories.values()))]
+    for entity, history in histories.items():
+        landing = "landing", entity.landing_schema, table(data, f"{entity.name}_landing")
+        for name, schema, rows in (landing, ("history", entity.history_schema, history)):
+            objects.append((f"{entity.name}_{name}", "table", {field.name: field.dataType for field in schema}, rows))
+        types = {"id": BIGINT} | entity.cleaned_attributes
+        objects.append((f"current_{entity.name}", "view", types, warehouse.current(history)))
+    return [
+        {"object_name": name, "column_name": column, "object_type": kind, "data_type": data_type.simpleString()}
+        | {"row_count": len(rows), "null_count": sum(row[column] is None for row in rows)}
+        for name, kind, types, rows in objects
+        for column, data_type in types.items()
+    ]
