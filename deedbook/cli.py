@@ -16,12 +16,18 @@ from deedbook.jobs import corrections, ingest, maintenance
 from deedbook.jobs.daily_run import daily_run
 from deedbook.jobs.database_run import database_run
 from deedbook.jobs.external_history import load_in_database
+from deedbook.jobs.feeds import upsert_feed
+from deedbook.jobs.legacy_import import import_legacy_warehouse
 from deedbook.jobs.load import daily_load, replay_load
+from deedbook.jobs.publishing import load_in_catalog, publish_warehouse
+from deedbook.jobs.rollback import roll_back
+from deedbook.jobs.sheet_tables import land_sheets
 from deedbook.jobs.strict_load import strict_load
 from deedbook.models import ChatModel, Model
 from deedbook.operators.correction import answers
 from deedbook.plans.catalog import all_queries
 from deedbook.session import build_session
+from deedbook.sources.catalog import Namespace
 from deedbook.sources.csv_export import append_csv, overwrite_csv
 from deedbook.sources.database import Database
 from deedbook.sources.filesystem import Location
@@ -31,7 +37,6 @@ from deedbook.warehouse import Warehouse
 
 ENTITIES = {entity.name: entity for entity in (LEADS, SALES)}
 LOADS = {"latest": daily_load, "strict": strict_load, "replay": replay_load}
-INGESTS = {"xlsx": ingest.ingest_workbooks, "csv": ingest.ingest_csv}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,7 +58,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh a landing table from a folder of workbooks or CSV files."""
-    return INGESTS[args.format](Warehouse(spark, args.warehouse), ENTITIES[args.entity], args.folder, args.at)
+    given = Warehouse(spark, args.warehouse), ENTITIES[args.entity], args.folder, args.at
+    if args.format == "xlsx":
+        return ingest.ingest_workbooks(*given, first_rows=args.first_rows)
+    if args.first_rows is not None:
+        raise ValueError("--first-rows applies to workbooks only")
+    return ingest.ingest_csv(*given)
 
 
 def _ingest_sheet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,6 +90,11 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read()
 
 
+def _import_legacy(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Take over both histories from extracts that hold only integers, reals and month-first text."""
+    return import_legacy_warehouse(spark, args.extracts, args.warehouse)
+
+
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load leads and sales into their histories and show the lead-to-sale summary."""
     return daily_run(spark, args.warehouse, _model(args)).summary
@@ -103,6 +118,29 @@ def _database_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return database_run(workspace, args.folder, _database(spark, args), args.cache, _model(args), args.at).summary
 
 
+def _database_upsert(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Write the columns of a Parquet feed into a database table by key, leaving its other columns alone."""
+    keys = upsert_feed(_database(spark, args), args.table, args.key, spark.read.parquet(args.feed), args.order)
+    return f"{keys} keys written"
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the landing tables and histories into a database of Spark's catalog, and store the views there."""
+    publish_warehouse(_existing(spark, args), args.namespace, args.location)
+    return spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": args.namespace})
+
+
+def _catalog_load(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Load one entity's landing table into its history, both in Spark's catalog."""
+    catalog, workspace = Namespace(spark, args.namespace, args.location), Warehouse(spark, args.warehouse)
+    return load_in_catalog(catalog, workspace, ENTITIES[args.entity], _model(args))
+
+
+def _land_sheets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give each hand-kept sheet a typed table in Spark's catalog, and show the cells for which sheets were refused."""
+    return land_sheets(spark.read.parquet(args.sheets), Namespace(spark, args.namespace, args.location)).violations
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> str:
     """Fold deliveries into the histories and the stored summary as they arrive."""
     inboxes = Inbox(args.leads, args.poll_every), Inbox(args.sales, args.poll_every)
@@ -125,7 +163,7 @@ def _truncate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> str:
-    """List the folders and files that a retention job may remove while no other job is running."""
+    """List the folders that a retention job may remove while no other job is running."""
     return "\n".join(_existing(spark, args).unused_folders())
 
 
@@ -142,6 +180,11 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.repair_history(_existing(spark, args), ENTITIES[args.entity]).where("repaired")
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Take both histories back to a moment, so that the deliveries since then can be loaded again."""
+    return roll_back(spark, _existing(spark, args).root, args.moment)
+
+
 def _import_cache(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the correction cache by a folder of CSV files."""
     Location(spark, args.folder).require()
@@ -196,13 +239,15 @@ def _model_options(required: bool) -> argparse.ArgumentParser:
 
 def _parser() -> argparse.ArgumentParser:
     model = _model_options(required=True)
-    result, warehouse, entity, time, database = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    result, warehouse, entity, time, database, catalog = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     result.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing it")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show (default: 20)")
     warehouse.add_argument("warehouse", help="the warehouse's folder")
     warehouse.add_argument("--reclaim", action="store_true", help="afterwards, free what this run wrote and replaced")
     database.add_argument("url", help="the database's JDBC URL")
     database.add_argument("--properties", type=Path, metavar="FILE", help="JSON with the user, password and the like")
+    catalog.add_argument("namespace", help="a database of Spark's catalog")
+    catalog.add_argument("location", help="the folder for that database's files")
     entity.add_argument("entity", choices=ENTITIES)
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     time.add_argument("--at", type=datetime.fromisoformat, default=now, metavar="TIME", help="default: now, in UTC")
@@ -218,7 +263,8 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command(_ingest, warehouse, entity, time)
     added.add_argument("folder")
-    added.add_argument("--format", choices=INGESTS, default="xlsx")
+    added.add_argument("--format", choices=["xlsx", "csv"], default="xlsx")
+    added.add_argument("--first-rows", type=int, metavar="N", help="take only so many rows of each workbook")
     added = command(_ingest_sheet, warehouse)
     added.add_argument("table")
     added.add_argument("folder")
@@ -230,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command(_adopt, warehouse)
     added.add_argument("table")
     added.add_argument("path")
+    command(_import_legacy, warehouse).add_argument("extracts", help="holds leads_history and sales_history")
     command(_daily_run, warehouse, model)
     added = command(_load, warehouse, entity, _model_options(required=False))
     added.add_argument("--mode", choices=LOADS, default="latest")
@@ -238,6 +285,14 @@ def _parser() -> argparse.ArgumentParser:
     added = command(_database_run, warehouse, database, model, time)
     added.add_argument("folder", help="the uploaded workbooks")
     added.add_argument("cache", help="the folder of CSV files that holds the model's answers")
+    added = command(_database_upsert, database)
+    added.add_argument("table")
+    added.add_argument("feed")
+    added.add_argument("--key", default="id", help="default: id")
+    added.add_argument("--order", default="row_no", help="tells a key's last row (default: row_no)")
+    command(_publish, warehouse, catalog)
+    command(_catalog_load, warehouse, catalog, entity, _model_options(required=False))
+    command(_land_sheets, catalog).add_argument("sheets", help="a Parquet table of sheet_id, row_no and cells")
     added = command(_stream, warehouse, model)
     added.add_argument("leads", help="the folder in which lead deliveries arrive")
     added.add_argument("sales", help="the folder in which sales deliveries arrive")
@@ -247,6 +302,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_unused_folders, warehouse)
     command(_compact, warehouse).add_argument("what", choices=[*ENTITIES, "cache"])
     command(_repair, warehouse, entity)
+    command(_roll_back, warehouse).add_argument("moment", type=datetime.fromisoformat)
     command(_import_cache, warehouse).add_argument("folder")
     added = command(_export_cache, warehouse)
     added.add_argument("folder")

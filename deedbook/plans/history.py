@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, NOTE, SALES, Entity
 from deedbook.jobs.maintenance import compact_history, recorrect_history, repair_history
+from deedbook.jobs.rollback import removed_rows, roll_back
 from deedbook.operators import history_analysis, keys
 from deedbook.operators.columns import union_by_name
-from deedbook.operators.versions import KEYS, VALIDITY
+from deedbook.operators.versions import KEYS, REMOVED, VALIDITY, as_rolled_back
 from deedbook.plans.inputs import read_input, trial_warehouse
 from deedbook.threads import run_together
 
@@ -34,6 +35,21 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(run_together(spark, partial(repaired, LEADS), partial(repaired, SALES)))
 
 
+def history_rollback(spark: SparkSession, data_dir: str, time: datetime = datetime(2025, 12, 1, 2)) -> DataFrame:
+    """Every version of both histories after they were taken back to a moment: kept, reopened, or set aside."""
+    warehouse = trial_warehouse(spark, data_dir, *_HISTORIES)
+    before = {entity: warehouse.history(entity).read() for entity in (LEADS, SALES)}
+    roll_back(spark, warehouse.root, time)
+
+    def outcome(entity: Entity) -> DataFrame:
+        actions = as_rolled_back(before[entity], time).select("id", "action")
+        stayed = warehouse.history(entity).read().join(actions, "id")
+        rows = stayed.unionByName(removed_rows(warehouse, entity).withColumn("action", F.lit(REMOVED)))
+        return rows.select(F.lit(f"{entity.name}_history").alias("table_name"), *KEYS, *VALIDITY, "action")
+
+    return union_by_name(map(outcome, before))
+
+
 def next_surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate id that the next version in each history will get."""
     next_ids = {name: keys.next_surrogate_id(read_input(spark, data_dir, name)) for name in _HISTORIES}

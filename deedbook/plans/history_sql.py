@@ -120,3 +120,17 @@ HISTORY_REPAIR = " UNION ALL ".join(
     )"""
     for name in ("leads_history", "sales_history")
 )
+
+_ROLLED_BACK = """
+SELECT '@' AS table_name, id, src_id, effective_start_date,
+    if(action = 'reopened', NULL, effective_end_date) AS effective_end_date,
+    is_current OR action = 'reopened' AS is_current, version_id, action
+FROM (
+    SELECT *, CASE WHEN effective_start_date > TIMESTAMP '2025-12-01 02:00:00' THEN 'removed'
+                   WHEN effective_end_date > TIMESTAMP '2025-12-01 02:00:00' THEN 'reopened'
+                   ELSE 'kept' END AS action
+    FROM @
+)
+"""
+
+HISTORY_ROLLBACK = each(_ROLLED_BACK, _HISTORIES, "UNION ALL")

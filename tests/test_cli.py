@@ -4,7 +4,8 @@ import pytest
 
 from deedbook.cli import main
 from deedbook.entities import CORRECTION, NOTE, SALES
-from tests.support import tuples
+from deedbook.operators.constraints import ConstraintError
+from tests.support import frame, tuples
 from tests.workbook_builder import workbook
 
 
@@ -19,11 +20,23 @@ def test_from_a_workbook_to_an_answer(spark, warehouse, small_data_dir, tmp_path
     main(["sql", warehouse.root, "SELECT unit_location FROM current_sales", "--output", str(tmp_path / "answer")])
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [("Palm Hills Tower",)]
 
+    main(["publish", warehouse.root, "from_the_command_line", str(tmp_path / "published")])
+    assert spark.table("from_the_command_line.current_sales").count() == 1
+    main(["roll-back", warehouse.root, "2020-01-01"])
+    assert warehouse.history(SALES).read().isEmpty()
+
     capsys.readouterr()
     main(["truncate", warehouse.root, "sales_history"])
     assert "emptied" in capsys.readouterr().out
 
 
+def test_unsound_files_are_not_adopted_as_a_history(spark, warehouse, tmp_path):
+    frame(spark, [{"id": 1}, {"id": 1}], SALES.history_schema).write.parquet(str(tmp_path / "rows"))
+    with pytest.raises(ConstraintError, match=r"not_null\(lead_id\).*unique\(id\)"):
+        main(["adopt", warehouse.root, "sales_history", str(tmp_path / "rows")])
+    assert not warehouse.history(SALES).exists()
+
+
 def test_an_unknown_query_is_refused_with_the_known_names(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "anywhere"])
@@ -51,4 +64,4 @@ def test_looking_after_the_cache(warehouse, tmp_path, capsys):
     main(["unused-folders", warehouse.root])
     unused = capsys.readouterr().out.split()
     assert len([folder for folder in unused if folder.startswith(f"{warehouse.cache.path}/")]) == 2
-    assert not set(unused) & set(warehouse.cache.version().parts.values())
+    assert not set(unused) & set(warehouse.cache.pointer().folders.values())
