@@ -2,12 +2,13 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 # Elements that start a new block of text, those that are never content, and those that only hold running text.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _FURNITURE = {"nav", "aside", "footer", "header", "form", "menu", "dialog", "button", "select", "video", "audio"}
-_RUNNING_TEXT = {"p", "pre", *_HEADINGS}
+_RUNNING_TEXT = {"p", "pre", *HEADINGS}
 _BLOCKS = {
     *("address", "article", "blockquote", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset"),
     *("figcaption", "figure", "hgroup", "li", "main", "ol", "section", "summary", "table", "td", "th", "tr", "ul"),
@@ -18,15 +19,17 @@ _WITHOUT_CONTENT = {"html", "head", "body", "area", "base", "col", "embed", "img
 # The open elements that a start tag closes, besides running text.
 _CLOSES = {"li": {"li"}, "tr": {"td", "th", "tr"}} | dict.fromkeys(("td", "th"), {"td", "th"})
 _CLOSES |= dict.fromkeys(("dd", "dt"), {"dd", "dt"})
-# Words in a class, id or role that name something other than the article.
+# Words in a class, id or role that hint at something other than the article.
 _FURNITURE_WORDS = {
     *("ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments"),
     *("complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "header", "masthead", "menu", "modal"),
     *("nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies"),
     *("reply", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"),
 }
-# Deeper elements are read as if they were not nested, as browsers do. Their text is kept.
-MAX_DEPTH = 150
+# A class such as ``has-ads`` or ``category-social`` says what an element comes with, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S*")
+# Beyond seven digits a character reference names no character, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*+([0-9]{0,8})[0-9]*+")
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -43,28 +46,49 @@ class Element:
 
     Attributes:
         label: The tag with the words of its class and role, by which the elements of two pages are matched.
-        is_furniture: Its markup says that it is a menu, an advert or the like.
-        shape: The label and the distinct shapes below, so repeated paragraphs or records make no difference.
+        is_furniture: Its tag declares it a menu, a footer or the like, or it is hidden.
+        is_suspect: A word in its class, id or role hints at that.
+        is_link_list: Its text is mostly that of several links.
         characters, link_characters, links: Totals over everything below.
         landmarks: Which of ``h1``, ``article`` and ``main`` it is or holds.
+        shape, slot: Given by tree matching.
     """
 
-    def __init__(self, tag: str, label: str, is_furniture: bool, parent: "Element | None"):
-        self.tag, self.label, self.is_furniture, self.parent = tag, label, is_furniture, parent
+    def __init__(self, tag: str, label: str, parent: "Element | None"):
+        self.tag, self.label, self.parent = tag, label, parent
+        self.is_furniture = self.is_suspect = self.is_link_list = False
         self.children: list[Element | str] = []
         self.elements: list[Element] = []
-        self.shape: tuple = (label, ())
         self.characters = self.link_characters = self.links = 0
         self.landmarks = {tag} & {"h1", "article", "main"}
-        self.slot = 0
+        self.shape = self.slot = 0
 
-    def blocks(self) -> Iterator[tuple["Element", str]]:
-        """The text below, outside furniture, each block with the element that holds it."""
-        for child in self.children:
+    def is_marked(self) -> bool:
+        return self.is_furniture or self.is_suspect or self.is_link_list
+
+    def blocks(self, skip: Callable[["Element"], bool] = is_marked) -> Iterator[tuple["Element", str]]:
+        """The text below, outside the elements to ``skip``, each block with the element that holds it."""
+        waiting = [(self, child) for child in reversed(self.children)]
+        while waiting:
+            holder, child = waiting.pop()
             if isinstance(child, str):
-                yield self, child
-            elif not child.is_furniture:
-                yield from child.blocks()
+                yield holder, child
+            elif not skip(child):
+                waiting += [(child, inner) for inner in reversed(child.children)]
+
+    def subtree(self) -> list["Element"]:
+        """The element and all below it, parents before their children."""
+        found = [self]
+        for element in found:
+            found += element.elements
+        return found
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and all around it, innermost first."""
+        element: Element | None = self
+        while element:
+            yield element
+            element = element.parent
 
 
 def parse(page: str) -> Element:
@@ -82,30 +106,31 @@ def parse(page: str) -> Element:
     return builder.finish()
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, set[str]]:
-    """An element's label, and the words by which its markup marks it as furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, set[str], set[str]]:
+    """An element's label, the words by which its markup declares it furniture, and those that only hint at it."""
     marks = {tag} & _FURNITURE
     if not re.search("class|role|style|hidden|id", attributes := attributes.lower()):
-        return tag, marks
+        return tag, marks, set()
     values = dict(_ATTRIBUTE.findall(attributes))
-    names = re.findall("[a-z]+", f"{values.get('class', '')} {values.get('role', '')}")
+    names = re.findall("[a-z]+", _MODIFIER.sub("", f"{values.get('class', '')} {values.get('role', '')}"))
     # The id of a heading or section is usually made from its title, and says nothing about its function.
-    ids = [] if tag in _HEADINGS else re.findall("[a-z]+", values.get("id", ""))
-    marks |= _FURNITURE_WORDS.intersection(names + (ids if tag != "section" or len(ids) == 1 else []))
+    ids = [] if tag in HEADINGS else re.findall("[a-z]+", values.get("id", ""))
+    hints = _FURNITURE_WORDS.intersection(names + (ids if tag != "section" or len(ids) == 1 else []))
     if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
         marks.add("hidden")
-    return " ".join([tag, *(names or ids)[:2]]), marks
+    return " ".join([tag, *(names or ids)[:2]]), marks, hints
 
 
 class _TreeBuilder:
     def __init__(self):
-        self._open = [Element("body", "body", False, None)]
+        self._open = [Element("body", "body", None)]
+        self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._in_link = False
         self._marked_landmarks: list[Element] = []
 
     def text(self, text: str) -> None:
-        self._pending.append(html.unescape(text))
+        self._pending.append(html.unescape(_LONG_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text)
         if self._in_link:
             self._open[-1].link_characters += len(self._pending[-1].strip())
 
@@ -123,37 +148,38 @@ class _TreeBuilder:
                 self._close()
             self._push(tag, *_describe(tag, attributes))
         elif attributes and tag not in _WITHOUT_CONTENT and self._open[-1].tag not in _RUNNING_TEXT:
-            label, marks = _describe(tag, attributes)
-            if marks and not "".join(self._pending[-3:]).strip():
+            label, marks, hints = _describe(tag, attributes)
+            if (marks or hints) and not "".join(self._pending[-3:]).strip():
                 self._end_block()
-                self._push(tag, label, marks)
+                self._push(tag, label, marks, hints)
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         elif tag in _BLOCKS or tag == self._open[-1].tag:
             self._end_block()
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag == tag:
-                    while len(self._open) > depth:
-                        self._close()
-                    break
+            count = self._open_tags[tag]
+            while count and self._open_tags[tag] == count:
+                self._close()
 
     def finish(self) -> Element:
         self._end_block()
         root = self._open[0]
         while self._open:
             self._close()
-        # A layout wrapper such as <div class="with-sidebar"> or a page-wide <form> is no furniture.
+        # A layout wrapper such as <div class="sidebar-left"> or a page-wide <form> is no furniture.
         for element in self._marked_landmarks:
             is_most = 2 * element.characters > root.characters
-            element.is_furniture = not ("main" in element.landmarks or is_most or len(element.landmarks) > 1)
+            if "main" in element.landmarks or is_most or len(element.landmarks) > 1:
+                element.is_furniture = element.is_suspect = False
         return root
 
-    def _push(self, tag: str, label: str, marks: set[str]) -> None:
-        if len(self._open) < MAX_DEPTH:
-            is_own_header = marks == {"header"} and any(outer.tag in ("article", "main") for outer in self._open)
-            self._open.append(Element(tag, label, bool(marks) and not is_own_header, self._open[-1]))
+    def _push(self, tag: str, label: str, marks: set[str], hints: set[str]) -> None:
+        element = Element(tag, label, self._open[-1])
+        if marks | hints != {"header"} or not (self._open_tags["article"] or self._open_tags["main"]):
+            element.is_furniture, element.is_suspect = bool(marks), bool(hints)
+        self._open.append(element)
+        self._open_tags[tag] += 1
 
     def _end_block(self) -> None:
         if self._pending:
@@ -165,18 +191,17 @@ class _TreeBuilder:
 
     def _close(self) -> None:
         element = self._open.pop()
-        if element.elements:
-            element.shape = (element.label, tuple(dict.fromkeys([child.shape for child in element.elements])))
+        self._open_tags[element.tag] -= 1
         if not (parent := element.parent) or not element.characters:
             return
         if element.links >= 3 and element.tag not in _RUNNING_TEXT and not element.landmarks:
-            element.is_furniture |= element.link_characters > 0.7 * element.characters
-        if element.is_furniture and element.landmarks - {"article"}:
+            element.is_link_list = element.link_characters > 0.7 * element.characters
+        if element.is_marked() and element.landmarks - {"article"}:
             self._marked_landmarks.append(element)
         parent.children.append(element)
         parent.elements.append(element)
         parent.characters += element.characters
         parent.landmarks |= element.landmarks
-        if not element.is_furniture:
+        if not element.is_marked():
             parent.link_characters += element.link_characters
             parent.links += element.links

@@ -3,49 +3,70 @@
 Every page of a host is aligned with one exemplar page by simple tree matching, which sorts its elements into the
 host's *slots*. Spark then counts, over all pages, which texts each slot holds. A text that stands in its slot on
 nearly every page is template. The slot that holds the most text found nowhere else is the core of the article, and
-the varying slots beside it are its other sections.
+the varying slots beside it are its other sections. Words such as ``ad`` or ``social`` in a class are only hints: they
+lower an element's weight, and are overruled where the host's pages show that it holds the article or its headline.
 """
 
-import json
+import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.dom import Element, parse
+from deedbook.llm.dom import HEADINGS, Element, parse
 from deedbook.llm.frames import Columns, join_side, map_portions, whole_text, with_computed
-from deedbook.llm.tree_matching import Shape, assign_slots, slot_key
+from deedbook.llm.tree_matching import Shapes, slot_key, stored_shape
 from deedbook.llm.urls import host_of
 from deedbook.operators.joins import lookup
 from deedbook.sources.scratch import materialize
 
-# A text is template if it stands in one slot on this share of a host's different pages, and on at least so many.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 4
+# A text is template if it stands in one slot on several of a host's different pages, and on this share of them.
+TEMPLATE_SHARE = 0.8
 # A slot is a stock one if every text in it recurs on other pages, and it holds at least this many texts per page.
 STOCK_SHARE = 0.1
 # Elements that are parts of an article, and never the container of a whole one.
-_PARTS = {"p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dd", "dt", "dl", "blockquote", "header"}
-_LANDMARK_WEIGHT = 3
-_OBSERVATIONS = ("host", "version", "key", "holder", "slot", "weight")
+_PARTS = {"p", "pre", "li", "ul", "ol", "dd", "dt", "dl", "blockquote", "header", *HEADINGS}
+# Text beside the headline or in a declared article counts so many times more, and text under a hint so many less.
+_LANDMARK_WEIGHT, _HINT_WEIGHT = 3, 8
+_OBSERVATIONS = ("host", "version", "key", "holder", "slot", "weight", "votes")
+_LETTER, _DIGITS = re.compile(r"[^\W\d_]"), re.compile("[0-9]+")
 
 Block = tuple[Element, str]
 
 
+class _Wrapper(NamedTuple):
+    """What is known of a page's host. See :func:`induce_wrappers`."""
+
+    template: set[int]
+    content_slot: int | None
+    stock_slots: list[int] | None
+
+    def is_template(self, holder: Element, text: str) -> bool:
+        return bool(self.template) and slot_key(holder.slot, text) in self.template
+
+    def varies(self, holder: Element, text: str) -> bool:
+        return holder.slot not in (self.stock_slots or ()) and not self.is_template(holder, text)
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add ``text``, the article in the whole ``html`` of each page, one block to a line.
 
     ``wrappers`` are those of :func:`induce_wrappers`, by default learnt from these pages. The article is the element
     in the host's content slot and its varying siblings from the headline on, in page order, less template text and
-    less what its markup declares as furniture, since adverts and comments vary like content. A page that lacks the
-    slot, or a host, starts from the element with the most text; of equals the first. Null or empty html gives ``''``.
-    Repeated rows get equal results and do not make their text template.
+    less what is marked as furniture or repeats like records, since adverts and comments vary like content. A page that
+    lacks the slot, or a host, starts from the element with the most text; of equals the first.
+
+    Null or empty html gives ``''``. Repeated rows get equal results and do not make their text template. An input
+    column ``text`` is replaced, and an empty table stays empty. A page of any length and depth is parsed by one task,
+    which needs about a kilobyte for each of its elements.
     """
 
     def extract(documents: pa.Array, exemplars: pa.Array, *learnt: pa.Array) -> Columns:
         rows = zip(_aligned(documents, exemplars), *(values.to_pylist() for values in learnt))
-        return {"text": [_main_text(root, set(template or ()), slot, stock) for root, template, slot, stock in rows]}
+        return {"text": [_main_text(root, _Wrapper(set(template or ()), *slots)) for root, template, *slots in rows]}
 
     known = join_side(induce_wrappers(pages) if wrappers is None else wrappers)
     rows = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host")).join(known, "host", "left")
@@ -61,40 +82,48 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     Stock slots never hold a page's own text; they are null for a host with one page. Any other slot counts as varying,
     so that a section is kept even if its name occurs on no other page.
 
-    Pages with the same text count as one. No step gathers a host's pages: they are aligned where they lie, and only
-    hashes are shuffled, by keys that spread a large host over all tasks.
+    Pages whose articles differ in nothing but numbers count as one. If most blocks in a host's content slot are
+    constant, a heading counting thrice, its pages are copies of one article, and it has no template.
+
+    No step gathers a host's pages: they are aligned where they lie, and only hashes are shuffled, by keys that spread a
+    large host over all tasks.
     """
     pages = pages.select(whole_text("html").alias("html"), host_of(F.col("url")).alias("host")).where("host <> ''")
     exemplars = join_side(_exemplars(pages))
     aligned = pages.join(exemplars, "host").select("html", "exemplar", "host")
-    schema = "host string, version long, key long, holder long, slot long, weight long"
+    schema = "host string, version long, key long, holder long, slot long, weight long, votes long"
     seen = materialize(map_portions(aligned, schema, _observe))
 
     versions = materialize(seen.groupBy("host").agg(F.count_distinct("version").alias("versions")))
-    facts = F.count_distinct("version").alias("n"), F.min("slot").alias("slot"), F.max("weight").alias("weight")
-    texts = materialize(seen.groupBy("host", "key").agg(*facts, F.min("holder").alias("holder")))
-    frequent = lookup(texts.where(F.col("n") >= TEMPLATE_PAGES), versions, ["host"], "inner")
-    # Each of these texts is on most pages, so a host has hardly more of them than one page has blocks.
-    constant = frequent.where(F.col("n") >= TEMPLATE_SHARE * F.col("versions"))
-    templates = constant.groupBy("host").agg(F.sort_array(F.collect_list("key")).alias("template"))
-    varying = texts.where("n = 1").groupBy("host", "slot").agg(F.sum("weight").alias("weight"))
-    slots = varying.groupBy("host").agg(F.max(F.struct("weight", "slot"))["slot"].alias("content_slot"))
-    stock = _stock_slots(texts, versions)
-    return slots.join(templates, "host", "full").join(stock, "host", "left").join(exemplars, "host")
+    facts = (F.max(name).alias(name) for name in ("holder", "slot", "weight", "votes"))
+    counted = seen.groupBy("host", "key").agg(F.count_distinct("version").alias("n"), *facts)
+    is_constant = (F.col("n") > 1) & (F.col("n") >= TEMPLATE_SHARE * F.col("versions"))
+    texts = materialize(lookup(counted, versions, ["host"], "inner").withColumn("is_constant", is_constant))
 
-
-def _stock_slots(texts: DataFrame, versions: DataFrame) -> DataFrame:
-    holders = texts.groupBy("host", "holder").agg(F.min("n").alias("fewest"), F.sum("n").alias("uses"))
-    compared = lookup(holders, versions.where("versions > 1"), ["host"], "inner")
+    # Each of these texts is on most pages, so a host has hardly more of them than one page has blocks.
+    templates = texts.where("is_constant").groupBy("host").agg(F.sort_array(F.collect_list("key")).alias("template"))
+    slots = texts.groupBy("host", "slot").agg(
+        F.expr("sum(weight) FILTER (WHERE n = 1) AS weight"),
+        F.expr("sum(if(is_constant, -n, n) * votes) >= 0 AS has_articles"),
+    )
+    heaviest = slots.dropna().groupBy("host").agg(F.max(F.struct("weight", "slot", "has_articles")).alias("content"))
+    learnt = heaviest.join(templates, "host", "left").join(_stock_slots(texts), "host", "left").join(exemplars, "host")
+    template = F.when(F.col("content.has_articles"), F.col("template")).alias("template")
+    return learnt.select("host", F.col("content.slot").alias("content_slot"), template, "stock_slots", "exemplar")
+
+
+def _stock_slots(texts: DataFrame) -> DataFrame:
+    compared = texts.where("versions > 1").groupBy("host", "versions", "holder")
+    holders = compared.agg(F.min("n").alias("fewest"), F.sum("n").alias("uses"))
     stock = F.when((F.col("fewest") > 1) & (F.col("uses") >= STOCK_SHARE * F.col("versions")), F.col("holder"))
-    return compared.groupBy("host").agg(F.sort_array(F.collect_list(stock)).alias("stock_slots"))
+    return holders.groupBy("host").agg(F.sort_array(F.collect_list(stock)).alias("stock_slots"))
 
 
 def _exemplars(pages: DataFrame) -> DataFrame:
     """The shape of one page per host, chosen by hash among those that have any markup."""
 
     def shapes(documents: pa.Array) -> Columns:
-        return {"exemplar": [json.dumps(parse(page).shape) for page in documents.to_pylist()]}
+        return {"exemplar": [stored_shape(parse(page)) for page in documents.to_pylist()]}
 
     ranked = pages.where(F.col("html").contains("<")).withColumn("rank", F.xxhash64("html"))
     first = join_side(ranked.groupBy("host").agg(F.min("rank").alias("rank")))
@@ -103,76 +132,108 @@ def _exemplars(pages: DataFrame) -> DataFrame:
 
 
 def _aligned(documents: pa.Array, exemplars: pa.Array) -> Iterator[Element]:
-    shapes = {stored: _shape_of(json.loads(stored)) for stored in exemplars.drop_null().unique().to_pylist()}
+    shapes = Shapes()
+    numbers = {stored: shapes.load(stored) for stored in exemplars.drop_null().unique().to_pylist()}
     for page, stored in zip(documents.to_pylist(), exemplars.to_pylist()):
         root = parse(page)
-        assign_slots(root, shapes.get(stored))
+        shapes.assign_slots(root, numbers.get(stored))
         yield root
 
 
-def _shape_of(stored: list) -> Shape:
-    return stored[0], tuple(map(_shape_of, stored[1]))
-
-
 def _observe(documents: pa.Array, exemplars: pa.Array, hosts: pa.Array) -> Columns:
     """One row per block, with the slot of its container. Containers that share a slot, as comments do, share weight."""
     rows = []
     for root, host in zip(_aligned(documents, exemplars), hosts.to_pylist()):
-        blocks = [(holder, _container(holder), text) for holder, text in root.blocks()]
-        version = slot_key(0, "\n".join(text for _, _, text in blocks))
-        sharing = Counter(container.slot for container in {container for _, container, _ in blocks})
-        for holder, container, text in blocks:
-            weight = _weight(container, text) // sharing[container.slot]
-            rows.append((host, version, slot_key(holder.slot, text), holder.slot, container.slot, weight))
+        blocks = _weighed_blocks(root)
+        version = slot_key(0, _DIGITS.sub("", "\n".join(text for _, text, _, weight in blocks if weight)))
+        sharing = Counter(container.slot for container in {container for _, _, container, _ in blocks})
+        for holder, text, container, weight in blocks:
+            votes = bool(_LETTER.search(text)) * (_LANDMARK_WEIGHT if holder.tag in HEADINGS else 1)
+            share = -(-weight // sharing[container.slot])
+            rows.append((host, version, slot_key(holder.slot, text), holder.slot, container.slot, share, votes))
     return {name: [row[at] for row in rows] for at, name in enumerate(_OBSERVATIONS)}
 
 
-def _container(element: Element) -> Element:
-    """The element that a block's siblings lie in. An unnamed one that holds only text is itself a paragraph."""
-    while element.parent and element.tag not in ("article", "main"):
-        if element.tag not in _PARTS and (element.elements or element.label != element.tag):
-            break
-        element = element.parent
-    return element
+def _weighed_blocks(root: Element) -> list[tuple[Element, str, Element, int]]:
+    """Each block outside declared furniture: its holder, its text, the container of its siblings, and its weight.
+
+    An unnamed element that holds only text is itself a paragraph. Headings weigh next to nothing, so that the body
+    decides. On a page that declares an article under no hint, text under a hint weighs nothing at all.
+    """
+    containers, doubted, has_article = {root: root}, set(), False
+    for element in root.subtree()[1:]:
+        is_part = element.tag in _PARTS or not element.elements and element.label == element.tag
+        containers[element] = containers[element.parent] if is_part and not _is_declared(element) else element
+        if element.is_marked() or element.parent in doubted:
+            doubted.add(element)
+        else:
+            has_article |= element.tag == "article" and "h1" in element.landmarks and _has_paragraph(element)
 
+    def weight(holder: Element, text: str) -> int:
+        container, size = containers[holder], 1 if holder.tag in HEADINGS else len(text)
+        if holder in doubted:
+            return 0 if has_article else size
+        return size * _HINT_WEIGHT * (_LANDMARK_WEIGHT if container.landmarks and container.parent else 1)
 
-def _weight(container: Element, text: str) -> int:
-    """Text beside the headline, or in an element that calls itself the article, counts several times."""
-    return len(text) * (_LANDMARK_WEIGHT if container.landmarks and container.parent else 1)
+    blocks = root.blocks(lambda element: element.is_furniture)
+    return [(holder, text, containers[holder], weight(holder, text)) for holder, text in blocks]
 
 
-def _main_text(root: Element, template: set[int], content_slot: int | None, stock: list[int] | None) -> str:
+def _is_declared(element: Element) -> bool:
+    return element.tag in ("article", "main")
+
+
+def _has_paragraph(element: Element) -> bool:
+    return any(child.tag == "p" for child in element.elements)
+
+
+def _main_text(root: Element, wrapper: _Wrapper) -> str:
     weights: Counter[Element] = Counter()
-    for holder, text in root.blocks():
-        container = _container(holder)
-        weights[container] += 0 if slot_key(holder.slot, text) in template else _weight(container, text)
-    if not weights:
+    for holder, text, container, weight in _weighed_blocks(root):
+        weights[container] += 0 if wrapper.is_template(holder, text) else weight
+    # Only what several pages show overrules a hint.
+    unmarked = {root}
+    unmarked.update(element for element in root.subtree() if element.parent in unmarked and not element.is_marked())
+    is_learnt = wrapper.stock_slots is not None
+    choices = [box for box in weights if box in unmarked or is_learnt and box.slot == wrapper.content_slot]
+    if not choices:
         return ""
-    core = max(weights, key=lambda container: (container.slot == content_slot, weights[container]))
-    blocks = _article_blocks(core, template, stock)
-    own = [text for holder, text in blocks if slot_key(holder.slot, text) not in template]
-    everything = [text for _, text in blocks]
-    # An article that is mostly "template" is one that its host has published many times over.
-    return "\n".join(own if 4 * sum(map(len, own)) >= sum(map(len, everything)) else everything)
+    core = max(choices, key=lambda container: (container.slot == wrapper.content_slot, weights[container]))
+    _overrule_hints(core, wrapper)
+    return "\n".join(text for holder, text in _article_blocks(core, wrapper) if not wrapper.is_template(holder, text))
 
 
-def _article_blocks(core: Element, template: set[int], stock: list[int] | None) -> list[Block]:
+def _overrule_hints(core: Element, wrapper: _Wrapper) -> None:
+    """Clear the marks around the core, those of the lists of links in it, and those around a headline that varies."""
+    for element in core.lineage():
+        element.is_suspect = element.is_link_list = False
+    if not core.parent:
+        return
+    for element in core.subtree():
+        element.is_link_list = False
+    if wrapper.stock_slots is not None and "h1" not in core.landmarks:
+        outer = next((element for element in core.lineage() if "h1" in element.landmarks), core)
+        for holder, text in outer.blocks(lambda element: element.is_furniture or "h1" not in element.landmarks):
+            if holder.tag == "h1" and wrapper.varies(holder, text):
+                for element in holder.lineage():
+                    element.is_suspect = False
+                break
+
+
+def _article_blocks(core: Element, wrapper: _Wrapper) -> list[Block]:
     """Widen the container with the most text to the whole article: its headline and its other sections."""
-    outer: Element | None = core
-    while outer and outer.tag != "article":
-        outer = outer.parent
+    article = next((element for element in core.lineage() if element.tag == "article"), None)
+    if article or core.tag == "main":
+        return _before_records(article or core, core)
     # Without a second page, nothing tells a section after the headline's own element from the page's foot.
-    if outer or not core.parent or core.tag == "main" or stock is None and "h1" in core.landmarks:
-        return list((outer or core).blocks())
+    if not core.parent or wrapper.stock_slots is None and "h1" in core.landmarks:
+        return list(core.blocks())
     if core.parent.tag == "main" and "h1" not in core.landmarks:
-        return list(core.parent.blocks())
-
-    def varies(holder: Element, text: str) -> bool:
-        return holder.slot not in (stock or ()) and slot_key(holder.slot, text) not in template
+        return _before_records(core.parent, core)
 
     # No section varies in an article that its host has published many times over, so its markup alone decides.
-    if stock is not None and not varies(*max(core.blocks(), key=lambda block: len(block[1]))):
-        return _article_blocks(core, set(), None)
+    if wrapper.stock_slots is not None and not any(wrapper.varies(*block) for block in core.blocks()):
+        return _article_blocks(core, _Wrapper(set(), None, None))
 
     core = _beside_headline(core)
     headline, is_named = _headline(core), core.label not in ("div", "td") and "h1" not in core.landmarks
@@ -180,11 +241,11 @@ def _article_blocks(core: Element, template: set[int], stock: list[int] | None)
     for child in core.parent.children:
         has_begun |= child is headline
         if isinstance(child, str):
-            if has_begun and varies(core.parent, child):
+            if has_begun and wrapper.varies(core.parent, child):
                 blocks.append((core.parent, child))
-        elif not child.is_furniture:
+        elif not child.is_marked():
             is_certain = child in (core, headline) or is_named and child.label == core.label
-            if is_certain or has_begun and any(varies(*block) for block in _outside_records(child)):
+            if is_certain or has_begun and any(wrapper.varies(*block) for block in _outside_records(child)):
                 blocks.extend(child.blocks())
     return blocks
 
@@ -193,7 +254,7 @@ def _headline(element: Element) -> Element | None:
     """The element itself if it holds a headline, or else the nearest sibling before it that does."""
     siblings = element.parent.elements
     before = reversed(siblings[: siblings.index(element) + 1])
-    return next((other for other in before if "h1" in other.landmarks and not other.is_furniture), None)
+    return next((other for other in before if "h1" in other.landmarks and not other.is_marked()), None)
 
 
 def _beside_headline(core: Element) -> Element:
@@ -202,20 +263,41 @@ def _beside_headline(core: Element) -> Element:
     while outer.parent:
         if _headline(outer):
             return outer
-        is_wrapped = all(other.label == outer.label or other.is_furniture for other in outer.parent.elements)
+        is_wrapped = all(other.label == outer.label or other.is_marked() for other in outer.parent.elements)
         if not is_wrapped or "h1" in outer.parent.landmarks:
             break
         outer = outer.parent
     return core
 
 
+def _records(region: Element) -> set[Element]:
+    """Teasers, comments and the like below an element: other articles, and repeated boxes of one name."""
+    found = set()
+    for element in region.subtree():
+        boxes = Counter(child.label for child in element.elements if child.label.startswith("div "))
+        found.update(child for child in element.elements if child.tag == "article" or boxes[child.label] > 1)
+    return found
+
+
 def _outside_records(element: Element) -> Iterator[Block]:
-    """The blocks below, except those of teasers and the like: other articles, and repeated boxes of one name."""
-    if element.is_furniture or element.tag == "article":
-        return
-    boxes = Counter(child.slot for child in element.elements if child.elements and child.label.startswith("div "))
-    for child in element.children:
-        if isinstance(child, str):
-            yield element, child
-        elif boxes[child.slot] < 2:
-            yield from _outside_records(child)
+    records = {record for record in _records(element) if record.elements or record.tag == "article"}
+    return iter(()) if element.tag == "article" else element.blocks(lambda inner: inner.is_marked() or inner in records)
+
+
+def _before_records(region: Element, core: Element) -> list[Block]:
+    """The blocks of a declared article, less the records that follow a body of several paragraphs.
+
+    Boxes that are named like the core, or that have a subheading, are sections rather than records.
+    """
+    sections = {element.label for element in core.lineage() if element.tag != "article"}
+    records = {
+        record
+        for record in _records(region)
+        if record.label not in sections and not any(child.tag in ("h2", "h3") for child in record.elements)
+    }
+    records.update(element for element in region.subtree() if element.parent in records)
+    blocks = list(region.blocks())
+    inside = {core, *(element for element in core.elements if element not in records and element.tag not in HEADINGS)}
+    body = [at for at, (holder, _) in enumerate(blocks) if holder in inside]
+    end = body[-1] if len(body) > 1 else len(blocks)
+    return [block for at, block in enumerate(blocks) if at <= end or block[0] not in records]

@@ -1,58 +1,124 @@
 """Simple tree matching (Yang, 1991): the largest top-down alignment of two ordered, labelled trees.
 
-A tree is a *shape*: a pair of its root's label and the shapes of the root's children.
+A tree's *shape* is its root's label with the shapes of the root's children. Shapes are numbered, so that trees of any
+depth are compared, stored and matched without recursion.
 """
 
+import json
 from collections import Counter
+from collections.abc import Iterable
 
 from xxhash import xxh3_64_intdigest
 
 from deedbook.llm.dom import Element
 
-Shape = tuple[str, tuple]
-
-
-def match(ours: Shape, theirs: Shape) -> tuple[int, dict[int, int]]:
-    """How many nodes can be paired, and for each of our children that is paired, the place of its partner."""
-    if ours[0] != theirs[0]:
-        return 0, {}
-    shared = {child[0] for child in ours[1]} & {child[0] for child in theirs[1]}
-    rows, columns = ([at for at, child in enumerate(tree[1]) if child[0] in shared] for tree in (ours, theirs))
-    if ours == theirs:
-        return 1 + sum(match(child, child)[0] for child in ours[1]), dict(zip(rows, columns))
-
-    # Each cell holds the best total so far, and the pairs behind it as a linked list.
-    above: list[tuple[int, tuple]] = [(0, ())] * (len(columns) + 1)
-    for row in rows:
-        cells = above[:1]
-        for at, column in enumerate(columns):
-            best = above[at + 1] if above[at + 1][0] >= cells[at][0] else cells[at]
-            paired = above[at][0] + match(ours[1][row], theirs[1][column])[0]
-            cells.append((paired, (row, column, above[at][1])) if paired > best[0] else best)
-        above = cells
-    (total, pairs), partners = above[-1], {}
-    while pairs:
-        row, partners[row], pairs = pairs
-    return 1 + total, partners
-
-
-def assign_slots(element: Element, exemplar: Shape | None) -> None:
-    """Give every element below a ``slot`` that is the same for corresponding elements on all pages of a host.
-
-    An element that is paired with a node of the host's ``exemplar`` is known by that node, even if optional elements
-    have shifted it. Any other is known by its label and its parent's slot. Siblings of one shape share a slot.
-    """
-    names = {}
-    if exemplar:
+# How many nodes are paired, and for each paired child of the one root the place of its partner under the other.
+Matching = tuple[int, dict[int, int]]
+
+
+class Shapes:
+    """The shapes of some pages, and what is known of how they match."""
+
+    def __init__(self):
+        self._numbers: dict[tuple[str, tuple[int, ...]], int] = {}
+        self._labels: list[str] = []
+        self._children: list[tuple[int, ...]] = []
+        self._matchings: dict[tuple[int, int], Matching] = {}
+
+    def number(self, label: str, children: Iterable[int] = ()) -> int:
+        children = tuple(children)
+        number = self._numbers.setdefault((label, children), len(self._labels))
+        if number == len(self._labels):
+            self._labels.append(label)
+            self._children.append(children)
+            size = 1 + sum(self._matchings[child, child][0] for child in children)
+            self._matchings[number, number] = size, {at: at for at in range(len(children))}
+        return number
+
+    def of(self, root: Element) -> int:
+        """Give every element its ``shape``. Children count once per shape, so repeated paragraphs do not matter."""
+        for element in reversed(root.subtree()):
+            element.shape = self.number(element.label, dict.fromkeys(child.shape for child in element.elements))
+        return root.shape
+
+    def load(self, stored: str) -> int:
+        """The shape that :func:`stored_shape` wrote down."""
+        numbers: list[int] = []
+        for label, children in json.loads(stored):
+            numbers.append(self.number(label, (numbers[child] for child in children)))
+        return numbers[-1]
+
+    def dump(self) -> str:
+        return json.dumps(list(self._numbers))
+
+    def match(self, ours: int, theirs: int) -> Matching:
+        if self._labels[ours] != self._labels[theirs]:
+            return 0, {}
+        waiting = [(ours, theirs)]
+        while waiting:
+            if (pair := waiting[-1]) in self._matchings:
+                waiting.pop()
+            elif unsolved := [inner for inner in self._comparable_children(*pair) if inner not in self._matchings]:
+                waiting += unsolved
+            else:
+                self._matchings[pair] = self._best_order(*(self._children[shape] for shape in pair))
+        return self._matchings[ours, theirs]
+
+    def assign_slots(self, root: Element, exemplar: int | None) -> None:
+        """Give every element a ``slot`` that is the same for corresponding elements on all pages of a host.
+
+        An element that is paired with a node of the host's ``exemplar`` is known by that node, even if optional
+        elements have shifted it. Any other is known by its label and its parent's slot. Siblings of one shape share it.
+        """
+        self.of(root)
+        waiting = [(root, exemplar)]
+        while waiting:
+            element, partner = waiting.pop()
+            names = {} if partner is None else self._partners(element.shape, partner)
+            for child in element.elements:
+                rank, counterpart = names.get(child.shape, (0, None))
+                child.slot = slot_key(element.slot, f"{rank} {child.label}")
+                if child.elements and not child.is_furniture:
+                    waiting.append((child, counterpart))
+
+    def _partners(self, ours: int, theirs: int) -> dict[int, tuple[int, int]]:
+        """For each paired child of ours: which one of its label the partner is, from 1, and the partner."""
         seen: Counter[str] = Counter()
-        ranks = [(seen.update([label]), seen[label])[1] for label, _ in exemplar[1]]
-        for ours, theirs in match(element.shape, exemplar)[1].items():
-            names[element.shape[1][ours]] = (ranks[theirs], exemplar[1][theirs])
-    for child in element.elements:
-        rank, partner = names.get(child.shape, (0, None))
-        child.slot = slot_key(element.slot, f"{rank} {child.label}")
-        if child.elements and not child.is_furniture:
-            assign_slots(child, partner)
+        ranked = []
+        for child in self._children[theirs]:
+            seen[self._labels[child]] += 1
+            ranked.append((seen[self._labels[child]], child))
+        return {self._children[ours][at]: ranked[place] for at, place in self.match(ours, theirs)[1].items()}
+
+    def _comparable_children(self, ours: int, theirs: int) -> list[tuple[int, int]]:
+        by_label: dict[str, list[int]] = {}
+        for child in self._children[theirs]:
+            by_label.setdefault(self._labels[child], []).append(child)
+        return [(child, other) for child in self._children[ours] for other in by_label.get(self._labels[child], ())]
+
+    def _best_order(self, ours: tuple[int, ...], theirs: tuple[int, ...]) -> Matching:
+        """Each cell of the table holds the best total so far, and the pairs behind it as a linked list."""
+        shared = {self._labels[child] for child in ours} & {self._labels[child] for child in theirs}
+        rows, columns = ([at for at, kid in enumerate(kids) if self._labels[kid] in shared] for kids in (ours, theirs))
+        above: list[tuple[int, tuple]] = [(0, ())] * (len(columns) + 1)
+        for row in rows:
+            cells = above[:1]
+            for at, column in enumerate(columns):
+                best = above[at + 1] if above[at + 1][0] >= cells[at][0] else cells[at]
+                paired = above[at][0] + self._matchings.get((ours[row], theirs[column]), (0,))[0]
+                cells.append((paired, (row, column, above[at][1])) if paired > best[0] else best)
+            above = cells
+        (total, pairs), partners = above[-1], {}
+        while pairs:
+            row, partners[row], pairs = pairs
+        return 1 + total, partners
+
+
+def stored_shape(root: Element) -> str:
+    """A page's shape as JSON: a list of labels, each with the places of its children in the list, and the root last."""
+    shapes = Shapes()
+    shapes.of(root)
+    return shapes.dump()
 
 
 def slot_key(slot: int, text: str) -> int:

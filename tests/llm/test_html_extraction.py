@@ -1,12 +1,13 @@
 """Wrappers on small sites. The pages, broken ones included, are made up for the test."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from deedbook.llm.dom import parse
 from deedbook.llm.html_extraction import extract_main_text, induce_wrappers
-from deedbook.llm.tree_matching import assign_slots, match
+from deedbook.llm.tree_matching import Shapes
 from tests.llm.corpus import prose
 from tests.support import frame, records
 
@@ -41,6 +42,23 @@ SIGNED_LAYOUTS = {
     "signed": """<div><div class="body"><h1>{title}</h1><p>{first}</div><div class="x"><p>Written by our staff</div>
         <div class="more"><p>{second}</div></div>""",
 }
+# The class of the article, its body or its headline holds a word that usually marks furniture.
+MISLEADING_LAYOUTS = {
+    "whole": """<article class="post social"><h2>{title}</h2><p>{first}<p>{second}</article><div>The Site Ltd</div>
+        <div class="comments"><p>{noise}</div>""",
+    "body": '<div><h1>{title}</h1><div class="article-body ads"><p>{first}<p>{second}</div></div>',
+    "headline": """<div class="site-header"><h1>The Site</h1></div><div class="post-header"><h1>{title}</h1></div>
+        <div class="text"><p>{first}<p>{second}</div>""",
+}
+DECLARED_LAYOUTS = {
+    "category": '<article class="post category-social"><h2>{title}</h2><p>{first}<p>{second}</article><p>The Site',
+    "modifier": '<article><h1>{title}</h1><div class="article-body has-ads"><p>{first}<p>{second}</div></article>',
+    "reactions": """<main><h1>{title}</h1><div class="text"><p>{first}<p>{second}</div><div class="reactions">
+        <h2>Your views</h2><div class="view"><p>{noise}</div><div class="view"><p>{noise} too</div></div></main>""",
+    "letters": """<article><h1>{title}</h1><p>{first}<p>{second}<div class="letter">{noise}</div>
+        <div class="letter"><p>{comment}</div></article>""",
+    "boxes": '<article><h1>{title}</h1><div class="box"><p>{first}</div><div class="box"><p>{second}</div></article>',
+}
 
 
 def site(spark, pages_per_host, seed=0, layouts=LAYOUTS):
@@ -92,6 +110,59 @@ def test_a_split_article_that_fills_its_host_with_copies_is_whole(spark):
     assert_articles(extract_main_text(frame(spark, rows, "url string, html string, article string")))
 
 
+def test_the_wrapper_overrules_misleading_classes_and_without_it_they_mislead(spark):
+    pages = site(spark, 3, layouts=MISLEADING_LAYOUTS)
+    wrappers = induce_wrappers(pages)
+    assert_articles(extract_main_text(pages, wrappers))
+    assert all(page["text"] != page["article"] for page in records(extract_main_text(pages, wrappers.limit(0))))
+
+
+def test_a_declared_article_keeps_its_sections_and_links_but_not_its_comments(spark):
+    items = [[f"source {n} {word}" for n in range(3)] for word in ("north", "south")]
+    links = ["".join(f'<li><a href="/">{item}</a>' for item in own) for own in items]
+    rows = [
+        ("http://links.test/", f"<article><p>{own[0]}<ul>{listed}</ul></article>", "\n".join([own[0], *own]))
+        for own, listed in zip(items, links)
+    ]
+    pages = site(spark, 3, layouts=DECLARED_LAYOUTS)
+    assert_articles(extract_main_text(pages.union(frame(spark, rows, pages.schema))))
+
+
+def test_a_notice_goes_on_hosts_of_any_size_and_beside_articles_of_any_length(spark):
+    random, notice, rows = Random(2), "This site is kept by volunteers. " * 10, []
+    for count in (2, 3, 50):
+        for words in ([3, 400] * count)[:count]:
+            title, body = prose(random, 3), prose(random, words)
+            page = f"<div><h1>{title}</h1><p>{body}<p>{notice}</div>"
+            rows.append((f"http://{count}.test/", page, f"{title}\n{body}"))
+    assert_articles(extract_main_text(frame(spark, rows, "url string, html string, article string")))
+
+
+def test_a_page_gives_the_same_text_at_any_depth(spark):
+    layouts = {f"depth{depth}": "<div>" * depth + LAYOUTS["semantic"] for depth in (10, 5000)}
+    varied = {host: f"{layout}<div><p>{{noise}}</div>" for host, layout in layouts.items()}
+    assert_articles(extract_main_text(site(spark, 2, layouts=layouts).union(site(spark, 1, 1, varied))))
+
+
+def test_tree_matching_equals_trying_every_alignment():
+    def tree(depth):
+        return random.choice("ab"), [tree(depth - 1) for _ in range(random.randrange(4) if depth else 0)]
+
+    def numbered(node):
+        return shapes.number(node[0], map(numbered, node[1]))
+
+    def best(ours, theirs):
+        choices = (zip(a, b) for n in range(4) for a in combinations(ours[1], n) for b in combinations(theirs[1], n))
+        return ours[0] == theirs[0] and 1 + max(sum(best(*pair) for pair in pairs) for pairs in choices)
+
+    random, shapes = Random(0), Shapes()
+    for _ in range(300):
+        ours, theirs = tree(3), tree(3)
+        total, partners = shapes.match(numbered(ours), numbered(theirs))
+        assert total == best(ours, theirs)
+        assert not total or total == 1 + sum(best(ours[1][a], theirs[1][b]) for a, b in partners.items())
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
@@ -99,8 +170,9 @@ def test_a_split_article_that_fills_its_host_with_copies_is_whole(spark):
         ("<title>t</title><script>'</p>'</SCRIPT>a<!-- <p>b --><style>c", ["a"]),
         ("""<p title="a > b" x='>'>c</div></p></p>d<p hidden>e<div style="display: none">f""", ["c", "d"]),
         ("<div>" * 5000 + "deep" + "<i a='" * 5000, ["deep"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000}", ["\ufffd A \ufffd"]),
     ],
-    ids=["text", "hidden parts", "attributes", "depth"],
+    ids=["text", "hidden parts", "attributes", "depth", "oversized references"],
 )
 def test_parsing(html, blocks):
     assert [text for _, text in parse(html).blocks()] == blocks
@@ -109,7 +181,8 @@ def test_parsing(html, blocks):
 def test_an_optional_element_does_not_shift_the_slots():
     body = "<div><h1>a</h1><p>b</p></div><div><ul><li>c</ul></div>"
     exemplar, page = parse(f"<div><h2>extra</h2></div>{body}"), parse(body)
-    assert match(page.shape, exemplar.shape) == (7, {0: 1, 1: 2})
+    shapes = Shapes()
+    assert shapes.match(shapes.of(page), shapes.of(exemplar)) == (7, {0: 1, 1: 2})
     for root in (exemplar, page):
-        assign_slots(root, exemplar.shape)
+        shapes.assign_slots(root, exemplar.shape)
     assert [element.slot for element in page.elements] == [element.slot for element in exemplar.elements[1:]]
