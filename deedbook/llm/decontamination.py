@@ -10,30 +10,31 @@ Two things keep the automaton small enough to hold a whole suite of benchmarks,
 The few windows around each match are then confirmed by a 64-bit digest of their words.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property, reduce
+from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.arrays import combine, expand, find, offsets_of, owners_of, positions_in
-from deedbook.llm.frames import Columns, join_side, portions, whole_text, with_computed
+from deedbook.llm.arrays import buckets_of, combine, expand, find, offsets_of, owners_of, positions_in
+from deedbook.llm.frames import Columns, portions, whole_text, with_computed
 from deedbook.llm.texts import ALPHANUMERIC, Stretches, TextBatch
-from deedbook.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 # The automaton and the digests take about ten bytes of a task's memory for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 32 << 20
+MAX_BENCHMARK_BYTES = 128 << 20
 
 _PASSAGES = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"n_words long, item_ids array<string>, passages {_PASSAGES}"
 # A state's transitions are searched one by one, so the alphabet is small: the 64 characters from "0" on.
 _SYMBOL_BITS = 6
+# Items of up to so many words would then match nearly anywhere. Their words have the next 16 characters to themselves.
+_SHORT_ITEM_WORDS, _SHORT_SYMBOL_BITS, _SHORT_FILTER_BITS = 2, 4, 20
 
 
 def find_contamination(
@@ -42,7 +43,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
     min_hit_percent: int = MIN_HIT_PERCENT,
-    automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Scan each whole ``text`` for the ``fields``, such as question and answer, of each ``item_id`` in ``benchmark``.
 
@@ -54,13 +55,14 @@ def find_contamination(
     - ``contaminated``: some words are hit, and at least ``min_hit_percent`` of all.
 
     A null or empty text has no words and is clean, as is every text against an empty benchmark. Repeated rows get
-    equal results, and repeated items count once. Up to ``automaton_text_bytes`` of benchmark make one automaton, and
-    nothing is shuffled. A larger benchmark is scanned for in blocks of about that size, with the same result.
+    equal results, and repeated items count once. Input columns of these names are replaced, and an empty table stays
+    empty. A text is scanned by one task, which needs some ten times its size.
+
+    The whole benchmark makes one automaton, the texts are read once, and nothing is shuffled. Every task holds the
+    automaton, so a benchmark of more than ``max_benchmark_bytes`` raises ``ValueError`` before it is fetched.
     """
-    blocks = _blocks(benchmark, fields, automaton_text_bytes)
-    found = with_computed(docs, _FINDINGS, _Scanner(next(blocks), window), whole_text())
-    if further := [_hits_by_text(docs, _Scanner(items, window)) for items in blocks]:
-        found = _with_further_hits(found, reduce(DataFrame.union, further))
+    scanner = _Scanner(_items(benchmark, fields, max_benchmark_bytes), window)
+    found = with_computed(docs, _FINDINGS, scanner, whole_text())
     n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, passage: n + passage.end_word - passage.first_word)
     enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", enough)
@@ -72,21 +74,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return found.where(~F.col("contaminated")).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, fields: Sequence[str], block_bytes: int) -> Iterator[pa.Table]:
-    """Measure the benchmark, and fetch it one block at a time."""
+def _items(benchmark: DataFrame, fields: Sequence[str], max_bytes: int) -> pa.Table:
+    """Measure the benchmark, and only then fetch it."""
     texts = F.explode(F.array(*map(whole_text, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
-    count = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()
+    if (size := items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > max_bytes:
+        raise ValueError(f"The benchmark has {size} bytes; raise max_benchmark_bytes if tasks have ten times that")
+    return items.toArrow()
 
 
-def _normalised(batch: TextBatch) -> tuple[Stretches, np.ndarray, str]:
-    """The words, their hashes regardless of case, and their symbols, which are the leading bits of those."""
+def _normalised(batch: TextBatch) -> tuple[Stretches, np.ndarray]:
+    """The words, and their hashes regardless of case."""
     words = batch.words(ALPHANUMERIC)
-    hashes = batch.hashes(words, fold_case=True)
-    symbols = (hashes >> 64 - _SYMBOL_BITS).astype(np.uint8) + ord("0")
-    return words, hashes, symbols.tobytes().decode()
+    return words, batch.hashes(words, fold_case=True)
+
+
+def _words_of_short_items(texts: pa.Array) -> np.ndarray:
+    words, hashes = _normalised(TextBatch(texts))
+    return hashes[np.repeat(words.per_text <= _SHORT_ITEM_WORDS, words.per_text)]
 
 
 def _digests(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -105,8 +110,11 @@ class _Scanner:
         self._item_ids = items["item_id"].combine_chunks()
         anchors: set[str] = set()
         digests, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for rows in chain.from_iterable(map(portions, items.select(["text"]).to_batches())):
-            words, hashes, symbols = _normalised(TextBatch(rows["text"]))
+        parts = [rows["text"] for batch in items.select(["text"]).to_batches() for rows in portions(batch)]
+        self._short_words = np.unique(np.concatenate([np.empty(0, np.uint64), *map(_words_of_short_items, parts)]))
+        for texts in parts:
+            words, hashes = _normalised(TextBatch(texts))
+            symbols = self._symbols(hashes)
             for first, end in pairwise(words.offsets.tolist()):
                 anchors.update(self._anchors_of(symbols[first:end]))
             lengths = np.clip(words.per_text, 1, window)
@@ -119,6 +127,16 @@ class _Scanner:
         self._windows = windows[order]
         self._item_of_window = owners_of(offsets_of(np.concatenate(counts))).astype(np.int32)[order]
 
+    def _symbols(self, hashes: np.ndarray) -> str:
+        """One character for each word, from the leading bits of its hash."""
+        symbols = (hashes >> 64 - _SYMBOL_BITS).astype(np.uint8)
+        if len(self._short_words):
+            is_short = np.zeros(1 << _SHORT_FILTER_BITS, bool)
+            is_short[buckets_of(self._short_words, _SHORT_FILTER_BITS)] = True
+            own = (symbols >> _SYMBOL_BITS - _SHORT_SYMBOL_BITS) + (1 << _SYMBOL_BITS)
+            symbols = np.where(is_short[buckets_of(hashes, _SHORT_FILTER_BITS)], own, symbols)
+        return (symbols + ord("0")).tobytes().decode()
+
     def _anchors_of(self, item: str) -> list[str]:
         """An item shorter than a window is its own anchor."""
         if len(item) < self._window:
@@ -150,8 +168,8 @@ class _Scanner:
 
     def __call__(self, texts: pa.Array) -> Columns:
         batch = TextBatch(texts)
-        words, hashes, symbols = _normalised(batch)
-        firsts, lengths = self._candidates(symbols)
+        words, hashes = _normalised(batch)
+        firsts, lengths = self._candidates(self._symbols(hashes))
         ends, digests = firsts + lengths, _digests(hashes, firsts, lengths)
         owners = np.searchsorted(words.offsets, firsts, "right") - 1
         confirmed = (ends <= words.offsets[owners + 1]) & (find(self._windows, digests) >= 0)
@@ -179,29 +197,3 @@ def _passages(batch: TextBatch, words: Stretches, firsts: np.ndarray, ends: np.n
         "end": batch.characters_before(words.ends[ends - 1]),
     }
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.record_batch(places).to_struct_array())
-
-
-def _hits_by_text(docs: DataFrame, scanner: _Scanner) -> DataFrame:
-    found = with_computed(docs.select("text"), _FINDINGS, scanner, whole_text()).where(F.size("passages") > 0)
-    return materialize(found.select(F.md5(whole_text()).alias("digest"), "item_ids", "passages").distinct())
-
-
-def _with_further_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
-    """A text has at most one row of ``hits`` per block."""
-    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "passages"))
-    more = join_side(hits.groupBy("digest").agg(*gathered))
-    rows = found.select(F.struct("*").alias("row"), F.md5(whole_text()).alias("digest")).join(more, "digest", "left")
-    row = F.col("row").withField("item_ids", F.array_sort(F.array_union("row.item_ids", "item_ids")))
-    row = row.withField("passages", _merged(F.concat("row.passages", "passages")))
-    return rows.select(F.nvl2("passages", row, "row").alias("row")).select("row.*")
-
-
-def _merged(passages: Column) -> Column:
-    def add(merged: Column, passage: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, passage.end_word))
-        longer = longer.withField("end", F.greatest(last.end, passage.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(passage.first_word < last.end_word, extended).otherwise(F.array_append(merged, passage))
-
-    return F.aggregate(F.array_sort(passages), F.array().cast(_PASSAGES), add)

@@ -1,13 +1,15 @@
-"""Benchmark passages: their places in the original text, and benchmarks too large for one automaton."""
+"""Benchmark passages: their places in the original text, and benchmarks of any size in one automaton."""
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from deedbook.llm.decontamination import drop_contaminated, find_contamination
+from deedbook.llm.decontamination import _normalised, _Scanner, drop_contaminated, find_contamination
+from deedbook.llm.texts import TextBatch
 from tests.llm import by_hand
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_rows, executed_plan, frame, records, tuples
+from tests.support import executed_plan, frame, records, tuples
 
 
 def test_passages_point_into_the_original_text(spark):
@@ -24,13 +26,24 @@ def test_exactly_a_twentieth_is_contaminated(spark):
     assert tuples(drop_contaminated(docs, benchmark), "doc_id") == [(1,), (2,)]
 
 
-def test_a_benchmark_in_blocks_gives_the_same_result_as_one_automaton(spark):
+def test_overlapping_items_are_all_found_and_an_oversized_benchmark_is_refused(spark):
     words = prose(Random(3), 400).split()
     items = [(n, " ".join(words[start : start + 20])) for n, start in enumerate([0, 10, 15, 35, 100, 102, 300])]
     benchmark = frame(spark, items, "item_id int, text string")
     docs = documents(spark, [" ".join(words), " ".join(words[5:120]), "clean", None])
     docs = docs.union(docs)
-    assert_same_rows(find_contamination(docs, benchmark, automaton_text_bytes=300), find_contamination(docs, benchmark))
+    windows = by_hand.benchmark_windows(records(benchmark))
+    for row in records(find_contamination(docs, benchmark)):
+        expected = by_hand.contamination(row["text"], windows)
+        assert (row["n_hit"], len(row["item_ids"])) == (expected["n_hit"], expected["n_items"])
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(docs, benchmark, max_benchmark_bytes=300)
+
+
+def test_many_one_word_answers_do_not_make_every_word_a_candidate():
+    scanner = _Scanner(pa.table({"item_id": ["1"] * 500, "text": [f"answer{n}" for n in range(500)]}), window=13)
+    _, hashes = _normalised(TextBatch(pa.array([prose(Random(0), 20_000) + " answer7"])))
+    assert 1 <= len(scanner._candidates(scanner._symbols(hashes))[0]) < 200
 
 
 @pytest.mark.parametrize("window", [1, 4, 13])
