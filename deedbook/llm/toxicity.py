@@ -75,18 +75,16 @@ class ToxicityModel:
     calibration: np.ndarray
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_cues: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The language model counts all of ``docs``. Cues are counted by Spark over at most ``max_documents`` labelled ones,
-    and the ``max_cues`` likeliest markers are kept. Without labels every text with a word scores one half.
+    and every likely marker among them is kept. Without labels every text with a word scores one half.
     """
     character_costs = fit_character_model(docs)
     drawn = deobfuscate(over_all_cores(draw_examples(docs, labels, "toxic", max_documents)), character_costs)
     written = write_scratch(drawn.select("restored", (F.col("label") > 0).alias("toxic")), toxic=F.count_if("toxic"))
-    lexicon = _fit_lexicon(written.read(), (written.metrics["toxic"] + 1) / (written.rows + 2), max_cues)
+    lexicon = _fit_lexicon(written.read(), (written.metrics["toxic"] + 1) / (written.rows + 2))
 
     def unseen_evidence(restored: pa.Array, toxic: pa.Array) -> Columns:
         return {"evidence": lexicon.evidence(restored, toxic.to_numpy(False)).tolist(), "toxic": toxic}
@@ -101,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that each whole ``text`` is toxic, in one pass without a shuffle.
 
     A null text, or one without letters or digits, scores 0. Only the text is read, so repeated rows get equal scores
-    and other nulls do not matter.
+    and other nulls do not matter. An input column ``score`` is replaced, and an empty table stays empty. A text is
+    scored by one task, which needs about thirty times its size.
     """
 
     def score(texts: pa.Array) -> Columns:
@@ -130,14 +129,14 @@ def _count_cues(restored: pa.Array, toxic: pa.Array) -> Columns:
     return {"cue": distinct.view(np.int64), "toxic": in_toxic, "clean": documents - in_toxic}
 
 
-def _fit_lexicon(examples: DataFrame, toxic_share: float, max_cues: int) -> Lexicon:
+def _fit_lexicon(examples: DataFrame, toxic_share: float) -> Lexicon:
     precision = max(MARKER_PRECISION, (1 + toxic_share) / 2)
     per_toxic, per_clean = float(np.log(precision / toxic_share)), float(np.log((1 - precision) / (1 - toxic_share)))
     counts = map_portions(examples, "cue long, toxic long, clean long", _count_cues, _COUNTING_BYTES)
     log_odds = MARKER_LOG_ODDS + F.sum("toxic") * per_toxic + F.sum("clean") * per_clean
     # The margin keeps those cues too that pass once a clean example is taken out.
     likely = counts.groupBy("cue").agg(log_odds.alias("odds")).where(F.col("odds") >= _LEAST_LOG_ODDS + per_clean)
-    kept = likely.orderBy(F.desc("odds"), "cue").limit(max_cues).toArrow()
+    kept = likely.toArrow()
     cues = kept["cue"].to_numpy().view(np.uint64)
     order = np.argsort(cues)
     return Lexicon(cues[order], kept["odds"].to_numpy()[order], per_toxic, per_clean)
