@@ -1,7 +1,7 @@
 """Tagged examples for the secret tagger, made without handling real credentials.
 
 Passages of the corpus show what ordinary text looks like. Random secrets of the usual forms are planted in some of
-them, and harmless look-alikes in others.
+them, and harmless look-alikes in others. Made-up lines of program code show identifiers.
 """
 
 import re
@@ -35,6 +35,16 @@ _HARMLESS = (
     *("the {name} is {word}", "enter your {name} {word}", "{name}: {word}", '{name} = os.environ["{name}"]'),
     *("{name} = None", "{name}: ${{{name}}}", "{name} = get_{word}()", "a {name} of 12 characters"),
 )
+# Lines of program code, in which each ``@`` stands for an identifier, and common parts of identifiers.
+_CODE_LINES = (
+    *("@ = @(@, @)", "self.@ = @", "def @(self, @, @=None):", "@.@(@=@)", "from @ import @, @", "class @(@):"),
+    *("return @[@]", '"@", "@",', "'@': '@',", "if not @.@:", "raise @(@)", "# @ @ @ @.", "@ = '@'", "@ = @.@()"),
+    *("@, @ = @.@(@)", "const @ = new @(@);", "@: @,", "@ = @", "for @ in @:", "@ = 0x@", "@(@, '@-@', @)", "@/@/@.@"),
+)
+_CODE_WORDS = """
+    get set item name value file path read write text line list node base key error handler type default string buffer
+    user object parse format http url xml utf8 int32 float64 sha256 ipv6 b64 md5 io os db id max size to is of a x
+""".split()
 _FILLER = "please keep this note with the other papers until the office opens again on Monday morning"
 
 
@@ -46,8 +56,8 @@ class Example(NamedTuple):
     file_name: str = ""
 
 
-def planted_examples(texts: Sequence[str], count: int = 6000, seed: int = 0) -> Iterator[Example]:
-    """``count`` passages of ``texts``: a third with a secret, a third with a look-alike and a third as they are."""
+def planted_examples(texts: Sequence[str], count: int = 8000, seed: int = 0) -> Iterator[Example]:
+    """``count`` examples, a quarter each: code, and passages of ``texts`` with a secret, a look-alike or neither."""
     random = Random(seed)
     texts = [text for text in texts if text.strip()] or [_FILLER]
     for number in range(count):
@@ -56,12 +66,14 @@ def planted_examples(texts: Sequence[str], count: int = 6000, seed: int = 0) ->
         before = " ".join(words[:cut]) + random.choice("   \n") * bool(cut)
         after = random.choice("   \n") + " ".join(words[cut:])
         word = random.choice(re.findall(r"[^\W\d_]+", " ".join(words)) + _FILLER.split())
-        if number % 3 == 0:
+        if number % 4 == 0:
             lead, secret, trail = _secret_in_context(word, random)
             start = len(before + lead)
             yield Example(before + lead + secret + trail + after, [(start, start + len(secret))], _file(random, 0.8))
+        elif number % 4 == 1:
+            yield Example(_code(word, random), [], _file(random, 0.8))
         else:
-            middle = _look_alike(word, random) if number % 3 == 1 else word
+            middle = _look_alike(word, random) if number % 4 == 2 else word
             yield Example(before + middle + after, [], _file(random, 0.35))
 
 
@@ -120,6 +132,21 @@ def _look_alike(word: str, random: Random) -> str:
     return layout.format(random.choice(values), name=_name(_OTHER_NAMES, random))
 
 
+def _code(word: str, random: Random) -> str:
+    """A few lines whose identifiers come in every style, and are often named after secrets without being any."""
+
+    def identifier(_: re.Match) -> str:
+        if random.random() < 0.15:
+            return _name(SECRET_NAMES, random)
+        parts = random.choices([word, *_CODE_WORDS], k=random.choice((1, 1, 2, 2, 3, 4, 6)))
+        titled = "".join(part.upper() if len(part) < 5 and random.random() < 0.2 else part.title() for part in parts)
+        joined = "_".join(parts)
+        return random.choice((joined, f"_{joined}", joined.upper(), "".join(parts), titled, f"get{titled}"))
+
+    lines = (" " * random.choice((0, 4, 8)) + line for line in random.choices(_CODE_LINES, k=3))
+    return re.sub("@", identifier, "\n".join(lines).replace("0x@", hex(random.getrandbits(32))))
+
+
 def _name(names: Sequence[str], random: Random) -> str:
     return random.choice((str, str, str.upper, str.title))(random.choice(names))
 

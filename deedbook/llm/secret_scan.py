@@ -48,7 +48,8 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger, file_name: Column | None
     Each pattern's matches are leftmost and do not overlap each other, though two kinds may cover the same place. The
     tagger adds spans of kind ``tagged``, unless a match holds them already. Spans are ordered by start, and then by
     kind in the order of ``PATTERNS``. A null or empty text has none, a null ``file_name`` is no name, and repeated
-    rows get equal results.
+    rows get equal results. An input column ``secrets`` is replaced, and an empty table stays empty. A text is tagged by
+    one task, which needs about 25 times its size.
     """
 
     def scan(texts: pa.Array, file_names: pa.Array) -> Columns:

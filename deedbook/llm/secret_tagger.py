@@ -1,7 +1,8 @@
 """Tagging tokens as the beginning, the inside or the outside of a secret with a conditional random field.
 
 A token is a run of letters and digits. It is judged by its shape, by the words, shapes and punctuation around it, and
-by the file it stands in: that file's extension, and how much it looks like configuration.
+by the file it stands in: that file's extension, and how much it looks like configuration. Each line is a chain of its
+own, so no secret runs across a line break; the lines of a key block are found one by one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,7 +39,7 @@ def _last_words(names: Iterable[str]) -> np.ndarray:
 
 _CLASSES = bytes(map(_byte_classes, range(256)))
 # The bits for lower case, upper case and digit.
-_KINDS = 0b111
+_KINDS, _LETTER_KINDS = 0b111, 0b011
 _NAME_ENDINGS = _last_words(SECRET_NAMES)
 
 
@@ -47,12 +48,16 @@ class SecretTagger:
     chain: ChainModel
 
     def find(self, batch: TextBatch, file_names: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each secret, the number of its text, and its start and end there in code points."""
+        """For each secret, the number of its text, and its start and end there in code points.
+
+        Of equally good paths, the one with the lower tag at the last token where they differ wins.
+        """
         tokens = batch.words(ALPHANUMERIC)
-        tags = self.chain.decode(self.chain.emissions(_features(batch, tokens, file_names)), tokens.offsets)
+        lines = _lines(batch, tokens)
+        tags = self.chain.decode(self.chain.emissions(_features(batch, tokens, file_names)), lines)
         secret = np.flatnonzero(tags != OUTSIDE)
         owners = np.searchsorted(tokens.offsets, secret, "right") - 1
-        opens = (tags[secret] == BEGIN) | (np.diff(secret, prepend=-2) > 1) | (secret == tokens.offsets[owners])
+        opens = (tags[secret] == BEGIN) | (np.diff(secret, prepend=-2) > 1) | np.isin(secret, lines)
         starts, ends = tokens.starts[secret[opens]], tokens.ends[secret[np.roll(opens, -1)]]
         return owners[opens], batch.characters_before(starts), batch.characters_before(ends)
 
@@ -68,7 +73,12 @@ def fit_tagger(examples: Iterable[Example]) -> SecretTagger:
             tagged = tags[slice(*(first + np.searchsorted(starts[first:end], span)))]
             tagged[:1], tagged[1:] = BEGIN, INSIDE
     features = np.stack(list(_features(batch, tokens, pa.array(file_names))))
-    return SecretTagger(fit_chain(features, tags, tokens.offsets, len(features) << _TEMPLATE_BITS, tag_count=3))
+    return SecretTagger(fit_chain(features, tags, _lines(batch, tokens), len(features) << _TEMPLATE_BITS, tag_count=3))
+
+
+def _lines(batch: TextBatch, tokens: Stretches) -> np.ndarray:
+    """The offsets that cut the tokens into lines."""
+    return np.union1d(tokens.offsets, np.searchsorted(tokens.starts, batch.places(b"\n")))
 
 
 def _features(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> Iterator[np.ndarray]:
@@ -92,7 +102,8 @@ def _templates(batch: TextBatch, tokens: Stretches, file_names: pa.Array) -> Ite
     # The parts of a shape also count on their own, which covers shapes that no example had.
     classes, length, mixing = _shapes(batch, tokens)
     shape = classes | length << 5 | mixing << 9
-    yield from (shape, length, mixing, neighbour(shape, -1), neighbour(shape, 1))
+    yield from (shape, length, mixing, pair(_raggedness(batch, tokens), length))
+    yield from (neighbour(shape, -1), neighbour(shape, 1))
     yield pair(_file_kinds(batch, tokens, file_names)[owners_of(tokens.offsets)], shape)
 
     before = _gaps(batch, tokens)
@@ -122,6 +133,17 @@ def _shapes(batch: TextBatch, tokens: Stretches) -> list[np.ndarray]:
     return [part.astype(np.uint64) for part in (np.bitwise_or.reduceat(classes, tokens.starts), length, mixing)]
 
 
+def _raggedness(batch: TextBatch, tokens: Stretches) -> np.ndarray:
+    """In eighths, how much of a token is not the third or a later one of several letters of one case in a row.
+
+    A name in camel case switches kinds as often as a short key does, but it is made of words.
+    """
+    kinds = batch.translated(_CLASSES) & _LETTER_KINDS
+    smooth = np.flatnonzero(kinds[2:] & kinds[1:-1] & kinds[:-2])
+    counts = np.diff(np.searchsorted(smooth, tokens.ends), prepend=0)
+    return (8 - 8 * counts // tokens.lengths).astype(np.uint64)
+
+
 def _gaps(batch: TextBatch, tokens: Stretches) -> np.ndarray:
     """The up to four bytes that separate each token from the one before, as a number."""
     four_before = np.ndarray(len(batch.raw), "<u4", bytes(4) + batch.raw, strides=(1,))
