@@ -113,7 +113,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole ``text``, and ``score``, its probability.
 
     A null text, or one without a letter, is ``und`` with score 0. A tie goes to the language that sorts first. Only
-    the text is read, so repeated rows get equal results and other nulls do not matter. Nothing is shuffled.
+    the text is read, so repeated rows get equal results and other nulls do not matter. Nothing is shuffled. Input
+    columns of these names are replaced, and an empty table stays empty. A long text is read a few windows at a time.
     """
 
     def identify(texts: pa.Array) -> Columns:

@@ -56,7 +56,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     ``kept`` marks that lowest document of each class, and ``n_rows`` counts the input rows with the id. Rows that
     share an id are one document, and rows without an id are left out. A null, empty or blank text resembles nothing
-    and is its own class. Other columns are ignored. Every step is stored in the shared scratch folder.
+    and is its own class. Other columns are ignored, and an empty table gives no rows. A text is sketched by one task,
+    which needs about 30 times its size. Every step is stored in the shared scratch folder.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     sketches = materialize(_sketches(docs, similarity))

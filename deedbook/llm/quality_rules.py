@@ -37,6 +37,8 @@ def apply_quality_rules(docs: DataFrame, model: QualityModel, thresholds: Thresh
 
     A null, empty or blank text has all counts and probability 0 and is not kept. A value exactly at a threshold
     passes. Every row is judged on its text alone, so repeated rows get equal results and other nulls do not matter.
+    Input columns of these names are replaced, and an empty table stays empty. A text is measured by one task, which
+    needs about 40 times its size.
     """
 
     def measure(texts: pa.Array) -> Columns:

@@ -30,7 +30,8 @@ def classify_with_sites(
 
     ``host`` and ``path`` say where a document comes from, such as a URL's host and first folder. A document is kept
     if its ``quality`` reaches ``threshold``; one without words has quality 0. ``fingerprint`` tells apart rows that
-    share an id, or have none. Repeated rows each count. The texts are read once and never shuffled.
+    share an id, or have none. Repeated rows each count. Other columns are ignored, and an empty table gives no rows.
+    The texts are read once and never shuffled; the task that scores one needs about 40 times its size.
     """
 
     def score(texts: pa.Array) -> Columns:

@@ -67,7 +67,8 @@ def filter_urls(
     Lists too long for ``rules`` go into ``seeds`` (``host``, ``verdict``).
 
     A page without a host has scores 0 and is allowed, and null html has no links. Repeated pages and links count once
-    in the graph, and each row gets its verdict. No Python runs in the tasks.
+    in the graph, and each row gets its verdict. Input columns of these names are replaced, and an empty table stays
+    empty. No Python runs in the tasks, and a long page costs one pass of a regular expression.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     rule = _fitting(rules, F.col("host"), F.col("path"))

@@ -40,6 +40,22 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     assert [score for _, _, score in identified] == pytest.approx([0.77, 1, 0, 0], abs=0.05)
 
 
+def test_scores_equal_a_forward_pass_in_plain_loops(spark, model):
+    def probabilities(window):
+        padded = window + b"\xff" * (WINDOW_BYTES + 3 - len(window))
+        responses = [model.embeddings[list(padded[at : at + 4])].ravel() @ model.filters for at in range(WINDOW_BYTES)]
+        odds = np.exp(np.maximum(np.max(responses, axis=0) + model.filter_bias, 0) @ model.output + model.output_bias)
+        return odds / odds.sum()
+
+    random = Random(1)
+    texts = [f"{prose(random, words, 'de')} {prose(random, 9, 'ru').upper()}" for words in (0, 3, 20, 90)]
+    for text, language, score in tuples(identify_languages(documents(spark, texts), model).drop("doc_id")):
+        data = f"{text.lower()}\n".encode()
+        windows = [data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES)]
+        mean = sum(probabilities(window) * len(window) for window in windows) / len(data)
+        assert (language, score) == (model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-4))
+
+
 def test_a_tie_goes_to_the_first_language(spark, model):
     undecided = replace(model, output=0 * model.output, output_bias=0 * model.output_bias)
     assert tuples(identify_languages(documents(spark, ["text"]), undecided), "lang_pred") == [("de",)]

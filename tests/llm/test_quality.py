@@ -1,14 +1,20 @@
 """The quality classifier, its rules and the pooling over sites."""
 
+import math
+from functools import reduce
+from itertools import pairwise
 from random import Random
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from deedbook.llm.quality_model import fit_quality_model
+from deedbook.llm.arrays import GOLDEN
+from deedbook.llm.quality_model import FEATURE_BITS, fit_quality_model
 from deedbook.llm.quality_rules import apply_quality_rules
 from deedbook.llm.site_quality import drop_low_quality, pool_evidence
+from deedbook.llm.texts import TextBatch
 from deedbook.llm.training import SampleBound, collect_examples, held_out
 from tests.conftest import given_tables
 from tests.llm.corpus import documents, junk, prose
@@ -56,6 +62,44 @@ def test_sites_tip_doubtful_documents_and_sparse_sites_are_shrunk(spark):
     assert quality["poor", "a", 0.99] > 0.5 > quality["good", "a", 0.01] > quality["good", "a", 0.0] == 0
 
 
+def test_pooled_qualities_equal_those_worked_out_row_by_row(spark):
+    def strength(families):
+        groups = [(own, sum(family, [])) for family in families for own in family]
+        within = sum((p - fmean(own)) ** 2 for own, _ in groups for p in own) / sum(len(own) - 1 for own, _ in groups)
+        scatter = sum(len(own) * (fmean(own) - fmean(all_)) ** 2 for own, all_ in groups)
+        apart = [(len(own), 1 - len(own) / len(all_)) for own, all_ in groups]
+        return within * sum(n * share for n, share in apart) / (scatter - within * sum(share for _, share in apart))
+
+    def shrunk(values, towards, weight):
+        return (sum(values) + weight * towards) / (len(values) + weight)
+
+    random = Random(3)
+    sites = [[[random.betavariate(1 + h, 1 + p) for _ in range(4 + 9 * p)] for p in range(3)] for h in range(4)]
+    rows = [(h, p, own) for h, host in enumerate(sites) for p, path in enumerate(host) for own in path]
+    host_strength, path_strength = strength([[sum(host, []) for host in sites]]), strength(sites)
+    pooled = pool_evidence(frame(spark, rows, "host int, path int, probability double"), prior=0.4)
+    for h, p, own, quality in tuples(pooled, "host", "path", "probability", "quality"):
+        overall = shrunk([row[2] for row in rows], 0.4, 1)
+        host = shrunk([row[2] for row in rows if row[0] == h and row[1] != p], overall, max(host_strength, 2))
+        share = shrunk([other for other in sites[h][p] if other != own], host, max(path_strength, 2))
+        assert quality / (1 - quality) == pytest.approx(own / (1 - own) * share / (1 - share) * 1.5, rel=1e-5)
+
+
+def test_probabilities_equal_summing_the_weights_of_each_ngram_in_turn(spark, model):
+    def weight(*values):
+        hashed = reduce(lambda total, value: total * int(GOLDEN) + value, values)
+        return float(model.weights[hashed * int(GOLDEN) % 2**64 >> 64 - FEATURE_BITS])
+
+    texts = [prose(Random(1), 30, "de"), junk(Random(2), 20), "so so", "😀"]
+    for text, probability in tuples(apply_quality_rules(documents(spark, texts), model), "text", "probability"):
+        alone = (TextBatch(pa.array([word])) for word in text.split())
+        words, points = [int(batch.hashes(batch.words())[0]) for batch in alone], [*map(ord, f"{text}\n")]
+        by_words = sum(map(weight, words)) + sum(weight(0) if a == b else weight(a, b) for a, b in pairwise(words))
+        trigrams = [weight(*points[at : at + 3]) for at in range(len(points) - 2)]
+        margin = model.weights[-1] + by_words / (len(words) + 10) + 4 * sum(trigrams) / (len(trigrams) + 60)
+        assert probability == pytest.approx(1 / (1 + math.exp(-model.calibration @ [margin, 1])), abs=1e-5)
+
+
 def test_rows_that_share_an_id_or_have_none_are_judged_one_by_one(spark, model):
     good, poor = prose(Random(5), 60), junk(Random(5), 60)
     docs = frame(spark, [(1, good), (1, poor), (None, good), (None, poor), (2, None)], "doc_id long, text string")
