@@ -37,9 +37,9 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
+    """Redact credentials and bring any ``n_chars`` up to date. Every row stays, and a null text stays null."""
     redacted = redact_secrets(spread(docs), fit_tagger_to_corpus(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
