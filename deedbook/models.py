@@ -60,17 +60,18 @@ class TimeLimited:
     """Gives up on a request after ``seconds``, for a model that has no timeout of its own.
 
     A request that was given up on cannot be stopped, so the next one waits for it: two are never open in one thread.
+    ``concurrency`` stands in for that of a model which names none.
     """
 
-    def __init__(self, model: Model, seconds: float = TIMEOUT_SECONDS):
+    def __init__(self, model: Model, seconds: float = TIMEOUT_SECONDS, concurrency: int | None = None):
         self.model, self.seconds = model, seconds
-        self.concurrency = getattr(model, "concurrency", None)
+        self.concurrency = getattr(model, "concurrency", None) or concurrency
         self.longest_pause = getattr(model, "longest_pause", None)
         self.longest_outage = getattr(model, "longest_outage", None)
         self._thread = threading.local()
 
     def __reduce__(self) -> tuple:
-        return TimeLimited, (self.model, self.seconds)
+        return TimeLimited, (self.model, self.seconds, self.concurrency)
 
     def __call__(self, note: str) -> str:
         if latest := getattr(self._thread, "latest", None):

@@ -119,12 +119,18 @@ class Ordered:
 
     @classmethod
     def of(
-        cls, df: DataFrame, by: Sequence[str], order: Sequence[str | Column], row_count: int | None = None
+        cls,
+        df: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str | Column],
+        row_count: int | None = None,
+        always_cut: bool = False,
     ) -> "Ordered":
         """Group ``df`` and order each group ascending, nulls first. With no ``by``, the table is one group.
 
         ``order`` must leave no ties within a group. ``df`` is read several times, in a few columns only, so it should
-        be a stored table or cheap to derive from one. Giving its ``row_count`` saves one of these passes.
+        be a stored table or cheap to derive from one. Giving its ``row_count`` saves one of these passes. The groups
+        of a small table are left whole unless ``always_cut`` is set, as it should be if costly work per row follows.
         """
         keys = [column(name) for name in by]
         terms = [column(term) if isinstance(term, str) else term for term in order]
@@ -132,7 +138,9 @@ class Ordered:
         # Hashes only pick the groups to cut. Should two collide, a small group is cut needlessly, which does no harm.
         point = _tuple([F.xxhash64(group), *terms]).alias("point")
         points = df.select(point)
-        cuts = _cut_points(points, df.count() if row_count is None else row_count)
+        row_count = df.count() if row_count is None else row_count
+        is_small = row_count <= (MIN_SLICE_ROWS if always_cut else SMALL_TABLE_ROWS)
+        cuts = [] if is_small else _cut_points(points, row_count)
         if keys and not cuts:
             return cls(df, keys, terms)
 
@@ -177,8 +185,6 @@ class Ordered:
 
 def _cut_points(points: DataFrame, row_count: int) -> list[Row]:
     """Where to cut: a ``group`` hash and a ``point`` as JSON. ``MAX_SLICES``, not the data, bounds the sample."""
-    if row_count <= SMALL_TABLE_ROWS:
-        return []
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(row_count / MIN_SLICE_ROWS, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
     wanted = int(slices * _SAMPLES_PER_SLICE)

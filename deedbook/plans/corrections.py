@@ -38,15 +38,16 @@ def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_correct(
-    spark: SparkSession, data_dir: str, model: Model = trim_and_lower, answers: Table | None = None
+    spark: SparkSession, data_dir: str, model: Model = trim_and_lower, answers: Table | None = None, requests: int = 16
 ) -> DataFrame:
     """The model's correction of each distinct landed note. A request may take two minutes, and is retried if it fails.
 
-    If a note stays unanswered the query fails. What was received is in ``answers``, from which a rerun resumes.
+    So many ``requests`` are open at once, unless the model names its own number. If a note stays unanswered the query
+    fails. What was received is in ``answers``, from which a rerun resumes.
     """
     answers = answers or trial_warehouse(spark, data_dir).cache
     notes = _landed_notes(spark, data_dir).select(NOTE).where(has_text(F.col(NOTE)))
-    corrections.fill_cache(answers, notes, NOTE, TimeLimited(model))
+    corrections.fill_cache(answers, notes, NOTE, TimeLimited(model, concurrency=requests))
     return correction.with_answers(notes.distinct(), NOTE, answers.read(), CORRECTION)
 
 

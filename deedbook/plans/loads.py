@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, SALES, Entity
@@ -17,11 +18,16 @@ from deedbook.models import Model, trim_and_lower
 from deedbook.operators import changes
 from deedbook.operators.cleaning import parse_flags
 from deedbook.operators.dedupe import keep_last
+from deedbook.operators.joins import lookup
+from deedbook.operators.key_filter import BloomFilter
 from deedbook.operators.merge import versions_from_log
-from deedbook.operators.versions import END, START
+from deedbook.operators.spread import stored_bytes
+from deedbook.operators.versions import END, KEYS, START, VALIDITY
 from deedbook.plans.inputs import read_current, read_input, trial_warehouse
 from deedbook.session import with_own_views
+from deedbook.sources.buckets import BUCKET_BYTES
 from deedbook.sources.formats import from_rows
+from deedbook.sources.scratch import write_scratch
 from deedbook.sources.table import Table
 from deedbook.threads import run_together
 
@@ -95,6 +101,17 @@ def sales_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_daily_load(spark, data_dir, SALES, SALES_TABLES)
 
 
+def sales_bucketed_load(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """The sales history after a load per delivery, each of which read and rewrote only the buckets of its own keys."""
+    trial = trial_warehouse(spark, data_dir, "sales_history")
+    size = sum(stored_bytes(read_input(spark, data_dir, name)) for name in SALES_TABLES)
+    warehouse = replace(trial, bucket_bytes=min(size // buckets, BUCKET_BYTES))
+    with deliveries_of(spark, read_input(spark, data_dir, "sales_landing")) as deliveries:
+        for delivery in deliveries:
+            daily_load(warehouse, SALES, landing=delivery.rows, stage_current=False)
+    return warehouse.history(SALES).read()
+
+
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales history built from the landed sales alone, as on the first day or after a reset."""
     return _after_daily_load(spark, data_dir, SALES, ["sales_landing"])
@@ -112,6 +129,16 @@ def scd2_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.history(SALES).read()
 
 
+def scd2_replay_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales history after a replay before the latest delivery landed, one after it, and one that found nothing."""
+    warehouse, landed = trial_warehouse(spark, data_dir, "sales_history"), read_input(spark, data_dir, "sales_landing")
+    is_latest = _is_latest_delivery(landed)
+    for arrived in (landed.where(~is_latest), landed.where(is_latest), landed.limit(0)):
+        warehouse.landing(SALES).append(arrived)
+        replay_load(warehouse, SALES)
+    return warehouse.history(SALES).read()
+
+
 def customer_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each customer's agent and do-not-call flag, read from the landed leads."""
     tracked = ["user_id", "do_not_call"]
@@ -132,6 +159,15 @@ def exclude_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     return delta.read()
 
 
+def delivered_lead_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored versions of the leads in the latest delivery. A Bloom filter keeps the others out of the join."""
+    landed, history = (read_input(spark, data_dir, name) for name in ("leads_landing", "leads_history"))
+    delivery = landed.where(_is_latest_delivery(landed))
+    keys = write_scratch(delivery.groupBy(F.col("id").alias("src_id")).agg(F.count("*").alias("landed_rows")))
+    likely = BloomFilter.of(keys.read().select("src_id"), keys.rows).apply(history, "src_id")
+    return lookup(likely, keys.read(), ["src_id"], "inner").select(*KEYS, "status_name", *VALIDITY, "landed_rows")
+
+
 def classify_changes(spark: SparkSession, data_dir: str, model: Model = trim_and_lower) -> DataFrame:
     """What a load would do to each landed lead, and which attributes differ. The history is not written."""
     warehouse = trial_warehouse(spark, data_dir, *LEADS_TABLES)
@@ -150,6 +186,10 @@ def _after_daily_load(
     return warehouse.history(entity).read()
 
 
+def _is_latest_delivery(landed: DataFrame) -> Column:
+    return F.col("loaded_at") == landed.agg(F.max("loaded_at")).scalar()
+
+
 def _live_and_stored_rows(table: Table) -> dict[str, int]:
     if not table.exists():
         return {"live_rows": 0, "stored_rows": 0}

@@ -1,4 +1,4 @@
-"""The one query of :mod:`deedbook.plans.loads` that does not depend on text cleaning, in DuckDB SQL."""
+"""The queries of :mod:`deedbook.plans.loads` that do not depend on text cleaning, in DuckDB SQL."""
 
 from deedbook.plans.fragments_sql import flag
 
@@ -17,3 +17,11 @@ SELECT customer_id, row_number() OVER v AS version_id, row_no AS first_row_no, u
     lead(row_no) OVER v IS NULL AS is_current
 FROM starts WINDOW v AS (PARTITION BY customer_id ORDER BY row_no)
 """
+
+DELIVERED_LEAD_VERSIONS = """
+SELECT id, src_id, status_name, effective_start_date, effective_end_date, is_current, version_id, landed_rows
+FROM leads_history JOIN (
+    SELECT id AS src_id, count(*) AS landed_rows FROM leads_landing
+    WHERE loaded_at = (SELECT max(loaded_at) FROM leads_landing) GROUP BY id
+) USING (src_id)
+"""

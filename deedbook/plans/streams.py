@@ -43,6 +43,13 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("id", "file_id", "uploaded_at", "sheet_row", *SALES.attributes)
 
 
+def stream_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each leads delivery, noted by the one micro-batch that took it."""
+    warehouse = trial_warehouse(spark, data_dir)
+    await_all(landing.stream_delivery_log(warehouse, LEADS, as_inbox(data_dir, "leads_landing")))
+    return landing.delivery_log(warehouse, LEADS).read()
+
+
 def stream_dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct lead row as it first landed."""
     warehouse = trial_warehouse(spark, data_dir)

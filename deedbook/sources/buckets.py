@@ -32,8 +32,8 @@ class Buckets:
     run: int = 1
 
     @classmethod
-    def for_size(cls, size: int) -> "Buckets":
-        count = min(math.ceil(size / BUCKET_BYTES), MAX_BUCKETS) if 0 < size < UNKNOWN_BYTES else 1
+    def for_size(cls, size: int, bucket_bytes: int) -> "Buckets":
+        count = min(math.ceil(size / bucket_bytes), MAX_BUCKETS) if 0 < size < UNKNOWN_BYTES else 1
         return cls(count, 1 + size // count // _BYTES_PER_KEY_OF_RUN)
 
     def of(self, key: Column) -> Column:
@@ -62,8 +62,8 @@ class Touched:
 class BucketedTable(Table):
     """A table with a partition for each bucket of an integer ``key``.
 
-    A bucket is a folder, not a task: Spark splits a hot one when it writes and when it reads. The number of buckets
-    is chosen anew, by the table's size, whenever all are rewritten, so a small table is simply one snapshot.
+    A bucket is a folder, not a task: Spark splits a hot one when it writes and when it reads. Whenever all buckets
+    are rewritten, their number is chosen anew to give each about ``bucket_bytes``. A small table is one snapshot.
     """
 
     def __init__(
@@ -73,9 +73,10 @@ class BucketedTable(Table):
         key: str,
         schema: StructType | None = None,
         constraints: Constraints = Constraints(),
+        bucket_bytes: int | None = None,
     ):
         super().__init__(spark, path, schema, constraints=constraints)
-        self.key = key
+        self.key, self.bucket_bytes = key, bucket_bytes or BUCKET_BYTES
 
     def has_several_buckets(self, base: Pointer) -> bool:
         """Rows that were adopted, appended or put in by ``replace`` lie in no bucket until the next rewrite."""
@@ -104,7 +105,7 @@ class BucketedTable(Table):
         self, touched: Touched, rows: DataFrame, progress: Mapping[str, Any] | None, **metrics: Column
     ) -> tuple[Pointer, Written]:
         base, spared = touched.base, touched.spared
-        buckets = Buckets(**base.buckets) if spared else Buckets.for_size(stored_bytes(rows))
+        buckets = Buckets(**base.buckets) if spared else Buckets.for_size(stored_bytes(rows), self.bucket_bytes)
         labelled = rows.withColumn("_part", self._partition_of(buckets.of(column(self.key))))
         written = self.draft(labelled.hint("rebalance", "_part") if buckets.count > 1 else labelled, "_part", **metrics)
         new = written.partitions()

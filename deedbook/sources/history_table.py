@@ -11,8 +11,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from deedbook.entities import Entity
 from deedbook.operators.constraints import Constraints, is_filled
 from deedbook.operators.merge import Revision
 from deedbook.operators.spread import unshuffled_if_tiny
@@ -52,8 +52,9 @@ def history_constraints(required: Sequence[str] = ()) -> Constraints:
 class HistoryTable(BucketedTable):
     """Every way of writing to it is guarded by :func:`history_constraints`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()):
-        super().__init__(spark, path, "src_id", schema, history_constraints(required))
+    def __init__(self, spark: SparkSession, path: str, entity: Entity, bucket_bytes: int | None = None):
+        constraints = history_constraints(entity.required)
+        super().__init__(spark, path, "src_id", entity.history_schema, constraints, bucket_bytes)
 
     def current(self, pointer: Pointer | None = None) -> DataFrame:
         return current_rows(self.read_touched(Touched(pointer or self.pointer())))

@@ -11,8 +11,8 @@ from deedbook.jobs.stages import Batch, clean, find_changes
 from deedbook.models import Model
 from deedbook.operators.merge import Revision
 from deedbook.sources.history_table import StoredHistory
-from deedbook.streaming.inbox import DeliveryStreams, Inbox, watch_deliveries
-from deedbook.threads import run_together
+from deedbook.streaming.inbox import DeliveryStreams, Inbox, Turn, watch_deliveries
+from deedbook.threads import attempt_together
 from deedbook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,24 +32,34 @@ def stream_history(
     The history is the only state. It is published with the number of the delivery that made it, so a restart neither
     skips a delivery nor applies one twice, and after a rollback it takes the undone ones again. One that turns up after
     a newer one is dated like that one, so that no version ends before it starts. ``after_load`` is told which revision
-    was published on top of which rows. The stream frees the stages of its earlier deliveries as it goes.
+    was published on top of which rows.
+
+    In a backlog, the next delivery is cleaned while this one is merged; if that fails, it fails in its own turn. The
+    stream frees the stages of its earlier deliveries as it goes.
     """
-    history = warehouse.history(entity)
+    history, ahead = warehouse.history(entity), {}
 
-    def load(batch: Batch, number: int) -> None:
-        done = Progress.of(history.pointer(), _KIND)
-        if number < done.load_id and batch.as_of <= done.until:
-            return
-        reached = replace(done, load_id=number).after_loading(batch.as_of)
-        cleaned, stored = run_together(
-            warehouse.spark, lambda: clean(warehouse, entity, batch.rows, model).batch, history.stored
-        )
-        dated = replace(cleaned, as_of=reached.until, name=batch.name)
-        revision, rejected = find_changes(warehouse, entity, dated, stored)
+    def cleaned(batch: Batch) -> Batch:
+        return replace(clean(warehouse, entity, batch.rows, model).batch, name=batch.name)
+
+    def publish(batch: Batch, reached: Progress) -> None:
+        stored = history.stored()
+        revision, rejected = find_changes(warehouse, entity, replace(batch, as_of=reached.until), stored)
         history.revise(stored, revision, reached.to_json())
         log.info("%s of %s: %d inserted, %d rejected", entity.name, batch.as_of, revision.inserted_rows, rejected)
         if after_load:
             after_load(stored, revision)
+
+    def load(turn: Turn) -> None:
+        done, prepared = Progress.of(history.pointer(), _KIND), ahead.pop(turn.number, None)
+        if turn.number < done.load_id and turn.delivery.as_of <= done.until:
+            return
+        batch = prepared and prepared.result() or cleaned(turn.delivery)
+        reached = replace(done, load_id=turn.number).after_loading(turn.delivery.as_of)
+        published, ahead[turn.number + 1] = attempt_together(
+            warehouse.spark, lambda: publish(batch, reached), lambda: turn.upcoming and cleaned(turn.upcoming)
+        )
+        published.result()
         for step in ("cleaned", "delta"):
             remove_own(warehouse.spark, warehouse.stage(entity, step).unused_folders())
 

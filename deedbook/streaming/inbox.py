@@ -61,10 +61,18 @@ class DeliveryStreams(NamedTuple):
     deliveries: StreamingQuery
 
 
+class Turn(NamedTuple):
+    """A delivery's micro-batch: its ``number``, from 0, and the ``upcoming`` delivery if one is waiting already."""
+
+    delivery: Batch
+    number: int
+    upcoming: Batch | None
+
+
 def watch_deliveries(
-    warehouse: Warehouse, inbox: Inbox, entity: Entity, name: str, handle: Callable[[Batch, int], None], rerun: int = 0
+    warehouse: Warehouse, inbox: Inbox, entity: Entity, name: str, handle: Callable[[Turn], None], rerun: int = 0
 ) -> DeliveryStreams:
-    """Start the streams ``<entity>_<name>``, which call ``handle`` with each arriving delivery and its number, from 0.
+    """Start the streams ``<entity>_<name>``, which call ``handle`` for each arriving delivery.
 
     Deliveries that wait together come oldest first. A new ``rerun`` number hands on all earlier deliveries once more.
     """
@@ -77,14 +85,17 @@ def watch_deliveries(
         for place, notice in enumerate(sorted(notices.collect())):
             Location(spark, f"{queue.path}/{arrival:010d}-{place:010d}.json").write_text(json.dumps(notice.asDict()))
 
+    def delivery_of(notice: str) -> Batch:
+        noted = json.loads(Location(spark, f"{queue.path}/{notice}").read_text())
+        loaded_at = datetime.fromisoformat(noted["loaded_at"])
+        files = PARQUET.read(spark, list(map(_literal_path, noted["files"])), entity.landing_schema)
+        rows = unshuffled_if_tiny(files.where(F.col("loaded_at") == moment(loaded_at)))
+        return Batch(rows, loaded_at, notice.replace(".json", f"-{loaded_at.isoformat()}"))
+
     def take_next(_: DataFrame, number: int) -> None:
         # Spark takes files by their time of writing, which may tie. The names never do.
-        notice = Location(spark, queue.path).names(visible=True)[number]
-        delivery = json.loads(Location(spark, f"{queue.path}/{notice}").read_text())
-        loaded_at = datetime.fromisoformat(delivery["loaded_at"])
-        files = PARQUET.read(spark, list(map(_literal_path, delivery["files"])), entity.landing_schema)
-        rows = unshuffled_if_tiny(files.where(F.col("loaded_at") == moment(loaded_at)))
-        handle(Batch(rows, loaded_at, f"{number:010d}-{loaded_at.isoformat()}"), number)
+        waiting = map(delivery_of, Location(spark, queue.path).names(visible=True)[number:])
+        handle(Turn(next(waiting), number, next(waiting, None)))
 
     arriving = inbox.read(spark, "parquet", StructType([entity.landing_schema["loaded_at"]]))
     arrivals = inbox.start(arriving.selectExpr("*", "_metadata.file_path AS file"), f"{folder}/arrivals", announce)

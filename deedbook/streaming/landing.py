@@ -1,21 +1,47 @@
 """Streams that prepare arriving rows for the loads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedbook.entities import CORRECTION, Entity
 from deedbook.functions.dates import moment
 from deedbook.jobs.corrections import fill_cache
-from deedbook.jobs.stages import Batch
 from deedbook.models import Model
 from deedbook.operators.cleaning import tidy_values_of
 from deedbook.operators.columns import add_missing_columns
 from deedbook.operators.dedupe import drop_exact_repeats, with_fingerprint
 from deedbook.operators.key_filter import filter_for
 from deedbook.sources.table import Table
-from deedbook.streaming.inbox import DeliveryStreams, Inbox, watch_deliveries
+from deedbook.streaming.inbox import DeliveryStreams, Inbox, Turn, watch_deliveries
 from deedbook.warehouse import Warehouse
 
+_DELIVERY_FIGURES = {
+    "landed_rows": "count(*)",
+    "distinct_ids": "count(DISTINCT id)",
+    "rows_without_id": "count_if(id IS NULL)",
+    "first_row_no": "min(row_no)",
+    "last_row_no": "max(row_no)",
+}
+
+
+def delivery_log(warehouse: Warehouse, entity: Entity) -> Table:
+    """The output of :func:`stream_delivery_log`."""
+    columns = ["micro_batch bigint", "loaded_at timestamp_ntz", *(f"{name} bigint" for name in _DELIVERY_FIGURES)]
+    return warehouse.table(f"{entity.name}_delivery_log", StructType.fromDDL(", ".join(columns)))
+
+
+def stream_delivery_log(warehouse: Warehouse, entity: Entity, inbox: Inbox) -> DeliveryStreams:
+    """Write a line about each delivery as it arrives, so that a short or keyless one is noticed before it is loaded."""
+    output = delivery_log(warehouse, entity)
+
+    def describe(turn: Turn) -> None:
+        which = F.lit(turn.number).cast("bigint").alias("micro_batch"), moment(turn.delivery.as_of).alias("loaded_at")
+        figures = turn.delivery.rows.selectExpr(*(f"{value} AS {name}" for name, value in _DELIVERY_FIGURES.items()))
+        output.append(figures.select(*which, "*"), turn.delivery.name)
+
+    return watch_deliveries(warehouse, inbox, entity, "delivery_log", describe)
+
 
 def first_sightings(warehouse: Warehouse, entity: Entity) -> Table:
     """The output of :func:`stream_first_sightings`: landed rows with their ``fingerprint``."""
@@ -31,8 +57,8 @@ def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -
     """
     output = first_sightings(warehouse, entity)
 
-    def pass_on(batch: Batch, _: int) -> None:
-        seen = output.pointer()
+    def pass_on(turn: Turn) -> None:
+        batch, seen = turn.delivery, output.pointer()
         if batch.name not in seen.folders:
             arrived = with_fingerprint(drop_exact_repeats(batch.rows), ignore=["row_no", "loaded_at"])
             known = output.read(seen).select("fingerprint")
@@ -54,8 +80,8 @@ def stream_corrections(warehouse: Warehouse, entity: Entity, inbox: Inbox, model
     New entries record their delivery as ``first_loaded_at``. After a restart, stored answers are simply hits.
     """
 
-    def answer(batch: Batch, _: int) -> None:
-        notes = tidy_values_of(batch.rows, entity.free_text)
-        fill_cache(warehouse.cache, notes, entity.free_text, model, first_loaded_at=moment(batch.as_of))
+    def answer(turn: Turn) -> None:
+        notes = tidy_values_of(turn.delivery.rows, entity.free_text)
+        fill_cache(warehouse.cache, notes, entity.free_text, model, first_loaded_at=moment(turn.delivery.as_of))
 
     return watch_deliveries(warehouse, inbox, entity, "corrections", answer)

@@ -17,10 +17,15 @@ from deedbook.views import define_views
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of published tables on storage that the whole cluster shares."""
+    """A folder of published tables on storage that the whole cluster shares.
+
+    ``bucket_bytes`` is the size aimed at for a bucket of keys, by default 128 MB. With smaller ones a load of few keys
+    rewrites less, and a reader opens more files.
+    """
 
     spark: SparkSession
     root: str
+    bucket_bytes: int | None = None
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """Any table by its name. The histories of leads and sales come with their guards, even before they exist."""
@@ -29,14 +34,14 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", schema)
 
     def bucketed(self, name: str, key: str, schema: StructType | None = None) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.root}/{name}", key, schema)
+        return BucketedTable(self.spark, f"{self.root}/{name}", key, schema, bucket_bytes=self.bucket_bytes)
 
     def table_names(self) -> list[str]:
         """The tables that exist, without the stages."""
         return [name for name in Location(self.spark, self.root).names() if self.table(name).exists()]
 
     def unused_folders(self) -> list[str]:
-        """The folders and files that no table or stage reads any more. They may go while no job is running."""
+        """The folders that no table or stage reads any more. They may go while no job is running."""
         stages = [f"stages/{name}" for name in Location(self.spark, f"{self.root}/stages").names()]
         tables = [self.table(name) for name in Location(self.spark, self.root).names() + stages]
         # One table may have adopted what another has left behind.
@@ -54,7 +59,7 @@ class Warehouse:
 
     def history(self, entity: Entity) -> HistoryTable:
         """Every version of every record."""
-        return HistoryTable(self.spark, f"{self.root}/{entity.name}_history", entity.history_schema, entity.required)
+        return HistoryTable(self.spark, f"{self.root}/{entity.name}_history", entity, self.bucket_bytes)
 
     def rejected(self, entity: Entity) -> Table:
         """Cleaned rows that the history cannot hold, with the constraints that they break."""

@@ -467,10 +467,10 @@ def sheet_tables_create(data):
 
 
 def workbook_preview(data):
-    lines = []
+    lines, letters = [], list(map("".join, product(["", "A"], ascii_uppercase)))
     for file in table(data, "workbook_files"):
         for row_no, cells in sorted((files.sheets(file["content"]) or {}).get(LEADS.sheet, {}).items())[:21]:
-            texts = [cells.get(letter, [None])[0] for letter in ascii_uppercase if letter <= max(cells)]
+            texts = [cells.get(letter, [None])[0] for letter in letters[: 1 + max(map(letters.index, cells))]]
             lines.append({"file_id": file["file_id"], "sheet_row": row_no, "cells": texts})
     return lines
 

@@ -79,7 +79,7 @@ def as_if_large(monkeypatch):
 @pytest.fixture
 def eight_buckets(monkeypatch):
     """Deal the keys of every bucketed table, however small, one by one into eight buckets."""
-    monkeypatch.setattr(Buckets, "for_size", lambda _: Buckets(count=8))
+    monkeypatch.setattr(Buckets, "for_size", lambda *_: Buckets(count=8))
 
 
 @pytest.fixture

@@ -76,6 +76,7 @@ def test_query(results, data_dir, name):
     allocate_ids attribute_change_log cache_csv_import clean_leads csv_scan customer_history_replay duplicate_rows
     history_compaction history_integrity_check infer_table_schema late_rows_report normalize_text parse_booleans
     parse_dates rekey_dense repeat_leads sales_daily_load sales_with_lead_version scd2_replay status_transitions
+    classify_changes exclude_unchanged stream_dedupe_exact stream_summary_refresh
     """.split(),
 )
 def test_query_on_the_paths_for_large_data(spark, rough_data_dir, as_if_large, name):

@@ -38,9 +38,9 @@ def deliver(spark, inboxes):
 
 
 def test_a_backlog_gives_one_micro_batch_per_delivery_and_is_read_where_it_lies(spark, warehouse, inboxes):
-    def handle(batch, number):
-        assert all(inboxes[SALES].path in file for file in batch.rows.inputFiles())
-        handled.append((number, batch.as_of, tuples(batch.rows, "id")))
+    def handle(turn):
+        assert all(inboxes[SALES].path in file for file in turn.delivery.rows.inputFiles())
+        handled.append((turn.number, turn.delivery.as_of, tuples(turn.delivery.rows, "id")))
 
     # Each of the two folders holds half of every delivery, in one file.
     for key, folder in enumerate(["north [1] 100%", "south {a,b}+*"]):
