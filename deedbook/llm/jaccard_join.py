@@ -141,8 +141,10 @@ class _Matrix:
         texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         hopeful = join_side(_screened(docs, texts, resemblance))
-        sets = _with_shingles(docs.join(hopeful, ["doc_id", "digest"]), resemblance.shingle_words)
-        sets = materialize(sets.select("node", "size", "shingles"))
+        hashed = _with_shingles(docs.join(hopeful, ["doc_id", "digest"]), resemblance.shingle_words)
+        found = write_scratch(hashed.select("node", "size", "shingles"))
+        # Only a row that is repeated with its id gives a text twice.
+        sets = materialize(found.read().dropDuplicates(["node"])) if found.rows > hopeful.count() else found.read()
         members = write_scratch(_block_members(sets, resemblance), stripes=F.max("stripes"))
         return cls(resemblance, documents, texts, sets, members.read(), (members.metrics.get("stripes") or 0) > 1)
 

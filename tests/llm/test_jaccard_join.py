@@ -64,6 +64,11 @@ def test_near_copies_cost_two_tiles_each_and_shared_boilerplate_none(spark, monk
     assert sum(placements) == 2 * 600
 
 
+def test_a_row_that_is_repeated_very_often_fills_no_tile(spark):
+    docs = spark.range(60_000).selectExpr("least(id, 1) AS doc_id", "if(id = 0, 'ONE TEXT', 'one text') AS text")
+    assert tuples(jaccard_components(docs).groupBy("component_id").count()) == [(0, 60_000)]
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     words = [f"w{n}" for n in range(104)]
     whole, at_threshold, below = " ".join(words), "\n".join(words[:84]).upper(), " ".join(words[21:])
