@@ -97,7 +97,7 @@ def _import_legacy(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load leads and sales into their histories and show the lead-to-sale summary."""
-    return daily_run(spark, args.warehouse, _model(args)).summary
+    return daily_run(spark, args.warehouse, _model(args), args.stage_current).summary
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -277,7 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("table")
     added.add_argument("path")
     command(_import_legacy, warehouse).add_argument("extracts", help="holds leads_history and sales_history")
-    command(_daily_run, warehouse, model)
+    added = command(_daily_run, warehouse, model)
+    added.add_argument("--no-current-stage", dest="stage_current", action="store_false", help="copy no current rows")
     added = command(_load, warehouse, entity, _model_options(required=False))
     added.add_argument("--mode", choices=LOADS, default="latest")
     added.add_argument("--date-layout", action="append", default=[], help="a further one, such as 'yyyy-dd-MM HH:mm'")
