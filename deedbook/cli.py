@@ -143,7 +143,7 @@ def _land_sheets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> str:
     """Fold deliveries into the histories and the stored summary as they arrive."""
-    inboxes = Inbox(args.leads, args.poll_every), Inbox(args.sales, args.poll_every)
+    inboxes = (Inbox(path, args.poll_every, args.allow_withdrawn) for path in (args.leads, args.sales))
     await_all(*stream_summary(Warehouse(spark, args.warehouse), *inboxes, _model(args)))
     return "Caught up"
 
@@ -298,6 +298,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("leads", help="the folder in which lead deliveries arrive")
     added.add_argument("sales", help="the folder in which sales deliveries arrive")
     added.add_argument("--poll-every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
+    added.add_argument("--allow-withdrawn", action="store_true", help="take queued files that are gone as empty")
     command(_sql, warehouse).add_argument("statement")
     command(_truncate, warehouse).add_argument("tables", nargs="+")
     command(_unused_folders, warehouse)

@@ -11,7 +11,7 @@ from deedbook.jobs.stages import Batch, clean, find_changes
 from deedbook.models import Model
 from deedbook.operators.merge import Revision
 from deedbook.sources.history_table import StoredHistory
-from deedbook.streaming.inbox import DeliveryStreams, Inbox, Turn, watch_deliveries
+from deedbook.streaming.inbox import Delivery, DeliveryStreams, Inbox, watch_deliveries
 from deedbook.threads import attempt_together
 from deedbook.warehouse import Warehouse
 
@@ -39,8 +39,8 @@ def stream_history(
     """
     history, ahead = warehouse.history(entity), {}
 
-    def cleaned(batch: Batch) -> Batch:
-        return replace(clean(warehouse, entity, batch.rows, model).batch, name=batch.name)
+    def cleaned(delivery: Delivery | None) -> Batch | None:
+        return delivery and replace(clean(warehouse, entity, delivery.rows(), model).batch, name=delivery.name)
 
     def publish(batch: Batch, reached: Progress) -> None:
         stored = history.stored()
@@ -50,14 +50,14 @@ def stream_history(
         if after_load:
             after_load(stored, revision)
 
-    def load(turn: Turn) -> None:
-        done, prepared = Progress.of(history.pointer(), _KIND), ahead.pop(turn.number, None)
-        if turn.number < done.load_id and turn.delivery.as_of <= done.until:
+    def load(delivery: Delivery) -> None:
+        done, prepared = Progress.of(history.pointer(), _KIND), ahead.pop(delivery.number, None)
+        if delivery.number < done.load_id and delivery.loaded_at <= done.until:
             return
-        batch = prepared and prepared.result() or cleaned(turn.delivery)
-        reached = replace(done, load_id=turn.number).after_loading(turn.delivery.as_of)
-        published, ahead[turn.number + 1] = attempt_together(
-            warehouse.spark, lambda: publish(batch, reached), lambda: turn.upcoming and cleaned(turn.upcoming)
+        batch = prepared and prepared.result() or cleaned(delivery)
+        reached = replace(done, load_id=delivery.number).after_loading(delivery.loaded_at)
+        published, ahead[delivery.number + 1] = attempt_together(
+            warehouse.spark, lambda: publish(batch, reached), lambda: cleaned(delivery.upcoming)
         )
         published.result()
         for step in ("cleaned", "delta"):

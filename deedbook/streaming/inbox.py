@@ -11,9 +11,11 @@ that was cut short, so every handler must be safe to repeat.
 
 import json
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -24,7 +26,6 @@ from pyspark.sql.types import StructType
 
 from deedbook.entities import Entity
 from deedbook.functions.dates import moment
-from deedbook.jobs.stages import Batch
 from deedbook.operators.spread import unshuffled_if_tiny
 from deedbook.sources.filesystem import Location
 from deedbook.sources.formats import PARQUET
@@ -39,10 +40,13 @@ class Inbox:
     Attributes:
         path: A folder, whose subfolders count too, or a glob pattern.
         poll_every: How often to look, such as ``"5 minutes"``. If unset, a stream takes what is there and stops.
+        allow_withdrawn: A queued delivery's file that is gone counts as empty instead of failing the stream. Set this
+            after taking a bad delivery out of the inbox.
     """
 
     path: str
     poll_every: str | None = None
+    allow_withdrawn: bool = False
 
     def read(self, spark: SparkSession, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
         # By default Spark would ignore a file that is a week older than the newest one it has seen.
@@ -61,16 +65,25 @@ class DeliveryStreams(NamedTuple):
     deliveries: StreamingQuery
 
 
-class Turn(NamedTuple):
-    """A delivery's micro-batch: its ``number``, from 0, and the ``upcoming`` delivery if one is waiting already."""
+@dataclass(frozen=True)
+class Delivery:
+    """A delivery in the queue. Its files are opened only when its rows are asked for.
+
+    Attributes:
+        number: That of its micro-batch, from 0.
+        name: Tells it from every other, and stays the same when the micro-batch is repeated.
+        upcoming: The next delivery, if one is waiting already.
+    """
 
-    delivery: Batch
     number: int
-    upcoming: Batch | None
+    name: str
+    loaded_at: datetime
+    rows: Callable[[], DataFrame]
+    upcoming: "Delivery | None" = None
 
 
 def watch_deliveries(
-    warehouse: Warehouse, inbox: Inbox, entity: Entity, name: str, handle: Callable[[Turn], None], rerun: int = 0
+    warehouse: Warehouse, inbox: Inbox, entity: Entity, name: str, handle: Callable[[Delivery], None], rerun: int = 0
 ) -> DeliveryStreams:
     """Start the streams ``<entity>_<name>``, which call ``handle`` for each arriving delivery.
 
@@ -85,17 +98,21 @@ def watch_deliveries(
         for place, notice in enumerate(sorted(notices.collect())):
             Location(spark, f"{queue.path}/{arrival:010d}-{place:010d}.json").write_text(json.dumps(notice.asDict()))
 
-    def delivery_of(notice: str) -> Batch:
+    def rows_of(uris: Sequence[str], loaded_at: datetime) -> DataFrame:
+        paths = [path for path in map(unquote, uris) if not inbox.allow_withdrawn or Location(spark, path).exists()]
+        files = PARQUET.read(spark, list(map(_as_no_pattern, paths)), entity.landing_schema)
+        return unshuffled_if_tiny(files.where(F.col("loaded_at") == moment(loaded_at)))
+
+    def delivery_of(number: int, notice: str) -> Delivery:
         noted = json.loads(Location(spark, f"{queue.path}/{notice}").read_text())
         loaded_at = datetime.fromisoformat(noted["loaded_at"])
-        files = PARQUET.read(spark, list(map(_literal_path, noted["files"])), entity.landing_schema)
-        rows = unshuffled_if_tiny(files.where(F.col("loaded_at") == moment(loaded_at)))
-        return Batch(rows, loaded_at, notice.replace(".json", f"-{loaded_at.isoformat()}"))
+        name = notice.replace(".json", f"-{loaded_at.isoformat()}")
+        return Delivery(number, name, loaded_at, partial(rows_of, noted["files"], loaded_at))
 
     def take_next(_: DataFrame, number: int) -> None:
         # Spark takes files by their time of writing, which may tie. The names never do.
-        waiting = map(delivery_of, Location(spark, queue.path).names(visible=True)[number:])
-        handle(Turn(next(waiting), number, next(waiting, None)))
+        waiting = map(delivery_of, count(number), Location(spark, queue.path).names(visible=True)[number:])
+        handle(replace(next(waiting), upcoming=next(waiting, None)))
 
     arriving = inbox.read(spark, "parquet", StructType([entity.landing_schema["loaded_at"]]))
     arrivals = inbox.start(arriving.selectExpr("*", "_metadata.file_path AS file"), f"{folder}/arrivals", announce)
@@ -126,6 +143,5 @@ def await_all(*streams: StreamingQuery | DeliveryStreams) -> None:
             query.stop()
 
 
-def _literal_path(uri: str) -> str:
-    """A file's address as Spark's readers take it: not percent-encoded, and not mistaken for a pattern."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
+def _as_no_pattern(path: str) -> str:
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

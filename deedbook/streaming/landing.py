@@ -13,7 +13,7 @@ from deedbook.operators.columns import add_missing_columns
 from deedbook.operators.dedupe import drop_exact_repeats, with_fingerprint
 from deedbook.operators.key_filter import filter_for
 from deedbook.sources.table import Table
-from deedbook.streaming.inbox import DeliveryStreams, Inbox, Turn, watch_deliveries
+from deedbook.streaming.inbox import Delivery, DeliveryStreams, Inbox, watch_deliveries
 from deedbook.warehouse import Warehouse
 
 _DELIVERY_FIGURES = {
@@ -35,10 +35,10 @@ def stream_delivery_log(warehouse: Warehouse, entity: Entity, inbox: Inbox) -> D
     """Write a line about each delivery as it arrives, so that a short or keyless one is noticed before it is loaded."""
     output = delivery_log(warehouse, entity)
 
-    def describe(turn: Turn) -> None:
-        which = F.lit(turn.number).cast("bigint").alias("micro_batch"), moment(turn.delivery.as_of).alias("loaded_at")
-        figures = turn.delivery.rows.selectExpr(*(f"{value} AS {name}" for name, value in _DELIVERY_FIGURES.items()))
-        output.append(figures.select(*which, "*"), turn.delivery.name)
+    def describe(delivery: Delivery) -> None:
+        which = F.expr(f"{delivery.number}L AS micro_batch"), moment(delivery.loaded_at).alias("loaded_at")
+        figures = delivery.rows().selectExpr(*(f"{value} AS {name}" for name, value in _DELIVERY_FIGURES.items()))
+        output.append(figures.select(*which, "*"), delivery.name)
 
     return watch_deliveries(warehouse, inbox, entity, "delivery_log", describe)
 
@@ -57,13 +57,13 @@ def stream_first_sightings(warehouse: Warehouse, entity: Entity, inbox: Inbox) -
     """
     output = first_sightings(warehouse, entity)
 
-    def pass_on(turn: Turn) -> None:
-        batch, seen = turn.delivery, output.pointer()
-        if batch.name not in seen.folders:
-            arrived = with_fingerprint(drop_exact_repeats(batch.rows), ignore=["row_no", "loaded_at"])
+    def pass_on(delivery: Delivery) -> None:
+        seen = output.pointer()
+        if delivery.name not in seen.folders:
+            arrived = with_fingerprint(drop_exact_repeats(delivery.rows()), ignore=["row_no", "loaded_at"])
             known = output.read(seen).select("fingerprint")
             known = filter_for(arrived.select("fingerprint"), known, "fingerprint").apply(known, "fingerprint")
-            output.append(arrived.join(known, "fingerprint", "left_anti").select(*arrived.columns), batch.name)
+            output.append(arrived.join(known, "fingerprint", "left_anti").select(*arrived.columns), delivery.name)
 
     return watch_deliveries(warehouse, inbox, entity, "first_sightings", pass_on)
 
@@ -80,8 +80,8 @@ def stream_corrections(warehouse: Warehouse, entity: Entity, inbox: Inbox, model
     New entries record their delivery as ``first_loaded_at``. After a restart, stored answers are simply hits.
     """
 
-    def answer(turn: Turn) -> None:
-        notes = tidy_values_of(turn.delivery.rows, entity.free_text)
-        fill_cache(warehouse.cache, notes, entity.free_text, model, first_loaded_at=moment(turn.delivery.as_of))
+    def answer(delivery: Delivery) -> None:
+        notes = tidy_values_of(delivery.rows(), entity.free_text)
+        fill_cache(warehouse.cache, notes, entity.free_text, model, first_loaded_at=moment(delivery.loaded_at))
 
     return watch_deliveries(warehouse, inbox, entity, "corrections", answer)

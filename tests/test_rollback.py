@@ -10,10 +10,10 @@ from deedbook.entities import SALES
 from deedbook.jobs.load import replay_load
 from deedbook.jobs.rollback import RolledBack, removed_rows, roll_back, roll_back_history
 from deedbook.jobs.strict_load import strict_load
-from deedbook.operators.versions import REMOVED, as_rolled_back, rows_valid_at
+from deedbook.operators.versions import REMOVED, START, as_rolled_back, rows_valid_at
 from deedbook.plans.inputs import trial_warehouse
 from tests.samples import Stopped, day, delivery, stopped_before_publishing
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, records, tuples
 
 
 @pytest.mark.parametrize("load", [replay_load, strict_load])
@@ -38,11 +38,13 @@ def test_rollbacks_survive_a_stop_add_up_and_leave_the_past_alone(spark, rough_d
         roll_back_history(warehouse, SALES, earlier)
     assert history.pointer() == untouched
 
+    as_stored = []
     for time in (later, earlier):
+        as_stored += [row for row in records(history.read()) if row[START] > time]
         roll_back_history(warehouse, SALES, time)
     at_once = as_rolled_back(original, earlier)
     assert_same_rows(history.read(), at_once.where(at_once.action != REMOVED).drop("action"))
-    assert_same_rows(removed_rows(warehouse, SALES), at_once.where(at_once.action == REMOVED).drop("action"))
+    assert_same_rows(removed_rows(warehouse, SALES), as_stored)
     assert tuples(rows_valid_at(history.read(), earlier), "id") == tuples(rows_valid_at(original, earlier), "id")
 
     finished = history.pointer()

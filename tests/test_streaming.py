@@ -38,9 +38,9 @@ def deliver(spark, inboxes):
 
 
 def test_a_backlog_gives_one_micro_batch_per_delivery_and_is_read_where_it_lies(spark, warehouse, inboxes):
-    def handle(turn):
-        assert all(inboxes[SALES].path in file for file in turn.delivery.rows.inputFiles())
-        handled.append((turn.number, turn.delivery.as_of, tuples(turn.delivery.rows, "id")))
+    def handle(queued):
+        assert all(inboxes[SALES].path in file for file in queued.rows().inputFiles())
+        handled.append((queued.number, queued.loaded_at, tuples(queued.rows(), "id")))
 
     # Each of the two folders holds half of every delivery, in one file.
     for key, folder in enumerate(["north [1] 100%", "south {a,b}+*"]):
@@ -62,6 +62,20 @@ def test_a_restarted_stream_loads_again_what_a_rollback_undid(spark, warehouse,
     assert tuples(warehouse.history(SALES).read()) == loaded
 
 
+def test_a_bad_delivery_can_be_undone_and_withdrawn_although_older_ones_are_archived(spark, warehouse, inboxes):
+    inbox = inboxes[SALES]
+    for number in (1, 2, 3):
+        delivery(spark, SALES, number, {"id": number}).write.parquet(f"{inbox.path}/day-{number}")
+    await_all(stream_history(warehouse, SALES, inbox))
+    roll_back(spark, warehouse.root, day(1))
+    for number in (1, 2):
+        os.rename(f"{inbox.path}/day-{number}", f"{inbox.path}-archive-{number}")
+    with pytest.raises(StreamingQueryException, match="day-2"):
+        await_all(stream_history(warehouse, SALES, inbox))
+    await_all(stream_history(warehouse, SALES, Inbox(inbox.path, allow_withdrawn=True)))
+    assert tuples(warehouse.history(SALES).read(), "id", "src_id") == [(1, 1), (2, 3)]
+
+
 def test_a_stream_stopped_within_a_backlog_applies_each_delivery_once(warehouse, inboxes, deliver):
     for number in (3, 1, 2):
         deliver(SALES, number, {"id": 1, "unit_value": float(number)}, {"id": None})
