@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
 
 # Elements that start a new block of text, those that are never content, and those that only hold running text.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -76,11 +77,11 @@ class Element:
             elif not skip(child):
                 waiting += [(child, inner) for inner in reversed(child.children)]
 
-    def subtree(self) -> list["Element"]:
-        """The element and all below it, parents before their children."""
+    def subtree(self, skip: Callable[["Element"], bool] | None = None) -> list["Element"]:
+        """The element and all below it outside those to ``skip``, parents before their children."""
         found = [self]
         for element in found:
-            found += element.elements
+            found += filterfalse(skip, element.elements) if skip else element.elements
         return found
 
     def lineage(self) -> Iterator["Element"]:

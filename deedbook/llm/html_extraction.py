@@ -192,9 +192,7 @@ def _main_text(root: Element, wrapper: _Wrapper) -> str:
     for holder, text, container, weight in _weighed_blocks(root):
         weights[container] += 0 if wrapper.is_template(holder, text) else weight
     # Only what several pages show overrules a hint.
-    unmarked = {root}
-    unmarked.update(element for element in root.subtree() if element.parent in unmarked and not element.is_marked())
-    is_learnt = wrapper.stock_slots is not None
+    unmarked, is_learnt = set(root.subtree(skip=Element.is_marked)), wrapper.stock_slots is not None
     choices = [box for box in weights if box in unmarked or is_learnt and box.slot == wrapper.content_slot]
     if not choices:
         return ""
