@@ -123,8 +123,10 @@ def _with_presented(manifest: Manifest, rows: DataFrame) -> DataFrame:
 
 def _grow(nodes: DataFrame, order: Sequence[str], height: int) -> tuple[list[DataFrame], DataFrame]:
     """Build each ``tree`` over its nodes. Returns the stored levels, lowest first, and the trees' top nodes."""
-    stored = write_scratch(nodes)
-    level = Ordered.of(stored.read(), ["tree"], order, stored.rows).add(place=position(), width=group_size()).rows
+    # Numbering the copies of a repeated row lets even them be cut into slices.
+    stored = write_scratch(nodes.withColumn("copy", F.monotonically_increasing_id()))
+    in_order = Ordered.of(stored.read(), ["tree"], [*order, "copy"], stored.rows, always_cut=True)
+    level = in_order.add(place=position(), width=group_size()).rows
     tiers, tops = [], []
     while True:
         tier = write_scratch(_linked(level, height), unfinished=F.count_if(F.col("above.width") > 1))
