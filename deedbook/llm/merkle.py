@@ -9,16 +9,18 @@ take one shuffle to build, in tiles of 1,024 nodes, and one step of the recursiv
 the root. No Python runs in the tasks.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.functions.logic import column, let
 from deedbook.operators.columns import union_by_name
 from deedbook.operators.joins import lookup
 from deedbook.operators.ordered import Ordered, group_size, position
+from deedbook.sources.filesystem import Location
 from deedbook.sources.scratch import materialize, write_scratch
 
 LEVELS_PER_LINK = 10
@@ -65,6 +67,19 @@ class Manifest:
     key: str
     fields: tuple[str, ...]
 
+    def save(self, folder: str) -> None:
+        """Write the manifest to a new folder, where it outlasts the application. Its description comes last."""
+        self.leaves.write.parquet(f"{folder}/leaves")
+        self.branches.write.parquet(f"{folder}/branches")
+        described = json.dumps({"root": self.root, "key": self.key, "fields": self.fields})
+        Location(self.leaves.sparkSession, f"{folder}/manifest.json").write_text(described)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Manifest":
+        described = json.loads(Location(spark, f"{folder}/manifest.json").read_text())
+        levels = (spark.read.parquet(f"{folder}/{name}") for name in ("leaves", "branches"))
+        return cls(*levels, described["root"], described["key"], tuple(described["fields"]))
+
 
 def leaf_hash(fields: Sequence[str]) -> Column:
     """The SHA-256 of the fields, each as ``-`` if null and otherwise as its text's byte count, ``:`` and that text."""
