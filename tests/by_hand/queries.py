@@ -145,6 +145,20 @@ def scd2_replay(data):
     return warehouse.apply(table(data, "sales_history"), rows, SALES.attributes, SALES.history_schema.names)
 
 
+def scd2_replay_resumed(data):
+    history, landing = table(data, "sales_history"), table(data, "sales_landing")
+    latest = max((row["loaded_at"] for row in landing), default=None)
+    sound = [row for row in warehouse.clean(landing, SALES) if warehouse.is_sound(row, SALES)]
+    for is_latest in (False, True):
+        rows = [row for row in sound if (row["loaded_at"] == latest) == is_latest]
+        history = warehouse.apply(history, rows, SALES.attributes, SALES.history_schema.names)
+    return history
+
+
+def sales_bucketed_load(data):
+    return stream_sales_history(data)
+
+
 def sales_strict_load(data):
     history, lines = table(data, "sales_history"), []
     for loaded_at, rows in deliveries(table(data, "sales_landing")):
