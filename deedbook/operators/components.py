@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators.joins import lookup
-from deedbook.sources.scratch import write_scratch
+from deedbook.sources.scratch import materialize, write_scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,13 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node merges into whichever of itself and its neighbours hashes lowest. Whatever the graph's
     shape, a constant share of the nodes is expected to go, so even a long chain takes logarithmically many steps on
-    ever smaller tables. Each step's edges are stored, so that a lost executor costs at most one step.
+    ever smaller tables. Each step's labels and edges are stored, so that a lost executor costs at most one step.
     """
     steps: list[DataFrame] = []
     remaining = write_scratch(edges.select("a", "b"))
     while remaining.rows or not steps:
         graph = remaining.read()
-        steps.append(_lowest_neighbours(graph, seed=len(steps)))
+        steps.append(materialize(_lowest_neighbours(graph, seed=len(steps))))
         for end in ("a", "b"):
             graph = _relabel(graph, end, steps[-1])
         links = graph.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
