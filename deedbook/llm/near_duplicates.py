@@ -62,7 +62,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     sketches = materialize(_sketches(docs, similarity))
     first = F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands")
-    texts = sketches.where("size > 0").groupBy("digest").agg(*first)
+    texts = materialize(sketches.where("size > 0").groupBy("digest").agg(*first))
     members = materialize(_bucket_members(texts))
     involved = docs.join(join_side(members.select(F.col("node").alias("doc_id")).distinct()), "doc_id", "left_semi")
     shingles = materialize(_shingle_sets(involved.distinct(), similarity))
@@ -133,9 +133,10 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(texts: DataFrame) -> DataFrame:
     """The texts in each bucket of two or more, beside the bucket's ``pivot`` and its ``least_size``."""
     entries = texts.select("node", "size", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("size", "node")).alias("least"))
-    shared = buckets.where("n > 1").selectExpr("bucket", "least.node AS pivot", "least.size AS least_size")
-    return lookup(entries, shared, ["bucket"], "inner")
+    shared = entries.groupBy("bucket").count().where("count > 1").drop("count")
+    members = materialize(lookup(entries, shared, ["bucket"], "left_semi"))
+    pivots = members.groupBy("bucket").agg(F.min(F.struct("size", "node")).alias("least"))
+    return lookup(members, pivots.selectExpr("bucket", "least.node AS pivot", "least.size AS least_size"), ["bucket"])
 
 
 def _links_to_pivots(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
