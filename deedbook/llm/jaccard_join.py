@@ -3,7 +3,8 @@
 The matrix has a row for each distinct text and a column for each shingle, so its product holds the overlap of every
 two texts. Bounds that follow from the rows' sizes discard nearly all of that product before it is computed:
 
-1. A row with a partner has few columns to itself. Counting a first range of the columns rules out most rows.
+1. A row with a partner has few columns to itself. Counting a first range of the columns rules out most rows, and
+   counting a wider one among the rest rules out those that only shared common phrases with them.
 2. With columns ordered from rare to common, partners meet within each other's first few. The columns are grouped into
    *blocks*, and a row joins only the blocks of these few. Boilerplate comes last, and so gathers no crowd.
 3. A block's rows are cut into *stripes* of bounded size. A task multiplies one or two stripes, a *tile*, over all their
@@ -116,7 +117,7 @@ class _Matrix:
     Attributes:
         documents: Each input row's ``doc_id``, ``size`` and, if it can link at all, the ``digest`` of its text.
         texts: Each ``digest`` with its ``size``, its lowest ``doc_id`` and ``node``, the number of its matrix row.
-        sets: The ``shingles`` of each ``node`` that passed the first range of columns.
+        sets: The ``shingles`` of each ``node`` that has few columns to itself.
         members: Each ``block`` and ``node`` in it, with the row's ``load`` and the block's number of ``stripes``.
         is_crowded: Whether any block has several stripes.
     """
@@ -140,11 +141,7 @@ class _Matrix:
         distinct = documents.dropna().groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"))
         texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        hopeful = join_side(_screened(docs, texts, resemblance))
-        hashed = _with_shingles(docs.join(hopeful, ["doc_id", "digest"]), resemblance.shingle_words)
-        found = write_scratch(hashed.select("node", "size", "shingles"))
-        # Only a row that is repeated with its id gives a text twice.
-        sets = materialize(found.read().dropDuplicates(["node"])) if found.rows > hopeful.count() else found.read()
+        sets = _hopeful_sets(docs, texts, resemblance)
         members = write_scratch(_block_members(sets, resemblance), stripes=F.max("stripes"))
         return cls(resemblance, documents, texts, sets, members.read(), (members.metrics.get("stripes") or 0) > 1)
 
@@ -183,15 +180,30 @@ def _with_shingles(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame
     return with_computed(docs, "shingles array<long>", shingles, F.col("text")).drop("text")
 
 
-def _screened(docs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The texts that could still link although they have some of the first range of columns to themselves."""
-    hashed = _with_shingles(docs, resemblance.shingle_words, _SCREEN_MARGIN * (1 - resemblance.min_percent / 100))
-    rows = hashed.join(join_side(texts.drop("size")), ["doc_id", "digest"])
-    cells = rows.select("node", F.explode("shingles").alias("shingle"))
+def _hopeful_sets(docs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ``node``, ``size`` and ``shingles`` of the texts that pass a first range of the columns, and then half."""
+    sampled = _with_shingles(docs, resemblance.shingle_words, _SCREEN_MARGIN * (1 - resemblance.min_percent / 100))
+    first_range = _cells(sampled.join(join_side(texts.drop("size")), ["doc_id", "digest"]))
+    hopeful = join_side(_screened(texts, first_range, resemblance))
+
+    hashed = _with_shingles(docs.join(hopeful, ["doc_id", "digest"]), resemblance.shingle_words)
+    found = write_scratch(hashed.select("node", "size", "shingles"))
+    # Only a row that is repeated with its id gives a text twice.
+    sets = materialize(found.read().dropDuplicates(["node"])) if found.rows > hopeful.count() else found.read()
+    remaining = _screened(sets.drop("shingles"), _cells(sets).where("shingle >= 0"), resemblance)
+    return sets.join(join_side(remaining.select("node")), "node", "left_semi")
+
+
+def _cells(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+
+
+def _screened(rows: DataFrame, cells: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The rows that could still link although they have some columns of these cells to themselves."""
     columns = cells.groupBy("shingle").agg(F.count("*").alias("fill"), F.min("node").alias("node"))
     private = columns.where("fill = 1").groupBy("node").agg(F.count("*").alias("private"))
     shared = F.col("size") - F.zeroifnull("private")
-    return texts.join(private, "node", "left").where(resemblance.reached(shared, F.col("size"), shared)).drop("private")
+    return rows.join(private, "node", "left").where(resemblance.reached(shared, F.col("size"), shared)).drop("private")
 
 
 def _block_members(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -200,7 +212,7 @@ def _block_members(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     Two rows whose first common column lies in some block overlap in no more than either's ``reach``, its columns from
     there on. A row stays out of the block if that is too little for a link even with the block's smallest row.
     """
-    cells = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    cells = _cells(sets)
     columns = cells.groupBy("shingle").agg(F.count("*").alias("fill"), F.min("node").alias("block")).where("fill > 1")
     alike = lookup(cells, columns, ["shingle"], "inner").groupBy("node", "size", "fill", "block").count()
     from_commonest = Window.partitionBy("node").orderBy(F.desc("fill"), F.desc("block"))
