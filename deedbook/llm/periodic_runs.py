@@ -11,6 +11,7 @@ makes the very next occurrence the only partner that a k-gram needs.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -107,24 +108,26 @@ def _seeds(words: np.ndarray, offsets: np.ndarray, rule: RunRule) -> Iterator[tu
 
     A band's k-grams are hashed from the shorter ones that cover them, and only where those occurred more than once.
     """
-    owners = owners_of(offsets)
-    grams, text_ends = combine(mix(words), owners), offsets[1:][owners]
+    grams, text_ends = combine(mix(words), owners_of(offsets)), np.repeat(offsets[1:], np.diff(offsets))
     places, width, shortest = np.arange(len(words)), 1, 1
     while len(places):
         k = rule.guaranteed_overlap(shortest)
         places = places[places + k <= text_ends[places]]
-        hashes = grams[places]
-        for step in (*range(width, k - width, width), k - width):
-            hashes = combine(hashes, grams[places + step])
-        grams[places] = hashes
-
-        index = places[np.argsort(hashes, kind="stable")]
-        recurs = np.flatnonzero(np.diff(grams[index]) == 0)
-        recurs = recurs[np.argsort(index[recurs])]
-        earlier, later = index[recurs], index[recurs + 1]
-        in_band = (later - earlier >= shortest) & (later - earlier <= k)
-        yield earlier[in_band], (later - earlier)[in_band], text_ends[earlier[in_band]]
-        places, width, shortest = np.union1d(earlier, later), k, k + 1
+        grams[places] = reduce(combine, (grams[places + step] for step in (*range(0, k - width, width), k - width)))
+        lags = _lags_to_next(grams, places)
+        seeds = np.flatnonzero((lags >= shortest) & (lags <= k))
+        yield seeds, lags[seeds], text_ends[seeds]
+        places, width, shortest = np.flatnonzero(lags), k, k + 1
+
+
+def _lags_to_next(grams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How far on the gram at each of the places occurs next; -1 at its last occurrence, and 0 if it has only one."""
+    index = places[np.argsort(grams[places], kind="stable")]
+    recurs = np.diff(grams[index]) == 0
+    lags = np.zeros(len(grams), np.int32)
+    lags[index[1:][recurs]] = -1
+    lags[index[:-1][recurs]] = np.diff(index)[recurs]
+    return lags
 
 
 def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
