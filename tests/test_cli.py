@@ -5,6 +5,7 @@ import pytest
 from deedbook.cli import main
 from deedbook.entities import CORRECTION, NOTE, SALES
 from deedbook.operators.constraints import ConstraintError
+from tests.samples import delivery
 from tests.support import frame, tuples
 from tests.workbook_builder import workbook
 
@@ -37,6 +38,16 @@ def test_unsound_files_are_not_adopted_as_a_history(spark, warehouse, tmp_path):
     assert not warehouse.history(SALES).exists()
 
 
+def test_sheets_and_loads_in_the_catalog(spark, warehouse, tmp_path):
+    catalog, sheets = ["commanded", str(tmp_path / "catalog")], str(tmp_path / "sheets")
+    frame(spark, [(1, 1, ["id"]), (1, 2, ["7"])], "sheet_id long, row_no long, cells array<string>").write.save(sheets)
+    main(["land-sheets", *catalog, sheets])
+    warehouse.landing(SALES).replace(delivery(spark, SALES, 1, {"id": 7}))
+    main(["publish", warehouse.root, *catalog])
+    main(["catalog-load", warehouse.root, *catalog, "sales"])
+    assert tuples(spark.sql("SELECT id FROM commanded.sheet_1 JOIN commanded.current_sales USING (id)")) == [(7,)]
+
+
 def test_an_unknown_query_is_refused_with_the_known_names(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "anywhere"])

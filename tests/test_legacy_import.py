@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from deedbook.cli import main
 from deedbook.entities import LEADS, SALES
 from deedbook.jobs.legacy_import import Imported, import_legacy_warehouse
 from deedbook.jobs.load import daily_load
@@ -27,6 +28,7 @@ def imported(warehouse, folder, sales=(SALE,), without=()):
 
 def test_types_are_restored_and_loads_continue(spark, warehouse, tmp_path):
     assert imported(warehouse, tmp_path) == {"leads_history": Imported(1, 1), "sales_history": Imported(1, 1)}
+    main(["import-legacy", warehouse.root, str(tmp_path)])
     leads = warehouse.history(LEADS).read()
     assert leads.schema == LEADS.history_schema
     assert tuples(leads, "effective_start_date", "buyer", "merged", "user_id", "created_at", "location") == [

@@ -21,6 +21,7 @@ from deedbook.session import overridden
 from tests.by_hand import queries as by_hand
 from tests.by_hand.values import is_missing
 from tests.by_hand.warehouse import answers, current, grouped, load, summary
+from tests.rough_tables import write_tables
 from tests.support import TABLES, assert_same_rows, records, table
 
 
@@ -92,6 +93,14 @@ def test_a_missing_cache_and_missing_histories_start_empty(spark, small_data_dir
     assert_same_rows(QUERIES["warehouse_daily_run"](spark, str(tmp_path)), expected)
 
 
+def test_the_summary_view_shows_files_that_change_after_it_was_defined(spark, rough_data_dir, tmp_path):
+    for name in ("leads_history", "sales_history"):
+        shutil.copyfile(f"{rough_data_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    assert_same_rows(reports.lead_to_sale_summary(spark, str(tmp_path)), spark.table("lead_to_sale_summary"))
+    write_tables(tmp_path, {"leads_history": table(rough_data_dir, "leads_history")})
+    assert {line["sales_count"] for line in records(spark.table("lead_to_sale_summary"))} == {0}
+
+
 def test_approx_distinct_profile(spark, data_dir):
     landing = table(data_dir, "leads_landing")
     groups = {None: landing, **grouped(landing, "loaded_at")}
