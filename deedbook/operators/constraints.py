@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from deedbook.functions.logic import column, quoted
 from deedbook.operators.columns import union_by_name
+from deedbook.operators.key_filter import near_keys
 from deedbook.operators.spread import unshuffled_if_tiny
 
 _LINE = ("rule", "column_name", "violations")
@@ -59,6 +60,13 @@ class Constraints:
             repeated_keys = sum(counted.where("count > 1").count() for counted in per_key)
             raise ConstraintError(f"Broken constraints: {named}", unfilled.count(), repeated_keys)
 
+    def enforce_addition(self, sound: DataFrame, added: DataFrame) -> None:
+        """:meth:`enforce` for two stored tables together, of which the first is known to keep the constraints.
+
+        Of that one, only keys that might equal an added one are read and shuffled.
+        """
+        self.enforce(added.unionByName(near_keys(sound, added, self.unique)) if self.unique else added)
+
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:
     if missing := [name for name in names if name not in df.columns]:

@@ -10,9 +10,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from deedbook.functions.logic import column
-from deedbook.operators.spread import stored_bytes
+from deedbook.operators.spread import stored_bytes, unshuffled_if_tiny
 from deedbook.sources.scratch import materialize
 
 # A filter pays if the table is so many times larger than the batch.
@@ -75,6 +76,18 @@ def filter_for(keys: DataFrame, table: DataFrame, name: str, key_count: int | No
     return ExactKeys(keys) if key_count <= MAX_BROADCAST_KEYS else BloomFilter.of(keys, key_count)
 
 
+def near_keys(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """At least the rows of a ``table`` that share their value in column ``name`` with a stored ``batch``.
+
+    The range of integer keys goes to the scan, so a batch of ids that continue the table's reads no row group at all.
+    """
+    key, keys = column(name), batch.select(column(name))
+    if not isinstance(batch.schema[name].dataType, IntegralType):
+        return filter_for(keys, table, name).apply(table, name)
+    count, lowest, highest = unshuffled_if_tiny(keys).agg(F.count(key), F.min(key), F.max(key)).first()
+    return filter_for(keys, table, name, count).apply(table.where(key.between(lowest, highest)), name)
+
+
 def _place_of(key: Column, page_count: int) -> tuple[Column, Column, Column]:
     """A key's page, its word in the page and its bits in the word, all cut from one hash."""
     hashed = F.xxhash64(key)

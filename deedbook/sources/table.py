@@ -122,14 +122,23 @@ class Table:
         return written
 
     def append(self, df: DataFrame, part: str | None = None, **metrics: Column) -> Written:
-        """Add rows, aligned by column name. Appending again as the same ``part`` replaces them, so reruns are safe."""
+        """Add rows, aligned by column name. Appending again as the same ``part`` replaces them, so reruns are safe.
+
+        Rows that the constraints have guarded before are not checked again, only searched for the new keys.
+        """
         base = self.pointer()
-        if base.schema and base.schema.simpleString() != df.schema.simpleString():
+        is_alike = base.schema and base.schema.simpleString() == df.schema.simpleString()
+        if base.schema and not is_alike:
             df = self.read(Pointer(base.schema)).unionByName(df, allowMissingColumns=True)
         written = self.draft(df, **metrics)
         added = {part or uuid.uuid4().hex: written.folder}
         grown = replace(base, schema=df.schema, folders={**base.folders, **added})
-        self.publish(base, self.checked(grown if written.rows else grown.without(added)))
+        grown = grown if written.rows else grown.without(added)
+        if base.constraints and is_alike:
+            base.constraints.enforce_addition(self.read(base.without(added)), written.read())
+        else:
+            grown = self.checked(grown)
+        self.publish(base, grown)
         return written
 
     def truncate(self) -> None:

@@ -5,6 +5,7 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +62,23 @@ def test_an_appended_key_must_be_new_and_constraints_outlast_a_reset(spark, tmp_
     assert table.append(frame(spark, [(None,), (None,), (3,)], "id bigint")).rows == 3
 
 
+@pytest.mark.parametrize("key", ["id", "string(id)"])
+def test_an_append_is_checked_against_only_the_stored_rows_that_could_clash(spark, tmp_path, key):
+    def rows(*bounds):
+        return spark.range(*bounds, numPartitions=1).selectExpr(f"{key} AS `the.key`", "xxhash64(id) AS noise")
+
+    table = Table(spark, str(tmp_path / "table"), constraints=Constraints(("noise",), unique="the.key"))
+    table.replace(rows(0, 100_000))
+    with mock.patch.object(Constraints, "enforce", autospec=True, side_effect=Constraints.enforce) as enforce:
+        with pytest.raises(ConstraintError, match=r"unique\(the.key\) in 2 row") as refusal:
+            table.append(rows(99_998, 100_003))
+        for _ in range(2):
+            table.append(rows(100_000, 100_003), "monday")
+        table.append(rows(0, 0))
+    assert [call.args[1].count() for call in enforce.call_args_list] == [5 + 2, 3, 3, 0]
+    assert (refusal.value.repeated_keys, table.read().count()) == (2, 100_003)
+
+
 def test_appending_a_named_part_again_replaces_it(spark, numbers):
     numbers.append(spark.range(5, 7), "monday")
     numbers.append(spark.range(5, 6).selectExpr("'new' AS label", "id"), "monday")
