@@ -102,13 +102,13 @@ def recorrect_history(warehouse: Warehouse, entity: Entity, as_of: datetime) ->
     """
     history, name = warehouse.history(entity), entity.free_text
     stored = history.stored()
-    current = history.current(stored.base)
+    rows, current = history.read(stored.base), history.current(stored.base)
     answered = with_answers(one_per_key(current, name), name, warehouse.cache.read(), "answer")
     differing = answered.where(F.col("answer") != F.col(name))
     # Only the few rows that change are fetched with all their attributes.
-    chosen = with_standing(differing, stored.rows, F.max("id").alias("id"), F.max("answer").alias(name))
+    chosen = with_standing(differing, rows, F.max("id").alias("id"), F.max("answer").alias(name))
     delta = current.drop("src_id", name, *VALIDITY).join(chosen, "id").drop("id")
     in_key_order = delta.withColumn("row_no", F.col("src_id"))
-    revision = open_versions(in_key_order, stored.rows, as_of, highest_id=stored.highest_id)
+    revision = open_versions(in_key_order, rows, as_of, highest_id=stored.highest_id)
     history.revise(stored, revision)
     return revision.inserted_rows

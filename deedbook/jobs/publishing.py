@@ -44,12 +44,13 @@ def load_in_catalog(catalog: Namespace, workspace: Warehouse, entity: Entity, mo
     rows, so it is written whole, and only if something changed.
     """
     landing, history = f"{entity.name}_landing", f"{entity.name}_history"
+    rows = catalog.read(history)
     cleaned, stored = run_together(
         workspace.spark,
         lambda: clean(workspace, entity, extract(workspace, entity, catalog.read(landing)), model),
-        lambda: StoredHistory.of(catalog.read(history)),
+        lambda: StoredHistory.of(rows),
     )
     revision, rejected = find_changes(workspace, entity, cleaned.batch, stored)
     if revision.inserted_rows:
-        catalog.refresh(history, revision.apply_to(stored.rows), history_constraints(entity.required))
+        catalog.refresh(history, revision.apply_to(rows), history_constraints(entity.required))
     return report_load(entity, cleaned, rejected, revision, stored.row_count + revision.inserted_rows)

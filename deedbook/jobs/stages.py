@@ -119,10 +119,10 @@ def find_changes(warehouse: Warehouse, entity: Entity, cleaned: Batch, history:
 def stage_delta(warehouse: Warehouse, entity: Entity, cleaned: Batch, history: StoredHistory) -> Revision:
     """Replace the delta stage by the batch's sound rows that are news to the history, and make them a revision."""
     rows = loadable(cleaned.rows, entity).drop("loaded_at")
-    current = history.current_near(rows.select("id"))
-    delta = pending_versions(rows, history.rows, current=current, batch_rows=cleaned.row_count)
+    near = history.near(rows.select("id"))
+    delta = pending_versions(rows, near, batch_rows=cleaned.row_count)
     store = warehouse.stage(entity, "delta").replace
-    return open_versions(delta, history.rows, cleaned.as_of, store=store, highest_id=history.highest_id)
+    return open_versions(delta, near, cleaned.as_of, store=store, highest_id=history.highest_id)
 
 
 def set_aside_rejects(warehouse: Warehouse, entity: Entity, cleaned: Batch) -> int:

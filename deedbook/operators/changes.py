@@ -50,17 +50,13 @@ def classify_changes(batch: DataFrame, history: DataFrame, tracked: Sequence[str
 
 
 def pending_versions(
-    batch: DataFrame,
-    history: DataFrame,
-    order: str = "row_no",
-    current: DataFrame | None = None,
-    batch_rows: int | None = None,
+    batch: DataFrame, history: DataFrame, order: str = "row_no", batch_rows: int | None = None
 ) -> DataFrame:
     """The delta of a load: each key's last batch row, unless the history already holds it as current.
 
     Every batch column but ``id`` and ``order`` is tracked. The result has ``src_id``, those columns, ``order``, the
-    key's next ``version_id`` and its number of ``current_rows``. ``current`` is a cheaper source of the batch's
-    current rows, if there is one, and ``batch_rows`` a bound that spares counting the batch.
+    key's next ``version_id`` and its number of ``current_rows``. ``batch_rows`` is a bound that spares counting the
+    batch.
 
     Two aggregations over unions stand in for a dedupe and two joins. Both combine before their shuffle, so neither a
     key that floods the batch nor one with endless versions overloads a task.
@@ -68,8 +64,8 @@ def pending_versions(
     require_columns(batch, ["id", order])
     tracked = [name for name in batch.columns if name not in ("id", order)]
     state = list(map(column, tracked))
-    keys = filter_for(batch.select("id"), history, "src_id", batch_rows)
-    held = _held_states(keys.apply(history if current is None else current, "src_id"), batch, tracked)
+    near = near_keys_of(batch, history, batch_rows)
+    held = _held_states(near, batch, tracked)
     arrived = fill_nulls(batch).withColumnRenamed("id", "src_id")
     candidates = (
         union_by_name([arrived, held])
@@ -79,7 +75,7 @@ def pending_versions(
         .select("src_id", order, F.when(F.col("_held") == 0, F.struct(*state)).alias("_state"))
     )
     last = [F.max_by("_state", order).alias("_state"), F.max(order).alias(order)]
-    per_key = with_standing(candidates, keys.apply(history, "src_id"), *last).where("_state IS NOT NULL")
+    per_key = with_standing(candidates, near, *last).where("_state IS NOT NULL")
     return per_key.select("src_id", "_state.*", order, "version_id", "current_rows")
 
 
@@ -96,9 +92,9 @@ def with_standing(rows: DataFrame, history: DataFrame, *aggregates: Column) -> D
     )
 
 
-def near_keys_of(batch: DataFrame, history: DataFrame) -> DataFrame:
+def near_keys_of(batch: DataFrame, history: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """The history without most rows of keys that the batch does not have, if that pays. Nothing is shuffled."""
-    return filter_for(batch.select("id"), history, "src_id").apply(history, "src_id")
+    return filter_for(batch.select("id"), history, "src_id", batch_rows).apply(history, "src_id")
 
 
 def _held_states(history: DataFrame, batch: DataFrame, tracked: Sequence[str]) -> DataFrame:

@@ -31,6 +31,13 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where("is_current")
 
 
+def dormant_keys(history: DataFrame) -> DataFrame:
+    """Each ``src_id`` whose highest ``version_id`` no current row has, with that version."""
+    highest, highest_current = F.max("version_id"), F.max(F.when(F.col("is_current"), F.col("version_id")))
+    per_key = history.groupBy("src_id").agg(highest.alias("version_id"), highest_current.alias("current"))
+    return per_key.where("NOT version_id <=> current").drop("current")
+
+
 def is_valid_at(time: Column) -> Column:
     return (F.col(START) <= time) & (F.col(END).isNull() | (F.col(END) > time))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedbook.entities import LEADS, NOTE, SALES, Entity
 from deedbook.jobs.maintenance import compact_history, recorrect_history, repair_history
 from deedbook.jobs.rollback import removed_rows, roll_back
-from deedbook.operators import history_analysis, keys
+from deedbook.operators import history_analysis, keys, versions
 from deedbook.operators.columns import union_by_name
 from deedbook.operators.versions import KEYS, REMOVED, VALIDITY, as_rolled_back
 from deedbook.plans.inputs import read_input, trial_warehouse
@@ -24,6 +24,12 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(found.select(F.lit(name).alias("table_name"), "*") for name, found in issues.items())
 
 
+def dormant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of both histories whose highest version is not current, with the version that a load continues from."""
+    dormant = {name: versions.dormant_keys(read_input(spark, data_dir, name)) for name in _HISTORIES}
+    return union_by_name(found.select(F.lit(name).alias("table_name"), "*") for name, found in dormant.items())
+
+
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both histories mended so that every key has one unbroken chain of versions and exactly one current row."""
     warehouse = trial_warehouse(spark, data_dir, *_HISTORIES)

@@ -32,6 +32,13 @@ _NEXT_ID = "SELECT '@' AS table_name, coalesce(max(id), 0) + 1 AS next_id FROM @
 
 NEXT_SURROGATE_ID = each(_NEXT_ID, _HISTORIES, " UNION ALL ")
 
+_DORMANT = """
+SELECT '@' AS table_name, src_id, version_id
+FROM (SELECT src_id, max(version_id) AS version_id FROM @ GROUP BY src_id)
+ANTI JOIN (SELECT src_id, version_id FROM @ WHERE is_current) USING (src_id, version_id)
+"""
+DORMANT_KEYS = each(_DORMANT, _HISTORIES, " UNION ALL ")
+
 _SAME_SALE = each(f"@ IS NOT DISTINCT FROM lag(@) OVER ({VERSION_ORDER})", stored_content(SALES), " AND ")
 
 HISTORY_COMPACTION = f"""

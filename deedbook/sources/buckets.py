@@ -55,9 +55,6 @@ class Touched:
         touched = buckets if self.numbers is None else {f"{BUCKET}{number}" for number in self.numbers}
         return {name: folder for name, folder in buckets.items() if name not in touched}
 
-    def covers(self, key: Column) -> Column:
-        return F.lit(True) if self.numbers is None else Buckets(**self.base.buckets).of(key).isin(*self.numbers)
-
 
 class BucketedTable(Table):
     """A table with a partition for each bucket of an integer ``key``.
@@ -79,8 +76,7 @@ class BucketedTable(Table):
         self.key, self.bucket_bytes = key, bucket_bytes or BUCKET_BYTES
 
     def has_several_buckets(self, base: Pointer) -> bool:
-        """Rows that were adopted, appended or put in by ``replace`` lie in no bucket until the next rewrite."""
-        return Buckets(**base.buckets).count > 1 and all(name.startswith((BUCKET, CLOSED)) for name in base.folders)
+        return Buckets(**base.buckets).count > 1 and is_bucketed(base)
 
     def touched_by(self, base: Pointer, keys: DataFrame) -> Touched:
         """The buckets of a column of keys. Only their numbers are collected, and the table itself is not read."""
@@ -115,6 +111,11 @@ class BucketedTable(Table):
         return replace(base.advanced(progress), schema=rows.schema, folders=folders, buckets=asdict(buckets)), written
 
 
+def is_bucketed(pointer: Pointer) -> bool:
+    """Rows that were adopted, appended or put in by ``replace`` lie in no bucket until the next rewrite."""
+    return bool(pointer.buckets) and all(name.startswith((BUCKET, CLOSED)) for name in pointer.folders)
+
+
 def closed_folders(pointer: Pointer) -> dict[str, str]:
     """The partitions beside the buckets, whose rows never change again."""
     return {name: folder for name, folder in pointer.folders.items() if name.startswith(CLOSED)}

@@ -2,22 +2,24 @@
 
 Current rows lie in buckets of their business key, and a load reads and rewrites only the buckets of its own keys.
 Expired rows never change again, so each load closes its own in a partition that readers of current rows never open.
+Nor do loads: the little that they need of expired rows stands in the history's ledger.
 """
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.entities import Entity
+from deedbook.operators.columns import union_by_name
 from deedbook.operators.constraints import Constraints, is_filled
 from deedbook.operators.merge import Revision
-from deedbook.operators.spread import unshuffled_if_tiny
 from deedbook.operators.versions import ALWAYS_FILLED, current_rows
-from deedbook.sources.buckets import CLOSED, BucketedTable, Touched, closed_folders
+from deedbook.sources.buckets import CLOSED, BucketedTable, Touched, closed_folders, is_bucketed
+from deedbook.sources.ledger import Ledger, Totals
 from deedbook.sources.table import Pointer
 
 
@@ -27,21 +29,23 @@ class StoredHistory:
 
     Attributes:
         highest_id: 0 if there are no rows.
-        current_near: Gives, for a column of business keys, at least their current rows.
+        near: Gives, for a column of business keys, at least their current rows and their highest versions. Of a row
+            that is not current, only ``src_id`` and ``version_id`` can be relied on.
         base: Where the rows are, if a :class:`HistoryTable` holds them.
     """
 
-    rows: DataFrame
     row_count: int
     highest_id: int
-    current_near: Callable[[DataFrame], DataFrame]
+    near: Callable[[DataFrame], DataFrame]
     base: Pointer | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "StoredHistory":
+    def of(cls, rows: DataFrame, base: Pointer | None = None) -> "StoredHistory":
         """Scans the surrogate ids."""
-        row_count, highest_id = unshuffled_if_tiny(rows).selectExpr("count(*)", "coalesce(max(id), 0)").first()
-        return cls(rows, row_count, highest_id, lambda _: current_rows(rows))
+        return cls(*astuple(Totals.of(rows)), lambda _: rows, base)
+
+    def current_near(self, keys: DataFrame) -> DataFrame:
+        return current_rows(self.near(keys))
 
 
 def history_constraints(required: Sequence[str] = ()) -> Constraints:
@@ -52,20 +56,26 @@ def history_constraints(required: Sequence[str] = ()) -> Constraints:
 class HistoryTable(BucketedTable):
     """Every way of writing to it is guarded by :func:`history_constraints`."""
 
-    def __init__(self, spark: SparkSession, path: str, entity: Entity, bucket_bytes: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, entity: Entity, ledger: Ledger, bucket_bytes: int | None = None):
         constraints = history_constraints(entity.required)
         super().__init__(spark, path, "src_id", entity.history_schema, constraints, bucket_bytes)
+        self.ledger = ledger
 
     def current(self, pointer: Pointer | None = None) -> DataFrame:
         return current_rows(self.read_touched(Touched(pointer or self.pointer())))
 
     def stored(self, base: Pointer | None = None) -> StoredHistory:
+        """Once the rows lie in buckets and the ledger is in step, this lists and reads none of them."""
         base = base or self.pointer()
+        if not is_bucketed(base):
+            return StoredHistory.of(self.read(base), base)
+        totals, dormant = self.ledger.read(self, base)
 
-        def current_near(keys: DataFrame) -> DataFrame:
-            return current_rows(self.read_touched(self.touched_by(base, keys)))
+        def near(keys: DataFrame) -> DataFrame:
+            current = self.read_touched(self.touched_by(base, keys))
+            return union_by_name([current, dormant.withColumn("is_current", F.lit(False))])
 
-        return replace(StoredHistory.of(self.read(base)), current_near=current_near, base=base)
+        return StoredHistory(*astuple(totals), near, base)
 
     def as_view(self) -> DataFrame:
         """All rows, in a form from which a filter on ``is_current`` removes the closed partitions before any scan."""
@@ -91,6 +101,8 @@ class HistoryTable(BucketedTable):
         expected = {"gaps": 0, "new": count, "steps": count * (count + 1) // 2, "highest": highest + count}
         is_sound = base.constraints and expected.items() <= written.metrics.items()
         self.publish(base, pointer if is_sound else self.checked(pointer))
+        if is_sound:
+            self.ledger.carry_forward(base, pointer, Totals(stored.row_count + count, highest + count))
         return stored.row_count + count
 
     def rewrite_all(self, base: Pointer, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> int:

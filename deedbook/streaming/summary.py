@@ -5,20 +5,21 @@ not matter, and nothing can be counted twice. The table records which state of e
 """
 
 import threading
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deedbook.entities import LEADS, SALES, Entity
 from deedbook.models import Model
+from deedbook.operators.joins import lookup
+from deedbook.operators.key_filter import filter_for
 from deedbook.operators.merge import Revision
 from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.spread import unshuffled_if_tiny
-from deedbook.operators.versions import under_business_key
+from deedbook.operators.versions import current_rows, under_business_key
 from deedbook.sources.buckets import BucketedTable, Touched
 from deedbook.sources.history_table import StoredHistory
+from deedbook.sources.scratch import materialize
 from deedbook.streaming.history import stream_history
 from deedbook.streaming.inbox import DeliveryStreams, Inbox, start_together
 from deedbook.warehouse import Warehouse
@@ -44,34 +45,48 @@ def stream_summary(warehouse: Warehouse, leads: Inbox, sales: Inbox, model: Mode
 
 def refresh_summary(warehouse: Warehouse) -> None:
     """Publish the whole summary of both histories as they are now, unless the stored one already is that."""
-    base = _table(warehouse).pointer()
+    table = _table(warehouse)
+    base = table.pointer()
     states = {entity.name: warehouse.history(entity).pointer().state for entity in (LEADS, SALES)}
     if base.progress != states:
-        _redo(warehouse, Touched(base), states)
+        leads, sales = (unshuffled_if_tiny(warehouse.history(entity).current()) for entity in (LEADS, SALES))
+        table.rewrite(Touched(base), lead_to_sale_summary(leads, under_business_key(sales)), states)
 
 
 def update_summary(warehouse: Warehouse, entity: Entity, before: StoredHistory, revision: Revision) -> None:
-    """Redo only the buckets of the leads that a revision touched; a sale that moved touches two.
+    """Redo only the lines of the leads that a revision touched; a sale that moved touches two.
 
-    Everything is redone instead if the summary does not reflect the history as it was ``before``.
+    The other lines of their buckets are copied. Everything is redone instead if the summary is a single bucket, or
+    does not reflect the history as it was ``before``.
     """
     table = _table(warehouse)
     base = table.pointer()
     if base.progress.get(entity.name) != before.base.state or not table.has_several_buckets(base):
         refresh_summary(warehouse)
     elif revision.inserted_rows:
-        leads = revision.closings.select("src_id")
+        keys = revision.closings.select("src_id")
         if entity == SALES:
-            leads = revision.changed_rows(before.current_near(leads)).select("lead_id")
-        _redo(warehouse, table.touched_by(base, leads), {entity.name: warehouse.history(entity).pointer().state})
+            keys = revision.changed_rows(before.current_near(keys)).select("lead_id")
+        leads, state = materialize(keys.toDF("lead_id").distinct()), warehouse.history(entity).pointer().state
+        touched = table.touched_by(base, leads)
+        kept = lookup(table.read_touched(touched), leads, ["lead_id"], "left_anti")
+        table.rewrite(touched, kept.unionByName(summary_lines(warehouse, leads)), {entity.name: state})
+
 
+def summary_lines(warehouse: Warehouse, leads: DataFrame) -> DataFrame:
+    """The summary's lines for a stored column of distinct ``lead_id``.
+
+    Only the buckets of these leads are read. Sales lie by their own key, so the columns that the summary needs are
+    scanned for all current ones, but if the leads are few, only their sales are shuffled.
+    """
 
-def _redo(warehouse: Warehouse, touched: Touched, states: Mapping[str, str]) -> None:
-    def current(entity: Entity, lead: str) -> DataFrame:
-        return unshuffled_if_tiny(warehouse.history(entity).current().where(touched.covers(F.col(lead))))
+    def of_leads(rows: DataFrame, name: str) -> DataFrame:
+        return lookup(filter_for(leads, rows, name).apply(rows, name), leads, {name: "lead_id"}, "left_semi")
 
-    lines = lead_to_sale_summary(current(LEADS, "src_id"), under_business_key(current(SALES, "lead_id")))
-    _table(warehouse).rewrite(touched, lines, states)
+    history = warehouse.history(LEADS)
+    near = current_rows(history.read_touched(history.touched_by(history.pointer(), leads)))
+    sales = of_leads(warehouse.history(SALES).current(), "lead_id")
+    return lead_to_sale_summary(of_leads(near, "src_id"), under_business_key(sales))
 
 
 def _table(warehouse: Warehouse) -> BucketedTable:

@@ -11,6 +11,7 @@ from deedbook.operators.versions import under_business_key
 from deedbook.sources.buckets import BucketedTable
 from deedbook.sources.filesystem import Location
 from deedbook.sources.history_table import HistoryTable
+from deedbook.sources.ledger import Ledger
 from deedbook.sources.table import Table
 from deedbook.views import define_views
 
@@ -59,7 +60,8 @@ class Warehouse:
 
     def history(self, entity: Entity) -> HistoryTable:
         """Every version of every record."""
-        return HistoryTable(self.spark, f"{self.root}/{entity.name}_history", entity, self.bucket_bytes)
+        ledger = Ledger(self.stage(entity, "ledger"))
+        return HistoryTable(self.spark, f"{self.root}/{entity.name}_history", entity, ledger, self.bucket_bytes)
 
     def rejected(self, entity: Entity) -> Table:
         """Cleaned rows that the history cannot hold, with the constraints that they break."""

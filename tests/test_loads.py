@@ -2,8 +2,9 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -24,6 +25,7 @@ from deedbook.operators.history_analysis import integrity_issues
 from deedbook.operators.model_calls import ModelError
 from deedbook.session import overridden
 from deedbook.sources.buckets import CLOSED
+from deedbook.sources.formats import FileFormat
 from tests.samples import RecordingModel, Stopped, day, delivery, stopped_before_publishing
 from tests.support import frame, shuffled_rows, tuples
 
@@ -241,6 +243,31 @@ def test_a_change_to_one_key_reads_and_rewrites_one_bucket(spark, many_files):
     assert integrity_issues(history.read()).isEmpty()
 
 
+@pytest.mark.parametrize("load", [partial(daily_load, stage_current=False), replay_load], ids=["daily", "replay"])
+def test_a_load_opens_neither_expired_rows_nor_other_buckets(spark, many_files, load):
+    history = many_files.history(SALES)
+    daily_load(many_files, SALES, landing=delivery(spark, SALES, 2, {"id": 3, "area_id": 1}))
+    many_files.landing(SALES).replace(delivery(spark, SALES, 3, {"id": 3, "area_id": 2}))
+    with mock.patch.object(FileFormat, "read", autospec=True, side_effect=FileFormat.read) as read:
+        assert load(many_files, SALES).history_rows == 62
+    (opened,) = {folder for call in read.call_args_list for folder in call.args[2] if history.holds(folder)}
+    assert CLOSED not in opened
+    assert tuples(history.read().where("src_id = 3"), "id", "version_id") == [(4, 1), (61, 2), (62, 3)]
+
+
+def test_a_dormant_key_continues_its_versions_although_the_ledger_missed_a_load(spark, many_files):
+    history = many_files.history(SALES)
+    retired = {"is_current": F.expr("src_id NOT IN (3, 59)"), "version_id": F.expr("if(src_id = 3, 7L, 1L)")}
+    history.rewrite_all(history.pointer(), history.read().withColumns(retired))
+    with stopped_before_publishing("sales_ledger", after=1), pytest.raises(Stopped):
+        daily_load(many_files, SALES, landing=delivery(spark, SALES, 2, {"id": 70}))
+    for number, key in [(3, 59), (4, 3)]:
+        report = daily_load(many_files, SALES, landing=delivery(spark, SALES, number, {"id": key}))
+        assert (report.expired, report.history_rows) == (0, 59 + number)
+    added = tuples(history.read().where("id > 60"), "id", "src_id", "version_id")
+    assert added == [(61, 70, 1), (62, 59, 2), (63, 3, 8)]
+
+
 def test_rows_that_were_appended_outside_the_buckets_are_found_by_the_next_load(spark, many_files):
     history = many_files.history(SALES)
     history.append(history.read().where("id = 1").withColumns({"id": F.expr("70L"), "src_id": F.expr("70L")}))

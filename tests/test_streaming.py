@@ -10,15 +10,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from deedbook.entities import LEADS, NOTE, SALES
+from deedbook.jobs.load import daily_load
 from deedbook.jobs.rollback import roll_back
 from deedbook.operators.history_analysis import integrity_issues
+from deedbook.session import overridden
 from deedbook.streaming.history import stream_history
 from deedbook.streaming.inbox import Inbox, await_all, watch_deliveries
 from deedbook.streaming.landing import first_sightings, stream_corrections, stream_first_sightings, streamed_answers
-from deedbook.streaming.summary import SUMMARY_TABLE, stream_summary
+from deedbook.streaming.summary import SUMMARY_TABLE, stream_summary, summary_lines
 from deedbook.streaming.uploads import stream_latest_uploads
 from tests.samples import RecordingModel, day, delivery, stopped_before_publishing
-from tests.support import tuples
+from tests.support import assert_same_rows, frame, shuffled_rows, tuples
 from tests.workbook_builder import workbook
 
 
@@ -197,3 +199,15 @@ def test_a_workbook_that_arrives_late_adds_rows_but_overwrites_none(warehouse, i
     assert tuples(warehouse.table("sales_latest_uploads").read(), "id", "lead_id") == [(1, 11), (2, 21)]
     skipped = tuples(warehouse.table("sales_skipped_uploads").read(), "file")
     assert sorted(os.path.basename(file) for (file,) in skipped) == ["empty.xlsx", "junk.xlsx"]
+
+
+@pytest.mark.usefixtures("eight_buckets")
+def test_one_line_of_the_summary_reads_one_bucket_of_leads_and_shuffles_only_its_own_sales(spark, warehouse):
+    daily_load(warehouse, LEADS, str.upper, delivery(spark, LEADS, 1, *({"id": n} for n in range(200))))
+    sales = delivery(spark, SALES, 1, *({"id": n, "lead_id": n % 200} for n in range(600)))
+    daily_load(warehouse, SALES, landing=sales)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = summary_lines(warehouse, frame(spark, [(7,)], "lead_id bigint"))
+        assert shuffled_rows(lines) < 30
+    assert sum("leads_history" in file for file in lines.inputFiles()) == 1
+    assert_same_rows(lines, warehouse.summary().where("lead_id = 7"))
