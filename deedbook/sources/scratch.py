@@ -5,7 +5,8 @@ Everything goes into one new folder below ``spark.checkpoint.dir``, which is rem
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark import SparkContext
@@ -36,6 +37,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_scratch(df).read()
 
 
+@contextmanager
+def bucketed_for_joins(df: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Shuffle ``df`` once into a bucketed table, so that within the block a join on ``keys`` moves only its other side.
+
+    Spark keeps a table's bucketing in the catalog, so the table has a name there until the block ends.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(count, *keys).write.bucketBy(count, *keys)
+    writer.saveAsTable(name, PARQUET.name, path=scratch_folder(spark, "buckets"))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @cache
 def _application_folder(spark: SparkSession, shared: str) -> str:
     folder = Location(spark, f"{shared}/deedbook-{uuid.uuid4().hex}")
