@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from deedbook.llm.frames import join_side
 from deedbook.llm.urls import host_of, path_of
 from deedbook.operators.joins import lookup
-from deedbook.sources.scratch import materialize, write_scratch
+from deedbook.sources.formats import PARQUET, Written
+from deedbook.sources.scratch import bucketed_for_joins, materialize, write_scratch
 
 ALLOW, BLOCK = "allow", "block"
 # Words of gambling, adult, drug and spam sites. A host with one of them in its name is a blocked seed.
 SUSPECT_WORDS = ("casino", "poker", "bets", "betting", "adult", "porn", "xxx", "escort", "pills", "viagra", "spam")
+# A host's edges are dealt into lanes of about this many, so that a hub fills no bucket.
+EDGES_PER_LANE = 10_000
 
 # A comment or script, which is skipped, or an anchor with an absolute or scheme-relative address, whose host is taken.
 _LINK = (
@@ -96,31 +99,35 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that either reaches from ``seeds`` over the distinct ``edges``.
 
-    Each solves ``score = seed + damping * sum(neighbour's score / neighbour's degree)``, both in the same joins. Every
-    step is stored in the shared scratch folder. Shares are summed before they are shuffled, and the joins let Spark
-    split the edges of a hub.
+    Each solves ``score = seed + damping * sum(neighbour's score / neighbour's degree)``, both in the same joins. The
+    edges are shuffled into buckets once. A step passes on only what the step before it added, sums the shares before
+    it shuffles them, and is stored in the shared scratch folder. The scores are the sum of all steps.
 
-    A step adds at most ``damping`` times what the one before it added, which bounds all that is still to come.
-    Iteration ends once that is within the tolerance even if it all went to one host, as thinly spread scores may.
+    A step adds ``damping`` times what the one before it gave to hosts with edges, which bounds all that is still to
+    come. Iteration ends once that is within the tolerance even if it all went to one host, as thinly spread scores may.
     """
-    if not 0 <= propagation.damping < 1:
+    damping, keys = propagation.damping, ["verdict", "host"]
+    if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1")
     links = materialize(edges.selectExpr("source AS host", "target AS to"))
     both_ways = links.withColumn("verdict", F.lit(ALLOW)).union(links.select("to", "host", F.lit(BLOCK)))
-    keys = ["verdict", "host"]
-    degrees = both_ways.groupBy(*keys).agg((propagation.damping / F.count("*")).alias("share"))
-    routes = materialize(lookup(both_ways, degrees, keys, "inner"))
-
-    scores = start = materialize(seeds.select(*keys).distinct().withColumn("score", F.lit(1.0)))
-    while True:
-        passed = lookup(routes, scores, keys, "inner").selectExpr("verdict", "to AS host", "share * score AS score")
-        parts = start.union(passed).unionByName(scores.withColumnRenamed("score", "old"), allowMissingColumns=True)
-        summed = parts.groupBy(*keys).agg(F.sum("score").alias("score"), F.zeroifnull(F.sum("old")).alias("old"))
-        step = write_scratch(summed, change=F.sum(F.col("score") - F.col("old")))
-        scores = step.read().drop("old")
-        to_come = (step.metrics["change"] if step.rows else 0) * propagation.damping / (1 - propagation.damping)
-        if to_come <= propagation.tolerance:
-            break
+    share, lanes = damping / F.count("*"), F.ceil(F.count("*") / EDGES_PER_LANE)
+    senders = materialize(both_ways.groupBy(*keys).agg(share.alias("share"), lanes.alias("lanes")))
+
+    def with_lanes(rows: DataFrame, host: str) -> DataFrame:
+        return lookup(rows, senders.drop("share"), {"verdict": "verdict", host: "host"})
+
+    def store(gains: DataFrame) -> Written:
+        return write_scratch(gains, moving=F.sum(F.when(F.col("lanes").isNotNull(), F.col("score"))))
+
+    dealt = lookup(both_ways, senders, keys, "inner").withColumn("lane", F.pmod(F.xxhash64("to"), "lanes"))
+    steps = [store(with_lanes(seeds.select(*keys).distinct(), "host").withColumn("score", F.lit(1.0)))]
+    with bucketed_for_joins(with_lanes(dealt.drop("lanes"), "to"), [*keys, "lane"]) as routes:
+        while (steps[-1].metrics.get("moving") or 0) * damping / (1 - damping) > propagation.tolerance:
+            sent = steps[-1].read().selectExpr(*keys, "score", "explode(sequence(0, lanes - 1)) AS lane")
+            arriving = routes.join(sent, [*keys, "lane"]).groupBy("verdict", F.col("to").alias("host"), "lanes")
+            steps.append(store(arriving.agg(F.sum(F.col("share") * F.col("score")).alias("score"))))
+    scores = PARQUET.read(edges.sparkSession, [step.folder for step in steps], steps[-1].schema)
 
     def score_of(verdict: str) -> Column:
         return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0)), 9)

@@ -1,13 +1,18 @@
 """Propagation against solving its equations directly, and verdicts on a small made-up web."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
+from deedbook.llm import url_filter
 from deedbook.llm.url_filter import ALLOW, BLOCK, Propagation, Rule, filter_urls, host_links, propagate
-from tests.support import executed_plan, frame, tuples
+from deedbook.session import overridden
+from tests.support import executed_plan, frame, shuffled_rows, tuples
 
 
-def test_scores_solve_the_equations_of_personalised_pagerank(spark):
+def test_scores_solve_the_equations_of_personalised_pagerank(spark, monkeypatch):
+    monkeypatch.setattr("deedbook.llm.url_filter.EDGES_PER_LANE", 2)
     links = (np.random.default_rng(0).random((30, 30)) < 0.12) & ~np.eye(30, dtype=bool)
     edges = frame(spark, np.argwhere(links).tolist(), "source long, target long")
     seeds = frame(spark, [(0, ALLOW), (1, ALLOW), (1, ALLOW), (2, BLOCK)], "host long, verdict string")
@@ -61,3 +66,12 @@ def test_a_score_that_is_spread_thinly_gathers_again(spark):
     edges = frame(spark, links, "source string, target string")
     scores = propagate(edges, frame(spark, [("scam", BLOCK)], "host string, verdict string"))
     assert tuples(scores.where("host = 'hub'"), "distrust") == [(0.7225,)]
+
+
+def test_a_step_shuffles_what_it_passes_on_and_no_edge(spark):
+    edges = spark.range(0, 10_000, 2).selectExpr("id AS source", "id + 1 AS target")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(url_filter, "write_scratch", wraps=url_filter.write_scratch) as write:
+            scores = propagate(edges, frame(spark, [(0, ALLOW)], "host long, verdict string"))
+        assert shuffled_rows(write.call_args.args[0]) == 2
+    assert tuples(scores) == [(0, 1.0, 0.0), (1, 0.85, 0.0)]
