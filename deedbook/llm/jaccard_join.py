@@ -71,6 +71,19 @@ class SimilarPairs:
     members: DataFrame
     pairs: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``: how many other documents each links with, its own exact copies included.
+
+        A pair counts for all copies of its other end, so none is expanded. Repeated rows are one document, and a row
+        without an id or without shingles has no links. Each id is taken to stand for one text.
+        """
+        copies = self.members.groupBy("representative").agg(F.count_distinct("doc_id").alias("copies"))
+        ends = self.pairs.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (representative, other)")
+        others = lookup(ends, copies, {"other": "representative"}).drop("other")
+        own = copies.withColumn("copies", F.greatest(F.col("copies") - 1, F.lit(0)))
+        counts = others.unionByName(own).groupBy("representative").agg(F.sum("copies").alias("n_links"))
+        return lookup(self.members, counts, ["representative"])
+
 
 def jaccard_components(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """For each row: its ``doc_id``, ``n_shingles``, and ``component_id``, the lowest id that links lead to.

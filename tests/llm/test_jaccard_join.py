@@ -64,6 +64,16 @@ def test_near_copies_cost_two_tiles_each_and_shared_boilerplate_none(spark, monk
     assert sum(placements) == 2 * 600
 
 
+def test_link_counts_equal_those_from_all_pairs_of_documents(spark):
+    random = Random(3)
+    texts = [None, "", "", *random.choices([" ".join(random.sample("abcdefg", 4 + n % 3)) for n in range(30)], k=80)]
+    links = by_hand.jaccard_links([by_hand.shingle_set(text, 1) for text in texts], 80)
+    docs = frame(spark, [*enumerate(texts), (5, texts[5]), (None, texts[5])], "doc_id long, text string")
+    counted = similar_pairs(docs, Resemblance(shingle_words=1)).link_counts()
+    expected = [(n, sum(n in pair for pair in links)) for n in sorted([*range(len(texts)), 5])]
+    assert tuples(counted, "doc_id", "n_links") == [(None, 0), *expected]
+
+
 def test_a_row_that_is_repeated_very_often_fills_no_tile(spark):
     docs = spark.range(60_000).selectExpr("least(id, 1) AS doc_id", "if(id = 0, 'ONE TEXT', 'one text') AS text")
     assert tuples(jaccard_components(docs).groupBy("component_id").count()) == [(0, 60_000)]
