@@ -1,5 +1,7 @@
 """Restoring disguised words, and scoring them. The insults and their disguises are made up for the test."""
 
+import math
+import re
 from itertools import product
 from random import Random
 
@@ -7,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from deedbook.llm import deobfuscation as channel
 from deedbook.llm.character_model import CONTEXTS, SYMBOL_BITS, symbols_of
 from deedbook.llm.deobfuscation import deobfuscate, restore, viterbi
-from deedbook.llm.toxicity import fit_toxicity_model, score_toxicity
+from deedbook.llm.fitting import calibrated
+from deedbook.llm.toxicity import MARKER_LOG_ODDS, MARKER_PRECISION, STEM_BYTES, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import documents
 from tests.support import tuples
 
@@ -22,10 +26,15 @@ def sentence(random, *extra):
     return " ".join(random.sample([*random.choices(WORDS, k=25), *extra], 25 + len(extra)))
 
 
+def examples():
+    """Every fourth one is toxic."""
+    random = Random(0)
+    return [sentence(random, *random.sample(INSULTS, n)) for n in [2, 0, 0, 0, 1, 0, 0, 0] * 50]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    random = Random(0)
-    docs = documents(spark, [sentence(random, *random.sample(INSULTS, n)) for n in [2, 0, 0, 0, 1, 0, 0, 0] * 50])
+    docs = documents(spark, examples())
     return fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
 
 
@@ -82,3 +91,54 @@ def test_disguised_insults_score_as_toxic(spark, model):
     texts = [f"{sentence(random)} the {text} here" for text in DISGUISES] + [sentence(random) for _ in range(5)]
     scores = tuples(score_toxicity(documents(spark, texts), model), "doc_id", "score")
     assert [score >= 0.5 for _, score in scores] == [True] * 5 + [False] * 5
+
+
+def test_a_restored_word_is_the_cheapest_of_all_its_readings(model):
+    def readings(word, at):
+        char = word[at]
+        yield char, 0
+        yield from ((letter, channel.LEET_COST) for letter in channel.LEET.get(char, ""))
+        if char in channel.SEPARATORS + " ":
+            yield "", channel.SPACING_COST if re.fullmatch(r"(\w\W){2,}\w", word) else channel.SEPARATOR_COST
+        elif at and char == word[at - 1]:
+            yield "", channel.RUN_COST if char * 3 in word else channel.DOUBLE_COST
+
+    def total(path):
+        cost, context = sum(cost for _, cost in path), 0
+        for symbol in symbols_of(np.array([*f"the {''.join(char for char, _ in path)} here".encode()])):
+            gram = context << SYMBOL_BITS | symbol
+            cost, context = cost + model.character_costs[gram], gram % CONTEXTS
+        return cost
+
+    for word in ["1d10t", "p30p13", "w r 0 n g", "m.0.r.0.n", "$tuuup!d", "pe-rs0n", "sch0001", "te11", "wh@t", "x9z7q"]:
+        cheapest = min(product(*(readings(word, at) for at in range(len(word)))), key=total)
+        expected = f"the {''.join(char for char, _ in cheapest)} here"
+        assert restore(pa.array([f"the {word} here"]), model.character_costs).to_pylist() == [expected]
+
+
+def test_scores_equal_those_from_counting_cues_in_a_plain_loop(spark, model):
+    def words_of(texts):
+        return [re.findall("[a-z0-9]+", text) for text in restore(pa.array(texts), model.character_costs).to_pylist()]
+
+    def cues(word):
+        return {word, *(f"{word[:size]}-" for size in STEM_BYTES if size < len(word))}
+
+    log_odds, toxic_share = {}, (100 + 1) / (400 + 2)
+    for number, words in enumerate(words_of(examples())):
+        ratio = (1 - MARKER_PRECISION) / (1 - toxic_share) if number % 4 else MARKER_PRECISION / toxic_share
+        for cue in set().union(*map(cues, words)):
+            log_odds[cue] = log_odds.get(cue, MARKER_LOG_ODDS) + math.log(ratio)
+
+    def weight(word):
+        best = max(log_odds.get(cue, MARKER_LOG_ODDS) for cue in cues(word))
+        return 1 / (1 + math.exp(-best)) if best >= -4 else 0
+
+    def evidence(words):
+        sums = (math.log1p(sum(map(weight, counted))) for counted in (words, set(words)))
+        return [*sums, max(map(weight, words)), math.log1p(len(words) / 100)]
+
+    random = Random(3)
+    texts = [sentence(random, *random.choices([*DISGUISES, "idiotic", "unheard"], k=n % 4)) for n in range(40)]
+    expected = calibrated(np.array([*map(evidence, words_of(texts))]), model.calibration)
+    scores = [score for _, score in tuples(score_toxicity(documents(spark, texts), model), "doc_id", "score")]
+    assert scores == pytest.approx(expected.tolist())
