@@ -109,7 +109,8 @@ def verify_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
     One result per leaf: its key, the stored ``leaf``, ``subroot`` and ``root``, the ``proof`` (level by level the
     ``sibling``, null if none, and whether it stands ``on_left``), the ``folded_root``, and whether that is ``verified``
     to be the root. A leaf whose row is gone has a null ``folded_root``. Where rows share a key, a leaf takes the row
-    that still equals it, or else the one with the lowest hash. Rows that the manifest does not list give no result.
+    that still equals it, or else the one with the lowest hash. Rows that the manifest does not list give no result;
+    :func:`differences` finds those.
     """
     lane = F.explode(F.sequence(F.lit(0), _lanes("leaves") - 1))
     leaves = _with_presented(manifest, rows).withColumn("place", F.xxhash64("parent", "on_left"))
@@ -126,9 +127,39 @@ def verify_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
     )
 
 
+def fold_proof(leaf: Column, proof: Column) -> Column:
+    """The root that a :func:`leaf_hash` and its ``proof`` lead to, so that a row can be checked without the manifest.
+
+    An empty proof leads to the leaf itself, and a null one to null.
+    """
+
+    def up(own: Column, step: Column) -> Column:
+        sibling = F.coalesce(step["sibling"], F.lit(""))
+        return F.sha2(F.when(step["on_left"], F.concat(sibling, own)).otherwise(F.concat(own, sibling)), 256)
+
+    return F.aggregate(proof, leaf, up)
+
+
+def differences(manifest: Manifest, rows: DataFrame) -> DataFrame:
+    """Each key under which ``rows`` are not the dataset, with its leaves ``missing`` and its rows ``unlisted``.
+
+    An altered row counts as both, and a further copy of a listed row as unlisted. Null is a key like any other. The
+    result is empty exactly if the rows are the dataset, in any order. Hashes are summed up before they are shuffled.
+    """
+    listed = manifest.leaves.select("id", "hash", F.lit(-1).alias("surplus"))
+    both = listed.union(_as_leaves(manifest, rows).withColumn("surplus", F.lit(1)))
+    uneven = both.groupBy("id", "hash").agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+    counts = F.expr("sum(greatest(-surplus, 0)) AS missing"), F.expr("sum(greatest(surplus, 0)) AS unlisted")
+    return uneven.groupBy("id").agg(*counts).withColumnRenamed("id", manifest.key)
+
+
+def _as_leaves(manifest: Manifest, rows: DataFrame) -> DataFrame:
+    return rows.select(column(manifest.key), F.unhex(leaf_hash(manifest.fields))).toDF("id", "hash")
+
+
 def _with_presented(manifest: Manifest, rows: DataFrame) -> DataFrame:
     """The leaves with the hash that is ``presented`` for each. Only those that differ are joined to their siblings."""
-    offered = materialize(rows.select(column(manifest.key), F.unhex(leaf_hash(manifest.fields))).toDF("id", "hash"))
+    offered = materialize(_as_leaves(manifest, rows))
     unmatched = lookup(manifest.leaves.select("id", "hash"), offered.distinct(), ["id", "hash"], "left_anti")
     lowest = offered.groupBy("id").agg(F.min("hash").alias("found"))
     altered = lookup(unmatched.distinct(), lowest, ["id"]).withColumn("altered", F.lit(True))
