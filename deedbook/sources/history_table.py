@@ -84,26 +84,31 @@ class HistoryTable(BucketedTable):
         return self.read_touched(Touched(base)).union(expired)
 
     def revise(self, stored: StoredHistory, revision: Revision, progress: Mapping[str, Any] | None = None) -> int:
-        """Apply a revision that was worked out against ``stored``. Returns the table's number of rows afterwards."""
+        """Apply a revision that was worked out against ``stored``. Returns the table's number of rows afterwards.
+
+        Whenever that number passes a power of two, all buckets are dealt anew, lest many small loads bloat them.
+        """
         base, highest, count = stored.base, stored.highest_id, revision.inserted_rows
         if not count:
             schema = revision.apply_to(self.read(Pointer(base.schema))).schema
             self.publish(base, replace(base.advanced(progress), schema=schema))
             return stored.row_count
 
-        touched = self.touched_by(base, revision.closings.select("src_id"))
+        after = Totals(stored.row_count + count, highest + count)
+        has_doubled = after.row_count.bit_length() > stored.row_count.bit_length()
+        touched = Touched(base) if has_doubled else self.touched_by(base, revision.closings.select("src_id"))
         step = F.when(F.col("id") > highest, F.col("id").cast("decimal(20,0)") - highest)
         gaps = F.count_if(~is_filled(base.constraints.not_null))
         metrics = {"gaps": gaps, "new": F.count(step), "steps": F.sum(step), "highest": F.max("id")}
         rows = revision.apply_to(self.read_touched(touched))
         pointer, written = self._draft_buckets(touched, rows, progress, **metrics)
         # The stored rows were guarded, so it suffices that the written ones are filled and their new ids continue.
-        expected = {"gaps": 0, "new": count, "steps": count * (count + 1) // 2, "highest": highest + count}
+        expected = {"gaps": 0, "new": count, "steps": count * (count + 1) // 2, "highest": after.highest_id}
         is_sound = base.constraints and expected.items() <= written.metrics.items()
         self.publish(base, pointer if is_sound else self.checked(pointer))
         if is_sound:
-            self.ledger.carry_forward(base, pointer, Totals(stored.row_count + count, highest + count))
-        return stored.row_count + count
+            self.ledger.carry_forward(base, pointer, after)
+        return after.row_count
 
     def rewrite_all(self, base: Pointer, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> int:
         """Replace the whole of ``base``, expired rows included, and any given progress. Returns the number of rows."""

@@ -24,7 +24,7 @@ from deedbook.operators.dedupe import content_digest
 from deedbook.operators.history_analysis import integrity_issues
 from deedbook.operators.model_calls import ModelError
 from deedbook.session import overridden
-from deedbook.sources.buckets import CLOSED
+from deedbook.sources.buckets import CLOSED, Buckets
 from deedbook.sources.formats import FileFormat
 from tests.samples import RecordingModel, Stopped, day, delivery, stopped_before_publishing
 from tests.support import frame, shuffled_rows, tuples
@@ -268,6 +268,15 @@ def test_a_dormant_key_continues_its_versions_although_the_ledger_missed_a_load(
     assert added == [(61, 70, 1), (62, 59, 2), (63, 3, 8)]
 
 
+def test_a_history_that_grows_by_small_loads_gets_more_buckets(spark, many_files, monkeypatch):
+    monkeypatch.setattr(Buckets, "for_size", lambda *_: Buckets(count=16))
+    history = many_files.history(SALES)
+    for number, keys, buckets in [(2, (60, 61), 8), (3, (62, 63), 16)]:
+        daily_load(many_files, SALES, landing=delivery(spark, SALES, number, *({"id": key} for key in keys)))
+        assert history.pointer().buckets["count"] == buckets
+    assert tuples(history.current(), "src_id") == [(key,) for key in range(64)]
+
+
 def test_rows_that_were_appended_outside_the_buckets_are_found_by_the_next_load(spark, many_files):
     history = many_files.history(SALES)
     history.append(history.read().where("id = 1").withColumns({"id": F.expr("70L"), "src_id": F.expr("70L")}))
