@@ -3,9 +3,10 @@
     spark.dataSource.register(WorkbookSource)
     spark.read.load(folder, "workbook", sheet="DE LEADS", first_rows=1000)
 
-Each task opens its own file, so the folder must be on storage that Arrow can read: a shared mount, HDFS, S3 or GCS.
+Each task opens its own files, so the folder must be on storage that Arrow can read: a shared mount, HDFS, S3 or GCS.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import PurePosixPath
@@ -19,6 +20,11 @@ from pyspark.sql.types import StructType
 from deedbook.sources.files import open_folder
 from deedbook.sources.workbooks import CELLS, cells_of, unpack_file
 
+# Starting a task costs many times more than reading a small workbook, so beyond MIN_TASKS files, tasks take several.
+MIN_TASKS, TASK_BYTES = 32, 8 << 20
+# Opening a file counts as much as this many bytes of it.
+_OPENING_BYTES = 4 << 10
+
 
 class WorkbookSource(DataSource):
     """Gives the rows of ``read_cells``. The options are ``path``, ``sheet`` and, if wanted, ``first_rows``."""
@@ -43,16 +49,24 @@ class _WorkbookReader(DataSourceReader):
         self._rows_of = partial(cells_of, sheet=options["sheet"], first_rows=first_rows)
 
     def partitions(self) -> list[InputPartition]:
-        """One per file. Names that begin with ``_`` or ``.`` are hidden, as for Spark's own readers."""
+        """The files, dealt out by size. Names that begin with ``_`` or ``.`` are hidden, as for Spark's readers."""
         filesystem, root = open_folder(self._folder)
-        paths = (entry.path for entry in filesystem.get_file_info(FileSelector(root, recursive=True)) if entry.is_file)
-        return [InputPartition(path) for path in sorted(paths) if not _is_hidden(PurePosixPath(path).relative_to(root))]
+        costs = {
+            entry.path: entry.size + _OPENING_BYTES
+            for entry in filesystem.get_file_info(FileSelector(root, recursive=True))
+            if entry.is_file and not _is_hidden(PurePosixPath(entry.path).relative_to(root))
+        }
+        paths = sorted(costs, key=lambda path: (-costs[path], path))
+        tasks = min(len(paths), max(MIN_TASKS, math.ceil(sum(costs.values()) / TASK_BYTES)))
+        return [InputPartition(paths[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         if partition is not None:
-            with open_folder(self._folder)[0].open_input_file(partition.value) as stream:
-                content = stream.readall()
-            yield from unpack_file(partition.value, content, self._rows_of, self._schema)
+            filesystem, _ = open_folder(self._folder)
+            for path in partition.value:
+                with filesystem.open_input_file(path) as stream:
+                    content = stream.readall()
+                yield from unpack_file(path, content, self._rows_of, self._schema)
 
 
 def _is_hidden(path: PurePosixPath) -> bool:
