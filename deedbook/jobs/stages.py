@@ -23,10 +23,10 @@ from deedbook.operators.cleaning import clean_rows, tidy_values_of
 from deedbook.operators.constraints import broken_constraints, is_filled, require_columns
 from deedbook.operators.correction import apply_corrections
 from deedbook.operators.merge import Revision, open_versions
-from deedbook.operators.spread import spread, unshuffled_if_tiny
+from deedbook.operators.spread import is_tiny, spread, unshuffled_if_tiny
 from deedbook.sources.formats import PARQUET
 from deedbook.sources.history_table import StoredHistory
-from deedbook.sources.scratch import short_lived_folder
+from deedbook.sources.scratch import materialize, short_lived_folder
 from deedbook.threads import run_together
 from deedbook.warehouse import Warehouse
 
@@ -82,12 +82,15 @@ def clean_and_correct(warehouse: Warehouse, entity: Entity, landed: DataFrame, m
         return clean_rows(landed, entity)
     if model is None:
         raise ValueError(f"A model is needed to correct {entity.free_text}")
-    uncorrected, _ = run_together(
-        warehouse.spark,
-        lambda: clean_rows(landed, entity),
-        lambda: fill_cache(warehouse.cache, tidy_values_of(landed, entity.free_text), entity.free_text, model),
-    )
-    return apply_corrections(uncorrected, entity.free_text, warehouse.cache.read())
+
+    def answered_notes() -> DataFrame | None:
+        notes = tidy_values_of(landed, entity.free_text)
+        stored = None if is_tiny(landed) else materialize(notes)
+        fill_cache(warehouse.cache, notes if stored is None else stored, entity.free_text, model)
+        return stored
+
+    uncorrected, notes = run_together(warehouse.spark, lambda: clean_rows(landed, entity), answered_notes)
+    return apply_corrections(uncorrected, entity.free_text, warehouse.cache.read(), notes)
 
 
 @contextmanager

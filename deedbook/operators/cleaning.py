@@ -16,7 +16,7 @@ from deedbook.functions.text import normalize_text
 from deedbook.operators.columns import columns_of_type, fill_nulls, map_as_text, map_columns
 from deedbook.operators.dedupe import drop_exact_repeats
 from deedbook.operators.recurring import map_recurring_text
-from deedbook.operators.spread import spread
+from deedbook.operators.spread import spread_groups
 
 
 def tidy_text(text: Column) -> Column:
@@ -44,7 +44,7 @@ def clean_rows(landed: DataFrame, entity: Entity) -> DataFrame:
     Exact repeats are dropped, and ``copies`` says how many rows each stands for. Text is tidied, and dates and flags
     are parsed from their raw values. Last, null text becomes ``''`` and NaN becomes null.
     """
-    distinct = spread(drop_exact_repeats(landed, count_as="copies"))
+    distinct = spread_groups(drop_exact_repeats(landed, count_as="copies"))
     tidied = map_recurring_text(distinct, tidy_text, _present(landed, entity.texts), source=landed)
     return fill_nulls(parse_values(tidied, entity))
 

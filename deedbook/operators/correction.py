@@ -11,6 +11,11 @@ from deedbook.entities import CORRECTION, NOTE
 from deedbook.functions.text import has_text
 from deedbook.operators.columns import union_by_name
 from deedbook.operators.joins import lookup
+from deedbook.sources.scratch import write_scratch
+
+# The answers that a batch needs are broadcast if they measure no more than this.
+MAX_BROADCAST_BYTES = 64 << 20
+_ENTRY_OVERHEAD_BYTES = 48
 
 
 def answers(cache: DataFrame) -> DataFrame:
@@ -19,14 +24,27 @@ def answers(cache: DataFrame) -> DataFrame:
     return latest.where(has_text(F.col("note")) & F.col("answer").isNotNull())
 
 
-def with_answers(df: DataFrame, name: str, cache: DataFrame, output: str) -> DataFrame:
-    """Add the cached answer for the column ``name`` as ``output``; null where there is none."""
-    return lookup(df, answers(cache).withColumnRenamed("answer", output), {name: "note"})
+def answers_to(notes: DataFrame, cache: DataFrame) -> DataFrame:
+    """The :func:`answers` to a column of ``notes``, stored, and marked for a broadcast if they measure small enough."""
+    needed = answers(cache.join(notes.toDF(NOTE), NOTE, "left_semi"))
+    size = F.octet_length("note") + F.octet_length("answer") + _ENTRY_OVERHEAD_BYTES
+    stored = write_scratch(needed, size=F.zeroifnull(F.sum(size)))
+    return F.broadcast(stored.read()) if stored.metrics["size"] <= MAX_BROADCAST_BYTES else stored.read()
+
+
+def with_answers(df: DataFrame, name: str, cache: DataFrame, output: str, notes: DataFrame | None = None) -> DataFrame:
+    """Add the cached answer for the column ``name`` as ``output``; null where there is none.
+
+    If all values of the column are given as ``notes``, a large cache alone is no reason to shuffle the rows.
+    """
+    dictionary = answers(cache) if notes is None else answers_to(notes, cache)
+    return lookup(df, dictionary.withColumnRenamed("answer", output), {name: "note"})
 
 
-def apply_corrections(df: DataFrame, name: str, cache: DataFrame) -> DataFrame:
-    """Replace each value of a column by its cached answer, once. Values without an answer stay."""
-    return with_answers(df, name, cache, "_answer").withColumn(name, F.coalesce("_answer", name)).drop("_answer")
+def apply_corrections(df: DataFrame, name: str, cache: DataFrame, notes: DataFrame | None = None) -> DataFrame:
+    """Replace each value of a column by its answer from :func:`with_answers`, once. Values without an answer stay."""
+    answered = with_answers(df, name, cache, "_answer", notes)
+    return answered.withColumn(name, F.coalesce("_answer", name)).drop("_answer")
 
 
 def trace_corrections(df: DataFrame, name: str, cache: DataFrame, added: DataFrame) -> DataFrame:

@@ -10,19 +10,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, IntegralType
 
 from deedbook.functions.logic import column
-from deedbook.operators.spread import stored_bytes, unshuffled_if_tiny
+from deedbook.operators.spread import is_tiny, stored_bytes, unshuffled_if_tiny
 from deedbook.sources.scratch import materialize
 
-# A filter pays if the table is so many times larger than the batch.
+# A filter pays if the table is so many times larger than the batch's keys.
 SMALL_BATCH_RATIO = 10
 MAX_BROADCAST_KEYS = 2_000_000
 # Up to 67 million keys get all their bits, and then about one other key in 200 passes.
 BITS_PER_KEY, MAX_FILTER_BYTES = 16, 128 << 20
 # All the bits of a key lie in one 64-bit word, so testing a row takes one lookup. Words travel in pages.
 _BITS_SET, _PAGE_WORDS = 4, 64
+_KEY_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,8 @@ class KeyFilter:
 class ExactKeys(KeyFilter):
     keys: DataFrame
 
-    def apply(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(F.broadcast(self.keys.toDF("_key").distinct()), column(name) == F.col("_key"), "left_semi")
+    def apply(self, rows: DataFrame, name: str, how: str = "left_semi") -> DataFrame:
+        return rows.join(F.broadcast(self.keys.toDF("_key").distinct()), column(name) == F.col("_key"), how)
 
 
 @dataclass(frozen=True)
@@ -58,22 +59,35 @@ class BloomFilter(KeyFilter):
         dense = F.transform(F.sequence(F.lit(0), F.lit(_PAGE_WORDS - 1)), lambda at: F.zeroifnull(F.col("filled")[at]))
         return cls(materialize(filled.select("_page", dense.alias("_words"))), page_count)
 
-    def apply(self, rows: DataFrame, name: str) -> DataFrame:
+    def apply(self, rows: DataFrame, name: str, how: str = "left_semi") -> DataFrame:
         page, word, mask = _place_of(column(name), self.page_count)
         is_set = F.col("_words")[word].bitwiseAND(mask) == mask
-        return rows.join(F.broadcast(self.pages), (page == F.col("_page")) & is_set, "left_semi")
+        return rows.join(F.broadcast(self.pages), (page == F.col("_page")) & is_set, how)
 
 
 def filter_for(keys: DataFrame, table: DataFrame, name: str, key_count: int | None = None) -> KeyFilter:
     """The cheapest filter that thins a ``table`` down to the rows with one of the stored ``keys`` in column ``name``.
 
-    ``key_count`` is a bound that spares counting the keys.
+    ``key_count`` is a bound that spares counting the keys. It also tells their size better than their files do, which
+    hold all other columns of the batch too.
     """
-    if stored_bytes(keys) * SMALL_BATCH_RATIO >= stored_bytes(table):
+    key_bytes = stored_bytes(keys)
+    if key_count is not None and not is_tiny(table):
+        key_bytes = min(key_bytes, key_count * _KEY_BYTES)
+    if key_bytes * SMALL_BATCH_RATIO >= stored_bytes(table):
         return KeyFilter()
-    keys = keys.select(column(*keys.columns).try_cast(table.schema[name].dataType))
-    key_count = keys.count() if key_count is None else key_count
-    return ExactKeys(keys) if key_count <= MAX_BROADCAST_KEYS else BloomFilter.of(keys, key_count)
+    return _filter_of(keys, table.schema[name].dataType, keys.count() if key_count is None else key_count)
+
+
+def split_by_keys(table: DataFrame, name: str, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame | None]:
+    """Part a stored ``table``, without a shuffle, into at least the rows with one of the ``keys``, and all the others.
+
+    A tiny table is left whole, and ``None`` stands for the others.
+    """
+    if is_tiny(table):
+        return table, None
+    wanted = _filter_of(keys, table.schema[name].dataType, key_count)
+    return wanted.apply(table, name), wanted.apply(table, name, "left_anti")
 
 
 def near_keys(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
@@ -88,6 +102,11 @@ def near_keys(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
     return filter_for(keys, table, name, count).apply(table.where(key.between(lowest, highest)), name)
 
 
+def _filter_of(keys: DataFrame, key_type: DataType, key_count: int) -> ExactKeys | BloomFilter:
+    keys = keys.select(column(*keys.columns).try_cast(key_type))
+    return ExactKeys(keys) if key_count <= MAX_BROADCAST_KEYS else BloomFilter.of(keys, key_count)
+
+
 def _place_of(key: Column, page_count: int) -> tuple[Column, Column, Column]:
     """A key's page, its word in the page and its bits in the word, all cut from one hash."""
     hashed = F.xxhash64(key)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 # A Parquet row group is read by a single task, and in a table of several it is rarely smaller than this.
 _ROW_GROUP_BYTES = 32 << 20
 _MIN_TASK_BYTES = 64 << 10
+# Adaptive execution merges shuffle partitions that are smaller than this, even if that leaves cores idle.
+_MIN_PARTITION_BYTES = 1 << 20
 # One task gets through this much sooner than several could exchange it.
 TINY_BYTES = 4 << 20
 # What Spark takes for the size of a source that it cannot measure.
@@ -26,9 +28,19 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if is_cramped else table
 
 
+def spread_groups(groups: DataFrame) -> DataFrame:
+    """:func:`spread` for an aggregation that keeps most rows. From a megabyte per core, its own shuffle does that."""
+    cores = groups.sparkSession.sparkContext.defaultParallelism
+    return spread(groups) if stored_bytes(groups) <= max(TINY_BYTES, cores * _MIN_PARTITION_BYTES) else groups
+
+
+def is_tiny(table: DataFrame) -> bool:
+    return stored_bytes(table) <= TINY_BYTES
+
+
 def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
     """Read a stored table of a few megabytes in one task, so that grouping it takes no shuffle."""
-    return table.coalesce(1) if stored_bytes(table) <= TINY_BYTES else table
+    return table.coalesce(1) if is_tiny(table) else table
 
 
 def over_all_cores(values: DataFrame) -> DataFrame:

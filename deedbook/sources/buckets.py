@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedbook.functions.logic import column
+from deedbook.operators.columns import union_by_name
 from deedbook.operators.constraints import Constraints
 from deedbook.operators.spread import UNKNOWN_BYTES, stored_bytes
 from deedbook.sources.formats import Written
@@ -17,6 +18,8 @@ from deedbook.sources.table import Pointer, Table
 
 BUCKET_BYTES, MAX_BUCKETS = 128 << 20, 16_384
 BUCKET, CLOSED = "bucket-", "closed-"
+# Rows that join a bucket come in a file of their own. Past this many files, the whole bucket is gathered again.
+MAX_FILES_PER_BUCKET = 48
 # With rows of 64 bytes or so, this leaves some 64 runs of keys to each bucket, which keeps their sizes even.
 _BYTES_PER_KEY_OF_RUN = 4_096
 
@@ -60,7 +63,7 @@ class BucketedTable(Table):
     """A table with a partition for each bucket of an integer ``key``.
 
     A bucket is a folder, not a task: Spark splits a hot one when it writes and when it reads. Whenever all buckets
-    are rewritten, their number is chosen anew to give each about ``bucket_bytes``. A small table is one snapshot.
+    are shuffled, their number is chosen anew to give each about ``bucket_bytes``. A small table is one snapshot.
     """
 
     def __init__(
@@ -89,21 +92,49 @@ class BucketedTable(Table):
     def read_touched(self, touched: Touched) -> DataFrame:
         return self.read(touched.base.without(touched.spared | closed_folders(touched.base)))
 
-    def rewrite(self, touched: Touched, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        """Replace the touched buckets by ``rows``, all of which must belong in them."""
-        pointer, _ = self._draft_buckets(touched, rows, progress)
+    def rewrite(
+        self,
+        touched: Touched,
+        rows: DataFrame,
+        progress: Mapping[str, Any] | None = None,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Replace the touched buckets by ``rows``, all of which must belong in them, and their own ``kept`` rows.
+
+        The latter already lie by bucket, so they are copied without a shuffle while the buckets are in shape.
+        """
+        pointer, _ = self._draft_buckets(touched, rows, progress, kept)
         self.publish(touched.base, self.checked(pointer))
 
     def _partition_of(self, bucket: Column) -> Column:
         return F.concat(F.lit(BUCKET), bucket)
 
+    def _are_in_shape(self, touched: Touched) -> bool:
+        """Whether the touched buckets have neither outgrown their size nor crumbled into many files."""
+        if not self.has_several_buckets(touched.base):
+            return False
+        rows = self.read_touched(touched)
+        count = Buckets(**touched.base.buckets).count if touched.numbers is None else len(touched.numbers)
+        is_compact = len(rows.inputFiles()) <= count * MAX_FILES_PER_BUCKET
+        return is_compact and stored_bytes(rows) <= 2 * count * self.bucket_bytes
+
     def _draft_buckets(
-        self, touched: Touched, rows: DataFrame, progress: Mapping[str, Any] | None, **metrics: Column
+        self,
+        touched: Touched,
+        rows: DataFrame,
+        progress: Mapping[str, Any] | None,
+        kept: DataFrame | None = None,
+        **metrics: Column,
     ) -> tuple[Pointer, Written]:
         base, spared = touched.base, touched.spared
-        buckets = Buckets(**base.buckets) if spared else Buckets.for_size(stored_bytes(rows), self.bucket_bytes)
-        labelled = rows.withColumn("_part", self._partition_of(buckets.of(column(self.key))))
-        written = self.draft(labelled.hint("rebalance", "_part") if buckets.count > 1 else labelled, "_part", **metrics)
+        copies = kept is not None and self._are_in_shape(touched)
+        size = stored_bytes(rows)
+        buckets = Buckets(**base.buckets) if spared or copies else Buckets.for_size(size, self.bucket_bytes)
+        part = self._partition_of(buckets.of(column(self.key)))
+        moved = (rows if kept is None or copies else union_by_name([rows, kept])).withColumn("_part", part)
+        moved = moved.hint("rebalance", "_part") if buckets.count > 1 else moved
+        labelled = union_by_name([moved, kept.withColumn("_part", part)]) if copies else moved
+        written = self.draft(labelled, "_part", **metrics)
         new = written.partitions()
         if strays := sorted(new.keys() & spared.keys()):
             raise ValueError(f"Some rows belong in {strays[0]}, which was not among the touched buckets")

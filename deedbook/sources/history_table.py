@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deedbook.entities import Entity
 from deedbook.operators.columns import union_by_name
 from deedbook.operators.constraints import Constraints, is_filled
+from deedbook.operators.key_filter import split_by_keys
 from deedbook.operators.merge import Revision
 from deedbook.operators.versions import ALWAYS_FILLED, current_rows
 from deedbook.sources.buckets import CLOSED, BucketedTable, Touched, closed_folders, is_bucketed
@@ -87,6 +88,7 @@ class HistoryTable(BucketedTable):
         """Apply a revision that was worked out against ``stored``. Returns the table's number of rows afterwards.
 
         Whenever that number passes a power of two, all buckets are dealt anew, lest many small loads bloat them.
+        Otherwise only the rows of the changed keys are shuffled, and the rest of their buckets is copied.
         """
         base, highest, count = stored.base, stored.highest_id, revision.inserted_rows
         if not count:
@@ -96,12 +98,13 @@ class HistoryTable(BucketedTable):
 
         after = Totals(stored.row_count + count, highest + count)
         has_doubled = after.row_count.bit_length() > stored.row_count.bit_length()
-        touched = Touched(base) if has_doubled else self.touched_by(base, revision.closings.select("src_id"))
+        keys = revision.closings.select("src_id")
+        touched = Touched(replace(base, buckets={})) if has_doubled else self.touched_by(base, keys)
         step = F.when(F.col("id") > highest, F.col("id").cast("decimal(20,0)") - highest)
         gaps = F.count_if(~is_filled(base.constraints.not_null))
         metrics = {"gaps": gaps, "new": F.count(step), "steps": F.sum(step), "highest": F.max("id")}
-        rows = revision.apply_to(self.read_touched(touched))
-        pointer, written = self._draft_buckets(touched, rows, progress, **metrics)
+        near, kept = split_by_keys(self.read_touched(touched), "src_id", keys, count)
+        pointer, written = self._draft_buckets(touched, revision.apply_to(near), progress, kept, **metrics)
         # The stored rows were guarded, so it suffices that the written ones are filled and their new ids continue.
         expected = {"gaps": 0, "new": count, "steps": count * (count + 1) // 2, "highest": after.highest_id}
         is_sound = base.constraints and expected.items() <= written.metrics.items()

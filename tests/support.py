@@ -1,8 +1,10 @@
 """Building small DataFrames and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from deedbook.sources.table import Table
+
 TABLES = ("leads_landing", "sales_landing", "leads_history", "sales_history", "correction_cache")
 
 
@@ -80,3 +84,17 @@ def shuffled_rows(df: DataFrame) -> int:
 
     df.collect()
     return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@contextmanager
+def drafts_of(table_name: str) -> Iterator[list[DataFrame]]:
+    """The queries whose rows are written to the named table within the block."""
+    draft, queries = Table.draft, []
+
+    def watched(table, rows, *args, **kwargs):
+        if table.path.endswith(table_name):
+            queries.append(rows)
+        return draft(table, rows, *args, **kwargs)
+
+    with mock.patch.object(Table, "draft", watched):
+        yield queries
