@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from deedbook.entities import LEADS, SALES, Entity
 from deedbook.models import Model
 from deedbook.operators.joins import lookup
-from deedbook.operators.key_filter import filter_for
+from deedbook.operators.key_filter import filter_for, split_by_keys
 from deedbook.operators.merge import Revision
 from deedbook.operators.reporting import lead_to_sale_summary
 from deedbook.operators.spread import unshuffled_if_tiny
 from deedbook.operators.versions import current_rows, under_business_key
 from deedbook.sources.buckets import BucketedTable, Touched
 from deedbook.sources.history_table import StoredHistory
-from deedbook.sources.scratch import materialize
+from deedbook.sources.scratch import write_scratch
 from deedbook.streaming.history import stream_history
 from deedbook.streaming.inbox import DeliveryStreams, Inbox, start_together
 from deedbook.warehouse import Warehouse
@@ -56,8 +56,8 @@ def refresh_summary(warehouse: Warehouse) -> None:
 def update_summary(warehouse: Warehouse, entity: Entity, before: StoredHistory, revision: Revision) -> None:
     """Redo only the lines of the leads that a revision touched; a sale that moved touches two.
 
-    The other lines of their buckets are copied. Everything is redone instead if the summary is a single bucket, or
-    does not reflect the history as it was ``before``.
+    The other lines of their buckets are copied, not shuffled. Everything is redone instead if the summary is a single
+    bucket, or does not reflect the history as it was ``before``.
     """
     table = _table(warehouse)
     base = table.pointer()
@@ -67,21 +67,23 @@ def update_summary(warehouse: Warehouse, entity: Entity, before: StoredHistory,
         keys = revision.closings.select("src_id")
         if entity == SALES:
             keys = revision.changed_rows(before.current_near(keys)).select("lead_id")
-        leads, state = materialize(keys.toDF("lead_id").distinct()), warehouse.history(entity).pointer().state
-        touched = table.touched_by(base, leads)
-        kept = lookup(table.read_touched(touched), leads, ["lead_id"], "left_anti")
-        table.rewrite(touched, kept.unionByName(summary_lines(warehouse, leads)), {entity.name: state})
+        stored, state = write_scratch(keys.toDF("lead_id").distinct()), warehouse.history(entity).pointer().state
+        touched = table.touched_by(base, leads := stored.read())
+        near, kept = split_by_keys(table.read_touched(touched), "lead_id", leads, stored.rows)
+        unchanged, redone = lookup(near, leads, ["lead_id"], "left_anti"), summary_lines(warehouse, leads, stored.rows)
+        table.rewrite(touched, unchanged.unionByName(redone), {entity.name: state}, kept)
 
 
-def summary_lines(warehouse: Warehouse, leads: DataFrame) -> DataFrame:
-    """The summary's lines for a stored column of distinct ``lead_id``.
+def summary_lines(warehouse: Warehouse, leads: DataFrame, lead_count: int | None = None) -> DataFrame:
+    """The summary's lines for a stored column of distinct ``lead_id``. ``lead_count`` spares counting them.
 
     Only the buckets of these leads are read. Sales lie by their own key, so the columns that the summary needs are
     scanned for all current ones, but if the leads are few, only their sales are shuffled.
     """
 
     def of_leads(rows: DataFrame, name: str) -> DataFrame:
-        return lookup(filter_for(leads, rows, name).apply(rows, name), leads, {name: "lead_id"}, "left_semi")
+        thinned = filter_for(leads, rows, name, lead_count).apply(rows, name)
+        return lookup(thinned, leads, {name: "lead_id"}, "left_semi")
 
     history = warehouse.history(LEADS)
     near = current_rows(history.read_touched(history.touched_by(history.pointer(), leads)))

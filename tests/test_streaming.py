@@ -20,7 +20,7 @@ from deedbook.streaming.landing import first_sightings, stream_corrections, stre
 from deedbook.streaming.summary import SUMMARY_TABLE, stream_summary, summary_lines
 from deedbook.streaming.uploads import stream_latest_uploads
 from tests.samples import RecordingModel, day, delivery, stopped_before_publishing
-from tests.support import assert_same_rows, frame, shuffled_rows, tuples
+from tests.support import assert_same_rows, drafts_of, frame, shuffled_rows, tuples
 from tests.workbook_builder import workbook
 
 
@@ -211,3 +211,14 @@ def test_one_line_of_the_summary_reads_one_bucket_of_leads_and_shuffles_only_its
         assert shuffled_rows(lines) < 30
     assert sum("leads_history" in file for file in lines.inputFiles()) == 1
     assert_same_rows(lines, warehouse.summary().where("lead_id = 7"))
+
+
+@pytest.mark.usefixtures("eight_buckets")
+def test_a_delivery_shuffles_only_the_summary_lines_that_it_touches(spark, warehouse, inboxes, deliver, monkeypatch):
+    daily_load(warehouse, LEADS, str.upper, delivery(spark, LEADS, 1, *({"id": n} for n in range(2_000))))
+    deliver(SALES, 2, *({"id": n, "lead_id": n} for n in range(40)))
+    monkeypatch.setattr("deedbook.operators.spread.TINY_BYTES", 0)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), drafts_of(SUMMARY_TABLE) as drafts:
+        await_all(*stream_summary(warehouse, inboxes[LEADS], inboxes[SALES], str.upper))
+        assert shuffled_rows(drafts[-1]) < 1_000
+    assert_same_rows(warehouse.table(SUMMARY_TABLE).read(), warehouse.summary())
